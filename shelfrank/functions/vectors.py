@@ -19,6 +19,11 @@ def vector_sum(column: str, length: int, weight: str = "1") -> Column:
     return F.expr(f"array({sums})").cast("array<double>")
 
 
+def divided(column: str, divisor: str, length: int) -> Column:
+    """Each element of ``column`` divided by the column ``divisor``."""
+    return F.expr(f"array({', '.join(f'{column}[{j}] / {divisor}' for j in range(length))})").cast("array<double>")
+
+
 def zero_vector(length: int) -> Column:
     """An ``array<double>`` of zeros."""
     return F.array_repeat(F.lit(0.0), length)

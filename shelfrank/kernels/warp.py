@@ -44,28 +44,39 @@ def encode_tile(pairs: pa.Table, links: pa.Table) -> pa.Table:
     """Replace a tile's ids by small local numbers and pack it into one row, in an order fixed by the ids.
 
     Args:
-        pairs: ``(tile, user, item)``, naming entities.
+        pairs: ``(tile, user, item, trains)``, naming entities. Pairs with ``trains`` false are trained by another
+            tile, and are here only so that they aren't drawn as negatives.
         links: ``(entity, key, weight)`` for the tile's users and all items of its block. ``key`` names a weight
             row, and is null for an entity that has none. ``is_item`` tells the two kinds apart.
     """
-    entities = sorted_distinct(links["entity"])
-    rivals = np.unique(positions(links.filter(links["is_item"])["entity"], entities))
-    pairs = pairs.sort_by([("user", "ascending"), ("item", "ascending")])
-    links = links.filter(links["key"].is_valid()).sort_by([("entity", "ascending"), ("key", "ascending")])
-    keys = sorted_distinct(links["key"])
-    link_bounds = np.searchsorted(positions(links["entity"], entities), np.arange(len(entities) + 1))
+    entities, keys = sorted_distinct(links["entity"]), sorted_distinct(links["key"].drop_null())
+    users, items = positions(pairs["user"], entities), positions(pairs["item"], entities)
+    pair_order = np.argsort(_pair_codes(users, items))
+    owners, slots = positions(links["entity"], entities), positions(links["key"], keys)
+    linked = np.flatnonzero(slots >= 0)
+    link_order = linked[np.argsort(_pair_codes(owners[linked], slots[linked]))]
     arrays = {
-        "users": positions(pairs["user"], entities),
-        "items": positions(pairs["item"], entities),
-        "rivals": rivals,
-        "link_bounds": link_bounds.astype(np.int32),
-        "link_slots": positions(links["key"], keys),
-        "link_weights": links["weight"].to_numpy(),
+        "users": users[pair_order],
+        "items": items[pair_order],
+        "trains": pairs["trains"].to_numpy()[pair_order],
+        "rivals": np.unique(owners[links["is_item"].to_numpy()]),
+        "link_bounds": owners[link_order].searchsorted(np.arange(len(entities) + 1)).astype(np.int32),
+        "link_slots": slots[link_order],
+        "link_weights": links["weight"].to_numpy()[link_order],
         "keys": keys,
     }
     return pa.table({"tile": pairs["tile"][:1], **{name: as_one_list(a) for name, a in arrays.items()}})
 
 
+def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two local numbers in one that sorts like the pair."""
+    return first.astype(np.int64, copy=False) << 32 | second
+
+
+def _is_among(codes: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(ascending.searchsorted(codes), mode="clip") == codes
+
+
 def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``target[rows] += values`` where rows may repeat."""
     width = target.shape[1]
@@ -143,8 +154,8 @@ def _train_batch(
 ) -> None:
     """One step for every pair of ``batch`` that a drawn item beats or nearly beats.
 
-    Pairs are coded as ``user << 32 | item``, and ``known`` holds all those of the tile in ascending order. The
-    batch shares one uniform sample of ``rivals``, of which each pair draws its own stretch.
+    ``batch`` holds pair codes, and ``known`` those of all the users' pairs in ascending order. The batch shares one
+    uniform sample of ``rivals``, of which each pair draws its own stretch.
     """
     users, items = batch >> 32, batch & 0xFFFFFFFF
     taste, liked, offered = weights.vectors(users), weights.vectors(items), weights.vectors(rivals)
@@ -154,18 +165,14 @@ def _train_batch(
     to_beat = np.einsum("ij,ij->i", taste, liked) - MARGIN
     violates = (taste @ offered.T).take(draws + np.arange(len(batch))[:, None] * len(rivals)) > to_beat[:, None]
 
-    # An item that the user has interacted with is no rival: strike it and look at the next violation.
-    first = np.zeros(len(batch), np.int64)
-    unsure = np.arange(len(batch))
-    while len(unsure):
-        first[unsure] = violates[unsure].argmax(axis=1)
-        unsure = unsure[violates[unsure, first[unsure]]]
-        codes = users[unsure] << 32 | rivals[draws[unsure, first[unsure]]]
-        unsure = unsure[known.take(known.searchsorted(codes), mode="clip") == codes]
-        violates[unsure, first[unsure]] = False
+    # An item that the user has interacted with is no rival. Mostly only the first violation needs checking.
+    pairs, first = np.arange(len(batch)), violates.argmax(axis=1)
+    redo = np.flatnonzero(_is_among(_pair_codes(users, rivals[draws[pairs, first]]), known))
+    violates[redo] &= ~_is_among(_pair_codes(users[redo, None], rivals[draws[redo]]), known)
+    first[redo] = violates[redo].argmax(axis=1)
 
     # The sooner a violation turns up, the lower the liked item must rank, and the larger the step.
-    active = np.flatnonzero(violates[np.arange(len(batch)), first])
+    active = np.flatnonzero(violates[pairs, first])
     loss_weights = np.minimum(np.log1p((plan.n_items - 1) // np.arange(1, MAX_DRAWS + 1)), MAX_LOSS_WEIGHT)
     loss_weight = loss_weights.astype(np.float32)[first[active], None]
     rival = draws[active, first[active]]
@@ -194,12 +201,13 @@ def train_tile(tile: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
     weights = _Weights(tile, rows)
     old_values, old_squares = weights.values.copy(), weights.squares.copy()
     settled = np.zeros_like(old_squares)
-    known = flat_values(tile["users"]).astype(np.int64) << 32 | flat_values(tile["items"])
+    known = _pair_codes(flat_values(tile["users"]), flat_values(tile["items"]))
+    own = known[flat_values(tile["trains"])]
     rivals = flat_values(tile["rivals"]).astype(np.int64)
-    n_batches = max(-(-len(known) // _PAIRS_PER_BATCH), min(_MIN_BATCHES, len(known)))
+    n_batches = max(-(-len(own) // _PAIRS_PER_BATCH), _MIN_BATCHES)
     for epoch in plan.epochs:
         random = np.random.default_rng([plan.seed % 2**64, epoch, tile["tile"][0].as_py()])
-        for batch in np.array_split(random.permutation(known), n_batches):
+        for batch in np.array_split(random.permutation(own), n_batches):
             _train_batch(weights, np.sort(batch), random.choice(rivals, _RIVALS_PER_BATCH), known, plan)
         settled += weights.shrink(plan)
     settled += _CURVATURE * plan.learning_rate * (np.sqrt(weights.squares) - np.sqrt(old_squares))

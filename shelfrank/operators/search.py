@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import bucket, draw
-from shelfrank.functions.vectors import dot, vector_sum
+from shelfrank.functions.vectors import divided, dot, vector_sum
 from shelfrank.kernels.cells import nearest_cell, promising_cells
 from shelfrank.kernels.columns import to_matrix
 from shelfrank.kernels.scoring import best_candidates
-from shelfrank.operators import scoring
 from shelfrank.operators.scoring import Scorer, Vectors, keep_best, ranked_schema, top_candidates
 from shelfrank.operators.tiles import per_tile
 from shelfrank.sources.scratch import materialize
@@ -29,6 +28,8 @@ from shelfrank.sources.scratch import materialize
 # The centres and the per-cell counts are the only things that leave the executors; this bounds them.
 MAX_CELLS = 4096
 
+VECTORS_PER_CELL_BLOCK = 65_536
+
 _CLUSTERING_PASSES = 2
 _CALIBRATION_QUERIES = 1000
 _PROBES_PER_TASK = 500_000
@@ -51,9 +52,10 @@ def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, se
         seed: Seed of the clustering and the calibration sample.
     """
     directions = (
-        items.withColumn("norm", F.sqrt(dot("factors", "factors", width)))
+        materialize(items.select("item_id", "factors"))
+        .withColumn("norm", F.sqrt(dot("factors", "factors", width)))
         .where("norm > 0")
-        .select("item_id", F.transform("factors", lambda x: x / F.col("norm")).alias("vector"))
+        .select("item_id", divided("factors", "norm", width).alias("vector"))
     )
     vectors = Vectors(materialize(directions), "item_id", width)
     found = approximate_top_candidates(vectors, vectors, n + 1, recall, seed)
@@ -76,7 +78,7 @@ def approximate_top_candidates(
 
 def _without_surplus_twins(candidates: Vectors, k: int) -> Vectors:
     """Of candidates with the same vector only the ``k`` smallest ids can ever be among the ``k`` best."""
-    twin_number = F.row_number().over(Window.partitionBy("vector").orderBy(candidates.key))
+    twin_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy(candidates.key))
     kept = candidates.frame.withColumn("_twin", twin_number).where(F.col("_twin") <= k).drop("_twin")
     return replace(candidates, frame=materialize(kept))
 
@@ -138,7 +140,7 @@ class _Cells:
         wishes = materialize(self._with_cells(queries, depth))
         probes = wishes.select("query", "vector", F.explode("cells").alias("cell"))
         demand = _count_per_cell(probes, len(self.centres))
-        rows, columns = (np.maximum(1, -(-n // scoring.VECTORS_PER_BLOCK)) for n in (demand, self.sizes))
+        rows, columns = (np.maximum(1, -(-n // VECTORS_PER_CELL_BLOCK)) for n in (demand, self.sizes))
         ends = np.cumsum(rows * columns)
         grids = {"cell": np.arange(len(ends)), "first": ends - rows * columns, "rows": rows, "columns": columns}
         layout = F.broadcast(spark.createDataFrame(pa.table({n: a.astype("i4") for n, a in grids.items()})))

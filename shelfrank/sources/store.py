@@ -150,7 +150,8 @@ class StoredTable(CommittedFolder):
 
     def _add(self, part: Part, notes: Notes | None) -> None:
         parts = [*(self._record()["parts"] if self.exists() else []), part]
-        if any(earlier.get("key") != part.get("key") for earlier in parts[1:]):
+        additions = parts if "key" in parts[0] else parts[1:]
+        if any(addition.get("key") != part.get("key") for addition in additions):
             raise ValueError(f"{self.path} was written with another key")
         if len(parts) > self.max_parts:
             parts = self._fold_newest(parts)

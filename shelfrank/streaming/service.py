@@ -75,8 +75,8 @@ def stream_request_conversions(
 ) -> DataFrame:
     """Match requests with orders, to find the top items that were ordered within three days of a request.
 
-    A join of the two streams would pair every request of a busy user with each of their orders. Instead, offers
-    and orders go to one log, and each batch redoes an as-of join for just the pairs and periods that it touches.
+    A join of the two streams would pair every request of a busy user with each of their orders. Instead, both go
+    to one log, and each batch redoes an as-of join for just the users and periods that it touches.
     """
     shop, folder, horizon = Shop(spark, source, settings), output_folder(spark, output_dir), timedelta(hours=hours)
     top = materialize(shop.scorer.top_items(settings.answer_length).drop("score"))
@@ -85,12 +85,11 @@ def stream_request_conversions(
     asked, placed = ["request_id", "user_id", "received_at"], ["customer_id", "item_id", "ordered_at"]
 
     def handle(batch: MicroBatch) -> None:
-        offers = batch.rows.select(asked).distinct().join(top, "user_id")
-        bought = orders.orders_of_pairs(batch.rows.select(placed).dropna().distinct(), shop.members, top)
-        period = period_of(F.coalesce("received_at", "ordered_at"), horizon)
-        events = materialize(offers.unionByName(bought, allowMissingColumns=True).withColumn("period", period))
-        batch.append(log, events)
-        found = _rematch(log.read(), events, horizon)
+        bought = orders.orders_of_pairs(batch.rows.select(placed).dropna(), shop.members, top)
+        events = batch.rows.select(asked).dropna().unionByName(bought, allowMissingColumns=True).distinct()
+        news = materialize(events.withColumn("period", period_of(F.coalesce("received_at", "ordered_at"), horizon)))
+        batch.append(log, news)
+        found = _rematch(log.read(), news, horizon).join(top, PAIR)
         batch.upsert(matches, found.select("request_id", "item_id", "user_id", "item_rank", "first_ordered_at"))
 
     lines = shop.own_stream("order_lines").select(placed)
@@ -99,13 +98,13 @@ def stream_request_conversions(
 
 
 def _rematch(log: DataFrame, news: DataFrame, horizon: timedelta) -> DataFrame:
-    """Match the logged offers that ``news`` can affect. An order reaches offers of its period and the one before."""
-    first, last = news.agg(F.min("period"), F.max("period")).first()
-    nearby = log.where(F.col("period").between(F.lit(first).cast("long") - 1, F.lit(last).cast("long") + 1))
-    slot = [*PAIR, "period"]
-    reached = F.sequence(F.col("period") - F.col("ordered_at").isNotNull().cast("int"), "period")
-    affected = news.select(*PAIR, F.explode(reached).alias("period")).distinct()
-    relevant = affected.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    offers = nearby.where("request_id IS NOT NULL").join(affected, slot, "left_semi").distinct()
-    bought = nearby.where("ordered_at IS NOT NULL").join(relevant, slot, "left_semi")
-    return requests.first_order_after(materialize(offers.drop("ordered_at")), bought, horizon)
+    """Match the logged requests that ``news`` can affect with the logged orders."""
+    first, last = (F.lit(period).cast("long") for period in news.agg(F.min("period"), F.max("period")).first())
+    nearby = log.where(F.col("period").between(first - 1, last + 1))
+    # An order can answer requests of its own period and of the one before.
+    reach = F.expr("explode(sequence(period - int(ordered_at IS NOT NULL), period))").alias("period")
+    slot = ["user_id", "period"]
+    bought = nearby.where("ordered_at IS NOT NULL")
+    chances = bought.select(*PAIR, reach).distinct().join(news.select("user_id", reach).distinct(), slot)
+    offers = nearby.where("request_id IS NOT NULL").select("request_id", "received_at", *slot).join(chances, slot)
+    return requests.first_order_after(materialize(offers.distinct()), bought, horizon)

@@ -6,7 +6,7 @@ The train pairs are dealt into tiles (see :mod:`shelfrank.operators.tiles`). The
 2. Each tile trains on its pairs for some epochs and reports how its rows moved.
 3. An aggregation merges the reports per row.
 
-Nothing is broadcast or collected, so the model may be as large as the data. A tile knows all its users' pairs
+No weights are broadcast or collected, so the model may be as large as the data. A tile knows all its users' pairs
 within its block of items, so it can draw negatives from that block without asking anyone. If there are several
 blocks, they are dealt anew after each merge, which lets any item meet any other.
 
@@ -25,6 +25,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sampling import bucket
 from shelfrank.functions.vectors import vector_sum
 from shelfrank.kernels.warp import GRAIN, LocalPass, encode_tile, train_tile
 from shelfrank.operators.tiles import Grid, blocks_for, per_tile
@@ -38,6 +39,11 @@ _PACKED_TILE = (
 )
 _KEY = "concat(side, ':', feature) AS key"
 _FRESH_SQUARES = "array(1D, 1D)"
+_PAIRS_WORTH_A_TASK = 4096
+
+# A user who would make up more than this share of a row block's pairs is spread over several row blocks.
+_MAX_USER_SHARE = 1 / 8
+_MAX_BROADCAST_USERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,7 @@ class Sharding:
     Attributes:
         pairs_per_tile: The pairs that a tile holds on average, at most.
         items_per_block: The items that a tile holds, and hence the most pairs that one user can add to it.
-        min_tiles: The parallelism on small data.
+        min_tiles: The parallelism on small data, as long as that leaves tiles worth starting a task for.
         first_pass: Epochs before the first merge. Tiles must agree early on what each dimension means.
         longest_pass: Passes double in length up to this.
     """
@@ -61,7 +67,8 @@ class Sharding:
     def grid(self, n_pairs: int, n_items: int) -> Grid:
         """The tiles for a train set of the given size."""
         columns = blocks_for(n_items, self.items_per_block)
-        return Grid(blocks_for(max(self.min_tiles, blocks_for(n_pairs, self.pairs_per_tile)), columns), columns)
+        worthwhile = min(self.min_tiles, 2 + n_pairs // _PAIRS_WORTH_A_TASK)
+        return Grid(blocks_for(max(worthwhile, blocks_for(n_pairs, self.pairs_per_tile)), columns), columns)
 
     def passes(self, n_epochs: int) -> Iterator[range]:
         """The epochs, grouped by the merge that they precede."""
@@ -142,6 +149,8 @@ class WarpTrainer:
     ) -> DataFrame:
         """The state after the given epochs and one merge. Store or checkpoint it before advancing again."""
         tiles = self._tiles(epochs.start if self._grid.columns > 1 else 0)
+        # Both joins below would otherwise filter the state differently, and couldn't share its shuffle.
+        state = state.where("key IS NOT NULL")
         rows = tiles.selectExpr("tile", "posexplode(keys) AS (slot, key)").join(state.hint("merge"), "key")
         plan = LocalPass(epochs, params.learning_rate, params.alpha, seed, self.n_items, train_items)
         kernel = partial(train_tile, plan=plan)
@@ -176,16 +185,35 @@ class WarpTrainer:
             return self._deals[deal]
 
     def _deal(self, grid: Grid) -> DataFrame:
-        pairs = self.train.select(grid.tile(grid.row_of("user_id"), grid.column_of("item_id")), "user_id", "item_id")
+        pairs = self._place_pairs(grid)
         user_links = self.design.link_users(pairs.select("tile", "user_id").distinct())
         item_links = grid.along_column(self.design.link_items(self.items), "item_id")
         link = [F.expr(_KEY), F.col("weight").cast("float")]
         links = user_links.select("tile", _entity("user"), F.lit(False).alias("is_item"), *link).union(
             item_links.select("tile", _entity("item"), F.lit(True), *link)
         )
-        named_pairs = pairs.select("tile", _entity("user").alias("user"), _entity("item").alias("item"))
+        named_pairs = pairs.select("tile", _entity("user").alias("user"), _entity("item").alias("item"), "trains")
         return per_tile(named_pairs, links, grid.n_tiles, encode_tile, _PACKED_TILE)
 
+    def _place_pairs(self, grid: Grid) -> DataFrame:
+        """``(tile, user_id, item_id, trains)``. Tiles that share a very active user each train on a part of them."""
+        fair_share = max(_PAIRS_WORTH_A_TASK, self.n_pairs / grid.rows) * _MAX_USER_SHARE
+        spreads = (
+            self.train.groupBy("user_id")
+            .agg(F.least(F.ceil(F.count("*") / fair_share), F.lit(grid.rows)).cast("int").alias("spread"))
+            .where("spread > 1")
+        )
+        # At most ``1 / _MAX_USER_SHARE`` users per row block can be spread.
+        spreads = F.broadcast(spreads) if grid.rows / _MAX_USER_SHARE <= _MAX_BROADCAST_USERS else spreads
+        tile = grid.tile((grid.row_of("user_id") + F.col("step")) % grid.rows, grid.column_of("item_id"))
+        trains = F.col("step") == bucket(F.col("spread"), grid.seed, "item_id")
+        return (
+            self.train.join(spreads, "user_id", "left")
+            .fillna({"spread": 1})
+            .withColumn("step", F.expr("explode(sequence(0, spread - 1))"))
+            .select(tile, "user_id", "item_id", trains.alias("trains"))
+        )
+
 
 def _entity(kind: str) -> Column:
     """A name for a user or an item that no entity of the other kind has."""
