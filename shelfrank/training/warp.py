@@ -34,7 +34,7 @@ from shelfrank.training.model import ROW_KEY, Design, FactorModel
 from shelfrank.training.params import Params
 
 _PACKED_TILE = (
-    "tile int, users array<int>, items array<int>, rivals array<int>, link_bounds array<int>,"
+    "tile int, users array<int>, items array<int>, trains array<boolean>, rivals array<int>, link_bounds array<int>,"
     " link_slots array<int>, link_weights array<float>, keys array<string>"
 )
 _KEY = "concat(side, ':', feature) AS key"
