@@ -3,6 +3,7 @@
 Both tables have a ``vector`` column, and a score is the dot product of two vectors.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,16 +52,21 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
 def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """``(query, rank, candidate, score)`` of each query's ``k`` best candidates; ties go to the smaller id.
 
-    An optional list column ``blocked`` names candidates that a query must not get. The best candidates lie in
-    the ``k`` runs of consecutive columns with the highest maxima, so only those runs are searched.
+    Rows of ``queries`` without a vector are bans: no query in ``banned_for`` may get a candidate in ``banned``.
+    The best candidates lie in the ``k`` runs of consecutive columns with the highest maxima, so only those runs
+    are searched.
     """
+    has_vector = queries["vector"].is_valid()
+    queries, bans = queries.filter(has_vector), queries.filter(pc.invert(has_vector))
+    if not queries.num_rows:
+        return pa.table({})
     candidates = candidates.sort_by("candidate")
     ids = candidates["candidate"].combine_chunks()
-    blocked_rows, blocked_columns = _blocked_cells(queries, ids)
+    banned = _banned_columns(bans, queries["query"].combine_chunks(), ids)
     columns, values = [], []
     for first, scores in _score_batches(queries, candidates):
-        inside = slice(*np.searchsorted(blocked_rows, [first, first + len(scores)]))
-        scores[blocked_rows[inside] - first, blocked_columns[inside]] = -np.inf
+        for row, banned_columns in banned[first // _QUERIES_PER_BATCH]:
+            scores[row - first, banned_columns] = -np.inf
         rows = np.arange(len(scores))[:, None]
         runs = scores.reshape(len(scores), -1, _RUN)
         best_runs = np.sort(_highest(runs.max(axis=2), k), axis=1)
@@ -79,12 +85,21 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     )
 
 
-def _blocked_cells(queries: pa.Table, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    if "blocked" not in queries.column_names:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    rows = np.repeat(np.arange(queries.num_rows), np.diff(list_bounds(queries["blocked"])))
-    columns = positions(pc.list_flatten(queries["blocked"]), ids)
-    return rows[columns >= 0], columns[columns >= 0]
+def _banned_columns(bans: pa.Table, query_ids: pa.Array, ids: pa.Array) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """Per batch of queries: the rows that a ban holds for, each with that ban's columns."""
+    by_batch = defaultdict(list)
+    if bans.num_rows:
+        for rows, columns in zip(_places(bans["banned_for"], query_ids), _places(bans["banned"], ids)):
+            for row in rows.tolist():
+                by_batch[row // _QUERIES_PER_BATCH].append((row, columns))
+    return by_batch
+
+
+def _places(lists: pa.ChunkedArray, among: pa.Array) -> list[np.ndarray]:
+    """Per list, the places in ``among`` of those of its values that occur there."""
+    places = positions(pc.list_flatten(lists), among)
+    found = np.flatnonzero(places >= 0)
+    return np.split(places[found], found.searchsorted(list_bounds(lists)[1:-1]))
 
 
 def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) -> pa.Table:

@@ -46,10 +46,11 @@ def encode_tile(pairs: pa.Table, links: pa.Table) -> pa.Table:
     Args:
         pairs: ``(tile, user, item, trains)``, naming entities. Pairs with ``trains`` false are trained by another
             tile, and are here only so that they aren't drawn as negatives.
-        links: ``(entity, key, weight)`` for the tile's users and all items of its block. ``key`` names a weight
-            row, and is null for an entity that has none. ``is_item`` tells the two kinds apart.
+        links: ``(entity, key, weight)``, naming the weight rows behind the tile's users and all items of its block.
+            Each of these items also comes once without a key, which makes it a rival to draw.
     """
-    entities, keys = sorted_distinct(links["entity"]), sorted_distinct(links["key"].drop_null())
+    entities = sorted_distinct(pa.chunked_array(pairs["user"].chunks + links["entity"].chunks))
+    keys = sorted_distinct(links["key"].drop_null())
     users, items = positions(pairs["user"], entities), positions(pairs["item"], entities)
     pair_order = np.argsort(_pair_codes(users, items))
     owners, slots = positions(links["entity"], entities), positions(links["key"], keys)
@@ -59,7 +60,7 @@ def encode_tile(pairs: pa.Table, links: pa.Table) -> pa.Table:
         "users": users[pair_order],
         "items": items[pair_order],
         "trains": pairs["trains"].to_numpy()[pair_order],
-        "rivals": np.unique(owners[links["is_item"].to_numpy()]),
+        "rivals": np.sort(owners[slots < 0]),
         "link_bounds": owners[link_order].searchsorted(np.arange(len(entities) + 1)).astype(np.int32),
         "link_slots": slots[link_order],
         "link_weights": links["weight"].to_numpy()[link_order],

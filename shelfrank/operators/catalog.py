@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import draw
 from shelfrank.functions.tokens import pair_token
+from shelfrank.operators.joins import skew_join
 from shelfrank.sources.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTE_SLOTS, GROUP_COLUMNS
 
 
@@ -27,7 +28,7 @@ def excluded_items(catalog: DataFrame) -> DataFrame:
 
 def without_excluded(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop the rows of excluded items. A null ``item_id`` matches no exclusion."""
-    return rows.join(excluded, "item_id", "left_anti").selectExpr(*rows.columns)
+    return skew_join(rows, excluded, "item_id", "left_anti").selectExpr(*rows.columns)
 
 
 def eligible_items(catalog: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def tied_item_groups(features: DataFrame) -> DataFrame:
         .agg(F.min("item_id").alias("group_item_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return sets.join(groups, ["fingerprint", "n_features"]).select(
+    return skew_join(sets, groups, ["fingerprint", "n_features"]).select(
         "item_id", "group_item_id", "group_size", "n_features"
     )
 

@@ -99,15 +99,15 @@ def with_outcome(raw_clicks: DataFrame, company: int) -> DataFrame:
     return raw_clicks.withColumn("outcome", outcome)
 
 
-def audit(judged_clicks: DataFrame, excluded: DataFrame) -> DataFrame:
+def audit(sorted_out: DataFrame, excluded: DataFrame) -> DataFrame:
     """Count all rows and late rows per load date and outcome.
 
     Args:
-        judged_clicks: The result of :func:`with_outcome`.
+        sorted_out: The result of :func:`with_outcome`.
         excluded: Distinct ``item_id`` values.
     """
     load_date = F.col("loaded_at").cast("date")
-    per_item = judged_clicks.groupBy(
+    per_item = sorted_out.groupBy(
         load_date.alias("load_date"),
         "outcome",
         F.when(F.col("outcome").isNull(), F.col("item_id")).alias("item_id"),

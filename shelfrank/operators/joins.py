@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins that hold up when a table is too large to broadcast and one key holds much of the other."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,21 @@ BROADCAST_LIMIT_BYTES = 128 << 20
 _BYTES_PER_VALUE = 32
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``left.join(right, on, how)``, for keys of which one may have a large share of the rows.
+
+    Adaptive execution divides a hot partition among tasks only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. Joining to an aggregate of the same key breaks the first rule,
+    and grouping by it afterwards the second. Also joining on a hash of the key changes no result, but gives the
+    join a partitioning that nothing else shares. A small side is still broadcast.
+
+    In a left, semi or anti join only ``left`` can be divided, so ``right`` should have one row per key.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    route = f"xxhash64({', '.join(keys)}) AS _route"
+    return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
+
+
 def broadcast_if_small(keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a table of scalar columns and mark it for broadcast only if it is small enough.
 

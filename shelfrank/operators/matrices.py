@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.numbering import number_rows
 
 USER_ORDER = ("user_id",)
@@ -31,7 +32,8 @@ def index_additions(
 
 def interaction_cells(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """``(user_idx, item_idx, weight)``, encoded with a user index and an item index."""
-    return interactions.join(users, "user_id").join(items, "item_id").select("user_idx", "item_idx", "weight")
+    encoded = skew_join(skew_join(interactions, users, "user_id"), items, "item_id")
+    return encoded.select("user_idx", "item_idx", "weight")
 
 
 def feature_cells(features: DataFrame, index: DataFrame, key: str, number: str) -> tuple[DataFrame, DataFrame]:
@@ -42,9 +44,9 @@ def feature_cells(features: DataFrame, index: DataFrame, key: str, number: str)
     Returns:
         ``(row_idx, feature_idx, feature, weight)`` and ``(feature, feature_idx)``.
     """
-    rows = features.join(index, key).select(F.col(number).alias("row_idx"), "feature", "weight")
+    rows = skew_join(features, index, key).select(F.col(number).alias("row_idx"), "feature", "weight")
     dictionary = number_rows(rows.select("feature").distinct(), ["feature"], "feature_idx").rows
-    return rows.join(dictionary, "feature").select("row_idx", "feature_idx", "feature", "weight"), dictionary
+    return skew_join(rows, dictionary, "feature").select("row_idx", "feature_idx", "feature", "weight"), dictionary
 
 
 def shape(name: str, totals: DataFrame, n_rows: Column, n_cols: Column, n_cells: Column) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.auc import user_auc
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.scoring import Scorer
+from shelfrank.operators.joins import skew_join
+from shelfrank.operators.scoring import Ban, Scorer
 from shelfrank.sources.scratch import materialize
 
 # A score above this counts as a predicted interaction, and precision looks at this many items.
@@ -49,7 +50,7 @@ def precision_at_k(
     Pairs in ``exclude``, usually the train pairs, are taken out of the ranking; otherwise they count as misses.
     """
     hits = (
-        scorer.top_items(k, blocked=exclude)
+        scorer.top_items(k, [] if exclude is None else [Ban(exclude)])
         .join(test.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
         .groupBy("user_id")
         .agg(F.count("hit").cast("int").alias("n_hits"))
@@ -83,7 +84,7 @@ def personalization_index_cosine(top: DataFrame, item_index: DataFrame) -> DataF
     number = F.col("item_idx").cast("double")
     length = F.sqrt(F.sum(number * number).over(Window.partitionBy("user_id")))
     return (
-        top.join(item_index, "item_id")
+        skew_join(top, item_index, "item_id")
         .withColumn("unit", F.try_divide(number, length))
         .groupBy("item_rank")
         .agg(F.sum("unit").alias("total"), F.count("unit").alias("n_non_zero"), F.count("*").alias("n_lists"))
@@ -157,7 +158,7 @@ def purchase_hits(ordered: DataFrame, members: DataFrame, top: DataFrame) -> Dat
         members: Distinct ``(customer_id, user_id)`` pairs of the users whom the model knows.
         top: Those users' unfiltered lists.
     """
-    offered = members.join(top, "user_id").select("customer_id", "item_id", F.lit(True).alias("hit")).distinct()
+    offered = skew_join(members, top, "user_id").select("customer_id", "item_id", F.lit(True).alias("hit")).distinct()
     return (
         ordered.join(offered, ["customer_id", "item_id"], "left")
         .groupBy("customer_id")
@@ -179,7 +180,7 @@ def feature_reach(interactions: DataFrame, item_features: DataFrame) -> DataFram
         F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_PRECISION).alias("users"),
     )
     return (
-        item_features.join(audiences, "item_id", "left")
+        skew_join(item_features, audiences, "item_id", "left")
         .groupBy("feature")
         .agg(
             F.count("*").alias("n_items"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import moment
+from shelfrank.operators.joins import skew_join
 
 
 def placed_between(lines: DataFrame, after: datetime, before: datetime | None = None) -> DataFrame:
@@ -16,7 +17,7 @@ def placed_between(lines: DataFrame, after: datetime, before: datetime | None =
 
 def lines_per_contact(lines: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each order line once per contact row of its account, or once with a null user if there is none."""
-    return lines.join(contacts, "customer_id", "left").select("customer_id", "user_id", "item_id", "order_id")
+    return skew_join(lines, contacts, "customer_id", "left").select("customer_id", "user_id", "item_id", "order_id")
 
 
 def account_members(contacts: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def user_items(lines: DataFrame, members: DataFrame) -> DataFrame:
     Lines are reduced to one row per account and item before they fan out to the account's users.
     """
     return (
-        account_items(lines)
-        .join(members, "customer_id")
+        skew_join(account_items(lines), members, "customer_id")
         .groupBy("user_id", "item_id")
         .agg(F.max("last_ordered_at").alias("last_ordered_at"))
     )
@@ -52,9 +52,9 @@ def orders_of_pairs(orders: DataFrame, members: DataFrame, pairs: DataFrame) ->
     Starting from a few pairs per user avoids multiplying all orders of a large account by all its users.
 
     Args:
-        orders: Rows with ``customer_id`` and ``item_id``; may be a stream.
+        orders: Rows with ``customer_id`` and ``item_id``.
         members: The result of :func:`account_members`.
         pairs: Distinct ``(user_id, item_id)`` pairs of interest.
     """
-    watched = pairs.select("user_id", "item_id").join(members, "user_id")
-    return orders.join(watched, ["customer_id", "item_id"]).drop("customer_id")
+    watched = skew_join(members, pairs.select("user_id", "item_id"), "user_id")
+    return skew_join(orders, watched, ["customer_id", "item_id"]).drop("customer_id")

@@ -4,24 +4,27 @@ Throughout, ``ordered`` holds the distinct pairs that were ordered lately and ``
 per item that can be shown.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import vector_sum
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.scoring import Scorer, Vectors
+from shelfrank.operators.joins import skew_join
+from shelfrank.operators.scoring import Ban, Scorer, Vectors
 from shelfrank.sources.scratch import materialize
 
 
 def showable(ranked: DataFrame, ordered: DataFrame, lookup: DataFrame, owner: str = "user_id") -> DataFrame:
     """Drop ordered items and items outside the lookup, and add descriptions. Ranks keep their gaps."""
     unordered = ranked.join(ordered, [owner, "item_id"], "left_anti")
-    return unordered.join(lookup.select("item_id", "description"), "item_id")
+    return skew_join(unordered, lookup.select("item_id", "description"), "item_id")
 
 
-def full_lists(scorer: Scorer, blocked: DataFrame, lookup: DataFrame, n: int) -> DataFrame:
+def full_lists(scorer: Scorer, bans: Sequence[Ban], lookup: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best items, filtering before the cut so that lists are full and ranks have no gaps."""
-    return Scorer(scorer.users, scorer.items.only(lookup)).top_items(n, blocked)
+    return Scorer(scorer.users, scorer.items.only(lookup)).top_items(n, bans)
 
 
 def most_popular(interactions: DataFrame, users: DataFrame, n: int) -> DataFrame:
@@ -48,7 +51,7 @@ def account_top_items(scorer: Scorer, members: DataFrame, n: int) -> DataFrame:
     """
     width = scorer.users.width
     accounts = materialize(
-        members.join(scorer.users.frame, "user_id")
+        skew_join(members, scorer.users.frame, "user_id")
         .groupBy("customer_id")
         .agg(vector_sum("vector", width).alias("vector"), F.count("*").alias("n_users"))
     )
@@ -62,12 +65,10 @@ def account_top_items(scorer: Scorer, members: DataFrame, n: int) -> DataFrame:
 
 def withheld(top: DataFrame, order_counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """The rows of ``top`` that :func:`showable` drops, with the ``reason`` and the pair's ``n_orders``."""
-    reason = (
-        F.when(F.col("n_orders").isNotNull(), "recently_ordered").when(F.col("known").isNull(), "not_in_lookup")
-    )
+    reason = F.when(F.col("n_orders").isNotNull(), "recently_ordered").when(F.col("known").isNull(), "not_in_lookup")
     return (
-        top.join(order_counts, PAIR, "left")
-        .join(lookup.select("item_id", F.lit(True).alias("known")), "item_id", "left")
+        skew_join(top, lookup.select("item_id", F.lit(True).alias("known")), "item_id", "left")
+        .join(order_counts, PAIR, "left")
         .select("user_id", "item_rank", "item_id", reason.alias("reason"), "n_orders")
         .where("reason IS NOT NULL")
         .fillna(0, ["n_orders"])
@@ -85,7 +86,7 @@ def as_lists(ranked: DataFrame, users: DataFrame) -> DataFrame:
 def seen_descriptions(clicks: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Distinct ``(user_id, description)`` of the items that each user clicked, dated or not."""
     clicked = clicks.where("user_id IS NOT NULL").select(PAIR).distinct()
-    return clicked.join(descriptions.distinct(), "item_id").select("user_id", "description").distinct()
+    return skew_join(clicked, descriptions.distinct(), "item_id").select("user_id", "description").distinct()
 
 
 def seen_and_recommended(seen: DataFrame, recommended: DataFrame) -> DataFrame:

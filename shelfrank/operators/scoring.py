@@ -6,14 +6,16 @@ so that only vectors and short results are shuffled and never the user-item pair
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot
 from shelfrank.kernels import scoring as kernels
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.tiles import Grid, blocks_for, per_tile
 from shelfrank.sources.scratch import materialize
 
@@ -39,6 +41,10 @@ class Vectors:
         """The SQL type of the key."""
         return self.frame.schema[self.key].dataType.simpleString()
 
+    def typed_key(self, name: str) -> Column:
+        """The key column of another table in this one's type, so that it hashes to the same block."""
+        return F.col(self.key).cast(self.key_type).alias(name)
+
     def named(self, key: str, vector: str = "vector") -> DataFrame:
         """Key and vector under other column names."""
         return self.frame.selectExpr(f"{self.key} AS {key}", f"vector AS {vector}")
@@ -65,30 +71,55 @@ def ranked_schema(queries: Vectors, candidates: Vectors) -> str:
 def keep_best(scored: DataFrame, k: int) -> DataFrame:
     """Rank ``(query, candidate, score)`` rows per query and keep ``k``; ties go to the smaller candidate."""
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
-    return (
-        scored.select("query", F.row_number().over(best_first).alias("rank"), "candidate", "score")
-        .where(F.col("rank") <= k)
-    )
+    ranked = scored.select("query", F.row_number().over(best_first).alias("rank"), "candidate", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class Ban:
+    """Candidates that certain queries must not get.
+
+    Attributes:
+        pairs: Distinct pairs of a query key and a candidate key, or with ``group``, of a group and a candidate key.
+        members: Distinct pairs of a group and a query key. A group's ban holds for all its members.
+        group: The column that names the group in both tables.
+    """
+
+    pairs: DataFrame
+    members: DataFrame | None = None
+    group: str | None = None
+
+    def per_tile(self, grid: Grid, queries: Vectors, candidates: Vectors) -> DataFrame:
+        """``(tile, banned_for, banned)``: two lists, each within one block, that only the tile multiplies out."""
+        owner = queries.typed_key("query") if self.group is None else F.col(self.group)
+        banned = (
+            self.pairs.select(owner, candidates.typed_key("candidate"))
+            .groupBy(self.group or "query", grid.column_of("candidate").alias("column"))
+            .agg(F.collect_list("candidate").alias("banned"))
+        )
+        if self.group is None:
+            bans = banned.withColumns({"row": grid.row_of("query"), "banned_for": F.array("query")})
+        else:
+            affected = (
+                self.members.select(self.group, queries.typed_key("query"))
+                .groupBy(self.group, grid.row_of("query").alias("row"))
+                .agg(F.collect_list("query").alias("banned_for"))
+            )
+            bans = skew_join(banned, affected, self.group)
+        return bans.select(grid.tile(F.col("row"), F.col("column")), "banned_for", "banned")
 
 
-def top_candidates(queries: Vectors, candidates: Vectors, k: int, blocked: DataFrame | None = None) -> DataFrame:
+def top_candidates(queries: Vectors, candidates: Vectors, k: int, bans: Sequence[Ban] = ()) -> DataFrame:
     """``(query, rank, candidate, score)``: the ``k`` highest dot products of each query, exactly.
 
-    ``blocked`` holds distinct pairs of the two keys to leave out before the cut. Each pair goes to just the tile
-    that would score it, so a query may block any number of candidates.
+    Banned candidates are left out before the cut, however many a query has.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     grid = scoring_grid(queries.frame.sparkSession, queries.size, candidates.size)
     left = grid.along_row(queries.named("query"), "query")
-    if blocked is not None:
-        pairs = blocked.select(
-            F.col(queries.key).cast(queries.key_type).alias("query"),
-            F.col(candidates.key).cast(candidates.key_type).alias("candidate"),
-        )
-        tile = grid.tile(grid.row_of("query"), grid.column_of("candidate"))
-        lists = pairs.groupBy("query", tile).agg(F.collect_list("candidate").alias("blocked"))
-        left = left.join(lists, ["query", "tile"], "left")
+    for ban in bans:
+        left = left.unionByName(ban.per_tile(grid, queries, candidates), allowMissingColumns=True)
     right = grid.along_column(candidates.named("candidate"), "candidate")
     kernel = partial(kernels.best_candidates, k=k)
     best = per_tile(left, right, grid.n_tiles, kernel, ranked_schema(queries, candidates))
@@ -108,15 +139,13 @@ class Scorer:
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to rows that name a user and an item; null where the model lacks either."""
-        return (
-            pairs.join(self.items.named("item_id", "_item"), "item_id", "left")
-            .join(self.users.named("user_id", "_user"), "user_id", "left")
-            .select(*pairs.columns, dot("_user", "_item", self.users.width).alias("score"))
-        )
+        with_items = skew_join(pairs, self.items.named("item_id", "_item"), "item_id", "left")
+        with_both = skew_join(with_items, self.users.named("user_id", "_user"), "user_id", "left")
+        return with_both.select(*pairs.columns, dot("_user", "_item", self.users.width).alias("score"))
 
-    def top_items(self, n: int, blocked: DataFrame | None = None) -> DataFrame:
-        """``(user_id, item_rank, item_id, score)``: each user's ``n`` best items outside ``blocked``."""
-        best = top_candidates(self.users, self.items, n, blocked)
+    def top_items(self, n: int, bans: Sequence[Ban] = ()) -> DataFrame:
+        """``(user_id, item_rank, item_id, score)``: each user's ``n`` best items that aren't banned."""
+        best = top_candidates(self.users, self.items, n, bans)
         return best.toDF(self.users.key, "item_rank", "item_id", "score")
 
     def top_users(self, n: int) -> DataFrame:

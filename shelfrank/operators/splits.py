@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import as_ratio, draw, floor_share, nearest_share
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.numbering import number_rows, rank_within
 from shelfrank.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def holdout_tail(
     An item enters with the smallest ``arrival`` value of any of its pairs, whichever user that belongs to.
     """
     entries = pairs.groupBy("item_id").agg(F.min(arrival).alias("_entered"))
-    dated = pairs.join(entries, "item_id", "left").select(*pairs.columns, "_entered")
+    dated = skew_join(pairs, entries, "item_id", "left").select(*pairs.columns, "_entered")
     return holdout_last(dated, ["_entered", "item_id"], fraction, small_users).drop("_entered")
 
 
@@ -130,7 +131,7 @@ def split_masked(pairs: DataFrame, fraction: float = 0.01, seed: int = 0) -> Dat
     drawn = pairs.withColumn("_draw", draw(seed, "user_id", "item_id"))
     flagged = drawn.withColumn("masked", _among_lowest_draws(drawn, fraction)).drop("_draw")
     altered = flagged.where("masked").select("user_id", F.lit(True).alias("_altered")).distinct()
-    return flagged.join(altered, "user_id", "left").select(
+    return skew_join(flagged, altered, "user_id", "left").select(
         *flagged.columns,
         F.when(F.col("masked"), 0).otherwise(F.col("weight")).alias("train_weight"),
         F.lit(1).alias("test_label"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import side_by_side
 from shelfrank.operators import catalog, clicks, matrices, purchases
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.splits import TEST_FRACTION, holdout_size
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
@@ -50,7 +51,7 @@ def purchase_interactions(spark: SparkSession, source: SourceLike, settings: Set
     """Build implicit feedback from retail purchases net of returns, with each product's description."""
     lines = Shop(spark, source, settings).table("retail_lines")
     lookup = catalog.item_lookup(purchases.product_descriptions(lines))
-    described = purchases.purchase_interactions(lines).join(lookup, "item_id")
+    described = skew_join(purchases.purchase_interactions(lines), lookup, "item_id")
     return described.select("user_id", "item_id", "weight", "description")
 
 

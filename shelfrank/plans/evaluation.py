@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import auc, matrices, metrics, orders, splits
+from shelfrank.operators.joins import skew_join
 from shelfrank.plans.shop import Holdout, Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike
@@ -120,5 +121,5 @@ def purchase_kpi(spark: SparkSession, source: SourceLike, settings: Settings = D
     lines = orders.placed_between(shop.own("order_lines"), settings.days_ago(days))
     ordered = materialize(orders.account_items(lines).select("customer_id", "item_id"))
     buying = ordered.select("customer_id").distinct()
-    members = shop.members.join(buying, "customer_id", "left_semi").join(shop.known_users, "user_id")
+    members = skew_join(skew_join(shop.members, buying, "customer_id"), shop.known_users, "user_id")
     return metrics.purchase_hits(ordered, members, shop.scorer.for_users(members).top_items(settings.list_length))

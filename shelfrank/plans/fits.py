@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators import facets
 from shelfrank.operators.auc import user_auc
 from shelfrank.operators.catalog import without_excluded
 from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.joins import skew_join
 from shelfrank.plans.holdouts import split_by_time
 from shelfrank.plans.shop import Holdout, Shop
 from shelfrank.settings import DEFAULTS, Settings
@@ -137,11 +137,12 @@ def fold_in_new_users(
     """Learn vectors for users whom the model in service lacks, from all their clicks, and save a copy with them."""
     shop = Shop(spark, source, settings)
     saved, everyone = shop.saved_model, materialize(shop.pairs.select(PAIR))
-    pairs = materialize(everyone.join(shop.known_users, "user_id", "left_anti"))
+    pairs = materialize(skew_join(everyone, shop.known_users, "user_id", "left_anti"))
     items = materialize(everyone.select("item_id").distinct())
     learnt = fold_in_users(saved, pairs, items, _params_to_go_on(shop, epochs), settings.seed)
     merged = replace(saved, rows=saved.rows.unionByName(learnt, allowMissingColumns=True))
-    users = merged.save(model_folder(spark, output_dir)).user_factors()
+    stored = merged.save(model_folder(spark, output_dir)).rows
+    users = stored.where("side = 'user'").selectExpr("feature AS user_id", "factors", "bias")
     return pairs.groupBy("user_id").agg(F.count("*").alias("n_items")).join(users, "user_id")
 
 
@@ -151,12 +152,8 @@ def cold_user_recommendations(
     """Fit the model with user features, and recommend to users who have used filters but never clicked."""
     shop = Shop(spark, source, settings)
     model = _fit_and_save(shop, shop.holdout, _with_user_features(shop), output_dir)
-    profiles = (
-        facets.user_features(shop.snapshot("facet_counts"))
-        .where("weight > 0")
-        .join(shop.holdout.users, "user_id", "left_anti")
-        .join(model.rows.where("side = 'user'"), "feature", "left_semi")
-    )
+    cold = skew_join(shop.filter_profiles.where("weight > 0"), shop.holdout.users, "user_id", "left_anti")
+    profiles = skew_join(cold, model.rows.where("side = 'user'"), "feature", "left_semi")
     for_cold_users = replace(model, design=replace(model.design, user_features=materialize(profiles)))
     return for_cold_users.scorer(items=shop.holdout.items).top_items(settings.list_length)
 

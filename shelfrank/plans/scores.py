@@ -43,10 +43,9 @@ def score_profile(spark: SparkSession, source: SourceLike, settings: Settings =
 def cold_item_audience(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the most promising users for each item that nobody has clicked yet, from its features alone."""
     shop = Shop(spark, source, settings)
-    model = shop.saved_model
-    described = model.design.item_features.join(model.rows.where("side = 'item'"), "feature", "left_semi")
-    cold = described.select("item_id").distinct().join(shop.items, "item_id", "left_anti")
-    return model.scorer(items=cold).top_users(settings.list_length)
+    described = shop.saved_model.item_factors().where("n_known > 0").select("item_id")
+    cold = described.join(shop.items, "item_id", "left_anti")
+    return shop.saved_model.scorer(items=cold).top_users(settings.list_length)
 
 
 def approx_top_items(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.documents import list_document, parse_list_document
 from shelfrank.operators import orders, recommend, requests
 from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.joins import skew_join
+from shelfrank.operators.scoring import Ban
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
@@ -32,18 +34,16 @@ def recommend_all_users(
 def recommend_backfill(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every known user a full list, by dropping recent orders and undescribed items before the cut."""
     shop = Shop(spark, source, settings)
-    ordered = orders.user_items(shop.recent_lines, shop.members)
-    ranked = recommend.full_lists(shop.scorer, ordered, shop.lookup, settings.list_length)
-    return ranked.join(shop.lookup, "item_id").select(RECOMMENDATION_COLUMNS)
+    ranked = recommend.full_lists(shop.scorer, [shop.order_ban], shop.lookup, settings.list_length)
+    return skew_join(ranked, shop.lookup, "item_id").select(RECOMMENDATION_COLUMNS)
 
 
 def recommend_unseen(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every known user a full list of items that they have neither clicked nor ordered lately."""
     shop = Shop(spark, source, settings)
     clicked = materialize(shop.pairs.select(PAIR))
-    met = clicked.union(orders.user_items(shop.recent_lines, shop.members).select(PAIR))
     scorer = shop.saved_model.scorer(items=clicked.select("item_id").distinct())
-    return recommend.full_lists(scorer, met, shop.lookup, settings.list_length)
+    return recommend.full_lists(scorer, [Ban(clicked), shop.order_ban], shop.lookup, settings.list_length)
 
 
 def recommend_popular(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +88,7 @@ def answer_requests(
 def replay_requests(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer the logged requests again, each with only the orders that were known at its own time."""
     shop = Shop(spark, source, settings)
-    top = materialize(shop.scorer.top_items(settings.answer_length).join(shop.lookup, "item_id", "left_semi"))
+    top = materialize(skew_join(shop.scorer.top_items(settings.answer_length), shop.lookup, "item_id", "left_semi"))
     lines = shop.own("order_lines").where("ordered_at IS NOT NULL").select("customer_id", "item_id", "ordered_at")
     return requests.replay(
         requests.parse(shop.table("predict_requests")).drop("body").distinct(),
@@ -116,5 +116,5 @@ def review_recommendations(spark: SparkSession, source: SourceLike, settings: Se
     shop = Shop(spark, source, settings)
     seen = recommend.seen_descriptions(shop.snapshot("clicks"), shop.snapshot("item_lookup"))
     return recommend.seen_and_recommended(
-        seen.join(shop.known_users, "user_id", "left_semi"), shop.recommendations(settings.list_length)
+        skew_join(seen, shop.known_users, "user_id", "left_semi"), shop.recommendations(settings.list_length)
     )

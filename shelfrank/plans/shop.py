@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import catalog, clicks, facets, orders, recommend, splits
-from shelfrank.operators.joins import broadcast_if_small
-from shelfrank.operators.scoring import Scorer
+from shelfrank.operators.joins import broadcast_if_small, skew_join
+from shelfrank.operators.scoring import Ban, Scorer
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources.readers import SourceLike, as_source
 from shelfrank.sources.schemas import declared_schema
@@ -112,9 +112,16 @@ class Shop:
         """The design of the main model: users by id and items by their features."""
         return Design(item_features=materialize(self.item_features))
 
+    @cached_property
+    def filter_profiles(self) -> DataFrame:
+        """The search-filter features of all users, whether or not they clicked an item."""
+        if "facet_counts" in self._snapshots:
+            return facets.user_features(self._snapshots["facet_counts"])
+        return facets.filter_profiles(self.own("facet_clicks"))
+
     def user_features(self, users: DataFrame) -> DataFrame:
         """The search-filter features of the given distinct users."""
-        return facets.user_features(self.snapshot("facet_counts")).join(users, "user_id", "left_semi")
+        return skew_join(self.filter_profiles, users, "user_id", "left_semi")
 
     @cached_property
     def interactions(self) -> DataFrame:
@@ -157,6 +164,11 @@ class Shop:
         """Which users act for which accounts."""
         return orders.account_members(self.table("customer_contacts"))
 
+    @cached_property
+    def order_ban(self) -> Ban:
+        """Keeps what an account ordered lately from all its users."""
+        return Ban(orders.account_items(self.recent_lines), self.members, "customer_id")
+
     @cached_property
     def tuned_params(self) -> DataFrame:
         """The saved results of parameter searches. A missing store counts as empty."""

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    # A purchasing robot or a best seller can fill most of a join partition. Splitting it is worth a shuffle.
+    # A purchasing robot or a best seller can fill most of a join partition, which must then be divided.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

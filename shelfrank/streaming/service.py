@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.times import period_of
 from shelfrank.operators import orders, requests
 from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.joins import skew_join
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
@@ -89,7 +90,7 @@ def stream_request_conversions(
         events = batch.rows.select(asked).dropna().unionByName(bought, allowMissingColumns=True).distinct()
         news = materialize(events.withColumn("period", period_of(F.coalesce("received_at", "ordered_at"), horizon)))
         batch.append(log, news)
-        found = _rematch(log.read(), news, horizon).join(top, PAIR)
+        found = skew_join(_rematch(log.read(), news, horizon), top, PAIR)
         batch.upsert(matches, found.select("request_id", "item_id", "user_id", "item_rank", "first_ordered_at"))
 
     lines = shop.own_stream("order_lines").select(placed)
@@ -106,5 +107,5 @@ def _rematch(log: DataFrame, news: DataFrame, horizon: timedelta) -> DataFrame:
     slot = ["user_id", "period"]
     bought = nearby.where("ordered_at IS NOT NULL")
     chances = bought.select(*PAIR, reach).distinct().join(news.select("user_id", reach).distinct(), slot)
-    offers = nearby.where("request_id IS NOT NULL").select("request_id", "received_at", *slot).join(chances, slot)
+    offers = skew_join(nearby.where("request_id IS NOT NULL").select("request_id", "received_at", *slot), chances, slot)
     return requests.first_order_after(materialize(offers.distinct()), bought, horizon)

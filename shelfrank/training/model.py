@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import item_vector, user_vector, vector_sum, zero_vector
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.scoring import Scorer, Vectors
 from shelfrank.sources.paths import PathLike
 from shelfrank.sources.scratch import materialize
@@ -42,7 +43,7 @@ class Design:
     item_identity: bool = False
 
     def link_users(self, users: DataFrame) -> DataFrame:
-        """Add ``side``, ``feature`` and ``weight``, once per row behind the user; a null feature if none is."""
+        """Repeat each user once per row behind them, with that row's ``side`` and ``feature`` and its ``weight``."""
         return _link(users, "user_id", "user", self.user_features)
 
     def link_items(self, items: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ class Design:
 def _link(entities: DataFrame, key: str, side: str, features: DataFrame | None) -> DataFrame:
     if features is None:
         return entities.selectExpr("*", f"'{side}' AS side", f"string({key}) AS feature", "1D AS weight")
-    linked = entities.join(features.selectExpr(key, "feature", "double(weight) AS weight"), key, "left")
-    return linked.withColumn("side", F.lit(side))
+    links = features.selectExpr(key, f"'{side}' AS side", "feature", "double(weight) AS weight")
+    return skew_join(entities, links, key)
 
 
 @dataclass(frozen=True)
@@ -131,40 +132,42 @@ class FactorModel:
     def user_factors(self, users: DataFrame | None = None) -> DataFrame:
         """Add ``factors`` and ``bias`` to distinct users; by default to all whom the model describes."""
         if self.design.user_features is None:
-            return self._own_rows(users, "user_id", "user")
-        users = self.design.user_features.select("user_id").distinct() if users is None else users
-        return self._summed_rows(self.design.link_users(users), self.rows.where("side = 'user'"), users.columns)
+            return self._look_up(users, "user_id", self._own_rows("user_id", "user"))
+        terms = self._feature_rows(self.design.user_features, "user_id", "user")
+        return self._look_up(users, "user_id", self._sums(terms, "user_id"))
 
     def item_factors(self, items: DataFrame | None = None) -> DataFrame:
         """The same for items. Where they have features, ``n_features`` and ``n_known`` count these."""
         if self.design.item_features is None:
-            return self._own_rows(items, "item_id", "item")
-        items = self.design.item_features.select("item_id").distinct() if items is None else items
-        return self._summed_rows(self.design.link_items(items), self.rows.where("side != 'user'"), items.columns)
-
-    def _own_rows(self, entities: DataFrame | None, key: str, side: str) -> DataFrame:
-        own = self.rows.where(F.col("side") == side).selectExpr(f"feature AS {key}", "factors", "bias")
-        if entities is None:
-            return own
-        typed = own.withColumn(key, F.col(key).try_cast(entities.schema[key].dataType))
-        return self._zero_where_unknown(entities.join(typed, key, "left"))
-
-    def _summed_rows(self, links: DataFrame, rows: DataFrame, entity: list[str]) -> DataFrame:
-        sums = (
-            links.join(rows, ROW_KEY, "left")
-            .groupBy(entity)
-            .agg(
-                F.count("feature").alias("n_features"),
-                F.count("bias").alias("n_known"),
-                vector_sum("factors", self.n_components, "weight").alias("factors"),
-                F.expr("sum(bias * weight)").alias("bias"),
-            )
+            return self._look_up(items, "item_id", self._own_rows("item_id", "item"))
+        terms = self._feature_rows(self.design.item_features, "item_id", "item")
+        if self.design.item_identity:
+            own = self._own_rows("item_id", "item_id").withColumn("weight", F.lit(1.0))
+            terms = terms.unionByName(own, allowMissingColumns=True)
+        return self._look_up(items, "item_id", self._sums(terms, "item_id"))
+
+    def _own_rows(self, key: str, side: str) -> DataFrame:
+        return self.rows.where(F.col("side") == side).selectExpr(f"feature AS {key}", "factors", "bias")
+
+    def _feature_rows(self, features: DataFrame, key: str, side: str) -> DataFrame:
+        links = features.selectExpr(key, "feature", "double(weight) AS weight")
+        return skew_join(links, self._own_rows("feature", side), "feature", "left")
+
+    def _sums(self, terms: DataFrame, key: str) -> DataFrame:
+        return terms.groupBy(key).agg(
+            F.count("feature").alias("n_features"),
+            F.expr("count(feature, bias)").alias("n_known"),
+            vector_sum("factors", self.n_components, "weight").alias("factors"),
+            F.expr("sum(bias * weight)").alias("bias"),
         )
-        return self._zero_where_unknown(sums)
 
-    def _zero_where_unknown(self, entities: DataFrame) -> DataFrame:
+    def _look_up(self, entities: DataFrame | None, key: str, described: DataFrame) -> DataFrame:
+        if entities is not None:
+            typed = described.withColumn(key, F.col(key).try_cast(entities.schema[key].dataType))
+            described = entities.join(typed, key, "left")
         factors = F.when(F.col("bias").isNull(), zero_vector(self.n_components)).otherwise(F.col("factors"))
-        return entities.withColumns({"factors": factors, "bias": F.coalesce("bias", F.lit(0.0))})
+        numbers = [name for name in ("n_features", "n_known", "bias") if name in described.columns]
+        return described.withColumns({"factors": factors, **{name: F.coalesce(name, F.lit(0)) for name in numbers}})
 
     def user_vectors(self, users: DataFrame | None = None) -> Vectors:
         """:meth:`user_factors` in the form that scoring takes."""

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sampling import bucket
 from shelfrank.functions.vectors import vector_sum
 from shelfrank.kernels.warp import GRAIN, LocalPass, encode_tile, train_tile
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.tiles import Grid, blocks_for, per_tile
 from shelfrank.sources.scratch import checkpoint, materialize
 from shelfrank.training.model import ROW_KEY, Design, FactorModel
@@ -126,7 +127,7 @@ class WarpTrainer:
     def row_keys(self) -> DataFrame:
         """The distinct ``(side, feature)`` of all rows behind the users and items."""
         of_users, of_items = self.design.link_users(self.users), self.design.link_items(self.items)
-        return of_users.select(ROW_KEY).union(of_items.select(ROW_KEY)).where("feature IS NOT NULL").distinct()
+        return of_users.select(ROW_KEY).union(of_items.select(ROW_KEY)).distinct()
 
     def initial_state(self, params: Params, seed: int, start: FactorModel | None = None) -> DataFrame:
         """``(key, values, squares)`` before the first epoch: small random vectors and zero biases."""
@@ -188,9 +189,12 @@ class WarpTrainer:
         pairs = self._place_pairs(grid)
         user_links = self.design.link_users(pairs.select("tile", "user_id").distinct())
         item_links = grid.along_column(self.design.link_items(self.items), "item_id")
+        rivals = grid.along_column(self.items, "item_id").select("tile", _entity("item"))
         link = [F.expr(_KEY), F.col("weight").cast("float")]
-        links = user_links.select("tile", _entity("user"), F.lit(False).alias("is_item"), *link).union(
-            item_links.select("tile", _entity("item"), F.lit(True), *link)
+        links = (
+            user_links.select("tile", _entity("user"), *link)
+            .union(item_links.select("tile", _entity("item"), *link))
+            .unionByName(rivals, allowMissingColumns=True)
         )
         named_pairs = pairs.select("tile", _entity("user").alias("user"), _entity("item").alias("item"), "trains")
         return per_tile(named_pairs, links, grid.n_tiles, encode_tile, _PACKED_TILE)
@@ -208,7 +212,7 @@ class WarpTrainer:
         tile = grid.tile((grid.row_of("user_id") + F.col("step")) % grid.rows, grid.column_of("item_id"))
         trains = F.col("step") == bucket(F.col("spread"), grid.seed, "item_id")
         return (
-            self.train.join(spreads, "user_id", "left")
+            skew_join(self.train, spreads, "user_id", "left")
             .fillna({"spread": 1})
             .withColumn("step", F.expr("explode(sequence(0, spread - 1))"))
             .select(tile, "user_id", "item_id", trains.alias("trains"))

@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Generated tables with a few hundred users, enough to judge what a model learns."""
+    """Generated tables with a few hundred users, enough to see what a model learns."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<bigint>": pa.list_(pa.int64()),
     "array<float>": pa.list_(pa.float32()),
     "array<double>": pa.list_(pa.float64()),
     "array<string>": pa.list_(pa.string()),

@@ -51,7 +51,8 @@ def test_search_looks_deeper_in_shapeless_data_and_tiling_changes_nothing(spark,
 
 
 def test_fewer_items_than_asked_for_are_all_returned(spark):
-    items = frame(spark, [("a", [3, 4]), ("b", [6, 8]), ("c", [-1, 0]), ("z", [0, 0])], "item_id string, factors array<double>")
+    factors = {"a": [3, 4], "b": [6, 8], "c": [-1, 0], "zero": [0, 0]}
+    items = frame(spark, factors.items(), "item_id string, factors array<double>")
     assert_same_rows(
         search.similar_items(items, 2, 10).where("item_id = 'b'"), [("b", 1, "a", 1.0), ("b", 2, "c", -0.6)]
     )

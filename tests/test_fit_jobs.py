@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, frame, rows, sql_rows
 
 @pytest.fixture(scope="module")
 def data(sample_dir):
-    split = sql_rows(sample_dir, f"SELECT user_id, item_id, weight, split FROM ({datasets_sql.SPLIT_PAIRS}) ORDER BY item_idx")
+    split = sql_rows(sample_dir, f"SELECT * EXCLUDE item_idx FROM ({datasets_sql.SPLIT_PAIRS}) ORDER BY item_idx")
     users, items = sorted({row[0] for row in split}), sorted({row[1] for row in split})
     tokens = items_by_user(sql_rows(sample_dir, datasets_sql.ITEM_FEATURES))
     train = [row for row in split if row[-1] == "train"]
@@ -106,8 +106,9 @@ def test_folding_in_new_users(spark, run, data, sample_dir, tmp_path):
     new = sorted(set(data.users) - {row[0] for row in saved_users})
     assert sorted(row[:2] for row in result) == [(user, len(data.met[user])) for user in new]
     assert scores.mean_auc(data.met, new) >= 0.8
-    copy = FactorModel.load(spark, tmp_path / "model").rows.where("squares IS NULL").select("feature", "factors", "bias")
-    assert rows(copy) == sorted(saved_users + sql_rows(sample_dir, "FROM saved_feature_factors"))
+    copy = FactorModel.load(spark, tmp_path / "model").rows
+    untouched = [row for row in rows(copy.select("feature", "factors", "bias")) if row[0] not in new]
+    assert untouched == sorted(saved_users + sql_rows(sample_dir, "FROM saved_feature_factors"))
 
 
 def test_cold_users_get_items_like_their_filters(spark, run, data, sample_dir, tmp_path):
@@ -125,7 +126,7 @@ def test_cold_users_get_items_like_their_filters(spark, run, data, sample_dir, t
 
 def test_backtest(run, data, sample_dir):
     result, scores = run(fits.backtest_by_time)
-    early = set(sql_rows(sample_dir, f"SELECT user_id, item_id FROM ({holdouts_sql.SPLIT_BY_TIME}) WHERE split = 'TRAIN'"))
+    early = {row[1:3] for row in sql_rows(sample_dir, holdouts_sql.SPLIT_BY_TIME) if row[-1] == "TRAIN"}
     later = {user: [item for item in items if (user, item) not in early] for user, items in data.met.items()}
     expected = [
         (user, len(data.met[user]) - len(items), len(items), scores.auc(user, items))

@@ -13,6 +13,8 @@ from shelfrank.streaming.feedback_sql import STREAM_RECENT_ORDERS
 from tests.shops import TINY, TINY_SETTINGS, click, january, write_tables
 from tests.support import assert_same_rows, rows, sql_rows
 
+A_MONTH_LATER = Settings(now=datetime(2024, 3, 1))
+
 
 def stored_row_count(folder) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
@@ -38,18 +40,19 @@ def test_a_merge_needs_only_the_new_loads_and_reaches_back_over_missed_runs(spar
     late = [click(*row, loaded_at=datetime(2024, 2, 2)) for row in [("u1", "C", january(2)), ("u2", "C", january(1))]]
     late.append(click("u4", "A", january(9), loaded_at=datetime(2024, 2, 28)))
     only_new = write_tables(tmp_path / "new", {**TINY, "search_clicks": late})
-    merged = rows(increments.merge_click_increment(spark, only_new, tmp_path / "out", Settings(now=datetime(2024, 3, 1))))
+    merged = rows(increments.merge_click_increment(spark, only_new, tmp_path / "out", A_MONTH_LATER))
 
     everything = write_tables(tmp_path / "all", {**TINY, "search_clicks": TINY["search_clicks"] + late})
     assert_same_rows([row[:5] for row in merged], sql_rows(everything, INTERACTIONS))
-    assert {row[:2]: row[5] for row in merged if row[5] != "unchanged"} == {("u2", "C"): "updated", ("u4", "A"): "inserted"}
+    changed = {row[:2]: row[5] for row in merged if row[5] != "unchanged"}
+    assert changed == {("u2", "C"): "updated", ("u4", "A"): "inserted"}
 
 
 def test_a_late_click_does_not_renumber_an_item(spark, tiny_dir, tmp_path):
     increments.extend_indexes(spark, tiny_dir, tmp_path / "out", TINY_SETTINGS, days=1)
     late = [click("a", item, datetime(2020, 1, 1).date(), loaded_at=datetime(2024, 2, 2)) for item in ("E", "0")]
     source = write_tables(tmp_path / "all", {**TINY, "search_clicks": TINY["search_clicks"] + late})
-    extended = increments.extend_indexes(spark, source, tmp_path / "out", Settings(now=datetime(2024, 3, 1)))
+    extended = increments.extend_indexes(spark, source, tmp_path / "out", A_MONTH_LATER)
     assert [(row.entity_id, row.is_new) for row in extended.orderBy("side", "idx").collect()] == [
         *((item, False) for item in "CBAE"),
         ("0", True),

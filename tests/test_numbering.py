@@ -31,7 +31,8 @@ def test_ranks_are_the_same_whichever_groups_count_as_large(spark, max_window_ro
     draws.shuffle(records)
     groups = [list(members) for _, members in groupby(ordered(records), lambda record: record[0])]
     expected = [(*record, place, len(group)) for group in groups for place, record in enumerate(group)]
-    assert rows(rank_within(frame(spark, records, "key string, value int"), ["key"], ["value"], max_window_rows)) == expected
+    table = frame(spark, records, "key string, value int")
+    assert rows(rank_within(table, ["key"], ["value"], max_window_rows)) == expected
 
 
 def test_a_large_group_is_never_in_one_partition(spark):

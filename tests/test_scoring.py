@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfrank.kernels.scoring import best_candidates
 from shelfrank.operators import auc, metrics, numbering, scoring
-from shelfrank.operators.scoring import Scorer
+from shelfrank.operators.scoring import Ban, Scorer
 from tests.brute import Scores, items_by_user
 from tests.support import PAIRS, arrow_table, assert_same_rows, frame, rows, scorer_of
 
@@ -58,7 +58,19 @@ def test_top_items_and_top_users(scorer, vectors):
 def test_blocked_items_make_room_for_others_however_many_they_are(spark, scorer, vectors, pairs):
     blocked = [*pairs[0], *pairs[1], ("u5", "not an item")]
     expected = Scores.from_vectors(*vectors).ranked_rows(7, items_by_user(blocked))
-    assert_same_rows(scorer.top_items(7, frame(spark, blocked, PAIRS)), expected)
+    assert_same_rows(scorer.top_items(7, [Ban(frame(spark, blocked, PAIRS))]), expected)
+
+
+def test_a_groups_ban_holds_for_all_its_members_beside_their_own(spark, scorer, vectors, pairs):
+    users, items = vectors
+    members = [("big", user) for user in list(users)[::2]] + [("small", "u1"), ("small", "u2"), ("idle", "stranger")]
+    ordered = [("big", item) for item in list(items)[10:]] + [("small", "1"), ("small", "gone"), ("idle", "2")]
+    banned = pairs[1] + [(user, item) for group, user in members for buyer, item in ordered if buyer == group]
+    bans = [
+        Ban(frame(spark, pairs[1], PAIRS)),
+        Ban(frame(spark, ordered, "k string, item_id string"), frame(spark, members, "k string, user_id string"), "k"),
+    ]
+    assert_same_rows(scorer.top_items(7, bans), Scores.from_vectors(*vectors).ranked_rows(7, items_by_user(banned)))
 
 
 def test_profile(scorer, vectors):
@@ -105,8 +117,9 @@ def test_kernel_finds_the_best_of_any_tile(n_queries, n_candidates, k, blocked_s
     draws = np.random.default_rng(seed)
     queries, candidates = (dict(enumerate(draws.integers(-3, 4, (n, 2)).tolist())) for n in (n_queries, n_candidates))
     blocked = {query: set(np.flatnonzero(draws.random(n_candidates) < blocked_share).tolist()) for query in queries}
-    left = arrow_table(queries.items(), "query bigint, vector array<double>")
-    left = left.append_column("blocked", [[[-1, *blocked[query]] for query in queries]])
+    records = [(*query, None, None) for query in queries.items()]
+    records += [(None, None, [query, -1], [-1, *blocked[query]]) for query in queries]
+    left = arrow_table(records, "query bigint, vector array<double>, banned_for array<bigint>, banned array<bigint>")
     right = arrow_table(reversed(candidates.items()), "candidate bigint, vector array<double>")
     found = [tuple(row.values()) for row in best_candidates(left, right, k).to_pylist()]
     assert found == Scores.from_vectors(queries, candidates).ranked_rows(k, blocked)

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank import Settings
-from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.plans import datasets, extracts, parameters
 from shelfrank.sources import CatalogSource, FileSource, JdbcSource, MixedSource, scratch_scope
 from shelfrank.sources.schemas import SchemaError
@@ -46,7 +45,8 @@ def test_a_csv_file_with_other_columns_fails(spark, tmp_path):
 
 
 def test_tables_can_come_from_different_places(spark, tiny_dir):
-    frame(spark, [("k9", "u7")], "customer_id string, user_id string").createOrReplaceGlobalTempView("customer_contacts")
+    contacts = frame(spark, [("k9", "u7")], "customer_id string, user_id string")
+    contacts.createOrReplaceGlobalTempView("customer_contacts")
     source = MixedSource((CatalogSource("global_temp"), FileSource(tiny_dir)))
     recent = extracts.extract_recent_orders(spark, source, settings=Settings(now=datetime(2024, 1, 22), order_days=3))
     assert rows(recent) == [("k9", "u7", "B", "o3")]
@@ -80,16 +80,6 @@ def test_click_snapshot_is_stored_in_date_order(spark, messy_dir, tmp_path, unco
     assert len(files) > 1 and dates == sorted(dates)
 
 
-def test_only_a_table_that_measures_small_is_broadcast(spark):
-    large, keys = spark.range(10**9), spark.range(100)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan_of(large.join(broadcast_if_small(keys), "id"))
-        assert "Broadcast" not in plan_of(large.join(broadcast_if_small(keys, limit_bytes=1000), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def file_of(table) -> Path:
         return Path(urlparse(table.inputFiles()[0]).path)

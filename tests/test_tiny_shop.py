@@ -67,7 +67,12 @@ def test_recent_orders_reach_every_contact_and_start_strictly_after_the_edge(run
 
 
 def test_ties_at_the_cut_go_to_the_smaller_id(run):
-    assert run(scores.top_items) == [("u1", 1, "C", 2.0), ("u1", 2, "A", 0.5), ("u2", 1, "C", 1.5), ("u2", 2, "E", 1.25)]
+    assert run(scores.top_items) == [
+        ("u1", 1, "C", 2.0),
+        ("u1", 2, "A", 0.5),
+        ("u2", 1, "C", 1.5),
+        ("u2", 2, "E", 1.25),
+    ]
 
 
 def test_filtering_after_the_cut_can_empty_a_list(spark, run, tmp_path):
