@@ -26,6 +26,11 @@ def excluded_items(catalog: DataFrame) -> DataFrame:
     return catalog.where(_is_bare()).select("item_id", "category").distinct()
 
 
+def excluded_ids(excluded: DataFrame) -> DataFrame:
+    """The distinct, non-null ids among the :func:`excluded_items`."""
+    return excluded.where("item_id IS NOT NULL").select("item_id").distinct()
+
+
 def without_excluded(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop the rows of excluded items. A null ``item_id`` matches no exclusion."""
     return skew_join(rows, excluded, "item_id", "left_anti").selectExpr(*rows.columns)

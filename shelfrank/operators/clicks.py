@@ -70,13 +70,12 @@ def clicking_users(clicks: DataFrame, excluded: DataFrame) -> DataFrame:
     return without_excluded(complete_clicks(clicks), excluded).select("user_id").distinct()
 
 
-def click_dates(clicks: DataFrame, excluded: DataFrame) -> DataFrame:
-    """``(user_id, item_id, dates)``: interactions in a form that can absorb more clicks.
+def click_dates(clicks: DataFrame) -> DataFrame:
+    """``(user_id, item_id, dates)``: interactions, before exclusions, in a form that can absorb more clicks.
 
     ``dates`` is a set, so it is bounded by the calendar however often a pair is clicked. Accepts a stream.
     """
-    used = without_excluded(complete_clicks(clicks), excluded)
-    return used.groupBy(PAIR).agg(F.sort_array(F.collect_set("click_date")).alias("dates"))
+    return complete_clicks(clicks).groupBy(PAIR).agg(F.sort_array(F.collect_set("click_date")).alias("dates"))
 
 
 def date_summary() -> list[Column]:

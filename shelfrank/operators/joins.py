@@ -1,13 +1,19 @@
 """Joins that hold up when a table is too large to broadcast and one key holds much of the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sampling import bucket
+
 BROADCAST_LIMIT_BYTES = 128 << 20
 _BYTES_PER_VALUE = 32
 
+# A key with this share of a stream is hot, so at most 200 are; each is scattered over this many partitions.
+_HOT_KEY_SHARE = 0.005
+_SALTS = 64
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, on, how)``, for keys of which one may have a large share of the rows.
@@ -24,15 +30,36 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
-def broadcast_if_small(keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a table of scalar columns and mark it for broadcast only if it is small enough.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of scalar columns is small enough to broadcast."""
+    sizes = [f"ifnull(octet_length(string(`{name}`)), 0L) + {_BYTES_PER_VALUE}" for name in table.columns]
+    return table.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures small enough, and else leave it to a shuffle join.
 
     This is for selective filters over large tables, which Spark takes to be as large as their input until it
-    has already shuffled the other side. A larger table is left to a shuffle join.
+    has already shuffled the other side.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def stream_join(
+    stream: DataFrame, table: DataFrame, key: str, how: str, earlier_rows: Callable[[], DataFrame]
+) -> DataFrame:
+    """Join a stream to a static table. Stateful streams run without adaptive execution, so this handles skew itself.
+
+    A table that measures small is broadcast. Otherwise the keys that are frequent in ``earlier_rows()``, a batch of
+    rows like the stream's, are salted: their stream rows are scattered, and their table rows copied to each place.
     """
-    sizes = [f"ifnull(octet_length(string(`{name}`)), 0L) + {_BYTES_PER_VALUE}" for name in keys.columns]
-    size = keys.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0]
-    return F.broadcast(keys) if size <= limit_bytes else keys
+    if fits_broadcast(table):
+        return stream.join(F.broadcast(table), key, how)
+    hot_keys = earlier_rows().freqItems([key], _HOT_KEY_SHARE).first()[0] or []
+    n_salts = F.when(F.col(key).isin(hot_keys), _SALTS).otherwise(1)
+    scattered = stream.withColumn("_salt", bucket(n_salts, 0, *stream.columns))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -140,7 +140,9 @@ class _Cells:
         wishes = materialize(self._with_cells(queries, depth))
         probes = wishes.select("query", "vector", F.explode("cells").alias("cell"))
         demand = _count_per_cell(probes, len(self.centres))
-        rows, columns = (np.maximum(1, -(-n // VECTORS_PER_CELL_BLOCK)) for n in (demand, self.sizes))
+        n_tasks = max(spark.sparkContext.defaultParallelism, int(demand.sum()) // _PROBES_PER_TASK)
+        queries_per_tile = min(VECTORS_PER_CELL_BLOCK, demand.sum() // (2 * n_tasks) + 1)
+        rows, columns = 1 + demand // queries_per_tile, 1 + self.sizes // VECTORS_PER_CELL_BLOCK
         ends = np.cumsum(rows * columns)
         grids = {"cell": np.arange(len(ends)), "first": ends - rows * columns, "rows": rows, "columns": columns}
         layout = F.broadcast(spark.createDataFrame(pa.table({n: a.astype("i4") for n, a in grids.items()})))
@@ -155,7 +157,6 @@ class _Cells:
             .withColumn("last", F.expr("first + (rows - 1) * columns"))
             .selectExpr("candidate", "vector", "explode(sequence(first, last, columns)) AS tile")
         )
-        n_tasks = max(spark.sparkContext.defaultParallelism, int(demand.sum()) // _PROBES_PER_TASK)
         return per_tile(left, right, min(int(ends[-1]), n_tasks), partial(best_candidates, k=k), schema)
 
 

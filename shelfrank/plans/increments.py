@@ -7,12 +7,13 @@ update again leaves the table's rows as they are.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.times import moment
 from shelfrank.operators import changes, clicks, matrices, orders, recommend
+from shelfrank.operators.catalog import without_excluded
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.numbering import number_rows
 from shelfrank.plans.shop import Shop
@@ -46,15 +47,17 @@ def merge_click_increment(
     back ``days`` days, or to the last merge if runs were missed.
     """
     shop, now, since = Shop(spark, source, settings), settings.now, settings.days_ago(days)
-    loads = shop.own("search_clicks")
+
+    def loaded(when: Column) -> DataFrame:
+        return without_excluded(clicks.click_dates(shop.own("search_clicks").where(when)), shop.excluded_ids)
+
     table = StoredTable(spark, output_folder(spark, output_dir) / "interactions", key=PAIR)
     if not table.exists():
-        history = clicks.click_dates(loads.where(F.col("loaded_at") < moment(since)), shop.excluded_ids)
+        history = loaded(F.col("loaded_at") < moment(since))
         unmerged = history.selectExpr("*", f"{_NEVER} AS inserted_at", f"{_NEVER} AS updated_at")
         table.overwrite(unmerged, _as_of(since))
 
-    new_loads = loads.where(F.col("loaded_at") >= moment(min(since, _stored_as_of(table))))
-    increment = clicks.click_dates(new_loads, shop.excluded_ids)
+    increment = loaded(F.col("loaded_at") >= moment(min(since, _stored_as_of(table))))
     table.upsert(changes.interaction_changes(table.read(), increment, now), notes=_as_of(now))
     change = (
         F.when(F.col("inserted_at") == moment(now), "inserted")

@@ -64,6 +64,12 @@ class Shop:
             self._tables[name] = self.source.read(self.spark, name)
         return self._tables[name]
 
+    def table_so_far(self, name: str) -> DataFrame:
+        """A source table that counts as empty until its first rows arrive."""
+        if self.source.has(self.spark, name):
+            return self.table(name)
+        return self.spark.createDataFrame([], declared_schema(name))
+
     def own(self, name: str) -> DataFrame:
         """The company's rows of a source table."""
         return self.table(name).where(F.col("company") == self.settings.company)
@@ -94,8 +100,7 @@ class Shop:
     @cached_property
     def excluded_ids(self) -> DataFrame:
         """The distinct, non-null ids of the items that stay out of training."""
-        excluded = self.snapshot("excluded_items").where("item_id IS NOT NULL")
-        return broadcast_if_small(excluded.select("item_id").distinct())
+        return broadcast_if_small(catalog.excluded_ids(self.snapshot("excluded_items")))
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -172,9 +177,7 @@ class Shop:
     @cached_property
     def tuned_params(self) -> DataFrame:
         """The saved results of parameter searches. A missing store counts as empty."""
-        if self.source.has(self.spark, "tuned_params"):
-            return self.table("tuned_params")
-        return self.spark.createDataFrame([], declared_schema("tuned_params"))
+        return self.table_so_far("tuned_params")
 
     @cached_property
     def params(self) -> Params:

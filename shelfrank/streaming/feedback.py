@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import moment
-from shelfrank.operators import clicks, facets, orders
+from shelfrank.operators import catalog, clicks, facets, orders
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.joins import broadcast_if_small
+from shelfrank.operators.joins import stream_join
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
@@ -24,7 +24,13 @@ def stream_interactions(
 ) -> DataFrame:
     """Keep the interactions current from the click loads. Each pair's state is its set of click dates."""
     shop = Shop(spark, source, settings)
-    dates = clicks.click_dates(shop.own_stream("search_clicks"), shop.excluded_ids)
+
+    def last_week() -> DataFrame:
+        return shop.table_so_far("search_clicks").where(F.col("click_date") >= settings.days_ago(7).date())
+
+    arriving = clicks.complete_clicks(shop.own_stream("search_clicks")).select(*PAIR, "click_date")
+    excluded = materialize(catalog.excluded_ids(shop.snapshot("excluded_items")))
+    dates = clicks.click_dates(stream_join(arriving, excluded, "item_id", "left_anti", last_week))
     table = StoredTable(spark, output_folder(spark, output_dir) / "live_interactions", key=PAIR)
     return keep_current(dates.select(*PAIR, *clicks.date_summary()), table, poll_seconds)
 
@@ -55,8 +61,12 @@ def stream_recent_orders(
     on between calls, expired pairs are left out of the result, while ``n_orders`` goes on counting.
     """
     shop = Shop(spark, source, settings)
-    recent = orders.placed_between(shop.own_stream("order_lines"), settings.orders_after)
-    lines = recent.where("item_id IS NOT NULL").join(broadcast_if_small(materialize(shop.members)), "customer_id")
+
+    def recent(lines: DataFrame) -> DataFrame:
+        return orders.placed_between(lines, settings.orders_after).where("item_id IS NOT NULL")
+
+    arriving, members = recent(shop.own_stream("order_lines")), materialize(shop.members)
+    lines = stream_join(arriving, members, "customer_id", "inner", lambda: recent(shop.table_so_far("order_lines")))
     totals = (
         lines.where("order_id IS NOT NULL")
         .select(*PAIR, "order_id")

@@ -2,8 +2,11 @@
 
 import pytest
 
-from shelfrank.operators.joins import broadcast_if_small, skew_join
-from tests.support import plan_of, rows
+from shelfrank.operators import joins
+from shelfrank.operators.joins import broadcast_if_small, skew_join, stream_join
+from shelfrank.plans import serving, serving_sql
+from shelfrank.streaming import feedback, feedback_sql
+from tests.support import assert_same_rows, plan_of, rows, sql_rows
 
 AS_ON_LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,7 +39,32 @@ def test_a_hot_key_is_divided_even_between_two_aggregations_on_it(spark, how):
     assert "skew=true" in plan_of(divided) and "skew=true" not in plan_of(plain)
 
 
-def test_only_a_table_that_measures_small_is_broadcast(spark):
-    large, keys = spark.range(10**9), spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(skew_join(large, broadcast_if_small(keys), "id"))
-    assert "Broadcast" not in plan_of(skew_join(large, broadcast_if_small(keys, limit_bytes=1000), "id"))
+def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    large = spark.range(10**9)
+    assert "BroadcastHashJoin" in plan_of(skew_join(large, broadcast_if_small(spark.range(10)), "id"))
+    assert "Broadcast" not in plan_of(skew_join(large, broadcast_if_small(spark.range(100)), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_salting_scatters_a_hot_key_and_changes_no_row(spark, monkeypatch, uncoalesced, how):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    facts = spark.range(3000).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "id AS value")
+    table = spark.range(400).selectExpr("id - id % 2 AS key", "id AS label")
+    for earlier in (facts.limit(0), facts):
+        salted = stream_join(facts, table, "key", how, lambda sample=earlier: sample)
+        assert rows(salted) == rows(facts.join(table, "key", how))
+    assert salted.where("key < 2").selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+@pytest.mark.parametrize(
+    "job, definition",
+    [
+        pytest.param(feedback.stream_interactions, feedback_sql.STREAM_INTERACTIONS, id="clicks"),
+        pytest.param(feedback.stream_recent_orders, feedback_sql.STREAM_RECENT_ORDERS, id="orders"),
+        pytest.param(serving.recommend_all_users, serving_sql.RECOMMEND_ALL_USERS, id="recommendations"),
+    ],
+)
+def test_jobs_give_the_same_rows_without_any_broadcast(spark, messy_dir, monkeypatch, job, definition):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_same_rows(job(spark, messy_dir), sql_rows(messy_dir, definition))
