@@ -63,6 +63,44 @@ def precision_at_k(
     )
 
 
+def precision_recall_curve(top: DataFrame, test: DataFrame, n: int) -> DataFrame:
+    """Per list length ``k`` up to ``n``: mean ``precision``, ``recall`` and ``hit_rate`` of the listed test users."""
+    sizes = test.groupBy("user_id").agg(F.count("*").alias("n_test"))
+    hit_ranks = (
+        top.join(test.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.when(F.col("hit"), F.col("item_rank"))).alias("ranks"))
+    )
+    return (
+        sizes.join(hit_ranks, "user_id")
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n))))
+        .withColumn("n_hits", F.expr("size(filter(ranks, place -> place <= k))"))
+        .groupBy("k")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.expr("avg(n_hits / k)").alias("precision"),
+            F.expr("avg(n_hits / n_test)").alias("recall"),
+            F.expr("avg(int(n_hits > 0))").alias("hit_rate"),
+        )
+    )
+
+
+def head_to_head(incumbent: Scorer, challenger: Scorer, test: DataFrame) -> DataFrame:
+    """One row: both models' mean AUC over the users whom both know, and the mean gain with its standard error."""
+    old, new = (user_auc(scorer, test).where("auc IS NOT NULL") for scorer in (incumbent, challenger))
+    return (
+        old.selectExpr("user_id", "auc AS old")
+        .join(new.selectExpr("user_id", "auc AS new"), "user_id")
+        .selectExpr(
+            "count(*) AS n_users",
+            "avg(old) AS incumbent_auc",
+            "avg(new) AS challenger_auc",
+            "avg(new - old) AS gain",
+            "stddev(new - old) / sqrt(count(*)) AS standard_error",
+        )
+    )
+
+
 def evaluation_summary(scorer: Scorer, test: DataFrame) -> DataFrame:
     """One row: ``n_users``, ``n_auc_users`` and the means of ``auc`` and ``threshold_precision`` over users."""
     measures = user_auc(scorer, test).unionByName(threshold_precision(scorer, test), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import vector_sum
+from shelfrank.functions.vectors import dot, vector_sum
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.joins import skew_join
 from shelfrank.operators.scoring import Ban, Scorer, Vectors
@@ -97,3 +97,23 @@ def seen_and_recommended(seen: DataFrame, recommended: DataFrame) -> DataFrame:
         .groupBy("user_id", "description")
         .agg(F.bool_or("seen").alias("seen"), F.min("item_rank").alias("best_rank"))
     )
+
+
+def strongest_features(recommended: DataFrame, users: DataFrame, item_terms: DataFrame, width: int) -> DataFrame:
+    """Add the ``feature`` that adds most to each score, and that ``contribution``; null if the item has none.
+
+    Args:
+        recommended: Distinct pairs of ``user_id`` and ``item_id``.
+        users: ``(user_id, factors)``.
+        item_terms: ``(item_id, feature, weight, factors, bias)``: the rows that items are summed from.
+        width: The length of ``factors``.
+    """
+    tastes = users.selectExpr("user_id", "cast(factors AS array<double>) AS taste")
+    negated = -F.col("weight") * (dot("taste", "factors", width) + F.col("bias"))
+    strongest = (
+        skew_join(recommended.select(PAIR).join(tastes, "user_id"), item_terms.where("bias IS NOT NULL"), "item_id")
+        .groupBy(PAIR)
+        .agg(F.min(F.struct(negated.alias("negated"), "feature")).alias("best"))
+        .selectExpr(*PAIR, "best.feature", "0 - best.negated AS contribution")
+    )
+    return recommended.join(strongest, PAIR, "left")

@@ -17,6 +17,7 @@ from shelfrank.functions.sampling import bucket
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 MAX_TASKS = 100_000
+MAX_FAN_OUT = 32
 
 
 def blocks_for(n_rows: int, block_size: int) -> int:
@@ -51,13 +52,21 @@ class Grid:
 
     def along_row(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Copy each record to every ``tile`` of its row block."""
-        first = self.row_of(*keys) * self.columns
-        return frame.withColumn("tile", F.explode(F.sequence(first, first + (self.columns - 1))))
+        return self._copy(frame, self.row_of(*keys) * self.columns, stride=1, n_copies=self.columns)
 
     def along_column(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Copy each record to every ``tile`` of its column block."""
-        tiles = F.sequence(self.column_of(*keys), F.lit(self.n_tiles - 1), F.lit(self.columns))
-        return frame.withColumn("tile", F.explode(tiles))
+        return self._copy(frame, self.column_of(*keys), stride=self.columns, n_copies=self.rows)
+
+    def _copy(self, frame: DataFrame, first: Column, stride: int, n_copies: int) -> DataFrame:
+        last = first + (n_copies - 1) * stride
+        if n_copies > MAX_FAN_OUT:
+            # The few tasks that read a side would have to write all copies. Relay tasks share that work.
+            relays = F.explode(F.sequence(first, last, F.lit(stride * MAX_FAN_OUT)))
+            n_relays = min(blocks_for(self.n_tiles, MAX_FAN_OUT), MAX_TASKS)
+            frame = frame.withColumn("_relay", relays).repartition(n_relays, "_relay")
+            first, last = F.col("_relay"), F.least(last, F.col("_relay") + (MAX_FAN_OUT - 1) * stride)
+        return frame.withColumn("tile", F.explode(F.sequence(first, last, F.lit(stride)))).drop("_relay")
 
 
 def per_tile(left: DataFrame, right: DataFrame, n_tiles: int, kernel: Kernel, schema: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators import catalog, clicks, metrics
+from shelfrank.operators import catalog, clicks, metrics, requests
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
 from shelfrank.sources.paths import PathLike
-from shelfrank.sources.scratch import output_folder
+from shelfrank.sources.scratch import materialize, output_folder
 
 
 def click_audit(
@@ -37,3 +37,14 @@ def approx_feature_reach(spark: SparkSession, source: SourceLike, settings: Sett
     """Estimate how many distinct users stand behind each item feature, to spot those with little evidence."""
     shop = Shop(spark, source, settings)
     return metrics.feature_reach(shop.pairs, shop.item_features)
+
+
+def unknown_requesters(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the users who ask for recommendations but are unknown to the model, and what is known about them.
+
+    Those with ``clicks`` call for ``fold_in_new_users``, and those with ``filters`` for ``cold_user_recommendations``.
+    """
+    shop = Shop(spark, source, settings)
+    parsed = materialize(requests.parse(shop.table("predict_requests")).drop("body"))
+    filtering = shop.filter_profiles.where("weight > 0").select("user_id").distinct()
+    return requests.unserved_users(parsed, shop.known_users, shop.users, filtering)

@@ -1,7 +1,8 @@
 """The data audits, in DuckDB SQL."""
 
-from shelfrank.plans.datasets_sql import DAILY_CLICKS, ITEM_FEATURES
-from shelfrank.plans.extracts_sql import BARE_SHEETS, FULL_SHEETS
+from shelfrank.plans.datasets_sql import DAILY_CLICKS, INTERACTIONS, ITEM_FEATURES
+from shelfrank.plans.extracts_sql import BARE_SHEETS, EXTRACT_FACET_COUNTS, FULL_SHEETS
+from shelfrank.plans.serving_sql import PARSED_REQUESTS
 
 CLICK_AUDIT = f"""
 SELECT load_date, outcome, count(*) AS n_rows, count(*) FILTER (click_date < load_date) AS n_late
@@ -37,3 +38,13 @@ FROM (SELECT item_id, list(feature ORDER BY feature) AS features FROM ({ITEM_FEA
 WINDOW same AS (PARTITION BY features)
 QUALIFY group_size > 1
 """
+
+UNKNOWN_REQUESTERS = f"""
+SELECT user_id, count(*) AS n_requests, max(received_at) AS last_received_at,
+       CASE WHEN user_id IN (SELECT user_id FROM ({INTERACTIONS})) THEN 'clicks'
+            WHEN user_id IN (SELECT user_id FROM ({EXTRACT_FACET_COUNTS}) WHERE n_records > 0) THEN 'filters'
+            ELSE 'none' END AS evidence
+FROM ({PARSED_REQUESTS}) ANTI JOIN saved_user_factors USING (user_id)
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""

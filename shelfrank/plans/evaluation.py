@@ -55,6 +55,13 @@ def precision_at_five(spark: SparkSession, source: SourceLike, settings: Setting
     return precision.withColumnRenamed("precision", "precision_at_5")
 
 
+def precision_recall_curve(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how mean precision, recall and the share of users with a hit change with the length of the list."""
+    shop = Shop(spark, source, settings)
+    top = shop.holdout_scorer.top_items(settings.list_length)
+    return metrics.precision_recall_curve(top, shop.holdout.test, settings.list_length)
+
+
 def personalization_index_cosine(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Score personalization by the cosines between the evaluated users' lists of item numbers."""
     shop = Shop(spark, source, settings)

@@ -46,6 +46,18 @@ USER_AUC = auc_of(ALL_SCORES)
 
 PRECISION_AT_FIVE = precision_of(ALL_SCORES)
 
+PRECISION_RECALL_CURVE = f"""
+SELECT k::INT AS k, count(*) AS n_users, avg(n_hits / k) AS precision, avg(n_hits / n_test) AS recall,
+       avg((n_hits > 0)::INT) AS hit_rate
+FROM (
+    SELECT k, user_id, count(*) AS n_test, count(*) FILTER (item_rank <= k) AS n_hits
+    FROM ({TEST_PAIRS}) SEMI JOIN saved_user_factors USING (user_id) LEFT JOIN ({TOP_ITEMS}) USING (user_id, item_id),
+         generate_series(1, 10) lengths (k)
+    GROUP BY k, user_id
+)
+GROUP BY k
+"""
+
 EVALUATE_UNSEEN = f"""
 WITH unseen AS (SELECT * FROM ({ALL_SCORES}) ANTI JOIN ({TRAIN_PAIRS}) USING (user_id, item_id))
 SELECT user_id, n_pos, n_neg, auc, precision_at_5

@@ -9,10 +9,11 @@ from shelfrank.operators.auc import user_auc
 from shelfrank.operators.catalog import without_excluded
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.joins import skew_join
+from shelfrank.operators.metrics import head_to_head
 from shelfrank.plans.holdouts import split_by_time
 from shelfrank.plans.shop import Holdout, Shop
 from shelfrank.settings import DEFAULTS, Settings
-from shelfrank.sources import SourceLike
+from shelfrank.sources import SourceLike, StoredTable
 from shelfrank.sources.paths import PathLike, SharedPath
 from shelfrank.sources.scratch import materialize, output_folder
 from shelfrank.training.least_squares import fit_least_squares
@@ -21,6 +22,9 @@ from shelfrank.training.params import Params, newest
 from shelfrank.training.progress import ResumableFit
 from shelfrank.training.warp import fold_in_users
 
+# A new model replaces the one in service if its gain in AUC exceeds this many standard errors.
+CLEAR_GAIN = 2.0
+
 
 def model_folder(spark: SparkSession, output_dir: PathLike | None) -> SharedPath:
     """Where a job saves its model."""
@@ -172,6 +176,24 @@ def backtest_by_time(
     return trained.join(measured.selectExpr("user_id", "n_pos AS n_test", "auc"), "user_id")
 
 
+def promote_better_model(
+    spark: SparkSession, source: SourceLike, output_dir: PathLike | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit the main model afresh, and save it only if it clearly beats the one in service on the test pairs.
+
+    Otherwise the one in service is saved, so the output folder always holds the model to use. A model in service
+    that was trained on today's test pairs has an advantage, which errs on the side of keeping it.
+    """
+    shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
+    trainer = shop.holdout.trainer(shop.hybrid_design)
+    challenger = trainer.fit(shop.params, settings.seed)
+    comparison = head_to_head(shop.holdout_scorer, challenger.scorer(items=trainer.items), shop.holdout.test)
+    is_clear = F.coalesce(F.col("gain") > CLEAR_GAIN * F.col("standard_error"), F.lit(False))
+    decision = materialize(comparison.withColumn("promoted", is_clear))
+    (challenger if decision.first().promoted else shop.saved_model).save(model_folder(spark, folder))
+    return StoredTable(spark, folder / "promotion").overwrite(decision)
+
+
 def publish_model(
     spark: SparkSession, source: SourceLike, output_dir: PathLike | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -118,3 +118,17 @@ def review_recommendations(spark: SparkSession, source: SourceLike, settings: Se
     return recommend.seen_and_recommended(
         skew_join(seen, shop.known_users, "user_id", "left_semi"), shop.recommendations(settings.list_length)
     )
+
+
+def seen_items(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the distinct descriptions of what each user clicked, also for users whom no model knows."""
+    shop = Shop(spark, source, settings)
+    return recommend.seen_descriptions(shop.snapshot("clicks"), shop.snapshot("item_lookup"))
+
+
+def explain_recommendations(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name for every recommendation the item's category or attribute that adds most to its score."""
+    shop = Shop(spark, source, settings)
+    model, recommended = shop.saved_model, materialize(shop.recommendations(settings.list_length).drop("description"))
+    explained = recommend.strongest_features(recommended, model.user_factors(), model.item_terms(), model.n_components)
+    return explained.select("user_id", "item_rank", "item_id", "score", "feature", "contribution")

@@ -1,6 +1,6 @@
 """Recommendations and answers to requests, in DuckDB SQL."""
 
-from shelfrank.plans.datasets_sql import INTERACTIONS, ITEM_LOOKUP
+from shelfrank.plans.datasets_sql import INTERACTIONS, ITEM_FEATURES, ITEM_LOOKUP
 from shelfrank.plans.extracts_sql import EXTRACT_CLICK_HISTORY, EXTRACT_RECENT_ORDERS, FULL_SHEETS, RECENT_LINES
 from shelfrank.plans.scores_sql import ALL_SCORES, TOP_ITEMS
 
@@ -126,13 +126,28 @@ LEFT JOIN ({EXTRACT_RECENT_ORDERS}) USING (user_id, item_id)
 GROUP BY user_id, item_rank, item_id
 """
 
+SEEN_ITEMS = f"""
+SELECT DISTINCT user_id, description
+FROM ({EXTRACT_CLICK_HISTORY}) JOIN ({FULL_SHEETS}) USING (item_id)
+WHERE user_id IS NOT NULL
+"""
+
 REVIEW_RECOMMENDATIONS = f"""
 SELECT user_id, description, bool_or(seen) AS seen, min(item_rank) AS best_rank
 FROM (
     SELECT user_id, description, false AS seen, item_rank FROM ({RECOMMEND_ALL_USERS})
     UNION ALL
-    SELECT user_id, description, true, NULL FROM ({EXTRACT_CLICK_HISTORY}) JOIN ({FULL_SHEETS}) USING (item_id)
+    SELECT user_id, description, true, NULL FROM ({SEEN_ITEMS})
 )
 SEMI JOIN saved_user_factors USING (user_id)
 GROUP BY user_id, description
 """
+
+EXPLAIN_RECOMMENDATIONS = f"""
+SELECT user_id, item_rank, item_id, score, feature,
+       list_dot_product(u.factors::DOUBLE[], f.factors::DOUBLE[]) + f.bias::DOUBLE AS contribution
+FROM ({RECOMMEND_ALL_USERS})
+JOIN saved_user_factors u USING (user_id)
+LEFT JOIN (SELECT * FROM ({ITEM_FEATURES}) JOIN saved_feature_factors USING (feature)) f USING (item_id)
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY contribution DESC, feature) = 1
+"""

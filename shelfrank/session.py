@@ -14,7 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the short jobs of a fit.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training leaves one checkpoint per merge; let Spark drop those that are no longer used.
+    # Let Spark drop the checkpoints of the least-squares fit once they are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -44,6 +44,10 @@ class SharedPath:
         """Whether a plain file is there."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with an entry that Spark's readers wouldn't skip as hidden."""
+        return self.is_file() or bool(self._sorted_entries("[^_.]*"))
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
@@ -57,8 +61,8 @@ class SharedPath:
         entries = self._sorted_entries()
         return entries[-1].getPath().getName() if len(entries) else None
 
-    def _sorted_entries(self):
-        return self._files.globStatus((self / "*")._path) or []
+    def _sorted_entries(self, pattern: str = "*"):
+        return self._files.globStatus((self / pattern)._path) or []
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

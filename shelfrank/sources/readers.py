@@ -64,8 +64,7 @@ class FileSource(Source):
         return {**_UNTYPED_FORMATS.get(self.format, {}), **self.options}
 
     def has(self, spark: SparkSession, table: str) -> bool:
-        path = self._path(spark, table)
-        return path.is_file() or path.last_name() is not None
+        return self._path(spark, table).holds_data()
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format(self.format).options(**self._options)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -16,7 +16,14 @@ class _ScratchFolder(SharedPath):
 
     @classmethod
     def make(cls, spark: SparkSession) -> "_ScratchFolder":
-        return cls(spark, str(shared_folder(spark) / f"shelfrank-scratch-{uuid4().hex}"))
+        folder = cls(spark, str(shared_folder(spark) / f"shelfrank-scratch-{uuid4().hex}"))
+        if (made := _scope.get()) is not None:
+            made.append(folder)
+        return folder
+
+    def fill(self, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(self.uri)
+        return self.spark.read.schema(frame.schema).parquet(self.uri)
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
@@ -51,18 +58,22 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     Later steps read only the columns they need, and Spark plans their joins from the copy's true size. The
     copy is read with ``spark`` if that is given, and else with the frame's own session.
     """
-    spark = spark or frame.sparkSession
-    folder = _ScratchFolder.make(spark)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    frame.write.parquet(str(folder))
-    return spark.read.schema(frame.schema).parquet(str(folder))
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _ScratchFolder.make(spark or frame.sparkSession).fill(frame)
+
+
+def iterate(state: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn. Each result is materialized, which cuts its lineage, and replaces the one before.
+
+    ``checkpoint()`` would hand Spark's size estimate on from step to step, and every join multiplies that.
+    """
+    previous = None
+    for step in steps:
+        folder = _ScratchFolder.make(state.sparkSession)
+        state = folder.fill(step(state))
+        if previous is not None:
+            previous.discard()
+        previous = folder
+    return state
 
 
 @contextmanager

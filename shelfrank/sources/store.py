@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import side_by_side
 from shelfrank.sources.paths import PathLike, SharedPath
 
 Part = dict[str, Any]
@@ -85,7 +86,8 @@ class Bundle(CommittedFolder):
 
     def publish(self, tables: Mapping[str, DataFrame], notes: Notes | None = None) -> None:
         """Replace all tables in one commit."""
-        self._commit([{"name": name, **self._write_part(frame)} for name, frame in tables.items()], notes)
+        parts = side_by_side(self.spark, self._write_part, tables.values())
+        self._commit([{"name": name, **part} for name, part in zip(tables, parts)], notes)
 
     def read(self) -> tuple[dict[str, DataFrame], dict[str, Any]]:
         """The tables by name and the notes, all from the same commit."""
@@ -169,13 +171,13 @@ class StoredTable(CommittedFolder):
         return [*parts[:start], folded]
 
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
-        plain = [self._read_part(part) for part in parts if "key" not in part]
-        upserts = [part for part in parts if "key" in part]
-        if not upserts:
-            return reduce(DataFrame.unionByName, plain)
-        changes = self._last_changes(upserts)
-        untouched = [rows.join(changes, upserts[0]["key"], "left_anti") for rows in plain]
-        return reduce(DataFrame.unionByName, untouched, changes.where("NOT _deleted").drop("_deleted"))
+        first, *later = parts
+        rows = _without_deleted(self._read_part(first))
+        if not later or "key" not in later[0]:
+            return reduce(DataFrame.unionByName, map(self._read_part, later), rows)
+        changes = self._last_changes(later)
+        untouched = rows.join(changes, later[0]["key"], "left_anti")
+        return _without_deleted(changes).unionByName(untouched)
 
     def _last_changes(self, parts: Sequence[Part]) -> DataFrame:
         if len(parts) == 1:
@@ -188,3 +190,7 @@ class StoredTable(CommittedFolder):
             .where("_age = 1")
             .drop("_part", "_age")
         )
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_deleted") if "_deleted" in rows.columns else rows

@@ -140,12 +140,18 @@ class FactorModel:
         """The same for items. Where they have features, ``n_features`` and ``n_known`` count these."""
         if self.design.item_features is None:
             return self._look_up(items, "item_id", self._own_rows("item_id", "item"))
-        terms = self._feature_rows(self.design.item_features, "item_id", "item")
+        terms = self.item_terms()
         if self.design.item_identity:
             own = self._own_rows("item_id", "item_id").withColumn("weight", F.lit(1.0))
             terms = terms.unionByName(own, allowMissingColumns=True)
         return self._look_up(items, "item_id", self._sums(terms, "item_id"))
 
+    def item_terms(self) -> DataFrame:
+        """Each item's ``feature`` and ``weight`` with its ``factors`` and ``bias``, which are null if it's unknown."""
+        if self.design.item_features is None:
+            raise ValueError("this model knows items by id alone")
+        return self._feature_rows(self.design.item_features, "item_id", "item")
+
     def _own_rows(self, key: str, side: str) -> DataFrame:
         return self.rows.where(F.col("side") == side).selectExpr(f"feature AS {key}", "factors", "bias")
 

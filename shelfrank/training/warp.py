@@ -30,7 +30,7 @@ from shelfrank.functions.vectors import vector_sum
 from shelfrank.kernels.warp import GRAIN, LocalPass, encode_tile, train_tile
 from shelfrank.operators.joins import skew_join
 from shelfrank.operators.tiles import Grid, blocks_for, per_tile
-from shelfrank.sources.scratch import checkpoint, materialize
+from shelfrank.sources.scratch import iterate, materialize
 from shelfrank.training.model import ROW_KEY, Design, FactorModel
 from shelfrank.training.params import Params
 
@@ -119,10 +119,11 @@ class WarpTrainer:
             start: A model to go on from. Rows that it lacks start fresh; rows that only it has are kept.
             train_items: If false, only users move.
         """
-        state = checkpoint(self.initial_state(params, seed, start))
-        for epochs in self.sharding.passes(params.epochs):
-            state = checkpoint(self.advance(state, params, seed, epochs, train_items))
-        return self.model(state, params, seed)
+        steps = (
+            partial(self.advance, params=params, seed=seed, epochs=epochs, train_items=train_items)
+            for epochs in self.sharding.passes(params.epochs)
+        )
+        return self.model(iterate(self.initial_state(params, seed, start), steps), params, seed)
 
     def row_keys(self) -> DataFrame:
         """The distinct ``(side, feature)`` of all rows behind the users and items."""
@@ -148,7 +149,7 @@ class WarpTrainer:
     def advance(
         self, state: DataFrame, params: Params, seed: int, epochs: range, train_items: bool = True
     ) -> DataFrame:
-        """The state after the given epochs and one merge. Store or checkpoint it before advancing again."""
+        """The state after the given epochs and one merge. Materialize or store it before advancing again."""
         tiles = self._tiles(epochs.start if self._grid.columns > 1 else 0)
         # Both joins below would otherwise filter the state differently, and couldn't share its shuffle.
         state = state.where("key IS NOT NULL")

@@ -14,6 +14,7 @@ from shelfrank.operators.scoring import Scorer, Vectors
 from shelfrank.sources.schemas import TABLES
 
 PAIRS = "user_id string, item_id string"
+MODEL_ROWS = "side string, feature string, factors array<float>, bias float"
 
 ARROW_TYPES = {
     "int": pa.int32(),

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from shelfrank import Settings
 from shelfrank.plans import datasets_sql, extracts_sql, fits, holdouts_sql, parameters, runs
 from shelfrank.sources import StoredTable
 from shelfrank.training import Design, FactorModel
 from tests.brute import Scores, items_by_user
-from tests.support import assert_same_rows, frame, rows, sql_rows
+from tests.support import MODEL_ROWS, assert_same_rows, frame, rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +138,23 @@ def test_backtest(run, data, sample_dir):
     assert np.mean([row.auc for row in result]) >= 0.72
 
 
+@pytest.mark.parametrize("sign, promoted", [(-1, True), (1, False)])
+def test_only_a_clearly_better_model_is_promoted(spark, data, sample_dir, tmp_path, sign, promoted):
+    few = data.users[:30]
+    # An incumbent that has learnt their test pairs by heart, or with sign -1 the exact opposite.
+    rows_by_heart = [("user", user, [sign * (user == other) for other in few], 0) for user in few]
+    rows_by_heart += [("item", item, [int(item in data.test[u]) for u in few], 0) for item in data.items]
+    incumbent = FactorModel(frame(spark, rows_by_heart, MODEL_ROWS), 30).save(tmp_path / "incumbent")
+    settings = Settings(model_dir=str(tmp_path / "incumbent"))
+    decision = fits.promote_better_model(spark, sample_dir, tmp_path, settings).first()
+
+    in_service = FactorModel.load(spark, tmp_path / "model")
+    auc = Scores.from_model(in_service, few, data.items).mean_auc(data.test, few)
+    assert (decision.n_users, decision.incumbent_auc, decision.promoted) == (30, max(sign, 0), promoted)
+    assert auc == pytest.approx(decision.challenger_auc if promoted else 1)
+    assert (in_service.n_components != incumbent.n_components) == promoted
+
+
 def test_single_trial(run, data):
     [trial], scores = run(parameters.tuning_trial)
     precision = np.mean([len(set(scores.top(user, 5)) & set(data.test[user])) / 5 for user in data.users])

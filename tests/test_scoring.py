@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.kernels.scoring import best_candidates
-from shelfrank.operators import auc, metrics, numbering, scoring
+from shelfrank.operators import auc, metrics, numbering, scoring, tiles
 from shelfrank.operators.scoring import Ban, Scorer
 from tests.brute import Scores, items_by_user
 from tests.support import PAIRS, arrow_table, assert_same_rows, frame, rows, scorer_of
@@ -45,6 +45,7 @@ def pairs(vectors) -> tuple[list, list]:
 def scorer(spark, vectors, request, monkeypatch) -> Scorer:
     if request.param == "many blocks":
         monkeypatch.setattr(scoring, "VECTORS_PER_BLOCK", 50)
+        monkeypatch.setattr(tiles, "MAX_FAN_OUT", 4)
         monkeypatch.setattr(auc, "POSITIVES_PER_CHUNK", 16)
         monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 100)
     return scorer_of(spark, *vectors)
