@@ -69,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--answer-length", type=int, default=DEFAULTS.answer_length, help="items ranked per request")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of splits, training and search")
     shared.add_argument("--model-dir", help="model folder to use instead of the source's saved factor tables")
+    shared.add_argument("--snapshot-dir", help="output of refresh_snapshots, to read instead of the sources")
 
     parser = argparse.ArgumentParser(prog="shelfrank", description="Product recommendation jobs for Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")

@@ -22,16 +22,17 @@ def lines_per_contact(lines: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def account_members(contacts: DataFrame) -> DataFrame:
     """The distinct, non-null ``(customer_id, user_id)`` pairs."""
-    return contacts.where("customer_id IS NOT NULL AND user_id IS NOT NULL").distinct()
+    complete = contacts.where("customer_id IS NOT NULL AND user_id IS NOT NULL")
+    return complete.select("customer_id", "user_id").distinct()
+
+
+def _complete(lines: DataFrame) -> DataFrame:
+    return lines.where("customer_id IS NOT NULL AND item_id IS NOT NULL")
 
 
 def account_items(lines: DataFrame) -> DataFrame:
-    """``(customer_id, item_id, last_ordered_at)``: what each account ordered."""
-    return (
-        lines.where("customer_id IS NOT NULL AND item_id IS NOT NULL AND ordered_at IS NOT NULL")
-        .groupBy("customer_id", "item_id")
-        .agg(F.max("ordered_at").alias("last_ordered_at"))
-    )
+    """The distinct, non-null ``(customer_id, item_id)`` pairs: what each account ordered."""
+    return _complete(lines).select("customer_id", "item_id").distinct()
 
 
 def user_items(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -39,10 +40,11 @@ def user_items(lines: DataFrame, members: DataFrame) -> DataFrame:
 
     Lines are reduced to one row per account and item before they fan out to the account's users.
     """
+    latest = _complete(lines).groupBy("customer_id", "item_id").agg(F.max("ordered_at").alias("ordered_at"))
     return (
-        skew_join(account_items(lines), members, "customer_id")
+        skew_join(latest, members, "customer_id")
         .groupBy("user_id", "item_id")
-        .agg(F.max("last_ordered_at").alias("last_ordered_at"))
+        .agg(F.max("ordered_at").alias("last_ordered_at"))
     )
 
 

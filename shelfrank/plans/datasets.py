@@ -28,7 +28,7 @@ def item_lookup(spark: SparkSession, source: SourceLike, settings: Settings = DE
 
 def daily_clicks(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each user's clicks on each item per day."""
-    return clicks.daily_clicks(Shop(spark, source, settings).own("search_clicks"))
+    return clicks.daily_clicks(Shop(spark, source, settings).snapshot("clicks"))
 
 
 def interactions(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:

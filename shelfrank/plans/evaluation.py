@@ -126,7 +126,7 @@ def purchase_kpi(spark: SparkSession, source: SourceLike, settings: Settings = D
     """
     shop = Shop(spark, source, settings)
     lines = orders.placed_between(shop.own("order_lines"), settings.days_ago(days))
-    ordered = materialize(orders.account_items(lines).select("customer_id", "item_id"))
+    ordered = materialize(orders.account_items(lines))
     buying = ordered.select("customer_id").distinct()
     members = skew_join(skew_join(shop.members, buying, "customer_id"), shop.known_users, "user_id")
     return metrics.purchase_hits(ordered, members, shop.scorer.for_users(members).top_items(settings.list_length))

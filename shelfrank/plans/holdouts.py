@@ -38,7 +38,7 @@ def holdout_users(spark: SparkSession, source: SourceLike, settings: Settings =
 
 def split_by_time(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the daily clicks into the earlier 80% for training and the later 20% for validation."""
-    daily = clicks.daily_clicks(Shop(spark, source, settings).own("search_clicks"))
+    daily = clicks.daily_clicks(Shop(spark, source, settings).snapshot("clicks"))
     return splits.split_in_order(daily, ["click_date", "user_id", "item_id"])
 
 

@@ -104,7 +104,7 @@ def dropped_candidates(spark: SparkSession, source: SourceLike, settings: Settin
     top = materialize(shop.scorer.top_items(settings.list_length))
     placed = shop.recent_lines.select("customer_id", "item_id", "order_id").distinct()
     order_counts = (
-        orders.orders_of_pairs(placed, shop.members, top)
+        orders.orders_of_pairs(placed, shop.ordering_members, top)
         .groupBy(PAIR)
         .agg(F.count_distinct("order_id").alias("n_orders"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,11 @@ from shelfrank.operators import catalog, clicks, facets, orders, recommend, spli
 from shelfrank.operators.joins import broadcast_if_small, skew_join
 from shelfrank.operators.scoring import Ban, Scorer
 from shelfrank.settings import DEFAULTS, Settings
+from shelfrank.sources.paths import PathLike
 from shelfrank.sources.readers import SourceLike, as_source
 from shelfrank.sources.schemas import declared_schema
 from shelfrank.sources.scratch import materialize
+from shelfrank.sources.store import StoredTable
 from shelfrank.training.model import Design, FactorModel
 from shelfrank.training.params import Params, newest_params
 from shelfrank.training.warp import WarpTrainer
@@ -43,20 +45,17 @@ class Shop:
     Args:
         spark: The session.
         source: Where the source tables are.
-        settings: The company, the time and the list lengths.
-        snapshots: Stored snapshots by name, to use in place of the sources that they were taken from.
+        settings: The company, the time, and any stored model or snapshots to use.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: SourceLike,
-        settings: Settings = DEFAULTS,
-        snapshots: Mapping[str, DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> None:
         self.spark, self.source, self.settings = spark, as_source(source), settings
-        self._snapshots = dict(snapshots or {})
         self._tables: dict[str, DataFrame] = {}
+        self._has_snapshots = settings.snapshot_dir is not None
+
+    def with_snapshots(self, folder: PathLike | None) -> Shop:
+        """The same shop as seen through the snapshots in ``folder``, or without one, straight from the sources."""
+        return Shop(self.spark, self.source, replace(self.settings, snapshot_dir=folder and str(folder)))
 
     def table(self, name: str) -> DataFrame:
         """A source table, checked against its declared schema."""
@@ -79,9 +78,9 @@ class Shop:
         return self.source.read_stream(self.spark, name).where(F.col("company") == self.settings.company)
 
     def snapshot(self, name: str) -> DataFrame:
-        """The rows of one of the :data:`SNAPSHOTS`: as stored if it was given, and else from the sources."""
-        if name in self._snapshots:
-            return self._snapshots[name]
+        """The rows of one of the :data:`SNAPSHOTS`: as stored if the settings say where, else from the sources."""
+        if self._has_snapshots:
+            return StoredTable(self.spark, f"{self.settings.snapshot_dir}/{name}").read()
         match name:
             case "items":
                 return catalog.eligible_items(self.own("item_catalog"), self.excluded_ids)
@@ -120,8 +119,8 @@ class Shop:
     @cached_property
     def filter_profiles(self) -> DataFrame:
         """The search-filter features of all users, whether or not they clicked an item."""
-        if "facet_counts" in self._snapshots:
-            return facets.user_features(self._snapshots["facet_counts"])
+        if self._has_snapshots:
+            return facets.user_features(self.snapshot("facet_counts"))
         return facets.filter_profiles(self.own("facet_clicks"))
 
     def user_features(self, users: DataFrame) -> DataFrame:
@@ -161,7 +160,9 @@ class Shop:
 
     @cached_property
     def recent_lines(self) -> DataFrame:
-        """The order lines that count as recent."""
+        """The order lines that count as recent, each at least once."""
+        if self._has_snapshots:
+            return self.snapshot("recent_orders").drop("user_id")
         return orders.placed_between(self.own("order_lines"), self.settings.orders_after)
 
     @cached_property
@@ -169,10 +170,15 @@ class Shop:
         """Which users act for which accounts."""
         return orders.account_members(self.table("customer_contacts"))
 
+    @cached_property
+    def ordering_members(self) -> DataFrame:
+        """The :attr:`members` of at least those accounts that have recent lines."""
+        return orders.account_members(self.snapshot("recent_orders")) if self._has_snapshots else self.members
+
     @cached_property
     def order_ban(self) -> Ban:
         """Keeps what an account ordered lately from all its users."""
-        return Ban(orders.account_items(self.recent_lines), self.members, "customer_id")
+        return Ban(orders.account_items(self.recent_lines), self.ordering_members, "customer_id")
 
     @cached_property
     def tuned_params(self) -> DataFrame:
@@ -219,8 +225,8 @@ class Shop:
 
         ``lines`` are the order lines that count; by default the recent ones.
         """
-        ordered = orders.account_items(self.recent_lines if lines is None else lines)
-        return recommend.showable(top, orders.orders_of_pairs(ordered, self.members, top), self.lookup)
+        lines, members = (self.recent_lines, self.ordering_members) if lines is None else (lines, self.members)
+        return recommend.showable(top, orders.orders_of_pairs(orders.account_items(lines), members, top), self.lookup)
 
     def recommendations(self, n: int) -> DataFrame:
         """What is left of each known user's ``n`` best items after :meth:`showable`."""

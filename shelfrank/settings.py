@@ -18,6 +18,8 @@ class Settings:
         seed: Seed of the random splits, of training and of the parameter search.
         model_dir: A model folder to serve, evaluate or go on from. Without it, the model in service is the one
             in the source's two saved factor tables.
+        snapshot_dir: The output folder of a snapshot refresh. If given, jobs that need only what the snapshots
+            hold read these and leave the source systems alone.
     """
 
     company: int = 1
@@ -27,6 +29,7 @@ class Settings:
     answer_length: int = 5
     seed: int = 0
     model_dir: str | None = None
+    snapshot_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is not None:

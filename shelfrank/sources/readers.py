@@ -123,7 +123,8 @@ class JdbcSource(Source):
 
     def reader_options(self, table: str) -> dict[str, str]:
         """All options for reading ``table``; the table's own take precedence."""
-        return {"url": self.url, "dbtable": table, "fetchsize": "10000", **self.options, **self.tables[table]}
+        defaults = {"url": self.url, "dbtable": table, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return {**defaults, **self.options, **self.tables[table]}
 
     def has(self, spark: SparkSession, table: str) -> bool:
         return table in self.tables

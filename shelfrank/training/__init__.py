@@ -2,6 +2,7 @@
 
 from shelfrank.training.model import Design, FactorModel, InvalidModelError
 from shelfrank.training.params import Params
-from shelfrank.training.warp import Sharding, WarpTrainer
+from shelfrank.training.sharding import Sharding
+from shelfrank.training.warp import WarpTrainer
 
 __all__ = ["Design", "FactorModel", "InvalidModelError", "Params", "Sharding", "WarpTrainer"]

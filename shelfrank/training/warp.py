@@ -15,68 +15,21 @@ averaging them would starve the rare ones. The merge ``sum((1 + settled) * move)
 in the first case and a weighted mean in the second; compare the Bayesian committee machine (Tresp, 2000).
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfrank.functions.sampling import bucket
 from shelfrank.functions.vectors import vector_sum
-from shelfrank.kernels.warp import GRAIN, LocalPass, encode_tile, train_tile
-from shelfrank.operators.joins import skew_join
-from shelfrank.operators.tiles import Grid, blocks_for, per_tile
+from shelfrank.kernels.warp import GRAIN, LocalPass, train_tile
+from shelfrank.operators.tiles import per_tile
 from shelfrank.sources.scratch import iterate, materialize
 from shelfrank.training.model import ROW_KEY, Design, FactorModel
 from shelfrank.training.params import Params
+from shelfrank.training.sharding import ROW_KEY_SQL, Sharding, deal, very_active_users
 
-_PACKED_TILE = (
-    "tile int, users array<int>, items array<int>, trains array<boolean>, rivals array<int>, link_bounds array<int>,"
-    " link_slots array<int>, link_weights array<float>, keys array<string>"
-)
-_KEY = "concat(side, ':', feature) AS key"
 _FRESH_SQUARES = "array(1D, 1D)"
-_PAIRS_WORTH_A_TASK = 4096
-
-# A user who would make up more than this share of a row block's pairs is spread over several row blocks.
-_MAX_USER_SHARE = 1 / 8
-_MAX_BROADCAST_USERS = 1_000_000
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """How training is divided. It depends on the data alone, so the size of the cluster doesn't affect the model.
-
-    Attributes:
-        pairs_per_tile: The pairs that a tile holds on average, at most.
-        items_per_block: The items that a tile holds, and hence the most pairs that one user can add to it.
-        min_tiles: The parallelism on small data, as long as that leaves tiles worth starting a task for.
-        first_pass: Epochs before the first merge. Tiles must agree early on what each dimension means.
-        longest_pass: Passes double in length up to this.
-    """
-
-    pairs_per_tile: int = 500_000
-    items_per_block: int = 131_072
-    min_tiles: int = 8
-    first_pass: int = 2
-    longest_pass: int = 25
-
-    def grid(self, n_pairs: int, n_items: int) -> Grid:
-        """The tiles for a train set of the given size."""
-        columns = blocks_for(n_items, self.items_per_block)
-        worthwhile = min(self.min_tiles, 2 + n_pairs // _PAIRS_WORTH_A_TASK)
-        return Grid(blocks_for(max(worthwhile, blocks_for(n_pairs, self.pairs_per_tile)), columns), columns)
-
-    def passes(self, n_epochs: int) -> Iterator[range]:
-        """The epochs, grouped by the merge that they precede."""
-        done, length = 0, self.first_pass
-        while done < n_epochs:
-            yield range(done, min(done + length, n_epochs))
-            done, length = done + length, min(2 * length, self.longest_pass)
 
 
 class WarpTrainer:
@@ -105,6 +58,7 @@ class WarpTrainer:
         self.sharding = sharding or Sharding()
         self.n_pairs, self.n_items = train.count(), items.count()
         self._grid = self.sharding.grid(self.n_pairs, self.n_items)
+        self._very_active = very_active_users(train, self.n_pairs, self._grid)
         self._deals: dict[int, DataFrame] = {}
         self._dealing = Lock()
 
@@ -135,13 +89,13 @@ class WarpTrainer:
         length = params.no_components
         uniform = f"xxhash64({seed}L, key, j) / pow(2, 64) / {length}"
         fresh = f"transform(sequence(0, {length}), j -> {_on_grain(f'if(j < {length}, {uniform}, 0)')})"
-        keys = self.row_keys().selectExpr(_KEY)
+        keys = self.row_keys().selectExpr(ROW_KEY_SQL)
         if start is None:
             return keys.selectExpr("key", f"{fresh} AS values", f"{_FRESH_SQUARES} AS squares")
         if start.n_components != length and not start.rows.isEmpty():
             raise ValueError(f"can't go on with {length} components from a model with {start.n_components}")
         squares = "squares" if "squares" in start.rows.columns else f"{_FRESH_SQUARES} AS squares"
-        saved = start.rows.selectExpr(_KEY, "array_append(factors, bias) AS values", squares)
+        saved = start.rows.selectExpr(ROW_KEY_SQL, "array_append(factors, bias) AS values", squares)
         return keys.join(saved, "key", "full").selectExpr(
             "key", f"ifnull(values, {fresh}) AS values", f"ifnull(squares, {_FRESH_SQUARES}) AS squares"
         )
@@ -150,7 +104,7 @@ class WarpTrainer:
         self, state: DataFrame, params: Params, seed: int, epochs: range, train_items: bool = True
     ) -> DataFrame:
         """The state after the given epochs and one merge. Materialize or store it before advancing again."""
-        tiles = self._tiles(epochs.start if self._grid.columns > 1 else 0)
+        tiles = self._tiles(epochs.start)
         # Both joins below would otherwise filter the state differently, and couldn't share its shuffle.
         state = state.where("key IS NOT NULL")
         rows = tiles.selectExpr("tile", "posexplode(keys) AS (slot, key)").join(state.hint("merge"), "key")
@@ -158,6 +112,7 @@ class WarpTrainer:
         kernel = partial(train_tile, plan=plan)
         reports = per_tile(tiles.drop("keys"), rows, self._grid.n_tiles, kernel, "key string, report array<double>")
 
+        # Where a report holds the move of the bias, and where its later parts start.
         bias = params.no_components
         settled, growth, width = bias + 1, bias + 3, bias + 5
         totals = reports.groupBy("key").agg(vector_sum("report", width).alias("total"))
@@ -180,49 +135,13 @@ class WarpTrainer:
         )
         return FactorModel(rows, length, self.design, {"loss": "warp", **asdict(params), "seed": seed})
 
-    def _tiles(self, deal: int) -> DataFrame:
+    def _tiles(self, first_epoch: int) -> DataFrame:
+        """The tiles of the pass that starts at an epoch. With a single block of items, one deal serves all passes."""
+        grid = replace(self._grid, seed=first_epoch if self._grid.columns > 1 else 0)
         with self._dealing:
-            if deal not in self._deals:
-                self._deals[deal] = materialize(self._deal(replace(self._grid, seed=deal)))
-            return self._deals[deal]
-
-    def _deal(self, grid: Grid) -> DataFrame:
-        pairs = self._place_pairs(grid)
-        user_links = self.design.link_users(pairs.select("tile", "user_id").distinct())
-        item_links = grid.along_column(self.design.link_items(self.items), "item_id")
-        rivals = grid.along_column(self.items, "item_id").select("tile", _entity("item"))
-        link = [F.expr(_KEY), F.col("weight").cast("float")]
-        links = (
-            user_links.select("tile", _entity("user"), *link)
-            .union(item_links.select("tile", _entity("item"), *link))
-            .unionByName(rivals, allowMissingColumns=True)
-        )
-        named_pairs = pairs.select("tile", _entity("user").alias("user"), _entity("item").alias("item"), "trains")
-        return per_tile(named_pairs, links, grid.n_tiles, encode_tile, _PACKED_TILE)
-
-    def _place_pairs(self, grid: Grid) -> DataFrame:
-        """``(tile, user_id, item_id, trains)``. Tiles that share a very active user each train on a part of them."""
-        fair_share = max(_PAIRS_WORTH_A_TASK, self.n_pairs / grid.rows) * _MAX_USER_SHARE
-        spreads = (
-            self.train.groupBy("user_id")
-            .agg(F.least(F.ceil(F.count("*") / fair_share), F.lit(grid.rows)).cast("int").alias("spread"))
-            .where("spread > 1")
-        )
-        # At most ``1 / _MAX_USER_SHARE`` users per row block can be spread.
-        spreads = F.broadcast(spreads) if grid.rows / _MAX_USER_SHARE <= _MAX_BROADCAST_USERS else spreads
-        tile = grid.tile((grid.row_of("user_id") + F.col("step")) % grid.rows, grid.column_of("item_id"))
-        trains = F.col("step") == bucket(F.col("spread"), grid.seed, "item_id")
-        return (
-            skew_join(self.train, spreads, "user_id", "left")
-            .fillna({"spread": 1})
-            .withColumn("step", F.expr("explode(sequence(0, spread - 1))"))
-            .select(tile, "user_id", "item_id", trains.alias("trains"))
-        )
-
-
-def _entity(kind: str) -> Column:
-    """A name for a user or an item that no entity of the other kind has."""
-    return F.concat(F.lit(kind[0]), F.col(f"{kind}_id").cast("string")).alias("entity")
+            if grid.seed not in self._deals:
+                self._deals[grid.seed] = materialize(deal(self.train, self.items, self.design, self._very_active, grid))
+            return self._deals[grid.seed]
 
 
 def _on_grain(value: str) -> str:

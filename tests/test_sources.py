@@ -58,7 +58,8 @@ def test_database_options_are_merged_per_table_and_kept_out_of_logs():
     # The address and the password are made up.
     clicks = {"dbtable": "web.clicks", "partitionColumn": "click_date", "fetchsize": "50"}
     source = JdbcSource("jdbc:example://host", {"search_clicks": clicks, "order_lines": {}}, {"password": "made-up"})
-    assert source.reader_options("search_clicks") == {"url": "jdbc:example://host", "password": "made-up", **clicks}
+    shared = {"url": "jdbc:example://host", "password": "made-up", "preferTimestampNTZ": "true"}
+    assert source.reader_options("search_clicks") == shared | clicks
     assert source.reader_options("order_lines")["dbtable"] == "order_lines"
     assert "made-up" not in repr(source)
 

@@ -1,9 +1,12 @@
 """The business rules on a shop whose results were worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from shelfrank import Settings
-from shelfrank.plans import audits, datasets, evaluation, extracts, scores, serving
+from shelfrank.plans import audits, datasets, evaluation, extracts, fits, scores, serving
+from shelfrank.plans.shop import SNAPSHOTS
 from shelfrank.sources import Bundle, StoredTable
 from tests.shops import TINY_SETTINGS, january
 from tests.support import assert_same_rows, rows
@@ -118,7 +121,7 @@ def test_exported_matrix_decodes_to_the_interactions(spark, run, tmp_path):
 
 def test_refreshing_twice_leaves_the_same_snapshots(spark, run, tmp_path):
     assert run(extracts.refresh_snapshots, tmp_path) == run(extracts.refresh_snapshots, tmp_path)
-    assert {name: table.count() for name, table in extracts.read_snapshots(spark, tmp_path).items()} == {
+    assert {name: StoredTable(spark, tmp_path / name).read().count() for name in SNAPSHOTS} == {
         "items": 3,
         "excluded_items": 1,
         "item_lookup": 3,
@@ -126,3 +129,11 @@ def test_refreshing_twice_leaves_the_same_snapshots(spark, run, tmp_path):
         "recent_orders": 3,
         "facet_counts": 4,
     }
+
+
+def test_snapshots_and_a_model_folder_replace_the_sources(spark, run, tmp_path):
+    stored = replace(TINY_SETTINGS, snapshot_dir=str(tmp_path), model_dir=str(tmp_path / "model"))
+    run(extracts.refresh_snapshots, tmp_path, settings=stored)
+    run(fits.publish_model, tmp_path)
+    for job in (datasets.user_features, serving.recommend_all_users, serving.recommend_backfill):
+        assert rows(job(spark, tmp_path / "nowhere", settings=stored)) == run(job)
