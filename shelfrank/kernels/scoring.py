@@ -1,6 +1,7 @@
 """Reduce the scores of a block of queries against a block of candidates, without ever emitting them all.
 
-Both tables have a ``vector`` column, and a score is the dot product of two vectors.
+Both tables have a ``vector`` column, and a score is the dot product of two vectors. Where scores are counted, the
+candidates may have a column ``copies`` that says how many times each counts.
 """
 
 from collections import defaultdict
@@ -15,10 +16,11 @@ from shelfrank.kernels.columns import flat_values, list_bounds, positions, to_ma
 # Scores are compared at this resolution. Matrix routines may differ in the last bit between columns, and
 # items with equal vectors must still tie.
 RESOLUTION = 2.0**-40
+_TIE = RESOLUTION / 4
 
 _QUERIES_PER_BATCH = 48
 _RUN = 128
-_FEW_POSITIVES = 12
+_FEW_LIMITS = 24
 
 
 def _score_batches(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,9 +104,18 @@ def _places(lists: pa.ChunkedArray, among: pa.Array) -> list[np.ndarray]:
     return np.split(places[found], found.searchsorted(list_bounds(lists)[1:-1]))
 
 
+def _copies(candidates: pa.Table) -> np.ndarray | None:
+    return candidates["copies"].to_numpy() if "copies" in candidates.column_names else None
+
+
+def _count(matches: np.ndarray, copies: np.ndarray | None) -> int:
+    """The true cells of an array whose last axis runs over the candidates."""
+    return np.count_nonzero(matches) if copies is None else np.einsum("...j,j", matches, copies).sum()
+
+
 def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) -> pa.Table:
     """Per query: its lowest, highest and total score, and how many are above ``threshold`` and at the top."""
-    batches = []
+    copies, batches = _copies(candidates), []
     for first, padded in _score_batches(queries, candidates):
         scores = padded[:, : candidates.num_rows]
         highest = scores.max(axis=1)
@@ -112,9 +123,9 @@ def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) ->
             "query": queries["query"].slice(first, len(scores)),
             "lowest": _snap(scores.min(axis=1)),
             "highest": _snap(highest),
-            "total": scores.sum(axis=1),
-            "n_above": np.count_nonzero(scores > threshold, axis=1),
-            "n_at_highest": np.count_nonzero(scores >= highest[:, None] - RESOLUTION / 4, axis=1),
+            "total": scores.sum(axis=1) if copies is None else scores @ copies,
+            "n_above": [_count(row > threshold, copies) for row in scores],
+            "n_at_highest": [_count(row >= top - _TIE, copies) for row, top in zip(scores, highest)],
         }
         batches.append(pa.table(summary))
     return pa.concat_tables(batches)
@@ -125,17 +136,21 @@ def contest_points(queries: pa.Table, candidates: pa.Table) -> pa.Table:
 
     Returns the queries' other columns and their ``points``.
     """
-    positives, bounds = flat_values(queries["positive_scores"]), list_bounds(queries["positive_scores"])
-    beaten, reached = positives - RESOLUTION / 4, positives + RESOLUTION / 4
+    # A candidate gives away one point for lying below each of a positive's two limits.
+    positives = flat_values(queries["positive_scores"])
+    limits = np.column_stack([positives - _TIE, np.nextafter(positives + _TIE, np.inf)])
+    bounds, copies = list_bounds(queries["positive_scores"]), _copies(candidates)
     points = np.zeros(queries.num_rows, np.int64)
     for first, padded in _score_batches(queries, candidates):
         for row, scores in enumerate(padded[:, : candidates.num_rows], first):
-            own = slice(bounds[row], bounds[row + 1])
-            if own.stop - own.start <= _FEW_POSITIVES:
-                wins = np.count_nonzero(scores < beaten[own, None])
-                points[row] = wins + np.count_nonzero(scores <= reached[own, None])
-            else:
-                scores.sort()
-                wins = scores.searchsorted(beaten[own], "left").sum()
-                points[row] = wins + scores.searchsorted(reached[own], "right").sum()
+            points[row] = _count_below(scores, limits[bounds[row] : bounds[row + 1]].ravel(), copies)
     return queries.drop_columns(["vector", "positive_scores"]).append_column("points", pa.array(points))
+
+
+def _count_below(scores: np.ndarray, limits: np.ndarray, copies: np.ndarray | None) -> int:
+    """The scores below each limit, in total. Sorting pays only when there are many limits."""
+    if len(limits) <= _FEW_LIMITS:
+        return _count(scores < limits[:, None], copies)
+    if copies is None:
+        return np.sort(scores).searchsorted(limits).sum()
+    return (len(limits) - np.sort(limits).searchsorted(scores, "right")) @ copies

@@ -2,6 +2,9 @@
 
 Whatever needs a user's scores for all items is reduced inside the tiles (see :mod:`shelfrank.operators.tiles`),
 so that only vectors and short results are shuffled and never the user-item pairs.
+
+Items with the same features are twins: they have the same vector. The larger a catalog, the more of it is twins,
+so beyond one block they are merged before scoring. That changes no result.
 """
 
 from __future__ import annotations
@@ -54,6 +57,20 @@ class Vectors:
         wanted = keys.select(self.key).distinct()
         return replace(self, frame=materialize(self.frame.join(wanted, self.key, "left_semi")))
 
+    def first_twins(self, k: int) -> Vectors:
+        """Of equal vectors only those with the ``k`` smallest keys; no other can be among anyone's ``k`` best."""
+        twin_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy(self.key))
+        kept = self.frame.withColumn("_twin", twin_number).where(F.col("_twin") <= k).drop("_twin")
+        return replace(self, frame=materialize(kept))
+
+    @cached_property
+    def for_counting(self) -> Vectors:
+        """For work that needs no keys: beyond one block, each distinct vector once with its number of ``copies``."""
+        if self.size <= VECTORS_PER_BLOCK:
+            return self
+        groups = self.frame.groupBy("vector").agg(F.count("*").alias("copies"))
+        return replace(self, frame=materialize(groups.withColumn(self.key, F.xxhash64("vector"))))
+
 
 def scoring_grid(spark: SparkSession, n_queries: int, n_candidates: int) -> Grid:
     """The fewest tiles that keep blocks within their size and still give every core work."""
@@ -116,6 +133,8 @@ def top_candidates(queries: Vectors, candidates: Vectors, k: int, bans: Sequence
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if candidates.size > VECTORS_PER_BLOCK and not bans:
+        candidates = candidates.first_twins(k)
     grid = scoring_grid(queries.frame.sparkSession, queries.size, candidates.size)
     left = grid.along_row(queries.named("query"), "query")
     for ban in bans:
@@ -154,10 +173,11 @@ class Scorer:
 
     def profile(self, threshold: float) -> DataFrame:
         """Per user, over all items: count, range and mean of the scores, ``n_above`` and ``n_at_max``."""
-        grid = scoring_grid(self.users.frame.sparkSession, self.users.size, self.items.size)
+        items = self.items.for_counting
+        grid = scoring_grid(items.frame.sparkSession, self.users.size, items.size)
         parts = per_tile(
             grid.along_row(self.users.named("query"), "query"),
-            grid.along_column(self.items.frame, "item_id").select("tile", "vector"),
+            grid.along_column(items.frame, "item_id").drop("item_id"),
             grid.n_tiles,
             partial(kernels.score_summary, threshold=threshold),
             f"query {self.users.key_type}, lowest double, highest double, total double,"

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import bucket, draw
@@ -67,7 +67,7 @@ def approximate_top_candidates(
     queries: Vectors, candidates: Vectors, k: int, recall: float, seed: int
 ) -> DataFrame:
     """``(query, rank, candidate, score)``: ``k`` distinct candidates per query, or all if there are fewer."""
-    candidates = _without_surplus_twins(candidates, k)
+    candidates = candidates.first_twins(k)
     if candidates.size <= k:
         return top_candidates(queries, candidates, k)
     cells = _Cells.cluster(candidates, seed)
@@ -76,13 +76,6 @@ def approximate_top_candidates(
     return keep_best(cells.search(queries, depth, k, ranked_schema(queries, candidates)), k)
 
 
-def _without_surplus_twins(candidates: Vectors, k: int) -> Vectors:
-    """Of candidates with the same vector only the ``k`` smallest ids can ever be among the ``k`` best."""
-    twin_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy(candidates.key))
-    kept = candidates.frame.withColumn("_twin", twin_number).where(F.col("_twin") <= k).drop("_twin")
-    return replace(candidates, frame=materialize(kept))
-
-
 def _sample(vectors: Vectors, size: int, seed: int) -> DataFrame:
     return vectors.frame.orderBy(draw(seed, vectors.key), vectors.key).limit(size)
 

@@ -69,10 +69,10 @@ class Grid:
         return frame.withColumn("tile", F.explode(F.sequence(first, last, F.lit(stride)))).drop("_relay")
 
 
-def per_tile(left: DataFrame, right: DataFrame, n_tiles: int, kernel: Kernel, schema: str) -> DataFrame:
+def per_tile(left: DataFrame, right: DataFrame, n_tasks: int, kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` on the records of both sides that share a ``tile``. Tiles with an empty side give nothing.
 
-    Tiles are dealt to tasks by number. Hashing would leave some tasks idle and give others several, and
+    Tiles are dealt to the tasks in turn. Hashing would leave some tasks idle and give others several, and
     coalescing by bytes would overlook that a tile is small to move but long to compute.
     """
 
@@ -81,6 +81,6 @@ def per_tile(left: DataFrame, right: DataFrame, n_tiles: int, kernel: Kernel, sc
 
     def tiles(side: DataFrame) -> GroupedData:
         # toDF gives the columns new identities, which a cogroup needs if both sides come from one table.
-        return side.toDF(*side.columns).repartitionById(min(n_tiles, MAX_TASKS), "tile").groupBy("tile")
+        return side.toDF(*side.columns).repartitionById(min(n_tasks, MAX_TASKS), "tile").groupBy("tile")
 
     return tiles(left).cogroup(tiles(right)).applyInArrow(run, schema)

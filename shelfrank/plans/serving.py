@@ -79,7 +79,7 @@ def answer_requests(
     """Answer every logged JSON request once, store the answers, and log the bad requests with their bodies."""
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
     parsed = materialize(requests.parse(shop.table("predict_requests")).distinct())
-    answers = requests.answer(parsed, shop.lists(settings.answer_length))
+    answers = requests.answer(parsed, shop.lists(settings.answer_length, users=parsed))
     StoredTable(spark, folder / "bad_requests").overwrite(requests.error_log(parsed))
     columns = ["request_id", "user_id", "status", "items", "response"]
     return StoredTable(spark, folder / "answers").overwrite(answers.select(columns))

@@ -232,6 +232,8 @@ class Shop:
         """What is left of each known user's ``n`` best items after :meth:`showable`."""
         return self.showable(materialize(self.scorer.top_items(n)))
 
-    def lists(self, n: int) -> DataFrame:
-        """The :meth:`recommendations` as ``(user_id, items)``, one row for every known user."""
-        return recommend.as_lists(self.recommendations(n), self.known_users)
+    def lists(self, n: int, users: DataFrame | None = None) -> DataFrame:
+        """The :meth:`recommendations` as ``(user_id, items)``, for every known user or just those in ``users``."""
+        scorer = self.scorer if users is None else self.scorer.for_users(users)
+        shown = self.showable(materialize(scorer.top_items(n)))
+        return recommend.as_lists(shown, scorer.users.frame.select("user_id"))

@@ -9,6 +9,9 @@ from shelfrank.sources.paths import SharedPath
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import StoredTable
 
+# The number of the empty batch that creates the tables of a stream that has had no input yet.
+_BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -33,7 +36,7 @@ class MicroBatch:
 
     def _is_new_to(self, table: StoredTable) -> bool:
         notes = table.notes
-        if notes.get("stream") is None:
+        if notes.get("batch", _BEFORE_FIRST_BATCH) == _BEFORE_FIRST_BATCH:
             return True
         if notes["stream"] != self.stream:
             raise RuntimeError(f"{table.path} was filled from another checkpoint; going on would double rows")
@@ -66,7 +69,7 @@ def for_each_batch(
 
     _run(rows, "append", store_and_handle, table.path, poll_seconds)
     if not table.exists():
-        handle(MicroBatch(_no_rows(rows), None, -1))
+        handle(MicroBatch(_no_rows(rows), None, _BEFORE_FIRST_BATCH))
     return table.read()
 
 

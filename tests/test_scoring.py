@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.kernels.scoring import best_candidates
+from shelfrank.kernels.scoring import best_candidates, contest_points
 from shelfrank.operators import auc, metrics, numbering, scoring, tiles
 from shelfrank.operators.scoring import Ban, Scorer
 from tests.brute import Scores, items_by_user
@@ -126,6 +126,16 @@ def test_kernel_finds_the_best_of_any_tile(n_queries, n_candidates, k, blocked_s
     assert found == Scores.from_vectors(queries, candidates).ranked_rows(k, blocked)
 
 
+@pytest.mark.parametrize("scale", [2.0**-30, 1.0, 2.0**30])
+@pytest.mark.parametrize("n_positives", [3, 300])
+def test_kernel_counts_ties_at_any_scale_and_with_merged_twins(scale, n_positives):
+    queries = arrow_table([([scale], [2 * scale] * n_positives)], "vector array<double>, positive_scores array<double>")
+    listed = arrow_table([([value],) for value in (1, 1, 2, 2, 2, 3)], "vector array<double>")
+    merged = arrow_table([([1], 2), ([2], 3), ([3], 1)], "vector array<double>, copies bigint")
+    for candidates in (listed, merged):
+        assert contest_points(queries, candidates)["points"].to_pylist() == [7 * n_positives]
+
+
 @pytest.mark.parametrize("lists", [[], [[3, 1]], [[0], [0], [2], [1]], [[0, 2], [0, 3]], [[1, 2], [2, 1], [3, 0]]])
 def test_personalization_equals_its_pairwise_definition(spark, lists):
     ranked = [(str(user), rank, str(item)) for user, items in enumerate(lists) for rank, item in enumerate(items, 1)]
