@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.columns import to_matrix
+from shelfrank.kernels.columns import split_into_lists, to_matrix
 
 _ROWS_PER_STEP = 1024
 
@@ -29,7 +29,6 @@ def promising_cells(
 ) -> Iterator[pa.RecordBatch]:
     """Add ``cells``: those whose centres score highest, best first, until they hold ``depth`` candidates."""
     for batch in _in_steps(batches):
-        order = np.argsort(-(to_matrix(batch["vector"]) @ centres.T), axis=1, kind="stable")
+        order = np.argsort(-(to_matrix(batch["vector"]) @ centres.T), axis=1)
         wanted = np.cumsum(sizes[order], axis=1) - sizes[order] < depth
-        bounds = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
-        yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, order[wanted].astype(np.int32)))
+        yield batch.append_column("cells", split_into_lists(order[wanted].astype(np.int32), wanted.sum(axis=1)))

@@ -21,15 +21,19 @@ def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return flat_values(lists).reshape(len(lists), -1)
 
 
+def split_into_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
+    """A list column that holds ``values`` in lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return split_into_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
 def as_one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A list column with a single row that holds all ``values``."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return split_into_lists(values, [len(values)])
 
 
 def sorted_distinct(values: pa.ChunkedArray) -> pa.Array:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.columns import flat_values, list_bounds, positions, to_matrix
+from shelfrank.kernels.columns import flat_values, list_bounds, positions, split_into_lists, to_matrix
 
 # Scores are compared at this resolution. Matrix routines may differ in the last bit between columns, and
 # items with equal vectors must still tie.
@@ -52,7 +52,7 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """``(query, rank, candidate, score)`` of each query's ``k`` best candidates; ties go to the smaller id.
+    """``(query, best)``: each query's ``k`` best as ``(negated score, candidate)``, which ascend from the best.
 
     Rows of ``queries`` without a vector are bans: no query in ``banned_for`` may get a candidate in ``banned``.
     The best candidates lie in the ``k`` runs of consecutive columns with the highest maxima, so only those runs
@@ -76,15 +76,9 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
         columns.append(best_runs[rows, run] * _RUN + offset)
         values.append(scores[rows, columns[-1]])
     columns, values = np.concatenate(columns), np.concatenate(values)
-    row, rank = np.nonzero(values > -np.inf)
-    return pa.table(
-        {
-            "query": queries["query"].take(row),
-            "rank": (rank + 1).astype(np.int32),
-            "candidate": ids.take(columns[row, rank]),
-            "score": _snap(values[row, rank]),
-        }
-    )
+    found = values > -np.inf
+    entries = pa.StructArray.from_arrays([0 - _snap(values[found]), ids.take(columns[found])], ["negated", "candidate"])
+    return pa.table({"query": queries["query"], "best": split_into_lists(entries, found.sum(axis=1))})
 
 
 def _banned_columns(bans: pa.Table, query_ids: pa.Array, ids: pa.Array) -> dict[int, list[tuple[int, np.ndarray]]]:

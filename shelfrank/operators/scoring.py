@@ -80,16 +80,20 @@ def scoring_grid(spark: SparkSession, n_queries: int, n_candidates: int) -> Grid
     return Grid(max(blocks_for(n_queries, VECTORS_PER_BLOCK), worthwhile), columns)
 
 
-def ranked_schema(queries: Vectors, candidates: Vectors) -> str:
-    """The columns of a tile's best candidates."""
-    return f"query {queries.key_type}, rank int, candidate {candidates.key_type}, score double"
+def shortlist_schema(queries: Vectors, candidates: Vectors) -> str:
+    """The columns in which a tile reports its best candidates."""
+    return f"query {queries.key_type}, best array<struct<negated: double, candidate: {candidates.key_type}>>"
 
 
-def keep_best(scored: DataFrame, k: int) -> DataFrame:
-    """Rank ``(query, candidate, score)`` rows per query and keep ``k``; ties go to the smaller candidate."""
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
-    ranked = scored.select("query", F.row_number().over(best_first).alias("rank"), "candidate", "score")
-    return ranked.where(F.col("rank") <= k)
+def merge_shortlists(shortlists: DataFrame, k: int) -> DataFrame:
+    """One shortlist per query: the ``k`` best of those from all its tiles. Ties go to the smaller candidate."""
+    return shortlists.groupBy("query").agg(F.expr(f"slice(sort_array(flatten(collect_list(best))), 1, {k}) AS best"))
+
+
+def as_ranks(shortlists: DataFrame) -> DataFrame:
+    """``(query, rank, candidate, score)`` from one shortlist per query."""
+    entries = shortlists.selectExpr("query", "posexplode(best) AS (place, entry)")
+    return entries.selectExpr("query", "place + 1 AS rank", "entry.candidate", "0 - entry.negated AS score")
 
 
 @dataclass(frozen=True)
@@ -141,8 +145,8 @@ def top_candidates(queries: Vectors, candidates: Vectors, k: int, bans: Sequence
         left = left.unionByName(ban.per_tile(grid, queries, candidates), allowMissingColumns=True)
     right = grid.along_column(candidates.named("candidate"), "candidate")
     kernel = partial(kernels.best_candidates, k=k)
-    best = per_tile(left, right, grid.n_tiles, kernel, ranked_schema(queries, candidates))
-    return best if grid.columns == 1 else keep_best(best, k)
+    shortlists = per_tile(left, right, grid.n_tiles, kernel, shortlist_schema(queries, candidates))
+    return as_ranks(shortlists if grid.columns == 1 else merge_shortlists(shortlists, k))
 
 
 @dataclass(frozen=True)

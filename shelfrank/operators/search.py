@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import bucket, draw
@@ -21,7 +21,7 @@ from shelfrank.functions.vectors import divided, dot, vector_sum
 from shelfrank.kernels.cells import nearest_cell, promising_cells
 from shelfrank.kernels.columns import to_matrix
 from shelfrank.kernels.scoring import best_candidates
-from shelfrank.operators.scoring import Scorer, Vectors, keep_best, ranked_schema, top_candidates
+from shelfrank.operators.scoring import Scorer, Vectors, as_ranks, merge_shortlists, shortlist_schema, top_candidates
 from shelfrank.operators.tiles import per_tile
 from shelfrank.sources.scratch import materialize
 
@@ -59,7 +59,8 @@ def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, se
     )
     vectors = Vectors(materialize(directions), "item_id", width)
     found = approximate_top_candidates(vectors, vectors, n + 1, recall, seed)
-    others = keep_best(found.where("query != candidate"), n)
+    new_rank = F.row_number().over(Window.partitionBy("query").orderBy("rank"))
+    others = found.where("query != candidate").withColumn("rank", new_rank).where(F.col("rank") <= n)
     return others.toDF("item_id", "item_rank", "similar_item_id", "cosine")
 
 
@@ -73,7 +74,7 @@ def approximate_top_candidates(
     cells = _Cells.cluster(candidates, seed)
     sample = replace(queries, frame=materialize(_sample(queries, _CALIBRATION_QUERIES, seed + 1)))
     depth = max(k, cells.depth_needed(sample, top_candidates(sample, candidates, k), recall))
-    return keep_best(cells.search(queries, depth, k, ranked_schema(queries, candidates)), k)
+    return as_ranks(merge_shortlists(cells.search(queries, depth, k, shortlist_schema(queries, candidates)), k))
 
 
 def _sample(vectors: Vectors, size: int, seed: int) -> DataFrame:

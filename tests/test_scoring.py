@@ -122,7 +122,11 @@ def test_kernel_finds_the_best_of_any_tile(n_queries, n_candidates, k, blocked_s
     records += [(None, None, [query, -1], [-1, *blocked[query]]) for query in queries]
     left = arrow_table(records, "query bigint, vector array<double>, banned_for array<bigint>, banned array<bigint>")
     right = arrow_table(reversed(candidates.items()), "candidate bigint, vector array<double>")
-    found = [tuple(row.values()) for row in best_candidates(left, right, k).to_pylist()]
+    found = [
+        (row["query"], rank, entry["candidate"], -entry["negated"])
+        for row in best_candidates(left, right, k).to_pylist()
+        for rank, entry in enumerate(row["best"], 1)
+    ]
     assert found == Scores.from_vectors(queries, candidates).ranked_rows(k, blocked)
 
 
