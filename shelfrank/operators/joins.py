@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import bucket
 
-BROADCAST_LIMIT_BYTES = 128 << 20
+BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_VALUE = 32
 
 # A key with this share of a stream is hot, so at most 200 are; each is scattered over this many partitions.
@@ -26,7 +26,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     In a left, semi or anti join only ``left`` can be divided, so ``right`` should have one row per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"xxhash64({', '.join(keys)}) AS _route"
+    # Hashed as text, an int and a bigint of the same value stay equal.
+    route = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _route"
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 

@@ -64,9 +64,7 @@ def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, se
     return others.toDF("item_id", "item_rank", "similar_item_id", "cosine")
 
 
-def approximate_top_candidates(
-    queries: Vectors, candidates: Vectors, k: int, recall: float, seed: int
-) -> DataFrame:
+def approximate_top_candidates(queries: Vectors, candidates: Vectors, k: int, recall: float, seed: int) -> DataFrame:
     """``(query, rank, candidate, score)``: ``k`` distinct candidates per query, or all if there are fewer."""
     candidates = candidates.first_twins(k)
     if candidates.size <= k:
@@ -78,7 +76,9 @@ def approximate_top_candidates(
 
 
 def _sample(vectors: Vectors, size: int, seed: int) -> DataFrame:
-    return vectors.frame.orderBy(draw(seed, vectors.key), vectors.key).limit(size)
+    """The vectors with the lowest draws. High draws are dropped first, or every partition would send its own lowest."""
+    lot, share = draw(seed, vectors.key), (2 * size + 100) / max(vectors.size, 1)
+    return vectors.frame.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, vectors.key).limit(size)
 
 
 @dataclass(frozen=True)

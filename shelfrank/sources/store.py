@@ -51,7 +51,8 @@ class CommittedFolder:
 
     def note(self, notes: Notes) -> None:
         """Commit new notes and leave the rows as they are."""
-        self._commit(self._record()["parts"] if self.exists() else [], notes)
+        version = self.version
+        self._commit(self._parts_of(version), notes, version)
 
     def superseded(self) -> list[str]:
         """Subfolders of earlier or unfinished writes, which the current contents don't need."""
@@ -59,15 +60,20 @@ class CommittedFolder:
         names = [name for name in self.path.names() if name.startswith("rows-")]
         return [str(self.path / name) for name in names if name not in current]
 
-    def _record(self) -> dict[str, Any]:
-        version = self.version
+    def _record(self, version: int | None = None) -> dict[str, Any]:
+        version = version or self.version
         if not version:
             raise NotCommittedError(f"{self.path} holds no complete result")
         return json.loads((self._commits / f"{version:010d}.json").read_text())
 
-    def _commit(self, parts: Sequence[Part], notes: Notes | None) -> None:
+    def _parts_of(self, version: int) -> list[Part]:
+        return self._record(version)["parts"] if version else []
+
+    def _commit(self, parts: Sequence[Part], notes: Notes | None, builds_on: int | None = None) -> None:
+        """Fails if the parts build on a version that another writer has since replaced."""
+        version = (self.version if builds_on is None else builds_on) + 1
         record = json.dumps({"parts": parts, "notes": notes or {}}, indent=1)
-        (self._commits / f"{self.version + 1:010d}.json").create_text(record)
+        (self._commits / f"{version:010d}.json").create_text(record)
 
     def _write_part(self, frame: DataFrame, file_format: str = "parquet") -> Part:
         name = f"rows-{uuid4().hex}"
@@ -151,13 +157,14 @@ class StoredTable(CommittedFolder):
         return {**self._write_part(changes, self.file_format), "key": self.key}
 
     def _add(self, part: Part, notes: Notes | None) -> None:
-        parts = [*(self._record()["parts"] if self.exists() else []), part]
+        version = self.version
+        parts = [*self._parts_of(version), part]
         additions = parts if "key" in parts[0] else parts[1:]
         if any(addition.get("key") != part.get("key") for addition in additions):
             raise ValueError(f"{self.path} was written with another key")
         if len(parts) > self.max_parts:
             parts = self._fold_newest(parts)
-        self._commit(parts, notes)
+        self._commit(parts, notes, version)
 
     def _fold_newest(self, parts: list[Part]) -> list[Part]:
         sizes = [part["bytes"] for part in parts]

@@ -58,7 +58,7 @@ def stream_recent_orders(
     """Keep each user's recently ordered items current from the order lines.
 
     Order ids are deduplicated as state rows of their own, so no pair ever holds a set of them. When ``now`` moves
-    on between calls, expired pairs are left out of the result, while ``n_orders`` goes on counting.
+    on between calls, expired pairs are deleted, while a pair's ``n_orders`` goes on counting.
     """
     shop = Shop(spark, source, settings)
 
@@ -76,4 +76,8 @@ def stream_recent_orders(
         .agg(F.max("ordered_at").alias("last_ordered_at"), F.count("order_id").alias("n_orders"))
     )
     table = StoredTable(spark, output_folder(spark, output_dir) / "live_ordered_items", key=PAIR)
-    return keep_current(totals, table, poll_seconds).where(F.col("last_ordered_at") > moment(settings.orders_after))
+    stored = keep_current(totals, table, poll_seconds)
+    expired = stored.where(F.col("last_ordered_at") <= moment(settings.orders_after))
+    if not expired.isEmpty():
+        table.upsert(stored.where(F.lit(False)), deleted=expired)
+    return table.read()

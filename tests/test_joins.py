@@ -39,6 +39,10 @@ def test_a_hot_key_is_divided_even_between_two_aggregations_on_it(spark, how):
     assert "skew=true" in plan_of(divided) and "skew=true" not in plan_of(plain)
 
 
+def test_keys_of_different_widths_match(spark):
+    assert rows(skew_join(spark.range(2), spark.range(3).selectExpr("int(id) AS id"), "id")) == [(0,), (1,)]
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     large = spark.range(10**9)

@@ -46,6 +46,15 @@ def test_a_bundle_keeps_all_old_tables_if_one_new_one_fails(spark, tmp_path):
     assert {name: table.count() for name, table in bundle.read()[0].items()} == {"a": 1, "b": 1}
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_dropping_rows(spark, tmp_path, monkeypatch):
+    slow, fast = StoredTable(spark, tmp_path, max_parts=1), StoredTable(spark, tmp_path)
+    fast.append(spark.range(1))
+    monkeypatch.setattr(slow, "_fold_newest", lambda parts: fast.append(spark.range(1, 2)) or parts)
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(2, 3))
+    assert rows(fast.read()) == [(0,), (1,)]
+
+
 def test_a_commit_record_is_never_replaced(spark, tmp_path):
     record = SharedPath.of(spark, tmp_path) / "record"
     record.create_text("first é")

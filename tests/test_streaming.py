@@ -1,10 +1,12 @@
 """Streams end at the batch result whatever the order of arrival, also when they are stopped at the worst moment."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from shelfrank import Settings
 from shelfrank.sources import FileSource, StoredTable
 from shelfrank.sources.paths import SharedPath
 from shelfrank.streaming import feedback, feedback_sql, service, service_sql
@@ -55,6 +57,12 @@ def test_a_stream_without_input_gives_an_empty_table(spark, messy_dir, tmp_path,
     assert rows(job(spark, source_without(messy_dir, tmp_path / "source", STREAMS[job][0]), tmp_path / "out")) == []
 
 
+def test_ordered_items_expire_when_the_stream_is_run_on_a_later_day(spark, tiny_dir, tmp_path):
+    assert len(rows(feedback.stream_recent_orders(spark, tiny_dir, tmp_path, Settings(now=datetime(2024, 1, 31))))) == 2
+    feedback.stream_recent_orders(spark, tiny_dir, tmp_path, Settings(now=datetime(2024, 2, 1)))
+    assert rows(StoredTable(spark, tmp_path / "live_ordered_items").read()) == []
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
     table, one = StoredTable(spark, tmp_path), spark.range(1)
     MicroBatch(one, "first", 0).append(table, one)
