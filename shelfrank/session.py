@@ -21,6 +21,17 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Additions for small tables on one machine, where the fixed cost of a job outweighs its data.
+SMALL_LOCAL_CONF = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

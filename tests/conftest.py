@@ -5,20 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank.session import build_session
+from shelfrank.session import SMALL_LOCAL_CONF, build_session
 from tests import shops
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        # A zone with daylight saving time, which no result may depend on.
-        "spark.sql.session.timeZone": "Europe/Rome",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    # A zone with daylight saving time, which no result may depend on.
+    conf = {**SMALL_LOCAL_CONF, "spark.sql.session.timeZone": "Europe/Rome"}
     # Tasks get a second attempt, as on a cluster.
     session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
