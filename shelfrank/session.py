@@ -28,7 +28,6 @@ RECOMMENDED_CONF = {
 SMALL_LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "1m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
