@@ -4,9 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.session import SMALL_LOCAL_CONF, build_session
 from tests import shops
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,16 @@ def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that the test stores or materializes, which a result's own plan no longer shows."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, table):
+        plans.append(plan_of(table))
+        start_writing(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

@@ -1,8 +1,6 @@
 """Helpers for building small DataFrames and comparing results."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -82,9 +80,8 @@ def sql_rows(folder, sql: str) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The physical plan. ``explain`` would print it, which can't be captured from several threads at once."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def count_by(records, position: int = 0) -> Counter:
