@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,18 +61,31 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _ScratchFolder.make(spark or frame.sparkSession).fill(frame)
 
 
+class ScratchTable:
+    """A materialized table that is replaced now and then. It belongs to the scope in which this object was made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._context = spark, copy_context()
+        self._folder: _ScratchFolder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Materialize ``frame``, which may read the earlier contents, and then remove those."""
+        folder = self._context.run(_ScratchFolder.make, self._spark)
+        rows = folder.fill(frame)
+        if self._folder is not None:
+            self._folder.discard()
+        self._folder = folder
+        return rows
+
+
 def iterate(state: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps in turn. Each result is materialized, which cuts its lineage, and replaces the one before.
 
     ``checkpoint()`` would hand Spark's size estimate on from step to step, and every join multiplies that.
     """
-    previous = None
+    table = ScratchTable(state.sparkSession)
     for step in steps:
-        folder = _ScratchFolder.make(state.sparkSession)
-        state = folder.fill(step(state))
-        if previous is not None:
-            previous.discard()
-        previous = folder
+        state = table.replace(step(state))
     return state
 
 

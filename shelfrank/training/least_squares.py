@@ -1,58 +1,76 @@
-"""A cheaper baseline for the ranking model: implicit alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""A cheaper baseline for the ranking model: implicit alternating least squares (Hu, Koren and Volinsky, 2008).
 
-from pyspark.ml.recommendation import ALS
+The normal equations of a user or an item are a sum over its pairs. They are built in parts of bounded size and only
+then added up, so no task ever holds all pairs of a purchasing robot or a best seller.
+"""
+
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfrank.operators.matrices import interaction_cells
-from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.tiles import blocks_for
-from shelfrank.sources.scratch import materialize
+from shelfrank.functions.sampling import bucket
+from shelfrank.kernels.equations import GRAIN, gram_parts, partial_equations, solve
+from shelfrank.operators.joins import skew_join
+from shelfrank.sources.scratch import ScratchTable, materialize
 from shelfrank.training.model import FactorModel
 
-_PAIRS_PER_BLOCK = 5_000_000
-_MIN_BLOCKS = 8
-
 
 def fit_least_squares(
-    train: DataFrame, n_components: int = 20, iterations: int = 10, penalty: float = 0.05, seed: int = 0
+    train: DataFrame,
+    n_components: int = 20,
+    iterations: int = 10,
+    penalty: float = 0.05,
+    seed: int = 0,
+    pairs_per_part: int = 100_000,
 ) -> FactorModel:
     """Fit preference 1 with confidence ``1 + weight`` for the train pairs, and 0 with confidence 1 elsewhere.
 
-    Only users and items that have a train pair get a row. All biases are zero.
+    Only users and items that have a train pair get a row, whose L2 penalty is ``penalty`` per pair. All biases are
+    zero. ``pairs_per_part`` bounds the pairs of one user or item that travel together, and doesn't change the model.
     """
+    if iterations < 1 or penalty <= 0:
+        raise ValueError("iterations and penalty must be positive")
+    sides = {"user": "item", "item": "user"}
+    pairs = {side: materialize(_in_parts(train, side, other, pairs_per_part)) for side, other in sides.items()}
+    tables = {side: ScratchTable(train.sparkSession) for side in sides}
+
+    uniform = f"xxhash64({seed}L, id, j) / pow(2, 63) / sqrt({n_components})"
+    start = f"transform(sequence(1, {n_components}), j -> float(rint({uniform} / {GRAIN!r}D) * {GRAIN!r}D))"
+    factors = {"item": materialize(pairs["item"].select("id").distinct().withColumn("factors", F.expr(start)))}
+    for _ in range(iterations):
+        for side, other in sides.items():
+            factors[side] = tables[side].replace(_best_response(pairs[side], factors[other], n_components, penalty))
+
     users, items = (
-        number_rows(train.select(f"{side}_id").distinct(), [f"{side}_id"], f"{side}_idx").rows
-        for side in ("user", "item")
+        factors[side].selectExpr(f"'{side}' AS side", "string(id) AS feature", "factors", "0F AS bias") for side in sides
     )
-    cells = materialize(interaction_cells(train, users, items))
-    n_pairs = cells.count()
     params = {"loss": "least_squares", "iterations": iterations, "penalty": penalty, "seed": seed}
-    if n_pairs == 0:
-        schema = "side string, feature string, factors array<float>, bias float"
-        return FactorModel(train.sparkSession.createDataFrame([], schema), n_components, params=params)
-
-    # The blocks seed the initial vectors, so their number follows the data and not the cluster.
-    n_blocks = max(_MIN_BLOCKS, blocks_for(n_pairs, _PAIRS_PER_BLOCK))
-    fitted = ALS(
-        userCol="user_idx",
-        itemCol="item_idx",
-        ratingCol="weight",
-        implicitPrefs=True,
-        alpha=1.0,
-        rank=n_components,
-        maxIter=iterations,
-        regParam=penalty,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-        seed=seed,
-    ).fit(cells)
-
-    def decoded(factors: DataFrame, index: DataFrame, side: str) -> DataFrame:
-        named = factors.withColumnRenamed("id", f"{side}_idx").join(index, f"{side}_idx")
-        return named.selectExpr(
-            f"'{side}' AS side", f"string({side}_id) AS feature", "features AS factors", "0F AS bias"
-        )
-
-    rows = decoded(fitted.userFactors, users, "user").union(decoded(fitted.itemFactors, items, "item"))
-    return FactorModel(materialize(rows), n_components, params=params)
+    return FactorModel(users.union(items), n_components, params=params)
+
+
+def _in_parts(train: DataFrame, side: str, other: str, pairs_per_part: int) -> DataFrame:
+    """``(id, part, partner, weight)``: the pairs as one side sees them."""
+    pairs = train.selectExpr(f"{side}_id AS id", f"{other}_id AS partner", "double(weight) AS weight")
+    large = pairs.groupBy("id").agg(F.ceil(F.count("*") / pairs_per_part).alias("n_parts")).where("n_parts > 1")
+    part = bucket(F.coalesce("n_parts", F.lit(1)), 0, "partner")
+    return skew_join(pairs, large, "id", "left").select("id", part.alias("part"), "partner", "weight")
+
+
+def _best_response(pairs: DataFrame, fixed: DataFrame, n_components: int, penalty: float) -> DataFrame:
+    """``(id, factors)`` of one side that fit best while the other side's stay as they are."""
+    gram = np.zeros((n_components, n_components))
+    for cell, value in fixed.mapInArrow(gram_parts, "cell bigint, value double").groupBy("cell").sum("value").collect():
+        gram.flat[cell] = value
+    equations = f"id {dict(pairs.dtypes)['id']}, n_pairs bigint, terms array<double>"
+    return (
+        skew_join(pairs, fixed.withColumnRenamed("id", "partner"), "partner")
+        .repartition("id", "part")
+        .sortWithinPartitions("id")
+        .select("id", "weight", "factors")
+        .mapInArrow(partial_equations, equations)
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(partial(solve, gram=gram, penalty=penalty), f"id {dict(pairs.dtypes)['id']}, factors array<float>")
+    )
