@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfrank.kernels.columns import as_one_list, flat_values, positions, sorted_distinct, to_lists, to_matrix
 
@@ -30,45 +31,51 @@ _CURVATURE = 3.0
 
 @dataclass(frozen=True)
 class LocalPass:
-    """What every tile does between two merges."""
+    """What every tile does in one go: a pass between two merges, or with ``pauses``, a part that more will follow."""
 
     epochs: range
     learning_rate: float
     alpha: float
     seed: int
     n_items: int
-    train_items: bool
+    train_items: bool = True
+    pauses: bool = False
 
 
-def encode_tile(pairs: pa.Table, links: pa.Table) -> pa.Table:
-    """Replace a tile's ids by small local numbers and pack it into one row, in an order fixed by the ids.
+def pack(pairs: pa.Table, links: pa.Table) -> pa.Table:
+    """Replace the names in a tile's tables by small numbers, and pack both into one row.
 
     Args:
-        pairs: ``(tile, user, item, trains)``, naming entities. Pairs with ``trains`` false are trained by another
-            tile, and are here only so that they aren't drawn as negatives.
-        links: ``(entity, key, weight)``, naming the weight rows behind the tile's users and all items of its block.
-            Each of these items also comes once without a key, which makes it a rival to draw.
+        pairs: ``(tile, user, item)``, naming entities. A null user becomes -1.
+        links: ``(entity, key, weight)``, naming the weight rows behind these entities.
     """
-    entities = sorted_distinct(pa.chunked_array(pairs["user"].chunks + links["entity"].chunks))
-    keys = sorted_distinct(links["key"].drop_null())
-    users, items = positions(pairs["user"], entities), positions(pairs["item"], entities)
-    pair_order = np.argsort(_pair_codes(users, items))
-    owners, slots = positions(links["entity"], entities), positions(links["key"], keys)
-    linked = np.flatnonzero(slots >= 0)
-    link_order = linked[np.argsort(_pair_codes(owners[linked], slots[linked]))]
+    entities = sorted_distinct(pa.chunked_array(pairs["user"].chunks + pairs["item"].chunks).drop_null())
+    keys = sorted_distinct(links["key"])
     arrays = {
-        "users": users[pair_order],
-        "items": items[pair_order],
-        "trains": pairs["trains"].to_numpy()[pair_order],
-        "rivals": np.sort(owners[slots < 0]),
-        "link_bounds": owners[link_order].searchsorted(np.arange(len(entities) + 1)).astype(np.int32),
-        "link_slots": slots[link_order],
-        "link_weights": links["weight"].to_numpy()[link_order],
+        "entities": entities,
+        "users": positions(pairs["user"], entities),
+        "items": positions(pairs["item"], entities),
+        "link_owners": positions(links["entity"], entities),
+        "link_keys": positions(links["key"], keys),
+        "link_weights": links["weight"].to_numpy(),
         "keys": keys,
     }
     return pa.table({"tile": pairs["tile"][:1], **{name: as_one_list(a) for name, a in arrays.items()}})
 
 
+class _Unpacked:
+    """A packed row, renumbered by the entities and keys of the whole tile."""
+
+    def __init__(self, packed: pa.Table, entities: pa.Array, keys: pa.Array) -> None:
+        numbers = positions(pc.list_flatten(packed["entities"]), entities).astype(np.int64)
+        users, items = flat_values(packed["users"]), numbers[flat_values(packed["items"])]
+        self.pairs = np.sort(_pair_codes(numbers[users], items)[users >= 0])
+        self.lone_items = np.sort(items[users < 0])
+        slots = positions(pc.list_flatten(packed["keys"]), keys)[flat_values(packed["link_keys"])]
+        self.links = _pair_codes(numbers[flat_values(packed["link_owners"])], slots)
+        self.scales = flat_values(packed["link_weights"])
+
+
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Two local numbers in one that sorts like the pair."""
     return first.astype(np.int64, copy=False) << 32 | second
@@ -87,14 +94,23 @@ def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 class _Weights:
     """A tile's copy of its weight rows, and the links that sum them into users and items."""
 
-    def __init__(self, tile: pa.Table, rows: pa.Table) -> None:
+    def __init__(self, own: _Unpacked, offered: _Unpacked, n_entities: int, rows: pa.Table) -> None:
         self.values = to_matrix(rows["values"]).astype(np.float32)
         self.squares = to_matrix(rows["squares"]).T.astype(np.float64, order="C")
         self.visits = np.zeros(len(self.values), np.int64)
-        self.bounds = flat_values(tile["link_bounds"]).astype(np.int64)
-        self.slots = flat_values(tile["link_slots"]).astype(np.int64)
-        self.scales = flat_values(tile["link_weights"])
+        further = ~np.isin(offered.links >> 32, own.links >> 32)
+        links, scales = np.r_[own.links, offered.links[further]], np.r_[own.scales, offered.scales[further]]
+        order = np.lexsort([scales, links])
+        self.bounds = (links[order] >> 32).searchsorted(np.arange(n_entities + 1))
+        self.slots, self.scales = links[order] & 0xFFFFFFFF, scales[order]
         self.one_to_one = bool(np.all(np.diff(self.bounds) == 1) and np.all(self.scales == 1))
+        self.elsewhere: np.ndarray | None = None
+
+    def complete(self, entities: np.ndarray, totals: np.ndarray) -> None:
+        """Give entities whose other features lie in other tiles these whole vectors. That other part stays fixed."""
+        elsewhere = np.zeros((len(self.bounds) - 1, self.values.shape[1]), np.float32)
+        elsewhere[entities] = totals - self.vectors(entities)
+        self.elsewhere, self.one_to_one = elsewhere, False
 
     def _links(self, entities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every link of ``entities``: its entity's place among them, its weight row and its scale."""
@@ -111,6 +127,8 @@ class _Weights:
         owners, slots, scales = self._links(distinct)
         sums = np.zeros((len(distinct), self.values.shape[1]), np.float32)
         _add_rows(sums, owners, self.values.take(slots, axis=0) * scales)
+        if self.elsewhere is not None:
+            sums += self.elsewhere[distinct]
         return sums.take(places, axis=0)
 
     def descend(self, entities: np.ndarray, gradients: np.ndarray, plan: LocalPass) -> None:
@@ -185,34 +203,51 @@ def _train_batch(
         weights.descend(np.concatenate([items[active], rivals[rival]]), np.concatenate([-pull, pull]), plan)
 
 
-def train_tile(tile: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
-    """Train on a packed tile and return how far that moved each weight row that it touched.
+def train_tile(packs: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
+    """Train on a tile and return how far that moved each weight row that it touched.
 
     Args:
-        tile: The row made by :func:`encode_tile`.
-        rows: ``(slot, key, values, squares)``: the current state of the rows named by the tile's ``keys``.
+        packs: Two rows made by :func:`pack`. One holds the pairs to train on. The other, marked as ``rivals``, holds
+            the items to draw negatives from, and further pairs that mustn't be drawn.
+        rows: ``(kind, key, values, squares, paused)``. The kind ``weight`` is a row that the packs name, as it was at
+            the start of the pass. ``total`` is the whole vector of a user who has only some of their features here.
+            ``paused`` is what this tile returned when it paused within the pass.
         plan: The epochs to run. Their numbers seed the draws, so a retried task repeats itself exactly.
 
     Returns:
-        ``(key, report)``. A report lists the row's move times ``1 + settled``, then ``settled``, then the growth
-        of ``squares``; the last two once for the vector and once for the bias. ``settled`` is near 0 for a row
-        that took a few small steps, and large for one that had time to reach this tile's optimum.
+        ``(tile, key, report, paused)``. A report lists the row's move times ``1 + settled``, then ``settled``, then
+        the growth of ``squares``; the last two once for the vector and once for the bias. ``settled`` is near 0 for a
+        row that took a few small steps, and large for one that had time to reach this tile's optimum.
     """
-    rows = rows.sort_by("slot")
-    weights = _Weights(tile, rows)
+    if packs.num_rows < 2:
+        return pa.table({})
+    rows, totals, paused = (rows.filter(pc.equal(rows["kind"], kind)) for kind in ("weight", "total", "paused"))
+    packs, tile = packs.sort_by("rivals"), packs["tile"][0]
+    entities, keys = sorted_distinct(pc.list_flatten(packs["entities"])), sorted_distinct(rows["key"])
+    own, offered = (_Unpacked(packs.slice(row, 1), entities, keys) for row in (0, 1))
+    weights = _Weights(own, offered, len(entities), rows.take(positions(keys, rows["key"].combine_chunks())))
+    if totals.num_rows:
+        weights.complete(positions(totals["key"], entities), to_matrix(totals["values"]))
     old_values, old_squares = weights.values.copy(), weights.squares.copy()
-    settled = np.zeros_like(old_squares)
-    known = _pair_codes(flat_values(tile["users"]), flat_values(tile["items"]))
-    own = known[flat_values(tile["trains"])]
-    rivals = flat_values(tile["rivals"]).astype(np.int64)
-    n_batches = max(-(-len(own) // _PAIRS_PER_BATCH), _MIN_BATCHES)
+    penalties = np.zeros_like(old_squares)
+    if paused.num_rows:
+        slots, local = positions(paused["key"], keys), to_matrix(paused["paused"])
+        weights.values[slots] = local[:, :-4]
+        weights.squares[:, slots], penalties[:, slots] = local[:, -4:-2].T, local[:, -2:].T
+
+    known = np.sort(np.r_[own.pairs, offered.pairs])
+    n_batches = max(-(-len(own.pairs) // _PAIRS_PER_BATCH), _MIN_BATCHES)
     for epoch in plan.epochs:
-        random = np.random.default_rng([plan.seed % 2**64, epoch, tile["tile"][0].as_py()])
-        for batch in np.array_split(random.permutation(own), n_batches):
-            _train_batch(weights, np.sort(batch), random.choice(rivals, _RIVALS_PER_BATCH), known, plan)
-        settled += weights.shrink(plan)
-    settled += _CURVATURE * plan.learning_rate * (np.sqrt(weights.squares) - np.sqrt(old_squares))
+        random = np.random.default_rng([plan.seed % 2**64, epoch, tile.as_py()])
+        for batch in np.array_split(random.permutation(own.pairs), n_batches):
+            _train_batch(weights, np.sort(batch), random.choice(offered.lone_items, _RIVALS_PER_BATCH), known, plan)
+        penalties += weights.shrink(plan)
+
+    settled = penalties + _CURVATURE * plan.learning_rate * (np.sqrt(weights.squares) - np.sqrt(old_squares))
     moves = (weights.values - old_values) * _per_value(1 + settled, old_values.shape[1])
-    reports = np.rint(np.hstack([moves, settled.T, (weights.squares - old_squares).T]) / GRAIN) * GRAIN
-    touched = np.flatnonzero(reports.any(axis=1))
-    return pa.table({"key": rows["key"].take(touched), "report": to_lists(reports[touched])})
+    changes = np.hstack([moves, settled.T, (weights.squares - old_squares).T])
+    touched = np.flatnonzero(changes.any(axis=1))
+    local = np.hstack([weights.values, weights.squares.T, penalties.T]) if plan.pauses else changes[:, :0]
+    reports = to_lists(np.rint(changes[touched] / GRAIN) * GRAIN)
+    columns = [pa.repeat(tile, len(touched)), keys.take(touched), reports, to_lists(local[touched])]
+    return pa.table(columns, ["tile", "key", "report", "paused"])

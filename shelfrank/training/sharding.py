@@ -1,29 +1,31 @@
-"""How training is divided: pairs into tiles, and epochs into passes between merges."""
+"""How training is divided: users into tiles, rivals into fresh draws, and epochs into passes between merges."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import side_by_side
 from shelfrank.functions.sampling import bucket
-from shelfrank.kernels.warp import encode_tile
+from shelfrank.kernels.warp import pack
 from shelfrank.operators.joins import skew_join
-from shelfrank.operators.tiles import Grid, blocks_for, per_tile
+from shelfrank.operators.tiles import blocks_for, per_tile
 from shelfrank.sources.scratch import materialize
 from shelfrank.training.model import Design
 
 # During training, a weight row's side and feature travel as one key.
 ROW_KEY_SQL = "concat(side, ':', feature) AS key"
 
-_PACKED_TILE = (
-    "tile int, users array<int>, items array<int>, trains array<boolean>, rivals array<int>, link_bounds array<int>,"
-    " link_slots array<int>, link_weights array<float>, keys array<string>"
+_PACK = (
+    "tile int, entities array<string>, users array<int>, items array<int>, link_owners array<int>,"
+    " link_keys array<int>, link_weights array<float>, keys array<string>"
 )
 _PAIRS_WORTH_A_TASK = 4096
 _PASS_GROWTH = 3
 
-# A user who would make up more than this share of a row block's pairs is spread over several row blocks.
+# A user who would make up more than this share of a tile's pairs is spread over several tiles.
 _MAX_USER_SHARE = 1 / 8
 
 
@@ -32,24 +34,29 @@ class Sharding:
     """The sizes of tiles and passes. They depend on the data alone, so the cluster's size doesn't affect the model.
 
     Attributes:
-        pairs_per_tile: The pairs that a tile holds on average, at most.
-        items_per_block: The items that a tile holds, and hence the most pairs that one user can add to it.
+        pairs_per_tile: The pairs and user features that a tile holds on average, at most.
+        rivals_per_tile: About how many items a tile gets for each pass, drawn from all, to take negatives from.
+        features_per_user: About how many of one user's features a tile trains. A user with more is spread.
         min_tiles: The parallelism on small data, as long as that leaves tiles worth starting a task for.
         first_pass: Epochs before the first merge. Tiles must agree early on what each dimension means.
         longest_pass: Passes triple in length up to this.
     """
 
     pairs_per_tile: int = 500_000
-    items_per_block: int = 131_072
+    rivals_per_tile: int = 131_072
+    features_per_user: int = 8192
     min_tiles: int = 8
     first_pass: int = 2
     longest_pass: int = 40
 
-    def grid(self, n_pairs: int, n_items: int) -> Grid:
+    def n_tiles(self, n_pairs: int, n_user_features: int = 0) -> int:
         """The tiles for a train set of the given size."""
-        columns = blocks_for(n_items, self.items_per_block)
         worthwhile = min(self.min_tiles, 2 + n_pairs // _PAIRS_WORTH_A_TASK)
-        return Grid(blocks_for(max(worthwhile, blocks_for(n_pairs, self.pairs_per_tile)), columns), columns)
+        return max(worthwhile, blocks_for(n_pairs + n_user_features, self.pairs_per_tile))
+
+    def tiles_per_rival(self, n_tiles: int, n_items: int) -> int:
+        """To how many tiles each item goes as a rival in one pass."""
+        return min(n_tiles, blocks_for(n_tiles * self.rivals_per_tile, max(n_items, 1)))
 
     def passes(self, n_epochs: int) -> Iterator[range]:
         """The epochs, grouped by the merge that they precede. A short rest joins the pass before it."""
@@ -60,34 +67,123 @@ class Sharding:
             done, length = end, min(_PASS_GROWTH * length, self.longest_pass)
 
 
-def very_active_users(train: DataFrame, n_pairs: int, grid: Grid) -> DataFrame:
-    """``(user_id, spread)``: the few users who would overload one row block, and over how many to spread each."""
-    fair_share = max(_PAIRS_WORTH_A_TASK, n_pairs / grid.rows) * _MAX_USER_SHARE
-    spread = F.least(F.ceil(F.count("*") / fair_share), F.lit(grid.rows)).cast("int")
-    return materialize(train.groupBy("user_id").agg(spread.alias("spread")).where("spread > 1"))
-
+class Tiles:
+    """The train pairs, dealt into tiles by user once, and the rivals that each pass deals to these tiles.
 
-def deal(train: DataFrame, items: DataFrame, design: Design, very_active: DataFrame, grid: Grid) -> DataFrame:
-    """One packed row per tile: its pairs, the items to draw from, and the ``keys`` of the weight rows it needs.
+    A user with very many pairs or features is spread: each of their tiles gets a part of both.
 
-    The tiles that share a very active user all learn of that user's pairs, but each trains on its own part.
+    Attributes:
+        wide_links: ``(user, key, weight)`` of all features of the users whose features are spread, if there are any.
+        seats: ``(user_id, user, tile, part, n_parts)``: the tiles of spread users, and which features each gets.
     """
-    tile = grid.tile((grid.row_of("user_id") + F.col("step")) % grid.rows, grid.column_of("item_id"))
-    trains = F.col("step") == bucket(F.col("spread"), grid.seed, "item_id")
-    pairs = (
-        skew_join(train.select("user_id", "item_id"), very_active, "user_id", "left")
-        .fillna({"spread": 1})
-        .withColumn("step", F.expr("explode(sequence(0, spread - 1))"))
-        .select(tile, "user_id", "item_id", trains.alias("trains"))
+
+    def __init__(self, train: DataFrame, items: DataFrame, design: Design, sharding: Sharding) -> None:
+        self._train, self._items, self._design = train.select("user_id", "item_id"), items, design
+        self.n_pairs, self.n_items = train.count(), items.count()
+        n_user_features = 0 if design.user_features is None else design.user_features.count()
+        self.n_tiles = sharding.n_tiles(self.n_pairs, n_user_features)
+        self._tiles_per_rival = sharding.tiles_per_rival(self.n_tiles, self.n_items)
+
+        spread = materialize(self._spread_users(sharding.features_per_user))
+        self._pairs, self._spread_pairs = self._dealt_pairs(spread, "left"), self._dealt_pairs(spread, "inner")
+        self.seats = _seats(self._spread_pairs)
+        self.wide_links: DataFrame | None = None
+        if n_user_features and not (wide := spread.where("n_parts > 1")).isEmpty():
+            self.seats = materialize(self.seats)
+            self.wide_links = materialize(design.link_users(wide.select("user_id")).select(_name("user"), *_link()))
+        self._packs: dict[tuple[int, ...] | None, DataFrame] = {}
+        self._packing = Lock()
+
+    def packs(self, seed: int, first_epoch: int) -> DataFrame:
+        """Two rows per tile for the pass that starts at an epoch: its packed pairs, and its packed ``rivals``."""
+        # If every item goes to every tile, all draws are the same.
+        draw = (seed, first_epoch) if self._tiles_per_rival < self.n_tiles else (0, 0)
+
+        def make(which: tuple[int, ...] | None) -> DataFrame:
+            rows, links = self._pairs_and_links() if which is None else self._rivals_and_links(*which)
+            packed = per_tile(rows, links, self.n_tiles, pack, _PACK)
+            return materialize(packed.withColumn("rivals", F.lit(which is not None)))
+
+        with self._packing:
+            missing = [which for which in (None, draw) if which not in self._packs]
+            self._packs.update(zip(missing, side_by_side(self._train.sparkSession, make, missing)))
+            return self._packs[None].union(self._packs[draw])
+
+    def rivals(self, seed: int, first_epoch: int) -> DataFrame:
+        """``(tile, item_id)``. Every item has the same chance to be in any tile, whatever pairs that tile holds."""
+        return self._scattered(self._items, seed, first_epoch)
+
+    def _scattered(self, item_rows: DataFrame, seed: int, first_epoch: int) -> DataFrame:
+        first = bucket(self.n_tiles, seed, F.lit(first_epoch), F.col("item_id").cast("string"))
+        places = F.explode(F.sequence(first, first + (self._tiles_per_rival - 1)))
+        return item_rows.withColumn("tile", places).withColumn("tile", F.col("tile") % self.n_tiles)
+
+    def _spread_users(self, features_per_user: int) -> DataFrame:
+        """The few users who would overload a tile: their ``spread``, the ``copies`` of a pair, the features' parts."""
+        loads = self._train.selectExpr("user_id", "true AS is_pair")
+        if self._design.user_features is not None:
+            loads = loads.union(self._design.user_features.selectExpr("user_id", "false"))
+        n_pairs, n_parts = F.count_if("is_pair"), F.ceil(F.count_if(~F.col("is_pair")) / features_per_user)
+        fair_share = max(_PAIRS_WORTH_A_TASK, self.n_pairs / self.n_tiles) * _MAX_USER_SHARE
+        spread = F.least(F.greatest(F.ceil(n_pairs / fair_share), n_parts), F.lit(self.n_tiles)).cast("int")
+        return (
+            loads.groupBy("user_id")
+            .agg(spread.alias("spread"), n_pairs.alias("n_pairs"), n_parts.alias("n_parts"))
+            .where("spread > 1 AND n_pairs > 0")
+            .selectExpr("user_id", "spread", "int(ceil(spread / n_pairs)) AS copies", "n_parts")
+        )
+
+    def _dealt_pairs(self, spread: DataFrame, how: str) -> DataFrame:
+        """Each pair with its ``tile``. Only a user with fewer pairs than tiles has them in several."""
+        size, copies = F.coalesce("spread", F.lit(1)), F.coalesce("copies", F.lit(1))
+        step = (bucket(size, 0, "item_id") + F.col("copy")) % size
+        return (
+            skew_join(self._train, spread, "user_id", how)
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+            .withColumn("tile", (bucket(self.n_tiles, 0, F.lit("row"), "user_id") + step) % self.n_tiles)
+        )
+
+    def _pairs_and_links(self) -> tuple[DataFrame, DataFrame]:
+        pairs, design = self._pairs, self._design
+        narrow = pairs.where("NOT (n_parts > 1) <=> true").select("tile", "user_id").distinct()
+        user_links = design.link_users(narrow).select("tile", _name("user", "entity"), *_link())
+        if self.wide_links is not None:
+            parted = skew_join(self.wide_links, self.seats.select("user", "n_parts").distinct(), "user")
+            parted = parted.withColumn("part", bucket(F.col("n_parts"), 0, "key")).drop("n_parts")
+            seated = skew_join(parted, self.seats, ["user", "part"])
+            user_links = user_links.union(seated.select("tile", "user", "key", "weight"))
+        item_links = design.link_items(pairs.select("tile", "item_id").distinct())
+        links = user_links.union(item_links.select("tile", _name("item", "entity"), *_link()))
+        return pairs.select("tile", _name("user"), _name("item")), links
+
+    def _rivals_and_links(self, seed: int, first_epoch: int) -> tuple[DataFrame, DataFrame]:
+        """The rivals once without a user, and once with each spread user of the tile who has them in any tile."""
+        rivals = self.rivals(seed, first_epoch)
+        offers = skew_join(rivals, self.seats.select("tile", "user_id"), "tile")
+        own = skew_join(offers, self._spread_pairs.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi")
+        links = self._scattered(self._design.link_items(self._items), seed, first_epoch)
+        return (
+            own.unionByName(rivals, allowMissingColumns=True).select("tile", _name("user"), _name("item")),
+            links.select("tile", _name("item", "entity"), *_link()),
+        )
+
+
+def _seats(spread_pairs: DataFrame) -> DataFrame:
+    """A user's features are dealt to those tiles that did get pairs of theirs, so that all of them are trained."""
+    of_user = Window.partitionBy("user_id")
+    n_parts = F.greatest(F.least("n_parts", F.count("*").over(of_user)), F.lit(1))
+    return (
+        spread_pairs.select("user_id", "tile", "n_parts")
+        .distinct()
+        .withColumn("n_parts", n_parts)
+        .select("*", _name("user"), (F.row_number().over(of_user.orderBy("tile")) % F.col("n_parts")).alias("part"))
     )
-    link = [F.expr(ROW_KEY_SQL), F.col("weight").cast("float")]
-    user_links = design.link_users(pairs.select("tile", "user_id").distinct()).select("tile", _entity("user"), *link)
-    item_links = design.link_items(items).select("item_id", *link).unionByName(items, allowMissingColumns=True)
-    links = user_links.union(grid.along_column(item_links, "item_id").select("tile", _entity("item"), "key", "weight"))
-    named_pairs = pairs.select("tile", _entity("user").alias("user"), _entity("item").alias("item"), "trains")
-    return per_tile(named_pairs, links, grid.n_tiles, encode_tile, _PACKED_TILE)
 
 
-def _entity(kind: str) -> Column:
+def _name(kind: str, alias: str | None = None) -> Column:
     """A name for a user or an item that no entity of the other kind has."""
-    return F.concat(F.lit(kind[0]), F.col(f"{kind}_id").cast("string")).alias("entity")
+    return F.concat(F.lit(kind[0]), F.col(f"{kind}_id").cast("string")).alias(alias or kind)
+
+
+def _link() -> list[Column]:
+    return [F.expr(ROW_KEY_SQL), F.col("weight").cast("float")]

@@ -1,14 +1,14 @@
 """Fit the ranking model with Spark holding both the pairs and the weights.
 
-The train pairs are dealt into tiles (see :mod:`shelfrank.operators.tiles`). Then three steps repeat:
+The train pairs are dealt into tiles by user, once (see :mod:`shelfrank.training.sharding`). Then each pass does this:
 
-1. A join sends each tile the weight rows of its own users and items.
-2. Each tile trains on its pairs for some epochs and reports how its rows moved.
-3. An aggregation merges the reports per row.
+1. Each tile gets a fresh uniform sample of the whole catalog as rivals, from which it draws its negatives.
+2. A join sends each tile the weight rows of its users, their items and its rivals.
+3. Each tile trains on its pairs for some epochs and reports how its rows moved.
+4. An aggregation merges the reports per row.
 
-No weights are broadcast or collected, so the model may be as large as the data. A tile knows all its users' pairs
-within its block of items, so it can draw negatives from that block without asking anyone. If there are several
-blocks, they are dealt anew after each merge, which lets any item meet any other.
+Every draw is thus uniform over all items, at any size of the catalog. No weights are broadcast or collected, so the
+model may be as large as the data.
 
 Summing the moves would be right for rare rows but overshoot for rows that every tile trains to the end, while
 averaging them would starve the rare ones. The merge ``sum((1 + settled) * move) / (1 + sum(settled))`` is the sum
@@ -17,19 +17,20 @@ in the first case and a weighted mean in the second; compare the Bayesian commit
 
 from dataclasses import asdict, replace
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.vectors import vector_sum
 from shelfrank.kernels.warp import GRAIN, LocalPass, train_tile
+from shelfrank.operators.joins import skew_join
 from shelfrank.operators.tiles import per_tile
 from shelfrank.sources.scratch import iterate, materialize
 from shelfrank.training.model import ROW_KEY, Design, FactorModel
 from shelfrank.training.params import Params
-from shelfrank.training.sharding import ROW_KEY_SQL, Sharding, deal, very_active_users
+from shelfrank.training.sharding import ROW_KEY_SQL, Sharding, Tiles
 
 _FRESH_SQUARES = "array(1D, 1D)"
+_REPORTS = "tile int, key string, report array<double>, paused array<double>"
 
 
 class WarpTrainer:
@@ -56,11 +57,8 @@ class WarpTrainer:
         self.train, self.users, self.items = train, users.select("user_id"), items.select("item_id")
         self.design = design or Design()
         self.sharding = sharding or Sharding()
-        self.n_pairs, self.n_items = train.count(), items.count()
-        self._grid = self.sharding.grid(self.n_pairs, self.n_items)
-        self._very_active = very_active_users(train, self.n_pairs, self._grid)
-        self._deals: dict[int, DataFrame] = {}
-        self._dealing = Lock()
+        self.tiles = Tiles(train, self.items, self.design, self.sharding)
+        self.n_pairs, self.n_items = self.tiles.n_pairs, self.tiles.n_items
 
     def fit(
         self, params: Params, seed: int = 0, start: FactorModel | None = None, train_items: bool = True
@@ -73,10 +71,12 @@ class WarpTrainer:
             start: A model to go on from. Rows that it lacks start fresh; rows that only it has are kept.
             train_items: If false, only users move.
         """
-        steps = (
-            partial(self.advance, params=params, seed=seed, epochs=epochs, train_items=train_items)
-            for epochs in self.sharding.passes(params.epochs)
-        )
+
+        def advance(state: DataFrame, epochs: range) -> DataFrame:
+            plan = LocalPass(epochs, params.learning_rate, params.alpha, seed, self.n_items, train_items)
+            return self.merge(state, self.reports(state, params, plan, epochs.start), params)
+
+        steps = (partial(advance, epochs=epochs) for epochs in self.sharding.passes(params.epochs))
         return self.model(iterate(self.initial_state(params, seed, start), steps), params, seed)
 
     def row_keys(self) -> DataFrame:
@@ -100,18 +100,31 @@ class WarpTrainer:
             "key", f"ifnull(values, {fresh}) AS values", f"ifnull(squares, {_FRESH_SQUARES}) AS squares"
         )
 
-    def advance(
-        self, state: DataFrame, params: Params, seed: int, epochs: range, train_items: bool = True
+    def reports(
+        self, state: DataFrame, params: Params, plan: LocalPass, first_epoch: int, paused: DataFrame | None = None
     ) -> DataFrame:
-        """The state after the given epochs and one merge. Materialize or store it before advancing again."""
-        tiles = self._tiles(epochs.start)
-        # Both joins below would otherwise filter the state differently, and couldn't share its shuffle.
-        state = state.where("key IS NOT NULL")
-        rows = tiles.selectExpr("tile", "posexplode(keys) AS (slot, key)").join(state.hint("merge"), "key")
-        plan = LocalPass(epochs, params.learning_rate, params.alpha, seed, self.n_items, train_items)
-        kernel = partial(train_tile, plan=plan)
-        reports = per_tile(tiles.drop("keys"), rows, self._grid.n_tiles, kernel, "key string, report array<double>")
+        """What the tiles report after the plan's epochs, in the pass that began from ``state`` at ``first_epoch``.
 
+        ``paused`` are the reports of the earlier epochs of that pass, if it was interrupted there.
+        """
+        packs = self.tiles.packs(plan.seed, first_epoch)
+        # This join and the merge would otherwise filter the state differently, and couldn't share its shuffle.
+        state = state.where("key IS NOT NULL")
+        rows = packs.selectExpr("tile", "explode(keys) AS key", "'weight' AS kind").join(state.hint("merge"), "key")
+        if self.tiles.wide_links is not None:
+            whole = vector_sum("values", params.no_components + 1, "weight").cast("array<float>").alias("values")
+            totals = skew_join(self.tiles.wide_links, state, "key").groupBy("user").agg(whole)
+            seated = self.tiles.seats.join(totals, "user")
+            seated = seated.selectExpr("tile", "user AS key", "'total' AS kind", "values")
+            rows = rows.unionByName(seated, allowMissingColumns=True)
+        if paused is not None:
+            earlier = paused.selectExpr("tile", "key", "'paused' AS kind", "paused")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        return per_tile(packs, rows, self.tiles.n_tiles, partial(train_tile, plan=plan), _REPORTS)
+
+    def merge(self, state: DataFrame, reports: DataFrame, params: Params) -> DataFrame:
+        """The state that the tiles' reports lead to. Materialize or store it before going on from it."""
+        state = state.where("key IS NOT NULL")
         # Where a report holds the move of the bias, and where its later parts start.
         bias = params.no_components
         settled, growth, width = bias + 1, bias + 3, bias + 5
@@ -135,21 +148,20 @@ class WarpTrainer:
         )
         return FactorModel(rows, length, self.design, {"loss": "warp", **asdict(params), "seed": seed})
 
-    def _tiles(self, first_epoch: int) -> DataFrame:
-        """The tiles of the pass that starts at an epoch. With a single block of items, one deal serves all passes."""
-        grid = replace(self._grid, seed=first_epoch if self._grid.columns > 1 else 0)
-        with self._dealing:
-            if grid.seed not in self._deals:
-                self._deals[grid.seed] = materialize(deal(self.train, self.items, self.design, self._very_active, grid))
-            return self._deals[grid.seed]
-
 
 def _on_grain(value: str) -> str:
     """SQL for the nearest multiple of ``GRAIN``. Such weights give exact scores, and therefore exact ties."""
     return f"float(rint(({value}) / {GRAIN!r}D) * {GRAIN!r}D)"
 
 
-def fold_in_users(model: FactorModel, pairs: DataFrame, items: DataFrame, params: Params, seed: int = 0) -> DataFrame:
+def fold_in_users(
+    model: FactorModel,
+    pairs: DataFrame,
+    items: DataFrame,
+    params: Params,
+    seed: int = 0,
+    sharding: Sharding = Sharding(),
+) -> DataFrame:
     """Model rows for the users in ``pairs``, learnt against item vectors that stay as they are."""
     if model.design.user_features is not None:
         raise ValueError("users who are described by features need no rows of their own")
@@ -157,7 +169,7 @@ def fold_in_users(model: FactorModel, pairs: DataFrame, items: DataFrame, params
         "'item' AS side", "string(item_id) AS feature", "cast(factors AS array<float>)", "float(bias) AS bias"
     )
     # Users don't affect each other here, so there is nothing to agree on early.
-    sharding = Sharding(first_pass=Sharding.longest_pass)
+    sharding = replace(sharding, first_pass=sharding.longest_pass)
     trainer = WarpTrainer(pairs, pairs.select("user_id").distinct(), items, sharding=sharding)
     fitted = trainer.fit(params, seed, start=FactorModel(fixed, model.n_components), train_items=False)
     return fitted.rows.where("side = 'user'")
