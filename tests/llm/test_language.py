@@ -59,7 +59,8 @@ def examples():
 @pytest.fixture(scope="module")
 def identifier(spark, examples):
     useless = [(None, "xyz"), ("aa", None), ("digits", "123"), ("bb", "")]
-    return LanguageIdentifier.fit(frame(spark, examples + useless, EXAMPLES), calibration_share=0.4, false_rejections=0.05)
+    table = frame(spark, examples + useless, EXAMPLES)
+    return LanguageIdentifier.fit(table, calibration_share=0.4, false_rejections=0.05)
 
 
 def test_cross_entropy_equals_the_textbook_recursion(spark, examples, identifier):
@@ -90,7 +91,8 @@ def test_odd_texts_and_a_long_one_that_starts_in_another_language(spark, identif
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark, identifier):
     docs = with_clashing_columns(frame(spark, [(None, speak("aa", 0))] * 2, DOCS), "length", "score")
-    assert rows(identifier.identify(docs).select("best", "length", "lang_pred", "score")) == [("own", "own", "aa", 1)] * 2
+    judged = identifier.identify(docs).select("best", "length", "lang_pred", "score")
+    assert rows(judged) == [("own", "own", "aa", 1)] * 2
     assert identifier.identify(docs_of(spark, [])).count() == 0
 
 

@@ -25,7 +25,7 @@ def test_odd_lines_and_a_very_long_text_match_brute_force(spark, uncoalesced):
     lines = ["é" * 19, "é" * 20, "É" * 20, "🙂" * 19, "🙂" * 20, "\u00a0" + FOOTER, "\v" + FOOTER, "Ä" + FOOTER]
     lines += ["Ä" + FOOTER.lower(), " " * 30, "x" * 19 + " "]
     texts = ["\n".join(lines[first::step]) for first in range(3) for step in (1, 2, 5)] + ODD_TEXTS[1:]
-    texts.insert(0, "\n".join(FOOTER if number % 2 else f"line number {number} of a long text" for number in range(10**5)))
+    texts.insert(0, "\n".join(FOOTER if at % 2 else f"line number {at} of a long text" for at in range(10**5)))
     cleaned = drop_repeated_lines(docs_of(spark, texts)).select("doc_id", "text")
     assert dict(cleaned.collect()) == brute.without_repeated_lines(dict(enumerate(texts)))
 

@@ -65,11 +65,14 @@ def test_names_split_into_learned_listed_and_unknown_words(spark, segmenter):
 
 
 def test_scores_equal_multinomial_naive_bayes_and_reach_unseen_hosts(spark, url_filter):
-    counts = {kind: Counter(" ".join(w for own, w in EXAMPLES.values() if own == kind).split()) for kind in (True, False)}
+    counts = {True: Counter(), False: Counter()}
+    for kind, words in EXAMPLES.values():
+        counts[kind].update(words.split())
     n_words = len(counts[True] | counts[False])
 
     def likelihood(words, kind):
-        return math.prod((counts[kind][word] + 0.01) / (counts[kind].total() + 0.01 * n_words) for word in words.split())
+        total = counts[kind].total() + 0.01 * n_words
+        return math.prod((counts[kind][word] + 0.01) / total for word in words.split())
 
     unseen = {"http://luckywin.test/": "lucky win test", "https://gardenbooks.test/zzz": "garden books test"}
     judged = sorted(url_filter.judge(pages_of(spark, unseen)).collect())
