@@ -24,6 +24,9 @@ BODIES = {
     '{"userid":"a","extra":{"k":1,"k":2},"big":1e999}': "a",
     '{"seal":"not a number","userid":"a"}': "a",
     '{"userid":"a","userid":null}': None,
+    '{"userid":"a","userid":{"x":1,"x":2}}': None,
+    '{"userid":"a","userid":[{"x":1,"x":2}]}': None,
+    '{"userid":"{a}"}': "{a}",
     '{"userid":12}': None,
     '{"userid":true}': None,
     '{"userid":["a"]}': None,
