@@ -54,11 +54,17 @@ class CommittedFolder:
         version = self.version
         self._commit(self._parts_of(version), notes, version)
 
-    def superseded(self) -> list[str]:
-        """Subfolders of earlier or unfinished writes, which the current contents don't need."""
-        current = {part["folder"] for part in self._record()["parts"]}
-        names = [name for name in self.path.names() if name.startswith("rows-")]
-        return [str(self.path / name) for name in names if name not in current]
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The subfolders that only commits before the last ``keep_versions`` name.
+
+        They are safe to remove once no reader of those older versions is running. Foreign files and writes in
+        progress are never listed, since no commit names them.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        folders = [{part["folder"] for part in self._parts_of(number + 1)} for number in range(self.version)]
+        unused = set().union(*folders[:-keep_versions]).difference(*folders[-keep_versions:])
+        return [str(self.path / name) for name in self.path.names() if name in unused]
 
     def _record(self, version: int | None = None) -> dict[str, Any]:
         version = version or self.version
@@ -132,6 +138,13 @@ class StoredTable(CommittedFolder):
         """The rows as of the last commit. Later commits don't change the returned DataFrame."""
         return self._rows(self._record()["parts"])
 
+    def data_paths(self) -> list[str]:
+        """The subfolders whose files hold exactly the current rows, for readers without this library."""
+        parts = self._record()["parts"]
+        if any("key" in part for part in parts):
+            raise ValueError(f"{self.path} has upserts, which only read() applies; overwrite it with read() first")
+        return [str(self.path / part["folder"]) for part in parts]
+
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace the contents and read them back."""
         self._commit([self._write_part(rows, self.file_format)], notes)

@@ -38,6 +38,19 @@ def test_rows_without_a_commit_are_never_read(spark, tmp_path, monkeypatch):
     assert rows(table.read()) == [(1, "whole")]
 
 
+def test_only_subfolders_of_old_commits_are_superseded(spark, tmp_path):
+    table, written = StoredTable(spark, tmp_path), []
+    for value in "abc":
+        table.overwrite(frame(spark, [(1, value)], SCHEMA))
+        written += table.data_paths()
+    (tmp_path / "rows-in-progress").mkdir()
+    assert (table.superseded(), table.superseded(keep_versions=2)) == (sorted(written[:2]), written[:1])
+    assert rows(spark.read.parquet(*table.data_paths())) == [(1, "c")]
+    StoredTable(spark, tmp_path, key=["id"]).upsert(frame(spark, [(1, "d")], SCHEMA))
+    with pytest.raises(ValueError, match="upserts"):
+        table.data_paths()
+
+
 def test_a_bundle_keeps_all_old_tables_if_one_new_one_fails(spark, tmp_path):
     bundle = Bundle(spark, tmp_path)
     bundle.publish({"a": spark.range(1), "b": spark.range(1)})
@@ -74,7 +87,7 @@ def test_upserts_and_deletes_match_a_dictionary_through_folding(spark, tmp_path,
         table.upsert(frame(spark, changed.items(), SCHEMA), frame(spark, [(key,) for key in deleted], "id int"))
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert rows(StoredTable(spark, tmp_path).read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("rows-*"))) - len(table.superseded()) <= 3
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
 
 def test_appends_keep_repeated_rows_through_folding(spark, tmp_path):

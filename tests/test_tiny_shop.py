@@ -1,6 +1,7 @@
 """The business rules on a shop whose results were worked out by hand."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -83,7 +84,9 @@ def test_filtering_after_the_cut_can_empty_a_list(spark, run, tmp_path):
         ("u1", 2, ["C", "A"], '{"u1":["C","A"]}'),
         ("u2", 0, [], '{"u2":[]}'),
     ]
-    lines = [line for file in tmp_path.glob("list_documents/rows-*/part-*") for line in file.read_text().splitlines()]
+    run(serving.publish_recommendation_lists, tmp_path)
+    (current,) = StoredTable(spark, tmp_path / "list_documents").data_paths()
+    lines = [line for file in Path(current).glob("part-*") for line in file.read_text().splitlines()]
     assert sorted(lines) == ['{"u1":["C","A"]}', '{"u2":[]}']
 
 
