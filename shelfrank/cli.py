@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime, time
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from shelfrank.plans import (
     datasets,
     evaluation,
     extracts,
+    fallback,
     fits,
     holdouts,
     increments,
@@ -23,7 +26,7 @@ from shelfrank.plans import (
 )
 from shelfrank.session import build_session
 from shelfrank.settings import DEFAULTS, Settings
-from shelfrank.sources import FileSource, StoredTable, scratch_scope
+from shelfrank.sources import FileSource, JdbcSource, MixedSource, Source, StoredTable, scratch_scope
 from shelfrank.streaming import feedback, service
 
 _JOB_MODULES = (
@@ -35,6 +38,7 @@ _JOB_MODULES = (
     parameters,
     scores,
     serving,
+    fallback,
     evaluation,
     audits,
     increments,
@@ -42,6 +46,15 @@ _JOB_MODULES = (
     service,
 )
 
+# How a job's own argument of each type is read from the command line.
+_OPTION_TYPES = {
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    date | None: {"type": date.fromisoformat},
+    Sequence[str] | None: {"nargs": "+"},
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the functions of the job modules that start with a session and a source."""
@@ -54,19 +67,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with the shared settings and the job's own whole-number options."""
+    """One subcommand per job, with the shared settings and the job's own options."""
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder with one <table>.<format> per source table")
+    shared.add_argument("--source", help="folder with one <table>.<format> per table that no database holds")
     shared.add_argument("--format", default="parquet", help="file format of the source tables")
+    shared.add_argument("--database", type=Path, action="append", default=[], help="JSON file that names a JDBC source")
     shared.add_argument("--output", required=True, help="folder for everything that the job stores")
     shared.add_argument("--show", type=int, default=20, help="rows of the result to print")
     shared.add_argument("--master", help="Spark master, if spark-submit doesn't give one")
-    midnight = datetime.combine(date.today(), time())
-    shared.add_argument("--now", type=datetime.fromisoformat, default=midnight, help="default: today at 00:00")
+    shared.add_argument("--now", type=datetime.fromisoformat, default=DEFAULTS.now, help="default: %(default)s")
     shared.add_argument("--company", type=int, default=DEFAULTS.company, help="code of the selling company")
     shared.add_argument("--order-days", type=int, default=DEFAULTS.order_days, help="days that an order is recent")
     shared.add_argument("--list-length", type=int, default=DEFAULTS.list_length, help="items ranked per user")
     shared.add_argument("--answer-length", type=int, default=DEFAULTS.answer_length, help="items ranked per request")
+    shared.add_argument("--test-fraction", type=float, default=DEFAULTS.test_fraction, help="share that is held out")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of splits, training and search")
     shared.add_argument("--model-dir", help="model folder to use instead of the source's saved factor tables")
     shared.add_argument("--snapshot-dir", help="output of refresh_snapshots, to read instead of the sources")
@@ -78,19 +92,38 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         for option in _own_options(job):
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=int, default=option.default, help="default: %(default)s")
+            flag, reading = f"--{option.name.replace('_', '-')}", _OPTION_TYPES[option.annotation]
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
+
+    folders = commands.add_parser("folders", help="Print the subfolders that hold a stored table's current rows.")
+    folders.add_argument("table", help="folder of the stored table")
+    folders.add_argument("--superseded", type=int, metavar="N", help="those that the last N versions don't need")
+    folders.add_argument("--master", default="local", help="Spark master")
     return parser
 
 
 def _own_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return [option for option in inspect.signature(job).parameters.values() if option.annotation in (int, int | None)]
+    return [option for option in inspect.signature(job).parameters.values() if option.annotation in _OPTION_TYPES]
+
+
+def source_of(arguments: argparse.Namespace) -> Source:
+    """The databases in the order given, and then the folder. A database's file holds :class:`JdbcSource`'s fields."""
+    sources: list[Source] = [JdbcSource(**json.loads(file.read_text())) for file in arguments.database]
+    if arguments.source:
+        sources.append(FileSource(arguments.source, arguments.format))
+    if not sources:
+        raise SystemExit("give --source, --database or both")
+    return sources[0] if len(sources) == 1 else MixedSource(tuple(sources))
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job. The result of one that stores nothing itself goes to ``results/<job>``."""
-    job = jobs()[arguments.job]
-    source = FileSource(arguments.source, arguments.format)
+    if arguments.job == "folders":
+        table = StoredTable(spark, arguments.table)
+        for folder in table.data_paths() if arguments.superseded is None else table.superseded(arguments.superseded):
+            print(folder)
+        return
+    job, source = jobs()[arguments.job], source_of(arguments)
     settings = Settings(**{setting.name: getattr(arguments, setting.name) for setting in fields(Settings)})
     options = {option.name: getattr(arguments, option.name) for option in _own_options(job)}
     with scratch_scope():

@@ -49,7 +49,8 @@ def solve(batches: Iterator[pa.RecordBatch], gram: np.ndarray, penalty: float) -
 def _sum_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     runs = pc.run_end_encode(batch["id"])
     starts = np.r_[0, runs.run_ends.to_numpy()[:-1]]
-    n_pairs, terms = (np.add.reduceat(part, starts) for part in (batch["n_pairs"].to_numpy(), to_matrix(batch["terms"])))
+    n_pairs = np.add.reduceat(batch["n_pairs"].to_numpy(), starts)
+    terms = np.add.reduceat(to_matrix(batch["terms"]), starts)
     return pa.record_batch([runs.values, pa.array(n_pairs), to_lists(terms)], schema=batch.schema)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.columns import flat_values, list_bounds, positions, split_into_lists, to_matrix
+from shelfrank.kernels.columns import flat_values, list_bounds, positions, sorted_distinct, split_into_lists, to_matrix
 
 # Scores are compared at this resolution. Matrix routines may differ in the last bit between columns, and
 # items with equal vectors must still tie.
@@ -55,8 +55,6 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     """``(query, best)``: each query's ``k`` best as ``(negated score, candidate)``, which ascend from the best.
 
     Rows of ``queries`` without a vector are bans: no query in ``banned_for`` may get a candidate in ``banned``.
-    The best candidates lie in the ``k`` runs of consecutive columns with the highest maxima, so only those runs
-    are searched.
     """
     has_vector = queries["vector"].is_valid()
     queries, bans = queries.filter(has_vector), queries.filter(pc.invert(has_vector))
@@ -65,6 +63,35 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     candidates = candidates.sort_by("candidate")
     ids = candidates["candidate"].combine_chunks()
     banned = _banned_columns(bans, queries["query"].combine_chunks(), ids)
+    columns, values = _best_columns(queries, candidates, k, banned)
+    found = values > -np.inf
+    entries = pa.StructArray.from_arrays([0 - values[found], ids.take(columns[found])], ["negated", "candidate"])
+    return pa.table({"query": queries["query"], "best": split_into_lists(entries, found.sum(axis=1))})
+
+
+def best_on_arrival(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """``(query, candidate, day, score)`` of the candidates that are among a query's ``k`` best on their first ``day``.
+
+    No other can be on a later day, when there are only more candidates. Each is scored once for all days.
+    """
+    best, found = np.full((queries.num_rows, k), -np.inf), []
+    for day in sorted_distinct(candidates["day"]):
+        arriving = candidates.filter(pc.equal(candidates["day"], day)).sort_by("candidate")
+        columns, values = _best_columns(queries, arriving, k, defaultdict(list))
+        best = np.sort(np.hstack([best, values]), axis=1)[:, -k:]
+        rows, ranks = np.nonzero((values >= best[:, :1]) & (values > -np.inf))
+        entered = arriving.select(["candidate", "day"]).take(columns[rows, ranks])
+        found.append([queries["query"].take(rows), *entered.columns, pa.array(values[rows, ranks])])
+    return pa.concat_tables(pa.table(part, ["query", "candidate", "day", "score"]) for part in found)
+
+
+def _best_columns(
+    queries: pa.Table, candidates: pa.Table, k: int, banned: dict[int, list[tuple[int, np.ndarray]]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query the rows of its ``k`` best candidates and their scores, which are minus infinity if there are fewer.
+
+    They lie in the ``k`` runs of consecutive candidates with the highest maxima, so only those runs are searched.
+    """
     columns, values = [], []
     for first, scores in _score_batches(queries, candidates):
         for row, banned_columns in banned[first // _QUERIES_PER_BATCH]:
@@ -75,10 +102,7 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
         run, offset = np.divmod(_highest(runs[rows, best_runs].reshape(len(scores), -1), k), _RUN)
         columns.append(best_runs[rows, run] * _RUN + offset)
         values.append(scores[rows, columns[-1]])
-    columns, values = np.concatenate(columns), np.concatenate(values)
-    found = values > -np.inf
-    entries = pa.StructArray.from_arrays([0 - _snap(values[found]), ids.take(columns[found])], ["negated", "candidate"])
-    return pa.table({"query": queries["query"], "best": split_into_lists(entries, found.sum(axis=1))})
+    return np.concatenate(columns), _snap(np.concatenate(values))
 
 
 def _banned_columns(bans: pa.Table, query_ids: pa.Array, ids: pa.Array) -> dict[int, list[tuple[int, np.ndarray]]]:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import moment
 from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.joins import narrow_to
 
 
 def interaction_changes(stored: DataFrame, increment: DataFrame, now: datetime) -> DataFrame:
     """The pairs of ``increment`` that bring a new date, with their merged ``dates``.
 
-    ``inserted_at`` and ``updated_at`` record when a merge first added the pair and when one last changed it.
+    ``inserted_at`` and ``updated_at`` record when a merge first added the pair and when one last changed it. Only
+    the stored rows of the increment's pairs are shuffled. ``increment`` is read twice.
     """
-    old = stored.select(*PAIR, F.col("dates").alias("old_dates"), "inserted_at")
+    old = narrow_to(stored, increment.select(PAIR)).select(*PAIR, F.col("dates").alias("old_dates"), "inserted_at")
     is_new = F.col("old_dates").isNull()
     merged = F.when(is_new, F.col("dates")).otherwise(F.sort_array(F.array_union("old_dates", "dates")))
     return (

@@ -1,18 +1,15 @@
 """Joins that hold up when a table is too large to broadcast and one key holds much of the other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sampling import bucket
-
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_VALUE = 32
 
-# A key with this share of a stream is hot, so at most 200 are; each is scattered over this many partitions.
-_HOT_KEY_SHARE = 0.005
-_SALTS = 64
+# The most rows, of two longs each, that a filter on keys broadcasts.
+_FILTER_WORDS = 1 << 21
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,21 +43,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def stream_join(
-    stream: DataFrame, table: DataFrame, key: str, how: str, earlier_rows: Callable[[], DataFrame]
-) -> DataFrame:
-    """Join a stream to a static table. Stateful streams run without adaptive execution, so this handles skew itself.
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that may equal a row of ``keys`` in its columns, found without shuffling the table.
 
-    A table that measures small is broadcast. Otherwise the keys that are frequent in ``earlier_rows()``, a batch of
-    rows like the stream's, are salted: their stream rows are scattered, and their table rows copied to each place.
+    This is a Bloom filter of bounded size, so a few other rows pass too; more, if there are tens of millions of
+    keys. Join exactly afterwards.
     """
-    if fits_broadcast(table):
-        return stream.join(F.broadcast(table), key, how)
-    hot_keys = earlier_rows().freqItems([key], _HOT_KEY_SHARE).first()[0] or []
-    n_salts = F.when(F.col(key).isin(hot_keys), _SALTS).otherwise(1)
-    scattered = stream.withColumn("_salt", bucket(n_salts, 0, *stream.columns))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys.columns)})"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {at}) & 63))" for at in (46, 52, 58)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

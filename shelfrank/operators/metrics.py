@@ -28,11 +28,17 @@ def threshold_precision(
 
     Unlike :func:`precision_at_k` this ranks nothing: it checks the level of the scores.
     """
+    return _share_above(scorer.score_pairs(_first_pairs(test, k).select(PAIR)), threshold)
+
+
+def _first_pairs(test: DataFrame, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
-    checked = test.select(*PAIR, place.alias("place")).where(F.col("place") <= k)
+    return test.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _share_above(scored: DataFrame, threshold: float) -> DataFrame:
     return (
-        scorer.score_pairs(checked)
-        .groupBy("user_id")
+        scored.groupBy("user_id")
         .agg(
             F.count("score").cast("int").alias("n_checked"),
             F.count_if(F.col("score") > threshold).cast("int").alias("n_above"),
@@ -101,9 +107,11 @@ def head_to_head(incumbent: Scorer, challenger: Scorer, test: DataFrame) -> Data
     )
 
 
-def evaluation_summary(scorer: Scorer, test: DataFrame) -> DataFrame:
+def evaluation_summary(scorer: Scorer, test: DataFrame, k: int = PRECISION_DEPTH) -> DataFrame:
     """One row: ``n_users``, ``n_auc_users`` and the means of ``auc`` and ``threshold_precision`` over users."""
-    measures = user_auc(scorer, test).unionByName(threshold_precision(scorer, test), allowMissingColumns=True)
+    scored = materialize(scorer.score_pairs(test.select(*PAIR, "position")).where("score IS NOT NULL"))
+    precision = _share_above(_first_pairs(scored, k), SCORE_THRESHOLD)
+    measures = user_auc(scorer, scored, has_scores=True).unionByName(precision, allowMissingColumns=True)
     return measures.agg(
         F.count("threshold_precision").alias("n_users"),
         F.count("auc").alias("n_auc_users"),

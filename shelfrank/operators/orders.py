@@ -35,6 +35,11 @@ def account_items(lines: DataFrame) -> DataFrame:
     return _complete(lines).select("customer_id", "item_id").distinct()
 
 
+def account_orders(lines: DataFrame) -> DataFrame:
+    """``(customer_id, item_id, order_id, ordered_at)``: the latest line of each order of an item. Null is an order."""
+    return _complete(lines).groupBy("customer_id", "item_id", "order_id").agg(F.max("ordered_at").alias("ordered_at"))
+
+
 def user_items(lines: DataFrame, members: DataFrame) -> DataFrame:
     """``(user_id, item_id, last_ordered_at)``: what any account of each user ordered.
 

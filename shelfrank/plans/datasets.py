@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import side_by_side
 from shelfrank.operators import catalog, clicks, matrices, purchases
 from shelfrank.operators.joins import skew_join
-from shelfrank.operators.splits import TEST_FRACTION, holdout_size
+from shelfrank.operators.splits import holdout_size
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import Bundle, SourceLike
@@ -105,7 +105,7 @@ def matrix_shapes(spark: SparkSession, source: SourceLike, settings: Settings =
     shop = Shop(spark, source, settings)
     users = materialize(shop.pairs.groupBy("user_id").agg(F.count("*").alias("n")))
     n_items = F.lit(shop.items.count())
-    n_test = holdout_size(F.col("n"), TEST_FRACTION, "test")
+    n_test = holdout_size(F.col("n"), settings.test_fraction, "test")
     n_features, n_filled = F.count_distinct("feature"), F.count_if(F.col("weight") > 0)
     shapes = [
         matrices.shape("interactions", users, F.count("*"), n_items, F.sum("n")),

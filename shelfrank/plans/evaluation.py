@@ -10,10 +10,12 @@ from shelfrank.sources import SourceLike
 from shelfrank.sources.scratch import materialize
 
 
-def evaluate_saved_model(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+def evaluate_saved_model(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, k: int = metrics.PRECISION_DEPTH
+) -> DataFrame:
     """Report the mean AUC and the mean threshold precision over the known users who have test pairs."""
     shop = Shop(spark, source, settings)
-    return metrics.evaluation_summary(shop.holdout_scorer, shop.holdout.test)
+    return metrics.evaluation_summary(shop.holdout_scorer, shop.holdout.test, k)
 
 
 def user_auc(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,27 +34,33 @@ def approx_auc(spark: SparkSession, source: SourceLike, settings: Settings = DEF
     )
 
 
-def evaluate_unseen(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each user's AUC and precision at 5 with their train items taken out of the ranking."""
+def evaluate_unseen(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, k: int = metrics.PRECISION_DEPTH
+) -> DataFrame:
+    """Measure each user's AUC and precision at ``k`` with their train items taken out of the ranking."""
     shop = Shop(spark, source, settings)
     scorer, holdout = shop.holdout_scorer, shop.holdout
-    precision = metrics.precision_at_k(scorer, holdout.test, exclude=holdout.train)
+    precision = metrics.precision_at_k(scorer, holdout.test, k, exclude=holdout.train)
     return auc.user_auc(scorer, holdout.test, exclude=holdout.train).join(
-        precision.selectExpr("user_id", "precision AS precision_at_5"), "user_id"
+        precision.selectExpr("user_id", f"precision AS precision_at_{k}"), "user_id"
     )
 
 
-def threshold_precision(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure per user what share of their five oldest test items score above 1."""
+def threshold_precision(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, k: int = metrics.PRECISION_DEPTH
+) -> DataFrame:
+    """Measure per user what share of their ``k`` oldest test items score above 1."""
     shop = Shop(spark, source, settings)
-    return metrics.threshold_precision(shop.holdout_scorer, shop.holdout.test)
+    return metrics.threshold_precision(shop.holdout_scorer, shop.holdout.test, k)
 
 
-def precision_at_five(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure per user how many of the five best-scoring items are test items; tuning maximises the mean."""
+def precision_at_five(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, k: int = metrics.PRECISION_DEPTH
+) -> DataFrame:
+    """Measure per user how many of the five (or ``k``) best items are test items; tuning maximises the mean."""
     shop = Shop(spark, source, settings)
-    precision = metrics.precision_at_k(shop.holdout_scorer, shop.holdout.test)
-    return precision.withColumnRenamed("precision", "precision_at_5")
+    precision = metrics.precision_at_k(shop.holdout_scorer, shop.holdout.test, k)
+    return precision.withColumnRenamed("precision", f"precision_at_{k}")
 
 
 def precision_recall_curve(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:

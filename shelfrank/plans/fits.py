@@ -25,6 +25,8 @@ from shelfrank.training.warp import fold_in_users
 # A new model replaces the one in service if its gain in AUC exceeds this many standard errors.
 CLEAR_GAIN = 2.0
 
+FOLD_IN_EPOCHS = 10
+
 
 def model_folder(spark: SparkSession, output_dir: PathLike | None) -> SharedPath:
     """Where a job saves its model."""
@@ -136,18 +138,21 @@ def fold_in_new_users(
     source: SourceLike,
     output_dir: PathLike | None = None,
     settings: Settings = DEFAULTS,
-    epochs: int = 10,
+    epochs: int = FOLD_IN_EPOCHS,
 ) -> DataFrame:
     """Learn vectors for users whom the model in service lacks, from all their clicks, and save a copy with them."""
-    shop = Shop(spark, source, settings)
+    model, pairs = fold_in_and_save(Shop(spark, source, settings), model_folder(spark, output_dir), epochs)
+    users = model.rows.where("side = 'user'").selectExpr("feature AS user_id", "factors", "bias")
+    return pairs.groupBy("user_id").agg(F.count("*").alias("n_items")).join(users, "user_id")
+
+
+def fold_in_and_save(shop: Shop, folder: SharedPath, epochs: int = FOLD_IN_EPOCHS) -> tuple[FactorModel, DataFrame]:
+    """Save a copy of the model in service with the users that it lacked. Returns it, and these users' pairs."""
     saved, everyone = shop.saved_model, materialize(shop.pairs.select(PAIR))
     pairs = materialize(skew_join(everyone, shop.known_users, "user_id", "left_anti"))
     items = materialize(everyone.select("item_id").distinct())
-    learnt = fold_in_users(saved, pairs, items, _params_to_go_on(shop, epochs), settings.seed)
-    merged = replace(saved, rows=saved.rows.unionByName(learnt, allowMissingColumns=True))
-    stored = merged.save(model_folder(spark, output_dir)).rows
-    users = stored.where("side = 'user'").selectExpr("feature AS user_id", "factors", "bias")
-    return pairs.groupBy("user_id").agg(F.count("*").alias("n_items")).join(users, "user_id")
+    learnt = fold_in_users(saved, pairs, items, _params_to_go_on(shop, epochs), shop.settings.seed)
+    return replace(saved, rows=saved.rows.unionByName(learnt, allowMissingColumns=True)).save(folder), pairs
 
 
 def cold_user_recommendations(
@@ -155,11 +160,16 @@ def cold_user_recommendations(
 ) -> DataFrame:
     """Fit the model with user features, and recommend to users who have used filters but never clicked."""
     shop = Shop(spark, source, settings)
-    model = _fit_and_save(shop, shop.holdout, _with_user_features(shop), output_dir)
+    model = fit_for_cold_users(shop, model_folder(spark, output_dir))
+    return model.scorer(items=shop.holdout.items).top_items(settings.list_length)
+
+
+def fit_for_cold_users(shop: Shop, folder: SharedPath) -> FactorModel:
+    """Fit and save the model with user features. Returns it as describing the users who filter but never click."""
+    model = shop.holdout.trainer(_with_user_features(shop)).fit(shop.params, shop.settings.seed).save(folder)
     cold = skew_join(shop.filter_profiles.where("weight > 0"), shop.holdout.users, "user_id", "left_anti")
     profiles = skew_join(cold, model.rows.where("side = 'user'"), "feature", "left_semi")
-    for_cold_users = replace(model, design=replace(model.design, user_features=materialize(profiles)))
-    return for_cold_users.scorer(items=shop.holdout.items).top_items(settings.list_length)
+    return replace(model, design=replace(model.design, user_features=materialize(profiles)))
 
 
 def backtest_by_time(

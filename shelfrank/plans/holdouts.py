@@ -1,4 +1,7 @@
-"""Jobs that divide the feedback into a part to train on and a part to measure with."""
+"""Jobs that divide the feedback into a part to train on and a part to measure with.
+
+The shares named here are defaults: of ``Settings.test_fraction`` for the holdouts, and of an argument for the others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +23,14 @@ def holdout_tail(spark: SparkSession, source: SourceLike, settings: Settings = D
 
 def holdout_recent(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold out the tenth of their items that each user clicked last. Users with fewer than ten keep all."""
-    split = splits.holdout_recent(materialize(Shop(spark, source, settings).interactions))
+    split = splits.holdout_recent(materialize(Shop(spark, source, settings).interactions), settings.test_fraction)
     return split.select("user_id", "item_id", "weight", "last_date", "split")
 
 
 def holdout_random(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold out a random tenth of each user's items, the same for the same seed."""
-    split = splits.holdout_random(materialize(Shop(spark, source, settings).interactions), seed=settings.seed)
+    pairs = materialize(Shop(spark, source, settings).interactions)
+    split = splits.holdout_random(pairs, settings.test_fraction, seed=settings.seed)
     return split.select("user_id", "item_id", "weight", "n_test", "split")
 
 
@@ -36,19 +40,25 @@ def holdout_users(spark: SparkSession, source: SourceLike, settings: Settings =
     return totals.where("n_test > 0").withColumn("untrained", F.col("n_train") == 0)
 
 
-def split_by_time(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+def split_by_time(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, train_fraction: float = 0.8
+) -> DataFrame:
     """Split the daily clicks into the earlier 80% for training and the later 20% for validation."""
     daily = clicks.daily_clicks(Shop(spark, source, settings).snapshot("clicks"))
-    return splits.split_in_order(daily, ["click_date", "user_id", "item_id"])
+    return splits.split_in_order(daily, ["click_date", "user_id", "item_id"], train_fraction)
 
 
-def split_stratified(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+def split_stratified(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, fraction: float = 0.2
+) -> DataFrame:
     """Split the raw click rows 80 to 20 at random, in that proportion for every user."""
     history = Shop(spark, source, settings).snapshot("clicks")
-    return splits.split_stratified(history, "user_id", seed=settings.seed)
+    return splits.split_stratified(history, "user_id", fraction, settings.seed)
 
 
-def split_masked(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+def split_masked(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, fraction: float = 0.01
+) -> DataFrame:
     """Hide a random 1% of all interactions from training, and keep all of them, as ones, for testing."""
     pairs = Shop(spark, source, settings).interactions.select("user_id", "item_id", "weight")
-    return splits.split_masked(materialize(pairs), seed=settings.seed)
+    return splits.split_masked(materialize(pairs), fraction, settings.seed)

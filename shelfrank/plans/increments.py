@@ -46,6 +46,7 @@ def merge_click_increment(
     The table keeps each pair's click dates, so late and resent rows never count a day twice. The merge reaches
     back ``days`` days, or to the last merge if runs were missed.
     """
+    settings = settings.pinned()
     shop, now, since = Shop(spark, source, settings), settings.now, settings.days_ago(days)
 
     def loaded(when: Column) -> DataFrame:
@@ -57,7 +58,7 @@ def merge_click_increment(
         unmerged = history.selectExpr("*", f"{_NEVER} AS inserted_at", f"{_NEVER} AS updated_at")
         table.overwrite(unmerged, _as_of(since))
 
-    increment = loaded(F.col("loaded_at") >= moment(min(since, _stored_as_of(table))))
+    increment = materialize(loaded(F.col("loaded_at") >= moment(min(since, _stored_as_of(table)))))
     table.upsert(changes.interaction_changes(table.read(), increment, now), notes=_as_of(now))
     change = (
         F.when(F.col("inserted_at") == moment(now), "inserted")
@@ -78,6 +79,7 @@ def extend_indexes(
 
     Missing dictionaries are first built from the clicks loaded more than ``days`` days ago.
     """
+    settings = settings.pinned()
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
     loads, excluded = shop.own("search_clicks"), shop.excluded_ids
     earlier = loads.where(F.col("loaded_at") < moment(settings.days_ago(days)))
@@ -115,6 +117,7 @@ def roll_recent_orders(
     Only lines dated since the last roll are read. Lines that are entered with an older date need
     ``stream_recent_orders`` or a full extract.
     """
+    settings = settings.pinned()
     shop, folder, now = Shop(spark, source, settings), output_folder(spark, output_dir), settings.now
     lines = shop.own("order_lines")
     cache = StoredTable(spark, folder / "ordered_items", key=PAIR)
@@ -148,6 +151,7 @@ def upsert_recommendation_lists(
     Missing lists are first built with the orders that were recent ``days`` days ago. Users whom the model no
     longer knows are removed.
     """
+    settings = settings.pinned()
     shop = Shop(spark, source, settings)
     top = materialize(shop.scorer.top_items(settings.list_length))
     table = StoredTable(spark, output_folder(spark, output_dir) / "lists", key=["user_id"])

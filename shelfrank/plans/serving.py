@@ -1,12 +1,13 @@
 """Jobs that produce recommendations and answer requests for them."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.documents import list_document, parse_list_document
-from shelfrank.operators import orders, recommend, requests
+from shelfrank.operators import catalog, clicks, history, orders, recommend, requests
 from shelfrank.operators.clicks import PAIR
 from shelfrank.operators.joins import skew_join
 from shelfrank.operators.scoring import Ban
@@ -20,13 +21,19 @@ RECOMMENDATION_COLUMNS = ["user_id", "item_rank", "item_id", "description", "sco
 
 
 def recommend_all_users(
-    spark: SparkSession, source: SourceLike, output_dir: PathLike | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: SourceLike,
+    output_dir: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    users: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store each known user's best items, less those their account ordered lately and those without a sheet.
 
-    The list is cut before it is filtered, so ranks can have gaps and a list can be short.
+    The list is cut before it is filtered, so ranks can have gaps and a list can be short. If ``users`` are named,
+    only they are scored.
     """
-    recommended = Shop(spark, source, settings).recommendations(settings.list_length)
+    shop = Shop(spark, source, settings)
+    recommended = shop.recommendations(settings.list_length, shop.named_users(users))
     table = StoredTable(spark, output_folder(spark, output_dir) / "recommendations")
     return table.overwrite(recommended.select(RECOMMENDATION_COLUMNS))
 
@@ -65,7 +72,11 @@ def recommend_per_customer(spark: SparkSession, source: SourceLike, settings: Se
 def publish_recommendation_lists(
     spark: SparkSession, source: SourceLike, output_dir: PathLike | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store one JSON line per known user, like ``{"u":["a","b"]}``, and return the lists as read back."""
+    """Store one JSON line per known user, like ``{"u":["a","b"]}``, and return the lists as read back.
+
+    Each run writes a new subfolder of ``list_documents``. Whatever serves the lists finds the current one through
+    ``StoredTable.data_paths()`` or ``python -m shelfrank folders``.
+    """
     lists = Shop(spark, source, settings).lists(settings.list_length)
     table = StoredTable(spark, output_folder(spark, output_dir) / "list_documents", file_format="text")
     stored = table.overwrite(lists.select(list_document(F.col("user_id"), F.col("items")).alias("document")))
@@ -111,15 +122,50 @@ def dropped_candidates(spark: SparkSession, source: SourceLike, settings: Settin
     return recommend.withheld(top, order_counts, shop.lookup)
 
 
-def review_recommendations(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put the descriptions that each known user clicked beside those recommended, for a check by eye."""
+def review_recommendations(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, users: Sequence[str] | None = None
+) -> DataFrame:
+    """Put the descriptions that each known user, or each of ``users``, clicked beside those recommended."""
     shop = Shop(spark, source, settings)
-    seen = recommend.seen_descriptions(shop.snapshot("clicks"), shop.snapshot("item_lookup"))
+    named = shop.named_users(users)
+    reviewed = shop.known_users if named is None else named.join(shop.known_users, "user_id", "left_semi")
+    own_clicks = shop.snapshot("clicks").where(F.lit(True) if users is None else F.col("user_id").isin(list(users)))
+    seen = recommend.seen_descriptions(own_clicks, shop.snapshot("item_lookup"))
     return recommend.seen_and_recommended(
-        skew_join(seen, shop.known_users, "user_id", "left_semi"), shop.recommendations(settings.list_length)
+        skew_join(seen, reviewed, "user_id", "left_semi"), shop.recommendations(settings.list_length, named)
     )
 
 
+def rebuild_list_history(
+    spark: SparkSession,
+    source: SourceLike,
+    output_dir: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Rebuild the daily lists of a period from what was known each morning, and store when each entry stood.
+
+    A day's list ranks the items whose clicks had been loaded by then, less the orders that were recent then. An
+    entry stands from ``valid_from`` until before ``valid_to``, and ``n_orders`` counts the orders placed meanwhile.
+    The period ends by default yesterday, and starts on the first of that month.
+    """
+    shop = Shop(spark, source, settings)
+    last_day = last_day or settings.days_ago(1).date()
+    period = history.Period(first_day or last_day.replace(day=1), last_day)
+    loads = clicks.complete_clicks(shop.own("search_clicks")).groupBy("item_id").agg(F.min("loaded_at").alias("at"))
+    arrivals = catalog.without_excluded(loads, shop.excluded_ids).withColumn("day", period.day_after(F.col("at")))
+    arrivals = materialize(arrivals.where(F.col("day") < period.n_days).select("item_id", "day"))
+
+    scorer = shop.saved_model.scorer(items=arrivals.select("item_id"))
+    contenders = materialize(history.contenders(scorer, arrivals, settings.list_length))
+    lines, members = shop.own("order_lines"), shop.members
+    bans = history.order_bans(lines, members, contenders, period, settings.order_days)
+    entries = materialize(history.standing_entries(contenders, bans, shop.lookup, period, settings.list_length))
+    table = StoredTable(spark, output_folder(spark, output_dir) / "list_history")
+    return table.overwrite(history.with_orders(entries, lines, members, period))
+
+
 def seen_items(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """List the distinct descriptions of what each user clicked, also for users whom no model knows."""
     shop = Shop(spark, source, settings)

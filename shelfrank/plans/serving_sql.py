@@ -151,3 +151,32 @@ JOIN saved_user_factors u USING (user_id)
 LEFT JOIN (SELECT * FROM ({ITEM_FEATURES}) JOIN saved_feature_factors USING (feature)) f USING (item_id)
 QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY contribution DESC, feature) = 1
 """
+
+REBUILD_LIST_HISTORY = f"""
+WITH arrivals AS (
+    SELECT item_id, min(loaded_at) AS loaded_at FROM search_clicks
+    WHERE company = 1 AND user_id IS NOT NULL AND click_date IS NOT NULL
+    GROUP BY item_id
+), ranked AS (
+    SELECT day, user_id, item_id,
+           row_number() OVER (PARTITION BY day, user_id ORDER BY score DESC, item_id)::INT AS item_rank
+    FROM ({ALL_SCORES}) JOIN arrivals USING (item_id)
+    JOIN generate_series(TIMESTAMP '2024-10-01', TIMESTAMP '2024-10-31', INTERVAL 1 DAY) days(day) ON loaded_at < day
+    QUALIFY item_rank <= 10
+), shown AS (
+    SELECT *, dayofmonth(day) - row_number() OVER (PARTITION BY user_id, item_rank, item_id ORDER BY day) AS run
+    FROM ranked r SEMI JOIN ({ITEM_LOOKUP}) USING (item_id)
+    WHERE NOT EXISTS (
+        FROM ({USER_ORDERS}) o
+        WHERE o.user_id = r.user_id AND o.item_id = r.item_id
+          AND ordered_at > day - INTERVAL 30 DAY AND ordered_at < day
+    )
+), entries AS (
+    SELECT user_id, item_rank, item_id, min(day)::DATE AS valid_from, max(day)::DATE + 1 AS valid_to
+    FROM shown GROUP BY user_id, item_rank, item_id, run
+)
+SELECT user_id, item_rank, item_id, valid_from, valid_to,
+       count(DISTINCT order_id) FILTER (ordered_at >= valid_from AND ordered_at < valid_to) AS n_orders
+FROM entries LEFT JOIN ({USER_ORDERS}) USING (user_id, item_id)
+GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -49,7 +50,7 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> None:
-        self.spark, self.source, self.settings = spark, as_source(source), settings
+        self.spark, self.source, self.settings = spark, as_source(source), settings.pinned()
         self._tables: dict[str, DataFrame] = {}
         self._has_snapshots = settings.snapshot_dir is not None
 
@@ -99,7 +100,7 @@ class Shop:
     @cached_property
     def excluded_ids(self) -> DataFrame:
         """The distinct, non-null ids of the items that stay out of training."""
-        return broadcast_if_small(catalog.excluded_ids(self.snapshot("excluded_items")))
+        return broadcast_if_small(materialize(catalog.excluded_ids(self.snapshot("excluded_items"))))
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -150,12 +151,12 @@ class Shop:
     @cached_property
     def holdout(self) -> Holdout:
         """The standard split, without weights."""
-        return Holdout(splits.holdout_tail(materialize(self.pairs)))
+        return Holdout(splits.holdout_tail(materialize(self.pairs), self.settings.test_fraction))
 
     @cached_property
     def weighted_split(self) -> DataFrame:
         """The standard split as ``(user_id, item_id, weight, split)``."""
-        split = splits.holdout_tail(materialize(self.interactions.drop("last_date")))
+        split = splits.holdout_tail(materialize(self.interactions.drop("last_date")), self.settings.test_fraction)
         return split.select("user_id", "item_id", "weight", "split")
 
     @cached_property
@@ -228,9 +229,16 @@ class Shop:
         lines, members = (self.recent_lines, self.ordering_members) if lines is None else (lines, self.members)
         return recommend.showable(top, orders.orders_of_pairs(orders.account_items(lines), members, top), self.lookup)
 
-    def recommendations(self, n: int) -> DataFrame:
-        """What is left of each known user's ``n`` best items after :meth:`showable`."""
-        return self.showable(materialize(self.scorer.top_items(n)))
+    def named_users(self, names: Sequence[str] | None) -> DataFrame | None:
+        """The distinct ``user_id`` values of a caller's list; without one, no table, which stands for all users."""
+        if names is None:
+            return None
+        return self.spark.range(1).select(F.explode(F.lit(sorted(set(names))).cast("array<string>")).alias("user_id"))
+
+    def recommendations(self, n: int, users: DataFrame | None = None) -> DataFrame:
+        """What :meth:`showable` leaves of the ``n`` best items of every known user, or just those in ``users``."""
+        scorer = self.scorer if users is None else self.scorer.for_users(users)
+        return self.showable(materialize(scorer.top_items(n)))
 
     def lists(self, n: int, users: DataFrame | None = None) -> DataFrame:
         """The :meth:`recommendations` as ``(user_id, items)``, for every known user or just those in ``users``."""

@@ -1,7 +1,22 @@
 """The business settings that all jobs share."""
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+import os
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
+
+NOW_VARIABLE = "SHELFRANK_NOW"
+
+
+class _Now:
+    """A field that, unless it was given, is looked up whenever it is read."""
+
+    def __get__(self, settings: "Settings | None", owner: type) -> datetime | None:
+        if settings is None:
+            return None
+        return vars(settings)["now"] or datetime.fromisoformat(os.environ.get(NOW_VARIABLE) or str(date.today()))
+
+    def __set__(self, settings: "Settings", now: datetime | None) -> None:
+        vars(settings)["now"] = now
 
 
 @dataclass(frozen=True)
@@ -10,11 +25,12 @@ class Settings:
 
     Attributes:
         company: Code of the selling company whose rows are used.
-        now: The moment the job runs for, without a time zone. It is a setting rather than the machine's
-            clock so that reruns and backfills give the same result; scheduled runs must set it.
+        now: The moment the job runs for, without a time zone. The default is the environment variable
+            ``SHELFRANK_NOW``, which lets a scheduler repeat or backfill runs, and else today at 00:00.
         order_days: How many days an order keeps an item out of the account's recommendations.
         list_length: Number of items ranked per user.
         answer_length: Number of items ranked for an answer to a request.
+        test_fraction: The share of each user's items that the holdout splits set aside.
         seed: Seed of the random splits, of training and of the parameter search.
         model_dir: A model folder to serve, evaluate or go on from. Without it, the model in service is the one
             in the source's two saved factor tables.
@@ -23,10 +39,11 @@ class Settings:
     """
 
     company: int = 1
-    now: datetime = datetime(2024, 11, 1)
+    now: datetime = _Now()
     order_days: int = 30
     list_length: int = 10
     answer_length: int = 5
+    test_fraction: float = 0.1
     seed: int = 0
     model_dir: str | None = None
     snapshot_dir: str | None = None
@@ -36,9 +53,15 @@ class Settings:
             raise ValueError("now must have no time zone, like the timestamps in the tables")
         if self.order_days < 0:
             raise ValueError("order_days must not be negative")
+        if not 0 <= self.test_fraction <= 1:
+            raise ValueError("test_fraction must lie between 0 and 1")
         if min(self.list_length, self.answer_length) < 1:
             raise ValueError("list_length and answer_length must be at least 1")
 
+    def pinned(self, days_later: int = 0) -> "Settings":
+        """These settings with a fixed ``now``, so that a job which runs past midnight sees only one."""
+        return replace(self, now=self.now + timedelta(days=days_later))
+
     def days_ago(self, days: int) -> datetime:
         """The moment ``days`` periods of 24 hours before now."""
         return self.now - timedelta(days=days)

@@ -1,18 +1,21 @@
 """Streams that keep the model's inputs current."""
 
+from datetime import datetime
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import moment
 from shelfrank.operators import catalog, clicks, facets, orders
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.joins import stream_join
+from shelfrank.operators.joins import narrow_to, skew_join
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
-from shelfrank.sources.paths import PathLike
-from shelfrank.sources.scratch import materialize, output_folder
-from shelfrank.streaming.runner import keep_current
+from shelfrank.sources.paths import PathLike, SharedPath
+from shelfrank.sources.scratch import materialize, output_folder, scratch_scope
+from shelfrank.streaming.runner import Calendar, for_each_batch, keep_current, no_rows
 
 
 def stream_interactions(
@@ -24,15 +27,10 @@ def stream_interactions(
 ) -> DataFrame:
     """Keep the interactions current from the click loads. Each pair's state is its set of click dates."""
     shop = Shop(spark, source, settings)
-
-    def last_week() -> DataFrame:
-        return shop.table_so_far("search_clicks").where(F.col("click_date") >= settings.days_ago(7).date())
-
-    arriving = clicks.complete_clicks(shop.own_stream("search_clicks")).select(*PAIR, "click_date")
-    excluded = materialize(catalog.excluded_ids(shop.snapshot("excluded_items")))
-    dates = clicks.click_dates(stream_join(arriving, excluded, "item_id", "left_anti", last_week))
+    totals = clicks.click_dates(shop.own_stream("search_clicks")).select(*PAIR, *clicks.date_summary())
     table = StoredTable(spark, output_folder(spark, output_dir) / "live_interactions", key=PAIR)
-    return keep_current(dates.select(*PAIR, *clicks.date_summary()), table, poll_seconds)
+    excluded = shop.excluded_ids
+    return keep_current(totals, table, poll_seconds, lambda changed: catalog.without_excluded(changed, excluded))
 
 
 def stream_facet_counts(
@@ -57,27 +55,60 @@ def stream_recent_orders(
 ) -> DataFrame:
     """Keep each user's recently ordered items current from the order lines.
 
-    Order ids are deduplicated as state rows of their own, so no pair ever holds a set of them. When ``now`` moves
-    on between calls, expired pairs are deleted, while a pair's ``n_orders`` goes on counting.
+    Orders stop counting as ``now`` moves on, be it between calls or, while polling, at each midnight. The table then
+    equals that of a fresh run.
     """
     shop = Shop(spark, source, settings)
+    cache = _OrderCache(output_folder(spark, output_dir), materialize(shop.members), Calendar(shop.settings))
+    lines = shop.own_stream("order_lines").select("customer_id", "item_id", "order_id", "ordered_at")
+
+    def expire() -> None:
+        if cache.is_outdated():
+            cache.update(no_rows(lines))
+
+    return for_each_batch(lines, lambda batch: cache.update(batch.rows), cache.table, poll_seconds, on_poll=expire)
+
+
+class _OrderCache:
+    """The recent orders per account, and the ``table`` of totals per user that follows from them.
+
+    Every step keeps maxima or counts distinct values, so it can be repeated after a stop.
+    """
+
+    def __init__(self, folder: SharedPath, members: DataFrame, calendar: Calendar) -> None:
+        self.table = StoredTable(folder.spark, folder / "live_ordered_items", key=PAIR)
+        self._orders = StoredTable(folder.spark, folder / "live_account_orders")
+        self._members, self._calendar, self._updating = members, calendar, Lock()
+
+    def is_outdated(self) -> bool:
+        """Whether the stored orders were cut for another day than today."""
+        return self._stored_edge() not in (None, self._calendar.today().orders_after)
+
+    def _stored_edge(self) -> datetime | None:
+        return datetime.fromisoformat(self._orders.notes["orders_after"]) if self._orders.exists() else None
+
+    def update(self, lines: DataFrame) -> None:
+        """Take in order lines and let old orders expire. Only the pairs that either touches are counted again."""
+        with self._updating, scratch_scope():
+            edge = self._calendar.today().orders_after
+            stored_edge = self._stored_edge() or edge
+            if stored_edge > edge:
+                raise ValueError(f"orders up to {stored_edge} have already expired, so now can't move back")
+            touched = materialize(orders.account_orders(orders.placed_between(lines, edge)))
+            self._orders.append(touched, {"orders_after": stored_edge.isoformat()})
+            live = orders.placed_between(self._orders.read(), edge)
+            if stored_edge < edge:
+                touched = touched.unionByName(self._orders.read().where(F.col("ordered_at") <= moment(edge)))
+            self._recount(orders.account_items(touched), live)
+            if stored_edge < edge:
+                self._orders.overwrite(orders.account_orders(live), {"orders_after": edge.isoformat()})
 
-    def recent(lines: DataFrame) -> DataFrame:
-        return orders.placed_between(lines, settings.orders_after).where("item_id IS NOT NULL")
-
-    arriving, members = recent(shop.own_stream("order_lines")), materialize(shop.members)
-    lines = stream_join(arriving, members, "customer_id", "inner", lambda: recent(shop.table_so_far("order_lines")))
-    totals = (
-        lines.where("order_id IS NOT NULL")
-        .select(*PAIR, "order_id")
-        .dropDuplicates()
-        .unionByName(lines.select(*PAIR, "ordered_at"), allowMissingColumns=True)
-        .groupBy(PAIR)
-        .agg(F.max("ordered_at").alias("last_ordered_at"), F.count("order_id").alias("n_orders"))
-    )
-    table = StoredTable(spark, output_folder(spark, output_dir) / "live_ordered_items", key=PAIR)
-    stored = keep_current(totals, table, poll_seconds)
-    expired = stored.where(F.col("last_ordered_at") <= moment(settings.orders_after))
-    if not expired.isEmpty():
-        table.upsert(stored.where(F.lit(False)), deleted=expired)
-    return table.read()
+    def _recount(self, account_items: DataFrame, live: DataFrame) -> None:
+        pairs = materialize(skew_join(account_items, self._members, "customer_id").select(PAIR).distinct())
+        behind = narrow_to(live, skew_join(pairs, self._members, "user_id").select("customer_id", "item_id"))
+        totals = materialize(
+            orders.orders_of_pairs(behind, self._members, pairs)
+            .groupBy(PAIR)
+            .agg(F.max("ordered_at").alias("last_ordered_at"), F.count_distinct("order_id").alias("n_orders"))
+        )
+        self.table.upsert(totals, deleted=pairs.join(totals, PAIR, "left_anti"))

@@ -1,11 +1,13 @@
 """Run a stream into stored tables so that a restart loses and doubles nothing."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.sources.paths import SharedPath
+from shelfrank.settings import Settings
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import StoredTable
 
@@ -13,6 +15,18 @@ from shelfrank.sources.store import StoredTable
 _BEFORE_FIRST_BATCH = -1
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """Moves the ``now`` of a running stream on by a day at each midnight."""
+
+    settings: Settings
+    started_on: date = field(default_factory=date.today)
+
+    def today(self) -> Settings:
+        """The settings that hold today."""
+        return self.settings.pinned(days_later=(date.today() - self.started_on).days)
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one micro-batch, and writes that take effect once even if Spark replays it after a stop.
@@ -43,19 +57,14 @@ class MicroBatch:
         return self.number > notes["batch"]
 
 
-def keep_current(changes: DataFrame, table: StoredTable, poll_seconds: int | None = None) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into ``table`` and return the table.
-
-    The rows carry totals rather than increments, so a replayed batch writes the same values again.
-    """
-    _run(changes, "update", lambda rows, _: table.upsert(rows), table.path, poll_seconds)
-    return table.read() if table.exists() else table.overwrite(_no_rows(changes))
-
-
-def for_each_batch(
-    rows: DataFrame, handle: Callable[[MicroBatch], None], table: StoredTable, poll_seconds: int | None = None
-) -> DataFrame:
-    """Pass each micro-batch of an append-only stream to ``handle``, which fills ``table``, and return the table.
+def start_batches(
+    rows: DataFrame,
+    handle: Callable[[MicroBatch], None],
+    table: StoredTable,
+    poll_seconds: int | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start passing each micro-batch of a stream to ``handle``. The checkpoint lies in the folder of ``table``.
 
     A batch is stored first and read back by the calling session. It can then be used many times, and its joins
     get the adaptive handling of skew that Spark switches off inside stateful streams.
@@ -67,28 +76,53 @@ def for_each_batch(
         with scratch_scope():
             handle(MicroBatch(materialize(batch, spark), stream, number))
 
-    _run(rows, "append", store_and_handle, table.path, poll_seconds)
-    if not table.exists():
-        handle(MicroBatch(_no_rows(rows), None, _BEFORE_FIRST_BATCH))
-    return table.read()
-
-
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema)
-
-
-def _run(
-    rows: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], folder: SharedPath, poll_seconds: int | None
-) -> None:
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = (
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    return (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", str(folder / "_checkpoint"))
+        .foreachBatch(store_and_handle)
+        .option("checkpointLocation", str(table.path / "_checkpoint"))
         .trigger(**trigger)
         .start()
     )
+
+
+def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[[MicroBatch], None],
+    table: StoredTable,
+    poll_seconds: int | None = None,
+    mode: str = "append",
+    on_poll: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """Run :func:`start_batches` to its end, and return ``table``, which ``handle`` fills.
+
+    ``on_poll`` is called at every poll and at the end, whether or not rows have arrived, and perhaps during a batch.
+    """
+    query = start_batches(rows, handle, table, poll_seconds, mode)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(poll_seconds or 1):
+            on_poll()
     finally:
         query.stop()
+    if not table.exists():
+        handle(MicroBatch(no_rows(rows), None, _BEFORE_FIRST_BATCH))
+    on_poll()
+    return table.read()
+
+
+def keep_current(
+    totals: DataFrame,
+    table: StoredTable,
+    poll_seconds: int | None = None,
+    refine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Upsert what ``refine`` makes of the changed rows of a streaming aggregation into ``table``, and return that.
+
+    The rows carry totals rather than increments, so a replayed batch writes the same values again.
+    """
+    return for_each_batch(totals, lambda batch: table.upsert(refine(batch.rows)), table, poll_seconds, "update")
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream."""
+    return stream.sparkSession.createDataFrame([], stream.schema)

@@ -1,26 +1,46 @@
-"""Streams that answer requests and watch how the service does."""
+"""Streams that answer requests and watch how the service does.
+
+Those that answer take up a new model in ``Settings.model_dir`` and new snapshots in ``Settings.snapshot_dir`` with
+their next batch; see :mod:`shelfrank.streaming.lists`.
+"""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.times import period_of
-from shelfrank.operators import orders, requests
+from shelfrank.operators import requests
 from shelfrank.operators.clicks import PAIR
-from shelfrank.operators.joins import skew_join
+from shelfrank.operators.joins import narrow_to, skew_join
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
 from shelfrank.sources import SourceLike, StoredTable
 from shelfrank.sources.paths import PathLike
 from shelfrank.sources.scratch import materialize, output_folder
-from shelfrank.streaming.runner import MicroBatch, for_each_batch
+from shelfrank.streaming.lists import LiveLists
+from shelfrank.streaming.runner import MicroBatch, for_each_batch, start_batches
 
 
 def _parsed_requests(shop: Shop) -> DataFrame:
     return requests.parse(shop.source.read_stream(shop.spark, "predict_requests"))
 
 
+def _first_copies(arrived: DataFrame, handled: StoredTable) -> DataFrame:
+    """One row of each request whose id ``handled`` doesn't hold yet.
+
+    Unlike a stream's own deduplication, this combines copies before they are shuffled, and keeps no state in memory.
+    """
+    distinct = materialize(arrived.distinct())
+    if not handled.exists():
+        return distinct
+    lowest, highest = distinct.agg(F.min("request_id"), F.max("request_id")).first()
+    earlier = handled.read().select("request_id").where(F.col("request_id").between(lowest, highest))
+    return materialize(distinct.join(narrow_to(earlier, distinct.select("request_id")), "request_id", "left_anti"))
+
+
 def stream_answer_requests(
     spark: SparkSession,
     source: SourceLike,
@@ -30,15 +50,40 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Answer each request once as it arrives, however often it is logged, and log the bad ones."""
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    lists = materialize(shop.lists(settings.answer_length))
+    lists = LiveLists(shop)
     answers, errors = StoredTable(spark, folder / "live_answers"), StoredTable(spark, folder / "live_bad_requests")
 
     def handle(batch: MicroBatch) -> None:
-        batch.append(errors, requests.error_log(batch.rows))
-        answered = requests.answer(batch.rows, lists)
+        new = _first_copies(batch.rows, answers)
+        batch.append(errors, requests.error_log(new))
+        answered = requests.answer(new, lists.current().lists)
         batch.append(answers, answered.select("request_id", "user_id", "status", "response"))
 
-    return for_each_batch(_parsed_requests(shop).dropDuplicates(["request_id"]), handle, answers, poll_seconds)
+    return for_each_batch(_parsed_requests(shop), handle, answers, poll_seconds)
+
+
+def stream_served_lists(
+    spark: SparkSession,
+    source: SourceLike,
+    output_dir: PathLike | None = None,
+    settings: Settings = DEFAULTS,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Serve each request once under the model and the order cache published by then, and log what it was served."""
+    shop, log = Shop(spark, source, settings), StoredTable(spark, output_folder(spark, output_dir) / "served_lists")
+    return for_each_batch(_parsed_requests(shop), partial(_serve, LiveLists(shop), log), log, poll_seconds)
+
+
+def start_serving(arriving: DataFrame, shop: Shop, log: StoredTable, poll_seconds: int = 0) -> StreamingQuery:
+    """Do the work of :func:`stream_served_lists` for any stream of requests, until the returned query is stopped."""
+    return start_batches(requests.parse(arriving), partial(_serve, LiveLists(shop), log), log, poll_seconds)
+
+
+def _serve(lists: LiveLists, log: StoredTable, batch: MicroBatch) -> None:
+    edition = lists.current()
+    answered = requests.answer(_first_copies(batch.rows.drop("body"), log), edition.lists)
+    versions = {"model_version": F.lit(edition.model_version), "orders_version": F.lit(edition.orders_version)}
+    batch.append(log, answered.select("request_id", "received_at", "user_id", "status", "items").withColumns(versions))
 
 
 def stream_request_health(
@@ -49,21 +94,22 @@ def stream_request_health(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count requests, bad requests, unknown users and empty answers for each clock hour."""
-    shop = Shop(spark, source, settings)
-    lists = materialize(shop.lists(settings.answer_length))
-    table = StoredTable(spark, output_folder(spark, output_dir) / "request_health", key=["hour_start"])
+    shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
+    lists, counted = LiveLists(shop), StoredTable(spark, folder / "counted_requests")
+    table = StoredTable(spark, folder / "request_health", key=["hour_start"])
 
     def handle(batch: MicroBatch) -> None:
-        hours = requests.hourly_health(batch.rows, lists)
+        new = _first_copies(batch.rows, counted)
+        hours = requests.hourly_health(new, lists.current().lists)
         if table.exists():
             hours = materialize(hours)
             totals = [F.sum(count).alias(count) for count in hours.columns[1:]]
             so_far = table.read().join(hours, "hour_start", "left_semi")
             hours = hours.unionByName(so_far).groupBy("hour_start").agg(*totals)
         batch.upsert(table, hours)
+        batch.append(counted, new.select("request_id"))
 
-    distinct = _parsed_requests(shop).drop("body").dropDuplicates(["request_id"])
-    return for_each_batch(distinct, handle, table, poll_seconds)
+    return for_each_batch(_parsed_requests(shop).drop("body"), handle, table, poll_seconds)
 
 
 def stream_request_conversions(
@@ -84,24 +130,25 @@ def stream_request_conversions(
     log = StoredTable(spark, folder / f"conversion_events_{hours}h")
     matches = StoredTable(spark, folder / f"conversions_{hours}h", key=["request_id", "item_id"])
     asked, placed = ["request_id", "user_id", "received_at"], ["customer_id", "item_id", "ordered_at"]
+    watched, ordered = materialize(skew_join(shop.members, top.select(PAIR), "user_id")), ["customer_id", "item_id"]
 
     def handle(batch: MicroBatch) -> None:
-        bought = orders.orders_of_pairs(batch.rows.select(placed).dropna(), shop.members, top)
+        lines = batch.rows.select(placed).dropna()
+        bought = skew_join(lines, narrow_to(watched, lines.select(ordered)), ordered).drop("customer_id")
         events = batch.rows.select(asked).dropna().unionByName(bought, allowMissingColumns=True).distinct()
         news = materialize(events.withColumn("period", period_of(F.coalesce("received_at", "ordered_at"), horizon)))
-        batch.append(log, news)
-        found = skew_join(_rematch(log.read(), news, horizon), top, PAIR)
+        batch.append(log, news.sortWithinPartitions("period"))
+        found = skew_join(_rematch(log.read(), news, horizon), narrow_to(top, news.select("user_id")), PAIR)
         batch.upsert(matches, found.select("request_id", "item_id", "user_id", "item_rank", "first_ordered_at"))
 
-    lines = shop.own_stream("order_lines").select(placed)
-    both = _parsed_requests(shop).select(asked).unionByName(lines, allowMissingColumns=True)
+    all_lines = shop.own_stream("order_lines").select(placed)
+    both = _parsed_requests(shop).select(asked).unionByName(all_lines, allowMissingColumns=True)
     return for_each_batch(both, handle, matches, poll_seconds)
 
 
 def _rematch(log: DataFrame, news: DataFrame, horizon: timedelta) -> DataFrame:
     """Match the logged requests that ``news`` can affect with the logged orders."""
-    first, last = (F.lit(period).cast("long") for period in news.agg(F.min("period"), F.max("period")).first())
-    nearby = log.where(F.col("period").between(first - 1, last + 1))
+    nearby = materialize(_events_near(log, news))
     # An order can answer requests of its own period and of the one before.
     reach = F.expr("explode(sequence(period - int(ordered_at IS NOT NULL), period))").alias("period")
     slot = ["user_id", "period"]
@@ -109,3 +156,11 @@ def _rematch(log: DataFrame, news: DataFrame, horizon: timedelta) -> DataFrame:
     chances = bought.select(*PAIR, reach).distinct().join(news.select("user_id", reach).distinct(), slot)
     offers = skew_join(nearby.where("request_id IS NOT NULL").select("request_id", "received_at", *slot), chances, slot)
     return requests.first_order_after(materialize(offers.distinct()), bought, horizon)
+
+
+def _events_near(log: DataFrame, news: DataFrame) -> DataFrame:
+    """The logged events of the users in ``news`` within one period of theirs. The log is filtered, not shuffled."""
+    slots = news.select("user_id", F.expr("explode(sequence(period - 1, period + 1))").alias("period"))
+    # As many as there are periods in the calendar, at most. Listing them lets the scan skip the others.
+    periods = [row.period for row in slots.select("period").distinct().collect()]
+    return narrow_to(log.where(F.col("period").isin(periods)), slots)

@@ -22,3 +22,8 @@ JOIN ({USER_ORDERS}) USING (user_id, item_id)
 WHERE item_rank <= 5 AND ordered_at > received_at AND ordered_at <= received_at + INTERVAL 72 HOUR
 GROUP BY request_id, item_id, user_id, item_rank
 """
+
+STREAM_SERVED_LISTS = f"""
+SELECT request_id, received_at, a.user_id, status, items, 0 AS model_version, 0 AS orders_version
+FROM ({ANSWER_REQUESTS}) a JOIN ({PARSED_REQUESTS}) USING (request_id)
+"""

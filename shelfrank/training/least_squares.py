@@ -43,9 +43,8 @@ def fit_least_squares(
         for side, other in sides.items():
             factors[side] = tables[side].replace(_best_response(pairs[side], factors[other], n_components, penalty))
 
-    users, items = (
-        factors[side].selectExpr(f"'{side}' AS side", "string(id) AS feature", "factors", "0F AS bias") for side in sides
-    )
+    columns = "string(id) AS feature", "factors", "0F AS bias"
+    users, items = (factors[side].selectExpr(f"'{side}' AS side", *columns) for side in sides)
     params = {"loss": "least_squares", "iterations": iterations, "penalty": penalty, "seed": seed}
     return FactorModel(users.union(items), n_components, params=params)
 

@@ -7,10 +7,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfrank.session import SMALL_LOCAL_CONF, build_session
+from shelfrank.settings import NOW_VARIABLE
 from tests import shops
 from tests.support import plan_of
 
 
+@pytest.fixture(scope="session", autouse=True)
+def day_of_the_tables():
+    """Jobs that aren't told otherwise run for the day on which the generated tables end."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(NOW_VARIABLE, "2024-11-01")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving time, which no result may depend on.

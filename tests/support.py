@@ -84,6 +84,20 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def count_by(records, position: int = 0) -> Counter:
     return Counter(record[position] for record in records)
 

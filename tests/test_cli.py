@@ -1,11 +1,13 @@
 """The command line."""
 
-from datetime import date
+import json
+from datetime import date, datetime
 
 import pytest
 
 from shelfrank import cli
-from shelfrank.sources import StoredTable
+from shelfrank.settings import DEFAULTS, NOW_VARIABLE
+from shelfrank.sources import FileSource, JdbcSource, StoredTable
 from tests.support import rows
 
 
@@ -20,9 +22,33 @@ def test_help_describes_every_job(capsys):
     assert all(name in listing and job.__doc__ for name, job in cli.jobs().items())
 
 
-def test_now_defaults_to_the_start_of_today():
+def test_now_comes_from_the_environment_or_is_the_start_of_today(monkeypatch):
+    monkeypatch.setenv(NOW_VARIABLE, "2030-05-06T07:00")
+    pinned = DEFAULTS.pinned()
+    monkeypatch.delenv(NOW_VARIABLE)
+    assert pinned.now == datetime(2030, 5, 6, 7)
     arguments = cli.build_parser().parse_args(["top_items", "--source", "in", "--output", "out"])
-    assert (date.today() - arguments.now.date()).days <= 1 and arguments.now.hour == 0
+    for now in (arguments.now, DEFAULTS.now):
+        assert 0 <= (date.today() - now.date()).days <= 1 and now.hour == 0
+
+
+def test_databases_are_named_by_files_and_come_before_the_folder(spark, tiny_dir, tmp_path):
+    # The address is made up, and nothing connects to it.
+    database = {"url": "jdbc:none://orders.test/shop", "tables": {"order_lines": {"dbtable": "lines"}}}
+    (tmp_path / "orders.json").write_text(json.dumps(database))
+    words = ["top_items", "--database", str(tmp_path / "orders.json"), "--source", tiny_dir, "--output", "out"]
+    source = cli.source_of(cli.build_parser().parse_args(words))
+    assert source.sources == (JdbcSource(**database), FileSource(tiny_dir))
+    assert source.read(spark, "customer_contacts").count() == 3
+
+
+def test_named_users_reach_a_job_and_its_current_folder_is_printed(spark, tiny_dir, tmp_path, capsys):
+    for user in ("u1", "u2"):
+        run(spark, "recommend_all_users", "--source", tiny_dir, "--output", str(tmp_path), "--show=0", "--users", user)
+    run(spark, "folders", str(tmp_path / "recommendations"))
+    run(spark, "folders", str(tmp_path / "recommendations"), "--superseded", "1")
+    tables = [spark.read.parquet(folder) for folder in capsys.readouterr().out.splitlines()]
+    assert [rows(table.select("user_id").distinct()) for table in tables] == [[("u2",)], [("u1",)]]
 
 
 def test_settings_reach_a_job_that_stores_its_own_result(spark, tiny_dir, tmp_path, capsys):

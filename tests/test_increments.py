@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank import Settings
+from shelfrank.operators.changes import interaction_changes
 from shelfrank.plans import increments
 from shelfrank.plans.datasets_sql import INTERACTIONS
 from shelfrank.sources import StoredTable
 from shelfrank.streaming.feedback_sql import STREAM_RECENT_ORDERS
 from tests.shops import TINY, TINY_SETTINGS, click, january, write_tables
-from tests.support import assert_same_rows, rows, sql_rows
+from tests.support import assert_same_rows, rows, shuffled_rows, sql_rows
 
 A_MONTH_LATER = Settings(now=datetime(2024, 3, 1))
 
@@ -48,6 +49,19 @@ def test_a_merge_needs_only_the_new_loads_and_reaches_back_over_missed_runs(spar
     assert changed == {("u2", "C"): "updated", ("u4", "A"): "inserted"}
 
 
+def test_merging_one_click_shuffles_only_its_own_pair(spark):
+    stored = spark.range(10**6).selectExpr(
+        "string(id % 1000) AS user_id",
+        "string(id div 1000) AS item_id",
+        "array(DATE '2024-01-02') AS dates",
+        "cast(NULL AS timestamp_ntz) AS inserted_at",
+    )
+    late = spark.range(1).selectExpr("string(id) AS user_id", "'5' AS item_id", "array(DATE '2024-01-01') AS dates")
+    changed = interaction_changes(stored, late, TINY_SETTINGS.now)
+    assert [row[:3] for row in rows(changed)] == [("0", "5", [january(1), january(2)])]
+    assert 0 < shuffled_rows(changed) <= 3
+
+
 def test_a_late_click_does_not_renumber_an_item(spark, tiny_dir, tmp_path):
     increments.extend_indexes(spark, tiny_dir, tmp_path / "out", TINY_SETTINGS, days=1)
     late = [click("a", item, datetime(2020, 1, 1).date(), loaded_at=datetime(2024, 2, 2)) for item in ("E", "0")]

@@ -3,7 +3,7 @@
 import pytest
 
 from shelfrank.operators import joins
-from shelfrank.operators.joins import broadcast_if_small, skew_join, stream_join
+from shelfrank.operators.joins import broadcast_if_small, narrow_to, skew_join
 from shelfrank.plans import serving, serving_sql
 from shelfrank.streaming import feedback, feedback_sql
 from tests.support import assert_same_rows, plan_of, rows, sql_rows
@@ -50,15 +50,12 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
     assert "Broadcast" not in plan_of(skew_join(large, broadcast_if_small(spark.range(100)), "id"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left_anti"])
-def test_salting_scatters_a_hot_key_and_changes_no_row(spark, monkeypatch, uncoalesced, how):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    facts = spark.range(3000).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "id AS value")
-    table = spark.range(400).selectExpr("id - id % 2 AS key", "id AS label")
-    for earlier in (facts.limit(0), facts):
-        salted = stream_join(facts, table, "key", how, lambda sample=earlier: sample)
-        assert rows(salted) == rows(facts.join(table, "key", how))
-    assert salted.where("key < 2").selectExpr("spark_partition_id()").distinct().count() >= 8
+def test_narrowing_keeps_all_wanted_rows_and_few_others_unless_its_filter_is_full(spark, monkeypatch):
+    table, keys = spark.range(100_000), spark.range(0, 100_000, 1000).selectExpr("int(id) AS id")
+    narrowed = narrow_to(table, keys)
+    assert rows(narrowed) == rows(keys) and "SortMergeJoin" not in plan_of(narrowed)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4)
+    assert set(rows(keys)) < set(rows(narrow_to(table, keys)))
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,8 @@ def test_items_solve_the_dense_problem_whatever_the_parts_and_batches(spark, unc
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
-        assert rows(fit_least_squares(train.repartition(3), n_components=3, iterations=2, pairs_per_part=3).rows) == whole
+        divided = fit_least_squares(train.repartition(3), n_components=3, iterations=2, pairs_per_part=3)
+        assert rows(divided.rows) == whole
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 

@@ -15,11 +15,11 @@ def definition_of(job) -> str | None:
 
 
 @pytest.mark.parametrize("job", [pytest.param(job, id=name) for name, job in jobs().items() if definition_of(job)])
-def test_job_returns_what_its_sql_says(spark, messy_dir, job):
+def test_job_returns_what_its_sql_says(spark, messy_dir, written_plans, job):
     result, expected = job(spark, messy_dir), run_sql(messy_dir, definition_of(job))
     assert result.columns == [column[0] for column in expected.description]
     wanted = expected.fetchall()
     assert wanted
     assert_same_rows(result, wanted)
-    plan = plan_of(result)
+    plan = "".join([*written_plans, plan_of(result)])
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]

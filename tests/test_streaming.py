@@ -1,23 +1,28 @@
 """Streams end at the batch result whatever the order of arrival, also when they are stopped at the worst moment."""
 
 import shutil
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from shelfrank import Settings
+from shelfrank.plans import extracts, fits
+from shelfrank.plans.shop import Shop
 from shelfrank.sources import FileSource, StoredTable
 from shelfrank.sources.paths import SharedPath
 from shelfrank.streaming import feedback, feedback_sql, service, service_sql
-from shelfrank.streaming.runner import MicroBatch
-from tests.support import assert_same_rows, rows, sql_rows, stop_at_call
+from shelfrank.streaming.runner import Calendar, MicroBatch
+from tests.shops import TINY, TINY_SETTINGS, write_tables
+from tests.support import Stop, assert_same_rows, frame, plan_of, rows, sql_rows, stop_at_call
 
 STREAMS = {
     feedback.stream_interactions: (["search_clicks"], feedback_sql.STREAM_INTERACTIONS),
     feedback.stream_facet_counts: (["facet_clicks"], feedback_sql.STREAM_FACET_COUNTS),
     feedback.stream_recent_orders: (["order_lines"], feedback_sql.STREAM_RECENT_ORDERS),
     service.stream_answer_requests: (["predict_requests"], service_sql.STREAM_ANSWER_REQUESTS),
+    service.stream_served_lists: (["predict_requests"], service_sql.STREAM_SERVED_LISTS),
     service.stream_request_health: (["predict_requests"], service_sql.STREAM_REQUEST_HEALTH),
     service.stream_request_conversions: (["predict_requests", "order_lines"], service_sql.STREAM_REQUEST_CONVERSIONS),
 }
@@ -63,6 +68,76 @@ def test_ordered_items_expire_when_the_stream_is_run_on_a_later_day(spark, tiny_
     assert rows(StoredTable(spark, tmp_path / "live_ordered_items").read()) == []
 
 
+def test_a_later_run_equals_a_fresh_one_and_an_earlier_one_is_refused(spark, messy_dir, tmp_path):
+    earlier = Settings(now=datetime(2024, 10, 20))
+    before = {row[:2]: row[3] for row in rows(feedback.stream_recent_orders(spark, messy_dir, tmp_path, earlier))}
+    after = rows(feedback.stream_recent_orders(spark, messy_dir, tmp_path))
+    assert_same_rows(after, sql_rows(messy_dir, feedback_sql.STREAM_RECENT_ORDERS))
+    assert any(0 < row[3] < before[row[:2]] for row in after)
+    with pytest.raises(ValueError, match="move back"):
+        feedback.stream_recent_orders(spark, messy_dir, tmp_path, earlier)
+
+
+def test_orders_expire_at_midnight_while_polling_without_input(spark, tmp_path, monkeypatch):
+    lines = [(1, "k1", "A", "old", datetime(2024, 1, 1, 9)), (1, "k1", "A", "new", datetime(2024, 1, 20))]
+    source = write_tables(tmp_path / "source", {**TINY, "order_lines": lines})
+    table, today, counts = StoredTable(spark, tmp_path / "live_ordered_items"), Calendar.today, []
+
+    def midnight_after_the_first_batch(calendar: Calendar) -> Settings:
+        if table.version > len(counts):
+            counts.append(table.read().first().n_orders)
+        if len(counts) == 2:
+            raise Stop
+        return today(replace(calendar, started_on=date.today() - timedelta(days=len(counts))))
+
+    monkeypatch.setattr(Calendar, "today", midnight_after_the_first_batch)
+    with pytest.raises(Stop):
+        feedback.stream_recent_orders(spark, source, tmp_path, TINY_SETTINGS, poll_seconds=1)
+    assert counts == [2, 1] and not spark.streams.active
+
+
+def test_a_running_service_takes_up_complete_publications_only(spark, tiny_dir, tmp_path, monkeypatch):
+    settings = replace(TINY_SETTINGS, model_dir=str(tmp_path / "model"), snapshot_dir=str(tmp_path))
+    newer = {**TINY, "saved_user_factors": [("u1", [0, -1], 0.0)], "order_lines": [(1, "k1", "B", "o", settings.now)]}
+    newer_dir, inbox = write_tables(tmp_path / "newer", newer), tmp_path / "inbox"
+    schema, log = "request_id bigint, received_at timestamp_ntz, body string", StoredTable(spark, tmp_path / "log")
+
+    def ask(number: int) -> None:
+        copies = [(earlier, settings.now, '{"userid":"u1"}') for earlier in range(number + 1)] * 2
+        frame(spark, copies, schema).coalesce(1).write.mode("append").parquet(str(inbox))
+        while log.version <= number:
+            query.processAllAvailable()
+
+    inbox.mkdir()
+    extracts.refresh_snapshots(spark, tiny_dir, tmp_path, TINY_SETTINGS)
+    fits.publish_model(spark, tiny_dir, tmp_path)
+    arriving = spark.readStream.schema(schema).parquet(str(inbox))
+    query = service.start_serving(arriving, Shop(spark, inbox, settings), log)
+    try:
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_call(patch, SharedPath, "create_text")
+            fits.publish_model(spark, newer_dir, tmp_path)
+        ask(0)
+        fits.publish_model(spark, newer_dir, tmp_path)
+        ask(1)
+        extracts.extract_recent_orders(spark, newer_dir, tmp_path, TINY_SETTINGS)
+        ask(2)
+    finally:
+        query.stop()
+    assert rows(log.read().select("request_id", "items", "model_version", "orders_version")) == [
+        (0, ["C", "A"], 1, 1),
+        (1, ["B", "A"], 2, 1),
+        (2, ["A"], 2, 2),
+    ]
+
+
+def test_a_late_event_brings_only_its_own_users_nearby_events_out_of_the_log(spark):
+    log = spark.range(100_000).selectExpr("string(id % 1000) AS user_id", "id div 1000 AS period")
+    nearby = service._events_near(log, frame(spark, [("7", 3), ("8", 99)], "user_id string, period bigint"))
+    assert rows(nearby) == [("7", 2), ("7", 3), ("7", 4), ("8", 98), ("8", 99)]
+    assert "SortMergeJoin" not in plan_of(nearby)
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
     table, one = StoredTable(spark, tmp_path), spark.range(1)
     MicroBatch(one, "first", 0).append(table, one)
