@@ -16,6 +16,7 @@ from shelfrank.kernels.columns import flat_values, list_bounds
 from shelfrank.llm.frames import bind, lower_ascii, unpack
 from shelfrank.llm.kernels.segmentation import MAX_WORD_LETTERS, segment
 from shelfrank.llm.kernels.text import as_strings
+from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 
 # Words in host names that point to adult content, gambling, drug sales, advertising networks or spam.
@@ -70,8 +71,9 @@ class Segmenter:
         """Count the words of every ``text``. The ``max_words`` most frequent and the ``listed`` ones are known."""
         words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
         counts = words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-        frequent = counts.orderBy(F.desc("count"), "word").limit(max_words).toArrow().to_pydict()
-        total = max(sum(frequent["count"]), 1 / _LISTED_WORD_SHARE)
+        ranked = number_rows(counts.withColumn("rarity", -F.col("count")), ["rarity", "word"], "rank").rows
+        frequent = ranked.where(F.col("rank") < max_words).select("word", "count").toArrow().to_pydict()
+        total = max(ranked.agg(F.sum("count")).first()[0] or 0, 1 / _LISTED_WORD_SHARE)
         costs = {word: math.log(total / count) for word, count in zip(frequent["word"], frequent["count"])}
         costs |= {word: min(costs.get(word, math.inf), -math.log(_LISTED_WORD_SHARE)) for word in listed}
         return cls(costs, math.log(total))
