@@ -32,3 +32,19 @@ def promising_cells(
         order = np.argsort(-(to_matrix(batch["vector"]) @ centres.T), axis=1)
         wanted = np.cumsum(sizes[order], axis=1) - sizes[order] < depth
         yield batch.append_column("cells", split_into_lists(order[wanted].astype(np.int32), wanted.sum(axis=1)))
+
+
+def tight_cells(vectors: np.ndarray, max_size: int) -> Iterator[np.ndarray]:
+    """Groups of close vectors, as ascending row numbers. A larger group is cut across its principal direction."""
+    groups = [np.arange(len(vectors))]
+    while groups:
+        members = groups.pop()
+        if len(members) <= max_size:
+            yield np.sort(members)
+            continue
+        centred = vectors[members] - vectors[members].mean(axis=0)
+        along = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+        order, least = np.argsort(along), max(len(members) // 16, 1)
+        cuts = np.arange(least, len(members) - least + 1)
+        cut = cuts[np.argmax(np.cumsum(along[order])[cuts - 1] ** 2 / (cuts * (len(members) - cuts)))]
+        groups += np.split(members[order], [cut])

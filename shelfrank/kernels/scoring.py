@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfrank.kernels.cells import tight_cells
 from shelfrank.kernels.columns import flat_values, list_bounds, positions, sorted_distinct, split_into_lists, to_matrix
 
 # Scores are compared at this resolution. Matrix routines may differ in the last bit between columns, and
@@ -22,6 +23,14 @@ _QUERIES_PER_BATCH = 48
 _RUN = 128
 _FEW_LIMITS = 24
 
+# From this many queries times candidates on, dividing the candidates into cells saves more time than it takes.
+PAIRS_WORTH_PRUNING = 1 << 30
+_CELL_SIZE = 192
+_QUERIES_PER_CELL_BATCH = 1024
+
+# Bounds are compared with this much room, far more than rounding can take.
+_SLACK = 1e-9
+
 
 def _score_batches(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """The first row of each batch of queries and its scores, padded with minus infinity to whole runs."""
@@ -92,6 +101,8 @@ def _best_columns(
 
     They lie in the ``k`` runs of consecutive candidates with the highest maxima, so only those runs are searched.
     """
+    if queries.num_rows * candidates.num_rows >= PAIRS_WORTH_PRUNING and not banned:
+        return _best_by_bounds(to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k)
     columns, values = [], []
     for first, scores in _score_batches(queries, candidates):
         for row, banned_columns in banned[first // _QUERIES_PER_BATCH]:
@@ -105,6 +116,43 @@ def _best_columns(
     return np.concatenate(columns), _snap(np.concatenate(values))
 
 
+def _best_by_bounds(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as scoring everything, but a query skips the cells whose upper bound is below its ``k``-th best so far.
+
+    No candidate scores more than its cell's centre plus the cell's radius times the query's length. Each query starts
+    with the cell whose centre scores highest.
+    """
+    cells = list(tight_cells(right, _CELL_SIZE))
+    centres = np.array([right[members].mean(axis=0) for members in cells])
+    lengths = np.linalg.norm(left[:, np.ptp(right, axis=0) > 0], axis=1)
+    homes = np.concatenate([(batch @ centres.T).argmax(axis=1) for batch in _in_batches(left)])
+    columns, values = np.zeros((len(left), k), np.int64), np.full((len(left), k), -np.inf)
+    to_beat = np.full(len(left), -np.inf)
+
+    def visit(members: np.ndarray, hopeful: np.ndarray) -> None:
+        vectors = right[members]
+        maxima = np.concatenate([(vectors @ left[rows].T).max(axis=0) for rows in _in_batches(hopeful)])
+        for rows in _in_batches(hopeful[maxima >= to_beat[hopeful]]):
+            scores = left[rows] @ vectors.T
+            picks = _highest(scores, k)
+            rivals = np.hstack([columns[rows], members[picks]])
+            worth = np.hstack([values[rows], _snap(np.take_along_axis(scores, picks, 1))])
+            best = np.lexsort([rivals, -worth])[:, :k]
+            columns[rows], values[rows] = np.take_along_axis(rivals, best, 1), np.take_along_axis(worth, best, 1)
+            to_beat[rows] = values[rows, -1] - _SLACK * (1 + np.abs(values[rows, -1]))
+
+    for number, members in enumerate(cells):
+        visit(members, np.flatnonzero(homes == number))
+    for number in np.argsort(-np.bincount(homes, minlength=len(cells))):
+        radius = np.linalg.norm(right[cells[number]] - centres[number], axis=1).max()
+        visit(cells[number], np.flatnonzero((left @ centres[number] + radius * lengths >= to_beat) & (homes != number)))
+    return columns, values
+
+
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _QUERIES_PER_CELL_BATCH + 1)
+
+
 def _banned_columns(bans: pa.Table, query_ids: pa.Array, ids: pa.Array) -> dict[int, list[tuple[int, np.ndarray]]]:
     """Per batch of queries: the rows that a ban holds for, each with that ban's columns."""
     by_batch = defaultdict(list)
