@@ -1,13 +1,13 @@
 """Near-duplicate classes by the weighted Jaccard similarity of word shingles, with BagMinHash.
 
 1. Documents with equal bags of shingles become one node.
-2. The bands of the nodes' signatures form buckets. Overlapping buckets are merged into neighbourhoods, so that a
-   text travels about once instead of once per band.
-3. A neighbourhood is cut into blocks of bounded size, each of which also gets the neighbourhood's most central
-   node, its anchor. A task computes a block's multiset overlaps exactly and reports classes, never pairs. A group
-   of near copies of any size thus joins its anchor in linear time.
-4. Nodes that stay apart from their anchor, although they share enough shingles to have a partner, are compared
-   with every block of their neighbourhood. No candidate is left unchecked.
+2. The bands of the nodes' signatures form buckets. Overlapping buckets are merged into areas, so that a bag travels
+   about once instead of once per band.
+3. Areas that are too large for one task, say because of a widespread passage, are dissolved. Their nodes are
+   grouped anew by their rarest shingles, which provably keeps similar ones together.
+4. A task computes the multiset overlaps within a block of an area exactly, and reports classes, never pairs. Every
+   block also gets the area's most central node, its anchor, so a group of near copies of any size is joined in
+   linear time. Only nodes that stay apart from the anchor meet the other blocks. No candidate is left unchecked.
 5. The classes of all tasks are united as connected components.
 """
 
@@ -90,24 +90,26 @@ class NearDuplicates:
         return skew_join(sketches.select("key", *_DIGEST), leaders, _DIGEST).select("key", "leader")
 
     def _verified_links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        neighbours = materialize(_neighbourhoods(nodes).join(nodes.select("node", "key", "size"), "node"))
-        areas = neighbours.groupBy("area").agg(
-            F.max(F.struct("centrality", "node"))["node"].alias("anchor"),
-            F.min("size").alias("min_size"),
-            self._n_blocks().alias("n_blocks"),
-        )
-        texts = matching(docs.select("doc_id", "text"), neighbours, "left_semi")
-        texts = texts.select(row_key().alias("key"), "text").distinct()
-        elements = map_texts(partial(occurrences, width=self.shingle_words), "array<bigint>")
-        members = materialize(
-            texts.join(skew_join(neighbours, areas, "area"), "key").select(
-                "area", "anchor", "min_size", "n_blocks", "node", "size", elements.alias("elements")
-            )
-        )
-        near = materialize(self._compare_within_blocks(members))
-        links = near.select("node", "root")
-        crowded = members.where("n_blocks > 1")
-        return links if crowded.isEmpty() else links.unionByName(self._compare_across_blocks(crowded, near))
+        members = self._areas(_band_buckets(nodes), nodes)
+        texts = matching(docs.select("doc_id", "text"), members, "left_semi")
+        texts = texts.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+        elements = map_texts(partial(occurrences, width=self.shingle_words), "array<bigint>").alias("elements")
+        bags = materialize(texts.join(nodes.select("key", "node"), "key").select("node", elements))
+
+        is_crowded = F.col("n_blocks") > 1
+        if not members.where(is_crowded).isEmpty():
+            regrouped = self._areas(self._prefix_buckets(bags.join(members.where(is_crowded), "node", "semi")), nodes)
+            members = members.where(~is_crowded).unionByName(regrouped.withColumn("area", -1 - F.col("area")))
+        near = materialize(self._compare_within_blocks(members.join(bags, "node")))
+        links, crowded = near.select("node", "root"), members.where(is_crowded)
+        return links if crowded.isEmpty() else links.unionByName(self._compare_across_blocks(crowded, near, bags))
+
+    def _areas(self, buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+        """``area`` and ``node``, with the node's ``key`` and ``size``, and the area's ``anchor`` and ``n_blocks``."""
+        members = materialize(_merged(buckets).join(nodes.select("node", "key", "size"), "node"))
+        anchor = F.max(F.struct("centrality", "node"))["node"].alias("anchor")
+        areas = members.groupBy("area").agg(anchor, self._n_blocks().alias("n_blocks"))
+        return members.join(materialize(areas), "area")
 
     def _n_blocks(self) -> Column:
         return F.ceil(F.greatest(F.count("*") / self.block_docs, F.sum("size") / self.block_shingles)).cast("int")
@@ -128,25 +130,24 @@ class NearDuplicates:
             .applyInArrow(compare, "area bigint, node bigint, root bigint, anchored boolean")
         )
 
-    def _compare_across_blocks(self, members: DataFrame, near: DataFrame) -> DataFrame:
+    def _compare_across_blocks(self, members: DataFrame, near: DataFrame, bags: DataFrame) -> DataFrame:
         """The links that the nodes apart from their anchor have to any block of their area."""
         numerator, denominator = as_ratio(self.threshold).as_integer_ratio()
         labels = near.groupBy("area", "node").agg(F.min("root").alias("root"), F.max("anchored").alias("anchored"))
-        hopeful = materialize(
-            self._sharing_enough(members)
-            .join(labels, ["area", "node"])
-            .selectExpr("area", "node", "size", "elements", "anchored", "if(anchored, anchor, root) AS label")
+        members = materialize(
+            members.join(labels, ["area", "node"])
+            .join(bags, "node")
+            .withColumn("label", F.when(F.col("anchored"), F.col("anchor")).otherwise(F.col("root")))
         )
-        loose = hopeful.where(~F.col("anchored"))
+        loose = members.where(~F.col("anchored"))
         grid = loose.groupBy("area").agg(self._n_blocks().alias("n_rows"))
-        grid = grid.join(hopeful.groupBy("area").agg(self._n_blocks().alias("n_columns")), "area")
 
         def dealt(nodes: DataFrame, rows: Column, columns: Column) -> DataFrame:
             placed = skew_join(nodes, grid, "area").withColumn("row", F.explode(rows))
             return placed.select("area", "row", F.explode(columns).alias("column"), "label", "elements")
 
-        tiles = dealt(loose, _own_block("n_rows"), _all_blocks("n_columns")).unionByName(
-            dealt(hopeful, _all_blocks("n_rows"), _own_block("n_columns"))
+        tiles = dealt(loose, _own_block("n_rows"), _all_blocks("n_blocks")).unionByName(
+            dealt(members, _all_blocks("n_rows"), _own_block("n_blocks"))
         )
         return (
             tiles.groupBy("area", "row", "column")
@@ -154,23 +155,24 @@ class NearDuplicates:
             .withColumnRenamed("label", "node")
         )
 
-    def _sharing_enough(self, members: DataFrame) -> DataFrame:
-        """Leave out the members that can't reach the threshold, as too much of them is found nowhere else in the area.
+    def _prefix_buckets(self, bags: DataFrame) -> DataFrame:
+        """Each ``node`` with its rarest elements as ``bucket`` values, of which similar nodes must share one.
 
-        With s shared elements out of n, a partner of size m gives a similarity of at most s / (n + max(m, s) - s).
+        Two nodes overlap at most in their rarest common element and the ``rest`` of more frequent ones. An element is
+        no bucket for a node if even all these couldn't make it similar to the smallest node that holds the element.
+        This is the prefix and position filter of Xiao, Wang, Lin and Yu (2008).
         """
         numerator, denominator = as_ratio(self.threshold).as_integer_ratio()
-        private = (
-            members.select("area", "node", F.explode("elements").alias("element"))
-            .groupBy("area", "element")
-            .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-            .where("holders = 1")
-            .groupBy("area", "node")
-            .agg(F.count("*").alias("n_private"))
+        held = bags.select("node", F.size("elements").cast("long").alias("size"), "elements")
+        held = held.select("node", "size", F.explode("elements").alias("bucket"))
+        shared = held.groupBy("bucket").agg(F.count("*").alias("n_holders"), F.min("size").alias("smallest"))
+        rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")).cast("long")
+        return materialize(
+            skew_join(held, shared.where("n_holders > 1"), "bucket")
+            .withColumn("rest", rest)
+            .where(f"rest * {denominator} >= (size + greatest(smallest, rest) - rest) * {numerator}")
+            .select("node", "bucket")
         )
-        shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-        union = F.col("size") + F.greatest("min_size", shared) - shared
-        return members.join(private, ["area", "node"], "left").where(shared * denominator >= union * numerator)
 
 
 def _distinct_bags(sketches: DataFrame) -> DataFrame:
@@ -180,15 +182,18 @@ def _distinct_bags(sketches: DataFrame) -> DataFrame:
     return materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``area``, ``node`` and ``centrality`` such that any two nodes with an equal band share an area.
+def _band_buckets(nodes: DataFrame) -> DataFrame:
+    bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    return bands.select("node", F.xxhash64("band", "value").alias("bucket"))
+
+
+def _merged(buckets: DataFrame) -> DataFrame:
+    """``area``, ``node`` and ``centrality`` such that any two nodes of one ``bucket`` share an area.
 
     A bucket goes, whole, to the area of the lowest node that any of its members meets in any bucket.
     """
-    bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    bands = bands.select("node", F.xxhash64("band", "value").alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("lowest"))
-    met = bands.join(materialize(shared.where("n_nodes > 1")), "bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("lowest"))
+    met = buckets.join(materialize(shared.where("n_nodes > 1")), "bucket")
     met = materialize(met.withColumn("lowest", F.min("lowest").over(Window.partitionBy("node"))))
     areas = met.groupBy("bucket").agg(F.min("lowest").alias("area"))
     return skew_join(met, areas, "bucket").groupBy("area", "node").agg(F.sum("n_nodes").alias("centrality"))

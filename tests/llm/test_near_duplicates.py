@@ -12,7 +12,7 @@ from shelfrank.llm.kernels.bags import shingle_bags, signatures
 from shelfrank.llm.near_duplicates import NearDuplicates
 from tests.llm import brute
 from tests.llm.corpora import DOCS, ODD_TEXTS, docs_of, edited, prose, texts_in, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, rows, stop_at_call
 
 
 @pytest.mark.parametrize(
@@ -54,6 +54,14 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_docs):
     assert found == [(doc_id, leader, doc_id == leader) for doc_id, leader in expected.items()]
 
 
+def test_pairs_under_a_widespread_passage_need_no_comparison_across_blocks(spark, monkeypatch):
+    originals = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 101)]
+    texts = originals + [edited(text, seed, 1) for seed, text in enumerate(originals)]
+    stop_at_call(monkeypatch, NearDuplicates, "_compare_across_blocks")
+    found = NearDuplicates(block_docs=8).classes(docs_of(spark, texts)).select("doc_id", "class_id")
+    assert rows(found) == [(doc_id, doc_id % 100) for doc_id in range(200)]
+
+
 def test_one_row_of_each_class_stays_despite_repeated_rows_null_ids_and_clashing_columns(spark):
     one, other = prose(0, 100), prose(1, 100)
     records = [(1, one), (1, one), (2, edited(one, 0, 1)), (1, "another text"), (None, other), (3, other), (4, None)]
