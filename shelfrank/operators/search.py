@@ -25,23 +25,37 @@ from shelfrank.operators.scoring import Scorer, Vectors, as_ranks, merge_shortli
 from shelfrank.operators.tiles import per_tile
 from shelfrank.sources.scratch import materialize
 
-# The centres and the per-cell counts are the only things that leave the executors; this bounds them.
-MAX_CELLS = 4096
-
 VECTORS_PER_CELL_BLOCK = 65_536
 
 _CLUSTERING_PASSES = 2
-_CALIBRATION_QUERIES = 1000
 _PROBES_PER_TASK = 500_000
 
 
-def approximate_top_items(scorer: Scorer, n: int, recall: float = 0.97, seed: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class IndexSizes:
+    """The bounds of a search. Neither leaves out a query or a candidate.
+
+    Attributes:
+        max_cells: There are as many cells as the square root of the candidates, up to this; then the cells grow
+            instead. It bounds the centres and counts, which are all that leaves the executors.
+        calibration_queries: How many queries are also searched exactly, to measure how deep all must look.
+    """
+
+    max_cells: int = 4096
+    calibration_queries: int = 1000
+
+
+def approximate_top_items(
+    scorer: Scorer, n: int, recall: float = 0.97, seed: int = 0, sizes: IndexSizes = IndexSizes()
+) -> DataFrame:
     """Like :meth:`Scorer.top_items`, but finding only about ``recall`` of the truly best items."""
-    best = approximate_top_candidates(scorer.users, scorer.items, n, recall, seed)
+    best = approximate_top_candidates(scorer.users, scorer.items, n, recall, seed, sizes)
     return best.toDF("user_id", "item_rank", "item_id", "score")
 
 
-def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, seed: int = 0) -> DataFrame:
+def similar_items(
+    items: DataFrame, width: int, n: int, recall: float = 0.97, seed: int = 0, sizes: IndexSizes = IndexSizes()
+) -> DataFrame:
     """``(item_id, item_rank, similar_item_id, cosine)``: about the ``n`` nearest other items by cosine.
 
     Args:
@@ -50,6 +64,7 @@ def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, se
         n: Neighbours per item.
         recall: The share of true neighbours to aim for.
         seed: Seed of the clustering and the calibration sample.
+        sizes: The number of cells and of calibration queries.
     """
     directions = (
         materialize(items.select("item_id", "factors"))
@@ -58,19 +73,21 @@ def similar_items(items: DataFrame, width: int, n: int, recall: float = 0.97, se
         .select("item_id", divided("factors", "norm", width).alias("vector"))
     )
     vectors = Vectors(materialize(directions), "item_id", width)
-    found = approximate_top_candidates(vectors, vectors, n + 1, recall, seed)
+    found = approximate_top_candidates(vectors, vectors, n + 1, recall, seed, sizes)
     new_rank = F.row_number().over(Window.partitionBy("query").orderBy("rank"))
     others = found.where("query != candidate").withColumn("rank", new_rank).where(F.col("rank") <= n)
     return others.toDF("item_id", "item_rank", "similar_item_id", "cosine")
 
 
-def approximate_top_candidates(queries: Vectors, candidates: Vectors, k: int, recall: float, seed: int) -> DataFrame:
+def approximate_top_candidates(
+    queries: Vectors, candidates: Vectors, k: int, recall: float, seed: int, sizes: IndexSizes = IndexSizes()
+) -> DataFrame:
     """``(query, rank, candidate, score)``: ``k`` distinct candidates per query, or all if there are fewer."""
     candidates = candidates.first_twins(k)
     if candidates.size <= k:
         return top_candidates(queries, candidates, k)
-    cells = _Cells.cluster(candidates, seed)
-    sample = replace(queries, frame=materialize(_sample(queries, _CALIBRATION_QUERIES, seed + 1)))
+    cells = _Cells.cluster(candidates, sizes.max_cells, seed)
+    sample = replace(queries, frame=materialize(_sample(queries, sizes.calibration_queries, seed + 1)))
     depth = max(k, cells.depth_needed(sample, top_candidates(sample, candidates, k), recall))
     return as_ranks(merge_shortlists(cells.search(queries, depth, k, shortlist_schema(queries, candidates)), k))
 
@@ -90,11 +107,11 @@ class _Cells:
     sizes: np.ndarray
 
     @classmethod
-    def cluster(cls, candidates: Vectors, seed: int) -> _Cells:
+    def cluster(cls, candidates: Vectors, max_cells: int, seed: int) -> _Cells:
         """A few passes of k-means, started from a sample that doesn't depend on partitioning."""
         rows = candidates.named("candidate")
         schema = f"candidate {candidates.key_type}, vector array<double>, cell int"
-        n_cells = min(math.isqrt(candidates.size), MAX_CELLS)
+        n_cells = min(math.isqrt(candidates.size), max_cells)
         centres = to_matrix(_sample(candidates, n_cells, seed).toArrow()["vector"])
         for _ in range(_CLUSTERING_PASSES):
             totals = (
