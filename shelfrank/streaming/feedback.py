@@ -58,8 +58,8 @@ def stream_recent_orders(
     Orders stop counting as ``now`` moves on, be it between calls or, while polling, at each midnight. The table then
     equals that of a fresh run.
     """
-    shop = Shop(spark, source, settings)
-    cache = _OrderCache(output_folder(spark, output_dir), materialize(shop.members), Calendar(shop.settings))
+    shop, calendar = Shop(spark, source, settings), Calendar.of(settings, poll_seconds)
+    cache = _OrderCache(output_folder(spark, output_dir), materialize(shop.members), calendar)
     lines = shop.own_stream("order_lines").select("customer_id", "item_id", "order_id", "ordered_at")
 
     def expire() -> None:

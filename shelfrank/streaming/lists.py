@@ -23,8 +23,9 @@ class Edition(NamedTuple):
 class LiveLists:
     """Follows the shop's model folder, its snapshots and the calendar. Only complete publications are ever seen."""
 
-    def __init__(self, shop: Shop) -> None:
-        self._shop, self._calendar, self._table = shop, Calendar(shop.settings), ScratchTable(shop.spark)
+    def __init__(self, shop: Shop, poll_seconds: int | None) -> None:
+        self._shop, self._table = shop, ScratchTable(shop.spark)
+        self._calendar = Calendar.of(shop.settings, poll_seconds)
         self._basis: tuple | None = None
         self._edition: Edition | None = None
 

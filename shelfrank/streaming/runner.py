@@ -1,7 +1,7 @@
 """Run a stream into stored tables so that a restart loses and doubles nothing."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,19 @@ _BEFORE_FIRST_BATCH = -1
 
 @dataclass(frozen=True)
 class Calendar:
-    """Moves the ``now`` of a running stream on by a day at each midnight."""
+    """Moves the ``now`` of a stream that keeps polling on by a day at each midnight."""
 
     settings: Settings
-    started_on: date = field(default_factory=date.today)
+    started_on: date | None
+
+    @classmethod
+    def of(cls, settings: Settings, poll_seconds: int | None) -> "Calendar":
+        """The calendar of a stream that starts now. It stands still if the stream doesn't poll."""
+        return cls(settings.pinned(), None if poll_seconds is None else date.today())
 
     def today(self) -> Settings:
         """The settings that hold today."""
-        return self.settings.pinned(days_later=(date.today() - self.started_on).days)
+        return self.settings.pinned((date.today() - self.started_on).days) if self.started_on else self.settings
 
 
 @dataclass(frozen=True)

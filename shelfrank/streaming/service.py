@@ -50,7 +50,7 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Answer each request once as it arrives, however often it is logged, and log the bad ones."""
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    lists = LiveLists(shop)
+    lists = LiveLists(shop, poll_seconds)
     answers, errors = StoredTable(spark, folder / "live_answers"), StoredTable(spark, folder / "live_bad_requests")
 
     def handle(batch: MicroBatch) -> None:
@@ -71,12 +71,14 @@ def stream_served_lists(
 ) -> DataFrame:
     """Serve each request once under the model and the order cache published by then, and log what it was served."""
     shop, log = Shop(spark, source, settings), StoredTable(spark, output_folder(spark, output_dir) / "served_lists")
-    return for_each_batch(_parsed_requests(shop), partial(_serve, LiveLists(shop), log), log, poll_seconds)
+    serve = partial(_serve, LiveLists(shop, poll_seconds), log)
+    return for_each_batch(_parsed_requests(shop), serve, log, poll_seconds)
 
 
 def start_serving(arriving: DataFrame, shop: Shop, log: StoredTable, poll_seconds: int = 0) -> StreamingQuery:
     """Do the work of :func:`stream_served_lists` for any stream of requests, until the returned query is stopped."""
-    return start_batches(requests.parse(arriving), partial(_serve, LiveLists(shop), log), log, poll_seconds)
+    serve = partial(_serve, LiveLists(shop, poll_seconds), log)
+    return start_batches(requests.parse(arriving), serve, log, poll_seconds)
 
 
 def _serve(lists: LiveLists, log: StoredTable, batch: MicroBatch) -> None:
@@ -95,7 +97,7 @@ def stream_request_health(
 ) -> DataFrame:
     """Count requests, bad requests, unknown users and empty answers for each clock hour."""
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    lists, counted = LiveLists(shop), StoredTable(spark, folder / "counted_requests")
+    lists, counted = LiveLists(shop, poll_seconds), StoredTable(spark, folder / "counted_requests")
     table = StoredTable(spark, folder / "request_health", key=["hour_start"])
 
     def handle(batch: MicroBatch) -> None:
