@@ -24,7 +24,7 @@ from shelfrank.functions.vectors import vector_sum
 from shelfrank.kernels.warp import GRAIN, LocalPass, train_tile
 from shelfrank.operators.joins import skew_join
 from shelfrank.operators.tiles import per_tile
-from shelfrank.sources.scratch import iterate, materialize
+from shelfrank.sources.scratch import iterate
 from shelfrank.training.model import ROW_KEY, Design, FactorModel
 from shelfrank.training.params import Params
 from shelfrank.training.sharding import ROW_KEY_SQL, Sharding, Tiles
