@@ -31,8 +31,9 @@ def test_each_stage_takes_effect_on_its_own_input(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, sample_dir, stage):
-    records = [(-number, text, None, None, None) for number, text in enumerate([*ODD_TEXTS, prose(0, 50_000)], 1)]
-    records += [(None, "a text without an id", "en", "web", 0)] * 2
+    texts = [*ODD_TEXTS, prose(0, 50_000)]
+    records = [(-number, text, None, None, None if text is None else len(text)) for number, text in enumerate(texts, 1)]
+    records += [(None, "a text without an id", "en", "web", 20)] * 2
     result = stage(spark, with_clashing_columns(frame(spark, records, DOCUMENTS), "n_lines"), sample_dir)
     assert tuple(result.columns[:5]) == DOCUMENT_COLUMNS and result.columns[5:] in ([], ["copy"])
     assert {records[-1]} <= {tuple(row[:5]) for row in result.collect()} <= set(records)
