@@ -1,36 +1,52 @@
 """Counting byte-pair tokens without making them."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
-Ranks = Mapping[tuple[str, str], int]
+# Per symbol the rank of its merge with each symbol that may follow it, and per rank the symbol that the merge makes.
+MergeTable = tuple[list[dict[int, int]], list[int]]
 
+# A byte is spelled as one character below this, whose code is its symbol. Symbol 0 merges with nothing.
+_FIRST_MERGED = 512
 
-def count_merges(piece: str, ranks: Ranks) -> int:
+
+def merge_table(pairs: Sequence[Sequence[str]]) -> MergeTable:
+    """Number the symbols of merges that are listed by rank."""
+    symbols = {chr(code): code for code in range(_FIRST_MERGED)}
+    numbered = [[symbols.setdefault(text, len(symbols)) for text in (*pair, "".join(pair))] for pair in pairs]
+    ranks: list[dict[int, int]] = [{} for _ in symbols]
+    for rank, (left, right, _) in enumerate(numbered):
+        ranks[left][right] = rank
+    return ranks, [merged for *_, merged in numbered]
+
+
+def count_merges(piece: str, table: MergeTable) -> int:
     """How many merges byte-pair encoding makes in a piece whose characters are the initial symbols.
 
     The symbols form a doubly linked list, and their adjacent pairs a heap by rank and position. Entries that a
     merge has made stale are skipped when they come up, so a piece of n symbols takes O(n log n) steps.
     """
-    rank_of = ranks.get
-    heap = [(rank, left) for left, rank in enumerate(map(rank_of, zip(piece, piece[1:]))) if rank is not None]
-    heapify(heap)
+    ranks, products = table
     # The extra last node lies both after the end and, as index -1, before the start.
-    symbols = [*piece, None]
-    after, before = list(range(1, len(piece) + 2)), list(range(-1, len(piece)))
+    symbols = [*map(ord, piece), 0]
+    after, before = [*range(1, len(piece) + 2)], [*range(-1, len(piece))]
+    pair_ranks = [ranks[left].get(right) for left, right in zip(symbols, [*symbols[1:], 0])]
+    heap = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
+    heapify(heap)
     merges = 0
     while heap:
         rank, left = heappop(heap)
-        right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if pair_ranks[left] != rank:
             continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
         merges += 1
-        if (rank := rank_of((symbols[previous], merged))) is not None:
+        merged = symbols[left] = products[rank]
+        previous, right = before[left], after[left]
+        following = after[left] = after[right]
+        before[following], pair_ranks[right] = left, None
+        rank = pair_ranks[previous] = ranks[symbols[previous]].get(merged)
+        if rank is not None:
             heappush(heap, (rank, previous))
-        if (rank := rank_of((merged, symbols[following]))) is not None:
+        rank = pair_ranks[left] = ranks[merged].get(symbols[following])
+        if rank is not None:
             heappush(heap, (rank, left))
     return merges

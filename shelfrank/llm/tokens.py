@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfrank.llm.kernels.byte_pairs import Ranks, count_merges
+from shelfrank.llm.kernels.byte_pairs import MergeTable, count_merges, merge_table
 from shelfrank.llm.kernels.text import as_strings, slices
 from shelfrank.sources.paths import PathLike, SharedPath
 
@@ -45,17 +45,17 @@ def count_tokens(docs: DataFrame, tokenizer: PathLike | None = None) -> DataFram
         ValueError: If the file describes anything but plain byte-level BPE.
     """
     path = tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).absolute().as_uri()
-    ranks, specials = _load(docs.sparkSession, path)
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    merges, specials = _load(docs.sparkSession, path)
+    shared_merges = docs.sparkSession.sparkContext.broadcast(merges)
     special_pattern = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
 
     @F.arrow_udf("long")
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, pieces_of = shared_ranks.value, ByteLevel(add_prefix_space=False).pre_tokenize_str
+        table, pieces_of = shared_merges.value, ByteLevel(add_prefix_space=False).pre_tokenize_str
         between_specials, words_of = regex.compile(special_pattern).split, regex.compile(_WORD).findall
 
         def count_piece(piece: str) -> int:
-            return len(piece) - count_merges(piece, ranks)
+            return len(piece) - count_merges(piece, table)
 
         def count_word(word: str, count: Callable[[str], int] = count_piece) -> int:
             return sum([count(piece) for piece, _ in pieces_of(word)])
@@ -75,7 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer: PathLike | None = None) -> DataFram
     return docs.withColumn("n_tokens", token_counts("text"))
 
 
-def _load(spark: SparkSession, path: PathLike) -> tuple[Ranks, list[str]]:
+def _load(spark: SparkSession, path: PathLike) -> tuple[MergeTable, list[str]]:
     """The rank of each pair that can merge, and the strings of the special tokens."""
     spec = json.loads(SharedPath.of(spark, path).read_text())
     model, cutter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
@@ -88,5 +88,5 @@ def _load(spark: SparkSession, path: PathLike) -> tuple[Ranks, list[str]]:
     ]
     if model.get("type") != "BPE" or cutter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return {tuple(pair): rank for rank, pair in enumerate(pairs)}, [token["content"] for token in added]
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    return merge_table(pairs), [token["content"] for token in added]

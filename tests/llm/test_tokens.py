@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfrank.llm import jobs
-from shelfrank.llm.kernels.byte_pairs import count_merges
+from shelfrank.llm.kernels.byte_pairs import count_merges, merge_table
 from shelfrank.llm.tokens import DEFAULT_TOKENIZER, count_tokens
 from tests.llm.corpora import DOCS, ODD_TEXTS, docs_of, prose, texts_in, with_clashing_columns
 from tests.support import frame, plan_of, rows
@@ -32,7 +32,7 @@ def test_the_heap_merges_like_a_scan_for_the_lowest_rank(piece, pairs):
     while found := [(ranks[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]:
         at = min(found)[1]
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    assert len(piece) - count_merges(piece, ranks) == len(symbols)
+    assert len(piece) - count_merges(piece, merge_table(pairs)) == len(symbols)
 
 
 def test_odd_random_and_very_long_texts(spark, library_count):
