@@ -164,14 +164,14 @@ class NearDuplicates:
         """
         numerator, denominator = as_ratio(self.threshold).as_integer_ratio()
         held = bags.select("node", F.size("elements").cast("long").alias("size"), "elements")
-        held = held.select("node", "size", F.explode("elements").alias("bucket"))
-        shared = held.groupBy("bucket").agg(F.count("*").alias("n_holders"), F.min("size").alias("smallest"))
-        rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")).cast("long")
+        held = held.select("node", "size", F.explode("elements").alias("element"))
+        shared = held.groupBy("element").agg(F.count("*").alias("n_holders"), F.min("size").alias("smallest"))
+        rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "element")).cast("long")
         return materialize(
-            skew_join(held, shared.where("n_holders > 1"), "bucket")
+            skew_join(held, shared.where("n_holders > 1"), "element")
             .withColumn("rest", rest)
             .where(f"rest * {denominator} >= (size + greatest(smallest, rest) - rest) * {numerator}")
-            .select("node", "bucket")
+            .selectExpr("node", "element AS bucket")
         )
 
 
