@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import bind, map_texts, matching, row_key
+from shelfrank.llm.frames import bind, map_texts, matching, row_key, small_batches
 from shelfrank.llm.kernels.winnowing import FILTER_SHIFTS, item_fingerprints, suspect_fingerprints
 from shelfrank.operators.joins import skew_join
 from shelfrank.sources.scratch import materialize
@@ -68,7 +68,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(per_length.values())))
 
     winnowed = map_texts(lambda texts: suspect_fingerprints(texts, lengths, gram, bloom.value), _WINNOWED)
-    suspects = materialize(docs.select(row_key().alias("key"), winnowed.alias("found")).select("key", "found.*"))
+    with small_batches(docs.sparkSession):
+        suspects = materialize(docs.select(row_key().alias("key"), winnowed.alias("found")).select("key", "found.*"))
     known = items.select("fingerprint").distinct()
     shared = skew_join(suspects.select("key", F.inline("fingerprints")), known, "fingerprint", "left_semi")
 

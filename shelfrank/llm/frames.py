@@ -1,16 +1,19 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import draw
 from shelfrank.llm.kernels.text import slices
 from shelfrank.operators.joins import fits_broadcast
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def row_key() -> Column:
     """What identifies a document even if its id is null or used twice: the id and a hash of the text."""
@@ -43,6 +46,22 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     return apply_kernel(text)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send texts to Python 2 MB at a time, unless the session has a setting of its own.
+
+    Executors and their workers keep several buffers of a batch's size outside the heap, also after the job.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, "2m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
+
+
 def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str) -> DataFrame:
     """Each document as one struct ``row``, where no name can clash, beside the row of ``facts`` with its ``key``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import as_ratio, bucket
 from shelfrank.llm.components import component_roots
-from shelfrank.llm.frames import map_texts, matching, row_key, unpack, with_facts
+from shelfrank.llm.frames import map_texts, matching, row_key, small_batches, unpack, with_facts
 from shelfrank.llm.kernels.bags import join_similar, occurrences, sketch
 from shelfrank.operators.joins import skew_join
 from shelfrank.sources.scratch import materialize
@@ -80,9 +80,10 @@ class NearDuplicates:
         """The ``key`` of each row, and that of its class's ``leader``."""
         kernel = partial(sketch, width=self.shingle_words, n_bands=self.n_bands, band_slots=self.band_slots)
         sketched = docs.select(row_key().alias("key"), map_texts(kernel, _SKETCH).alias("sketch"))
-        sketches = materialize(sketched.select("key", "sketch.*"))
-        nodes = _distinct_bags(sketches)
-        roots = component_roots(self._verified_links(docs, nodes))
+        with small_batches(docs.sparkSession):
+            sketches = materialize(sketched.select("key", "sketch.*"))
+            nodes = _distinct_bags(sketches)
+            roots = component_roots(self._verified_links(docs, nodes))
 
         root_keys = nodes.selectExpr("node AS root", "key AS root_key")
         led = nodes.join(skew_join(roots, root_keys, "root"), "node", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import draw
-from shelfrank.llm.frames import map_texts, matching, row_key, uniform
+from shelfrank.llm.frames import map_texts, matching, row_key, small_batches, uniform
 from shelfrank.llm.kernels.ngrams import hashed_features, mean_weights
 from shelfrank.llm.kernels.text import slices
 from shelfrank.operators.numbering import number_rows
@@ -66,16 +66,14 @@ class QualitySampler:
         labelled = docs.select("doc_id", "text").join(F.broadcast(self._bounded(labels)), "doc_id", "left")
         calibrates = uniform(self.seed, F.lit("calibration"), "text") < self.calibration_share
         is_target = F.coalesce("good", F.lit(False)) & ~calibrates
-        ratios = docs.sparkSession.sparkContext.broadcast(
-            self._log_ratios(labelled.select("text", is_target.alias("is_target")))
-        )
-        log_weight = map_texts(lambda texts: mean_weights(texts, ratios.value), "double") * self.passage_features
+        known = row_key().alias("key"), F.when(calibrates, F.col("good")).alias("good")
         gumbel = -F.log(-F.log(uniform(self.seed, F.lit("noise"), "key")))
-        scored = materialize(
-            labelled.select(
-                row_key().alias("key"), F.when(calibrates, F.col("good")).alias("good"), log_weight.alias("log_weight")
-            ).withColumn("score", F.col("log_weight") + gumbel)
-        )
+        with small_batches(docs.sparkSession):
+            ratios = self._log_ratios(labelled.select("text", is_target.alias("is_target")))
+            shared = docs.sparkSession.sparkContext.broadcast(ratios)
+            log_weight = map_texts(lambda texts: mean_weights(texts, shared.value), "double") * self.passage_features
+            weighed = labelled.select(*known, log_weight.alias("log_weight"))
+            scored = materialize(weighed.withColumn("score", F.col("log_weight") + gumbel))
         candidates = scored.where(F.col("score").isNotNull())
         last_place = _kth_largest(candidates, _calibrated_k(candidates) if k is None else k)
         return scored.withColumn("keep", F.coalesce(F.col("score") >= last_place, F.lit(False)))
