@@ -3,12 +3,37 @@
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+
 # Per symbol the rank of its merge with each symbol that may follow it, and per rank the symbol that the merge makes.
 MergeTable = tuple[list[dict[int, int]], list[int]]
 
 # A byte is spelled as one character below this, whose code is its symbol. Symbol 0 merges with nothing.
 _FIRST_MERGED = 512
 
+# The last byte but one of each white space character outside ASCII, in UTF-8.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+
+
+def distinct_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts where no piece of the tokenizer can go on: behind ASCII letters, and where white space begins.
+
+    Returns the distinct words, the number of each word of all texts in turn, and the bounds of the texts among these.
+    """
+    data, bounds = b"".join([b"  ", *texts]), np.cumsum([2, *map(len, texts)])
+    codes = np.frombuffer(data, np.uint8)
+    is_letter = (codes | 32) - np.uint8(ord("a")) < 26
+    earlier, last, own = codes[:-2], codes[1:-1], codes[2:]
+    after_space = (last <= 32) | np.logical_or.reduce([earlier == byte for byte in _WIDE_SPACE_BYTES])
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[2:-1] = (is_letter[1:-1] & ~is_letter[2:] & (own < 128)) | (((own == 32) | (own == 10)) & ~after_space)
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    coded = words.dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), np.searchsorted(starts, bounds)
+
 
 def merge_table(pairs: Sequence[Sequence[str]]) -> MergeTable:
     """Number the symbols of merges that are listed by rank."""

@@ -2,29 +2,26 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+import re
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfrank.llm.kernels.byte_pairs import MergeTable, count_merges, merge_table
-from shelfrank.llm.kernels.text import as_strings, slices
+from shelfrank.llm.kernels.byte_pairs import MergeTable, count_merges, distinct_words, merge_table
+from shelfrank.llm.kernels.text import as_bytes, slices
 from shelfrank.sources.paths import PathLike, SharedPath
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the counts of this many short words, and of this many of their pieces.
-_REMEMBERED_WORDS = 1 << 17
-_REMEMBERED_PIECES = 1 << 19
-_SHORT_WORD = 48
-
-# No piece of the tokenizer runs from a word into the white space behind it, so such words can be counted alone.
-_WORD = r"\s*+\S+|\s+"
+# A task remembers the counts of this many words of up to this many bytes.
+_REMEMBERED_WORDS = 1 << 19
+_SHORT_WORD = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer: PathLike | None = None) -> DataFrame:
@@ -47,30 +44,28 @@ def count_tokens(docs: DataFrame, tokenizer: PathLike | None = None) -> DataFram
     path = tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).absolute().as_uri()
     merges, specials = _load(docs.sparkSession, path)
     shared_merges = docs.sparkSession.sparkContext.broadcast(merges)
-    special_pattern = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
+    longest_first = sorted(specials, key=len, reverse=True)
+    special = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
 
     @F.arrow_udf("long")
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, pieces_of = shared_merges.value, ByteLevel(add_prefix_space=False).pre_tokenize_str
-        between_specials, words_of = regex.compile(special_pattern).split, regex.compile(_WORD).findall
-
-        def count_piece(piece: str) -> int:
-            return len(piece) - count_merges(piece, table)
-
-        def count_word(word: str, count: Callable[[str], int] = count_piece) -> int:
-            return sum([count(piece) for piece, _ in pieces_of(word)])
 
-        recall = lru_cache(_REMEMBERED_WORDS)(partial(count_word, count=lru_cache(_REMEMBERED_PIECES)(count_piece)))
+        def count_word(word: bytes) -> int:
+            pieces = pieces_of(word.decode(errors="replace"))
+            return sum([len(piece) - count_merges(piece, table) for piece, _ in pieces])
 
-        def count_plain(text: str) -> int:
-            return sum([recall(word) if len(word) <= _SHORT_WORD else count_word(word) for word in words_of(text)])
+        recall = lru_cache(_REMEMBERED_WORDS)(count_word)
 
-        def count_text(text: str) -> int:
-            parts = between_specials(text)
-            return len(parts) - 1 + sum(map(count_plain, parts))
+        def count_texts(texts: pa.Array) -> np.ndarray:
+            between_specials = [special.split(text) for text in as_bytes(texts)]
+            words, numbers, bounds = distinct_words([part for parts in between_specials for part in parts])
+            counts = np.array([recall(word) if len(word) <= _SHORT_WORD else count_word(word) for word in words], int)
+            n_parts = np.cumsum([0, *map(len, between_specials)])
+            return np.diff(np.r_[0, np.cumsum(counts[numbers])][bounds[n_parts]] + n_parts) - 1
 
-        for texts in batches:
-            yield pa.array([count_text(text) for part in slices(texts) for text in as_strings(part)], pa.int64())
+        for batch in batches:
+            yield pa.array(np.concatenate([count_texts(texts) for texts in slices(batch)]))
 
     return docs.withColumn("n_tokens", token_counts("text"))
 

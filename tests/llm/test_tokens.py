@@ -38,7 +38,7 @@ def test_the_heap_merges_like_a_scan_for_the_lowest_rank(piece, pairs):
 def test_odd_random_and_very_long_texts(spark, library_count):
     draw = random.Random(0)
     parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "'s", "'", "ll", "the", "É", "12", ".", "漢", "🙂"]
-    parts += ["<|endoftext|>", "<|endof", "\u0558", "\u0301"]
+    parts += ["<|endoftext|>", "<|endof", "\u0558", "\u0301", "\u1680", "\u2003", "\u205f", "\r", "@", "[", "Z"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(15))) for _ in range(3000)]
     texts += ["".join(chr(draw.randrange(1, 0xD800)) for _ in range(40)) for _ in range(100)]
     texts += [*ODD_TEXTS, "ab" * 50_000, " " * 50_000, prose(0, 100_000, vocabulary=5000)]
