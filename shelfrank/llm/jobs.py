@@ -36,9 +36,9 @@ def read_table(spark: SparkSession, source: SourceLike, table: str = "documents"
 
 
 def quality_labels(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """``doc_id`` and ``good``. Well-written but toxic documents are neither a target nor an example of junk."""
+    """``doc_id``, ``good`` and ``toxic``. Well-written toxic documents are neither a target nor an example of junk."""
     good = F.when(F.col("quality") == 0, False).when((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1), True)
-    return read_table(spark, source, "labels").select("doc_id", good.alias("good"))
+    return read_table(spark, source, "labels").select("doc_id", good.alias("good"), F.expr("toxic = 1 AS toxic"))
 
 
 def benchmark_contamination(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -91,7 +91,7 @@ def url_verdicts(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each document's importance weight towards those labelled good, and whether the resampling keeps it."""
+    """Each document's importance weight towards those labelled good, its toxicity, and whether to keep it."""
     return QualitySampler().sample(read_table(spark, source), quality_labels(spark, source))
 
 

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfrank.llm.kernels.text import gram_hashes, mix, words_and_symbols
+from shelfrank.llm.kernels.text import gram_hashes, mix, words, words_and_symbols
 
 
 def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -27,3 +28,22 @@ def mean_weights(texts: pa.Array, weights: np.ndarray) -> pa.Array:
     buckets, owners = hashed_features(texts, len(weights))
     counts = np.bincount(owners, minlength=len(texts))
     return pa.array(np.bincount(owners, weights[buckets], len(texts)) / np.maximum(counts, 1), mask=counts == 0)
+
+
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """Per text the hashes of its words, each once."""
+    tokens = words(texts)
+    order = np.lexsort([tokens.hashes, tokens.owners])
+    hashes, is_first = tokens.hashes[order].view(np.int64), np.ones(len(order), bool)
+    is_first[1:] = (hashes[1:] != hashes[:-1]) | (tokens.owners[1:] != tokens.owners[:-1])
+    bounds = tokens.owners[is_first].searchsorted(np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes[is_first])
+
+
+def strongest_cues(texts: pa.Array, cues: np.ndarray, weights: np.ndarray, n_cues: int) -> pa.Array:
+    """Per text the total weight of the ``n_cues`` heaviest ``cues`` in it. These are word hashes, heaviest first."""
+    tokens, width = words(texts), max(len(cues), 1)
+    numbers = pc.index_in(tokens.hashes.view(np.int64), pa.array(cues)).fill_null(-1).to_numpy()
+    owners, found = np.divmod(np.unique((tokens.owners * width + numbers)[numbers >= 0]), width)
+    counts = np.arange(len(owners)) - owners.searchsorted(owners) < n_cues
+    return pa.array(np.bincount(owners[counts], weights[found[counts]], len(texts)), pa.float64())

@@ -3,6 +3,9 @@
 Two multinomial models over hashed n-grams describe the target documents and the whole raw corpus. The ratio of a
 document's likelihoods is its importance weight. Adding Gumbel noise to the log weights and taking the top k draws k
 documents without replacement, in proportion to their weights.
+
+A few abusive words hardly move the weight of a long, well-written text. Where labels also name toxic documents, the
+same kind of ratio is therefore taken word by word, between those and the others, and a text's worst words can veto it.
 """
 
 from collections.abc import Iterator
@@ -10,16 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sampling import draw
 from shelfrank.llm.frames import map_texts, matching, row_key, small_batches, uniform
-from shelfrank.llm.kernels.ngrams import hashed_features, mean_weights
+from shelfrank.llm.kernels.ngrams import distinct_words, hashed_features, mean_weights, strongest_cues
 from shelfrank.llm.kernels.text import slices
 from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 
+# Below this log ratio, a word's lean towards toxic texts is taken for chance.
+_MIN_CUE_WEIGHT = 1.0
+
 
 @dataclass(frozen=True)
 class QualitySampler:
@@ -31,7 +39,11 @@ class QualitySampler:
         passage_features: Documents are weighed as passages of this many n-grams, so that length doesn't decide.
         max_labels: At most this many labels, chosen at random, are used and broadcast. The raw model and the
             sampling always cover all documents.
-        calibration_share: Share of the labelled texts that stay out of the target model and choose ``k``.
+        calibration_share: Share of the labelled texts that stay out of the models, and choose ``k`` and the
+            toxicity at which a text is vetoed.
+        max_cues: At most this many words, those that lean most towards toxic texts, are broadcast as cues.
+        cues_per_text: A text's toxicity is the sum of the log ratios of this many cues, its strongest. A sum over
+            all would condemn long texts for their many weak ones.
         seed: Seed of all random choices. They are hashes, so reruns and retried tasks agree.
     """
 
@@ -40,23 +52,28 @@ class QualitySampler:
     passage_features: int = 256
     max_labels: int = 500_000
     calibration_share: float = 0.3
+    max_cues: int = 10_000
+    cues_per_text: int = 2
     seed: int = 0
 
     def sample(self, docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
-        """Per row of ``docs``: ``doc_id``, ``log_weight``, ``score`` (with the noise) and whether to ``keep`` it.
+        """Per row of ``docs``: ``doc_id`` and whether to ``keep`` it, which means ``sampled`` and not ``toxic``.
+
+        The draw goes by ``score``, the ``log_weight`` with noise, and the veto by ``toxicity``.
 
         A text that is null or blank has no weight and is never kept. Repeated rows have the same noise and share
-        their fate, even if that keeps more than ``k``. Labels with a null in either column are ignored, and of
-        contradicting ones the bad one holds. Without any good label, all weights are equal. Ids may be null, other
-        columns are ignored, and no rows give no rows.
+        their fate, even if that draws more than ``k``. A null label, or one without an id, says nothing, and of
+        contradicting ones the bad or toxic one holds. Without any good label, all weights are equal; without toxic
+        and other labels, nothing is vetoed. Ids may be null, other columns are ignored, and no rows give no rows.
 
         Args:
-            docs: ``doc_id`` and ``text``, which are read twice and never shuffled.
-            labels: ``doc_id`` and a boolean ``good``, for some of the documents.
-            k: How many to keep. By default, as many as best parts the good from the bad calibration documents;
+            docs: ``doc_id`` and ``text``, which are read three times and never shuffled.
+            labels: ``doc_id``, a boolean ``good`` and optionally a boolean ``toxic``, for some of the documents.
+            k: How many to draw. By default, as many as best parts the good from the bad calibration documents;
                 all, if these aren't of both kinds.
         """
-        return self._decide(docs, labels, k).select("key.doc_id", "log_weight", "score", "keep")
+        decided = self._decide(docs, labels, k)
+        return decided.select("key.doc_id", "log_weight", "score", "sampled", "toxicity", "toxic", "keep")
 
     def keep_sampled(self, docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
         """The rows of ``docs`` that :meth:`sample` keeps, with all their columns."""
@@ -66,25 +83,59 @@ class QualitySampler:
         labelled = docs.select("doc_id", "text").join(F.broadcast(self._bounded(labels)), "doc_id", "left")
         calibrates = uniform(self.seed, F.lit("calibration"), "text") < self.calibration_share
         is_target = F.coalesce("good", F.lit(False)) & ~calibrates
-        known = row_key().alias("key"), F.when(calibrates, F.col("good")).alias("good")
+        known = row_key().alias("key"), *(F.when(calibrates, F.col(name)).alias(name) for name in ("good", "harmless"))
         gumbel = -F.log(-F.log(uniform(self.seed, F.lit("noise"), "key")))
         with small_batches(docs.sparkSession):
             ratios = self._log_ratios(labelled.select("text", is_target.alias("is_target")))
-            shared = docs.sparkSession.sparkContext.broadcast(ratios)
-            log_weight = map_texts(lambda texts: mean_weights(texts, shared.value), "double") * self.passage_features
-            weighed = labelled.select(*known, log_weight.alias("log_weight"))
+            cues = self._toxic_cues(labelled.where(F.col("harmless").isNotNull() & ~calibrates))
+            models = docs.sparkSession.sparkContext.broadcast((ratios, *cues))
+            weighed = labelled.select(*known, self._weights(models).alias("weights"))
+            weighed = weighed.select("key", "good", "harmless", "weights.*")
             scored = materialize(weighed.withColumn("score", F.col("log_weight") + gumbel))
-        candidates = scored.where(F.col("score").isNotNull())
-        last_place = _kth_largest(candidates, _calibrated_k(candidates) if k is None else k)
-        return scored.withColumn("keep", F.coalesce(F.col("score") >= last_place, F.lit(False)))
+        score, mildness = F.col("score"), -F.col("toxicity")
+        candidates = scored.where(score.isNotNull())
+        if k is None:
+            k = candidates.where(score > _best_cut(candidates, score, "good")).count()
+        sampled = F.coalesce(score >= _kth_largest(candidates, k), F.lit(False))
+        toxic = mildness < _best_cut(scored, mildness, "harmless")
+        return scored.withColumns({"sampled": sampled, "toxic": toxic, "keep": sampled & ~toxic})
+
+    def _weights(self, models: Broadcast) -> Column:
+        """A text's ``log_weight`` and ``toxicity``, from one trip to Python."""
+
+        def weigh(texts: pa.Array) -> pa.Array:
+            ratios, cues, cue_weights = models.value
+            log_weight = pc.multiply(mean_weights(texts, ratios), float(self.passage_features))
+            toxicity = strongest_cues(texts, cues, cue_weights, self.cues_per_text)
+            return pa.StructArray.from_arrays([log_weight, toxicity], ["log_weight", "toxicity"])
+
+        return map_texts(weigh, "log_weight double, toxicity double")
 
     def _bounded(self, labels: DataFrame) -> DataFrame:
-        labels = labels.select("doc_id", "good").dropna()
-        labels = materialize(labels.groupBy("doc_id").agg(F.min("good").alias("good")))
+        """``doc_id``, ``good`` and ``harmless`` of at most ``max_labels`` documents."""
+        harmless = ~F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("boolean")
+        labels = labels.groupBy("doc_id").agg(F.min("good").alias("good"), F.min(harmless).alias("harmless"))
+        labels = materialize(labels.where("doc_id IS NOT NULL AND coalesce(good, harmless) IS NOT NULL"))
         if labels.count() <= self.max_labels:
             return labels
         shuffled = number_rows(labels.withColumn("turn", draw(self.seed, "doc_id")), ["turn", "doc_id"], "number").rows
-        return shuffled.where(F.col("number") < self.max_labels).select("doc_id", "good")
+        return shuffled.where(F.col("number") < self.max_labels).select(labels.columns)
+
+    def _toxic_cues(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words that stand mostly in toxic texts, and their log ratios, strongest first.
+
+        These are whole 64-bit hashes. With buckets, one harmless word in a cue's bucket would veto its text.
+        """
+        held = texts.select("harmless", F.explode(map_texts(distinct_words, "array<bigint>")).alias("word"))
+        sides = F.expr("count_if(NOT harmless) AS n_toxic"), F.expr("count_if(harmless) AS n_harmless")
+        counts = materialize(held.groupBy("word").agg(*sides))
+        odds = counts.selectExpr("try_divide(sum(n_toxic), sum(n_harmless))").first()[0] or 0.0
+        weight = F.log((F.col("n_toxic") + self.smoothing) / (F.col("n_harmless") * odds + self.smoothing))
+        cues = counts.where("n_toxic > n_harmless").select("word", weight.alias("weight"))
+        cues = cues.where(F.col("weight") >= _MIN_CUE_WEIGHT).withColumn("weakness", -F.col("weight"))
+        ranked = number_rows(cues, ["weakness", "word"], "rank").rows
+        strongest = ranked.where(F.col("rank") < self.max_cues).toArrow().sort_by("rank")
+        return strongest["word"].to_numpy(), strongest["weight"].to_numpy()
 
     def _log_ratios(self, texts: DataFrame) -> np.ndarray:
         """Per bucket, the log of its probability in the target texts over that in all texts."""
@@ -113,23 +164,25 @@ class QualitySampler:
         return ratios
 
 
-def _calibrated_k(scored: DataFrame) -> int:
-    """The number of scores above the cut that misjudges the fewest calibration documents."""
+def _best_cut(scored: DataFrame, merit: Column, label: str) -> float:
+    """The ``merit`` above which to expect a true ``label``, so that the fewest calibration documents are misjudged.
+
+    It never parts equal values, and is minus infinity unless some cut does better than accepting all.
+    """
     known = (
-        scored.where(F.col("good").isNotNull())
-        .groupBy("key.doc_id", "good")
-        .agg(F.min("score").alias("score"))
-        .select("score", "good")
+        scored.where(F.col(label).isNotNull())
+        .groupBy("key.doc_id", label)
+        .agg(F.min(merit).alias("merit"))
+        .select("merit", label)
         .toArrow()
-        .sort_by("score")
+        .sort_by("merit")
     )
-    scores, good = known["score"].to_numpy(), known["good"].to_numpy()
-    if good.all() or not good.any():
-        return scored.count()
-    gains = np.cumsum(np.where(good, -1, 1))[:-1]
+    merits, wanted = known["merit"].to_numpy(), known[label].to_numpy()
+    if wanted.all() or not wanted.any():
+        return -np.inf
+    gains = np.cumsum(np.where(wanted, -1, 1))[:-1] * (merits[:-1] < merits[1:])
     best = gains.argmax()
-    cut = scores[best : best + 2].mean() if gains[best] > 0 else -np.inf
-    return scored.where(F.col("score") > float(cut)).count()
+    return float(merits[best : best + 2].mean()) if gains[best] > 0 else -np.inf
 
 
 def _kth_largest(scored: DataFrame, k: int) -> float:

@@ -25,7 +25,7 @@ Stage = Callable[[SparkSession, DataFrame, SourceLike], DataFrame]
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, source: SourceLike) -> DataFrame:
-    """The documents that importance resampling towards the source's good ``labels`` keeps. Null and blank texts go."""
+    """What importance resampling towards the source's good ``labels`` keeps. Toxic, null and blank texts go."""
     return QualitySampler().keep_sampled(docs.select(*DOCUMENT_COLUMNS), quality_labels(spark, source))
 
 

@@ -17,8 +17,10 @@ def test_each_stage_takes_effect_on_its_own_input(spark, sample_dir, tmp_path):
     assert all(tuple(table.columns) == DOCUMENT_COLUMNS for table in stored)
     good, cleaned, unique, safe = (dict(table.select("doc_id", "text").collect()) for table in stored)
 
-    labels = corpus_sql(sample_dir, "SELECT doc_id, quality FROM labels")
+    labels = corpus_sql(sample_dir, "SELECT doc_id, quality FROM labels WHERE quality = 0 OR toxic = 0")
     assert sum((doc_id in good) == quality for doc_id, quality in labels) > 0.98 * len(labels)
+    toxic = corpus_sql(sample_dir, "SELECT doc_id FROM labels WHERE quality = 1 AND toxic = 1")
+    assert sum(doc_id in good for (doc_id,) in toxic) <= 0.5 * len(toxic)
     assert cleaned == brute.without_repeated_lines(good) != good
     assert unique == {leader: cleaned[leader] for leader in brute.near_duplicate_classes(cleaned).values()} != cleaned
     items = corpus_sql(sample_dir, "SELECT item_id, text FROM benchmark")

@@ -1,12 +1,15 @@
 """Importance resampling keeps what resembles the target, and samples in proportion to the weights."""
 
 import math
+from collections import Counter
+from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from shelfrank.llm import jobs
 from shelfrank.llm.quality import QualitySampler
-from tests.llm.corpora import DOCS, ODD_TEXTS, corpus_sql, docs_of, prose, with_clashing_columns
+from tests.llm.corpora import DOCS, ODD_TEXTS, corpus_sql, docs_of, prose, with_clashing_columns, words_of
 from tests.support import frame, rows
 
 
@@ -14,6 +17,15 @@ def labels_of(spark, records):
     return spark.createDataFrame(list(records), "doc_id bigint, good boolean")
 
 
+def toxic_labels_of(spark, records):
+    return spark.createDataFrame(list(records), "doc_id bigint, good boolean, toxic boolean")
+
+
+def with_insults(text: str, number: int) -> str:
+    """The text with two of five stand-ins for insults, made up for the test."""
+    return f"{text} Rude{number % 5}, rude{(number + 1) % 5}!"
+
+
 def text_of(number: int) -> str:
     """Every fourth text is junk, spoiled on purpose for the test."""
     words = prose(number, 80, vocabulary=30).split()
@@ -54,9 +66,56 @@ def test_empty_tables_and_extreme_k(spark):
     assert [sampler.keep_sampled(docs, none, k).count() for k in (0, 5)] == [0, 2]
 
 
+def test_two_insults_veto_a_text_of_any_length_and_clean_texts_stay(spark):
+    clean = [prose(number, 80 if number < 400 else 200_000, vocabulary=3000) for number in range(402)]
+    docs = docs_of(spark, [text if number % 8 else with_insults(text, number) for number, text in enumerate(clean)])
+    labels = toxic_labels_of(spark, ((n, True if n % 8 else None, n % 8 == 0) for n in range(300)))
+    judged = QualitySampler().sample(docs, labels).collect()
+    assert all(row.sampled and row.toxic == (row.doc_id % 8 == 0) != row.keep for row in judged)
+    assert rows(QualitySampler().keep_sampled(docs.repartition(3), labels)) == rows(docs.where("doc_id % 8 > 0"))
+
+
+@pytest.mark.parametrize("max_cues", [1, 100])
+def test_toxicity_equals_brute_force(spark, max_cues):
+    texts = [prose(n, 30, vocabulary=200) if n % 3 else with_insults(f"foul foul w{n}", n) for n in range(90)]
+    labels = [(n, None, n % 3 == 0) for n in range(90)] + [(0, True, False), (None, True, True), (90, None, None)]
+    toxic, overall = (Counter(word for text in part for word in set(words_of(text))) for part in (texts[::3], texts))
+    harmless, texts = overall - toxic, [*texts, *ODD_TEXTS, "rude1 rude1", "rude1 rude2 rude3"]
+    odds = toxic.total() / harmless.total()
+    ratios = Counter({word: math.log((n + 2) / (harmless[word] * odds + 2)) for word, n in toxic.items()})
+    cues = {word: ratio for word, ratio in ratios.most_common(max_cues) if ratio >= 1}
+    expected = [sum(sorted(cues.get(word, 0) for word in set(words_of(text)))[-2:]) for text in texts]
+
+    sampler = QualitySampler(calibration_share=0, max_cues=max_cues)
+    judged = sorted(sampler.sample(docs_of(spark, texts), toxic_labels_of(spark, labels)).collect())
+    assert [row.toxicity for row in judged] == pytest.approx(expected) and any(expected)
+    assert not any(row.toxic for row in judged)
+
+
+@pytest.mark.parametrize("every", [1, 10])
+def test_toxic_labels_that_no_word_explains_veto_nothing(spark, every):
+    docs = docs_of(spark, [prose(number, 40, vocabulary=100) for number in range(200)])
+    labels = toxic_labels_of(spark, ((n, True, n % every == 0) for n in range(200)))
+    assert QualitySampler().keep_sampled(with_clashing_columns(docs, "toxic", "harmless"), labels).count() == 200
+
+
 def test_held_out_labels_are_matched(spark, sample_dir):
     labels = jobs.quality_labels(spark, sample_dir).where("doc_id % 2 = 0")
-    kept = dict(QualitySampler().sample(jobs.read_table(spark, sample_dir), labels).select("doc_id", "keep").collect())
+    judged = {row.doc_id: row for row in QualitySampler().sample(jobs.read_table(spark, sample_dir), labels).collect()}
+
+    def held_out(condition: str) -> list:
+        ids = corpus_sql(sample_dir, f"SELECT doc_id FROM labels WHERE doc_id % 2 = 1 AND {condition}")
+        return [judged[doc_id] for (doc_id,) in ids]
+
     for quality, least in ((1, 0.98), (0, 0.9)):
-        ids = corpus_sql(sample_dir, f"SELECT doc_id FROM labels WHERE doc_id % 2 = 1 AND quality = {quality}")
-        assert sum(kept[doc_id] == quality for (doc_id,) in ids) >= least * len(ids)
+        assert fmean(row.sampled == quality for row in held_out(f"quality = {quality}")) >= least
+    assert fmean(row.keep for row in held_out("quality = 1 AND toxic = 0")) >= 0.98
+
+
+def test_held_out_toxic_documents_are_vetoed(spark, sample_dir):
+    source = str(Path(sample_dir).with_name("sf0.1"))
+    labels = jobs.quality_labels(spark, source).where("doc_id % 5 > 0")
+    vetoed = dict(QualitySampler().sample(jobs.read_table(spark, source), labels).select("doc_id", "toxic").collect())
+    held_out = corpus_sql(source, "SELECT doc_id, toxic FROM labels WHERE doc_id % 5 = 0")
+    assert fmean(vetoed[doc_id] for doc_id, toxic in held_out if toxic) >= 0.7
+    assert fmean(vetoed[doc_id] for doc_id, toxic in held_out if not toxic) <= 0.01
