@@ -52,7 +52,8 @@ def fit_hybrid(
 ) -> DataFrame:
     """Fit the main model, which knows users by id and items by their catalog features; return its rows."""
     shop = Shop(spark, source, settings)
-    return _fit_and_save(shop, shop.holdout, shop.hybrid_design, output_dir).rows.select(ROW_COLUMNS)
+    model = shop.hybrid_trainer.fit(shop.params, settings.seed)
+    return model.save(model_folder(spark, output_dir)).rows.select(ROW_COLUMNS)
 
 
 def fit_ids_only(
@@ -92,7 +93,7 @@ def fit_warm_start(
     ``origin`` tells ``continued`` rows from ``new`` ones and from those ``kept`` untouched for lack of data.
     """
     shop = Shop(spark, source, settings)
-    saved, trainer = shop.saved_model, shop.holdout.trainer(shop.hybrid_design)
+    saved, trainer = shop.saved_model, shop.hybrid_trainer
     model = trainer.fit(_params_to_go_on(shop, epochs), settings.seed, start=saved)
     origin = F.when(F.col("saved").isNull(), "new").when(F.col("needed"), "continued").otherwise("kept")
     return (
@@ -117,7 +118,7 @@ def fit_resume_after_stop(
     goes on from the last stored epoch in the same way.
     """
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    trainer, params = shop.holdout.trainer(shop.hybrid_design), replace(shop.params, epochs=epochs)
+    trainer, params = shop.hybrid_trainer, replace(shop.params, epochs=epochs)
     ResumableFit(trainer, params, settings.seed, folder / "progress").run(stop_after)
     resumed = ResumableFit(trainer, params, settings.seed, folder / "progress")
     resumed.run().save(model_folder(spark, folder))
@@ -195,7 +196,7 @@ def promote_better_model(
     that was trained on today's test pairs has an advantage, which errs on the side of keeping it.
     """
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    trainer = shop.holdout.trainer(shop.hybrid_design)
+    trainer = shop.hybrid_trainer
     challenger = trainer.fit(shop.params, settings.seed)
     comparison = head_to_head(shop.holdout_scorer, challenger.scorer(items=trainer.items), shop.holdout.test)
     is_clear = F.coalesce(F.col("gain") > CLEAR_GAIN * F.col("standard_error"), F.lit(False))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import together
 from shelfrank.functions.documents import list_document, parse_list_document
 from shelfrank.operators import catalog, clicks, history, orders, recommend, requests
 from shelfrank.operators.clicks import PAIR
@@ -89,7 +90,8 @@ def answer_requests(
 ) -> DataFrame:
     """Answer every logged JSON request once, store the answers, and log the bad requests with their bodies."""
     shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
-    parsed = materialize(requests.parse(shop.table("predict_requests")).distinct())
+    logged = requests.parse(shop.table("predict_requests")).distinct()
+    parsed, _ = together(spark, lambda: materialize(logged), lambda: shop.scorer)
     answers = requests.answer(parsed, shop.lists(settings.answer_length, users=parsed))
     StoredTable(spark, folder / "bad_requests").overwrite(requests.error_log(parsed))
     columns = ["request_id", "user_id", "status", "items", "response"]

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import together
 from shelfrank.operators import catalog, clicks, facets, orders, recommend, splits
 from shelfrank.operators.joins import broadcast_if_small, skew_join
 from shelfrank.operators.scoring import Ban, Scorer
@@ -53,6 +55,8 @@ class Shop:
         self.spark, self.source, self.settings = spark, as_source(source), settings.pinned()
         self._tables: dict[str, DataFrame] = {}
         self._has_snapshots = settings.snapshot_dir is not None
+        self._excluded_ids: DataFrame | None = None
+        self._excluding = Lock()
 
     def with_snapshots(self, folder: PathLike | None) -> Shop:
         """The same shop as seen through the snapshots in ``folder``, or without one, straight from the sources."""
@@ -97,10 +101,14 @@ class Shop:
                 return facets.facet_counts(self.own("facet_clicks"))
         raise KeyError(f"there is no snapshot {name!r}")
 
-    @cached_property
+    @property
     def excluded_ids(self) -> DataFrame:
-        """The distinct, non-null ids of the items that stay out of training."""
-        return broadcast_if_small(materialize(catalog.excluded_ids(self.snapshot("excluded_items"))))
+        """The distinct, non-null ids of the items that stay out of training, found once for all threads."""
+        with self._excluding:
+            if self._excluded_ids is None:
+                found = materialize(catalog.excluded_ids(self.snapshot("excluded_items")))
+                self._excluded_ids = broadcast_if_small(found)
+            return self._excluded_ids
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -153,6 +161,12 @@ class Shop:
         """The standard split, without weights."""
         return Holdout(splits.holdout_tail(materialize(self.pairs), self.settings.test_fraction))
 
+    @cached_property
+    def hybrid_trainer(self) -> WarpTrainer:
+        """A trainer of the main model on the standard split. Clicks and catalog are prepared side by side."""
+        holdout, design = together(self.spark, lambda: self.holdout, lambda: self.hybrid_design)
+        return holdout.trainer(design)
+
     @cached_property
     def weighted_split(self) -> DataFrame:
         """The standard split as ``(user_id, item_id, weight, split)``."""
