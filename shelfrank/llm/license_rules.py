@@ -4,6 +4,7 @@ Patterns apply to normalised sentences: lower case, "licence" spelled "license",
 parted from digits, and one space for everything else and at both ends. "GPLv3.0" thus reads " gplv 3 0 ".
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # Kinds of terms, from the least to the most restrictive.
@@ -59,7 +60,17 @@ _NAMES = {
     "CC0-1.0": ("public_domain", "(?:cc 0|creative commons zero)"),
     "Unlicense": ("public_domain", "unlicense"),
 }
-_CREATIVE_COMMONS_VERSIONS = ("4.0", "3.0", "2.0")
+
+# What may follow a name and narrow it down, by the ending that this adds to the SPDX name.
+_CREATIVE_COMMONS_VERSIONS = {number: _version(number.replace(".", " ")) for number in ("4.0", "3.0", "2.0")}
+_GNU_OPTIONS = {
+    "or-later": "(?: 0)?(?: of the license)? or(?: at your option)?(?: any)? (?:later|newer)",
+    "only": "(?: 0)?(?: of the license)? only",
+}
+_VARIANTS = {
+    **{name: _CREATIVE_COMMONS_VERSIONS for name in _NAMES if name.startswith("CC-BY")},
+    **dict.fromkeys(("AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "GPL-3.0", "GPL-2.0", "GFDL-1.3"), _GNU_OPTIONS),
+}
 
 # What leads up to the name in a grant: a verb that isn't negated, or a label.
 _GRANT = (
@@ -68,6 +79,15 @@ _GRANT = (
     r"|spdx license identifier|(?<=^ )license(?! [a-z]+ (?:is|are|was) ))(?: [a-z0-9]+){0,12}?"
 )
 
+
+def _grant_sentences() -> Iterator[tuple[str, str]]:
+    """Each grant by name and right after it its own variants, since one sentence can name several licences."""
+    for name, (_, spelling) in _NAMES.items():
+        yield f"grant:{name}", f"{_GRANT} {spelling}"
+        for ending, wording in _VARIANTS.get(name, {}).items():
+            yield f"variant:{name}-{ending}", spelling + wording
+
+
 # The telling words of the sentences in well-known licence texts, in the order in which those texts have them.
 SENTENCES = {
     "copyright": r"copyright(?: copyright)? \d{4}",
@@ -86,11 +106,7 @@ SENTENCES = {
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "dedication": "(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "as_is": "software is provided .{0,80}as is .{0,60}warrant(?:y|ies)",
-    **{f"grant:{name}": f"{_GRANT} {spelling}" for name, (_, spelling) in _NAMES.items()},
-    **{
-        f"version:{version}": f"{_BY}(?: (?:{_NC}|{_ND}|{_SA})){{0,2}}{_version(version.replace('.', ' '))}"
-        for version in _CREATIVE_COMMONS_VERSIONS
-    },
+    **dict(_grant_sentences()),
 }
 
 # A rule uses up the sentences that it matches, so longer rules stand before those that are part of them.
@@ -105,10 +121,9 @@ RULES = (
     Rule("Zlib", "permissive", ("zlib_grant", "zlib_origin")),
     Rule("Unlicense", "public_domain", ("unencumbered", "dedication")),
     *(
-        Rule(f"{name}-{version}", category, (f"grant:{name}", f"version:{version}"))
+        Rule(f"{name}-{ending}", category, (f"grant:{name}", f"variant:{name}-{ending}"))
         for name, (category, _) in _NAMES.items()
-        if name.startswith("CC-BY")
-        for version in _CREATIVE_COMMONS_VERSIONS
+        for ending in _VARIANTS.get(name, {})
     ),
     *(Rule(name, category, (f"grant:{name}",)) for name, (category, _) in _NAMES.items()),
     Rule("Public-Domain", "public_domain", ("dedication",)),

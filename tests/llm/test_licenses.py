@@ -32,7 +32,13 @@ CASES = {
     ' * Licensed under the Apache\n * Licence, Version 2.0 (the "License");': ["Apache-2.0"],
     "no full stop here\nThis work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
     "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"
-    " by the Free Software Foundation; either version 2.1 of the License, or any later version.": ["LGPL-2.1"],
+    " by the Free Software Foundation; either version 2.1 of the License,"
+    " or any later version.": ["LGPL-2.1-or-later"],
+    "Licensed under the GPL, version 3 or (at your option) any later version.": ["GPL-3.0-or-later"],
+    "SPDX-License-Identifier: GPL-2.0-only OR MIT": ["GPL-2.0-only", "MIT"],
+    "SPDX-License-Identifier: LGPL-3.0-only OR GPL-2.0-or-later": ["LGPL-3.0-only", "GPL-2.0-or-later"],
+    "Licensed under CC BY-SA 4.0 and CC BY 3.0.": ["CC-BY-SA-4.0", "CC-BY-3.0"],
+    "Licensed under CC BY 4.0 or CC0.": ["CC-BY-4.0", "CC0-1.0"],
     "Distributed under GPLv2.": ["GPL-2.0"],
     "Released under the GPL.": ["GPL-1.0-or-later"],
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
