@@ -4,7 +4,6 @@ Each first builds its table as of the previous period if the output folder doesn
 update again leaves the table's rows as they are.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from shelfrank.functions.times import moment
 from shelfrank.operators import changes, clicks, matrices, orders, recommend
 from shelfrank.operators.catalog import without_excluded
 from shelfrank.operators.clicks import PAIR
+from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.operators.numbering import number_rows
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import DEFAULTS, Settings
@@ -77,36 +77,56 @@ def extend_indexes(
 ) -> DataFrame:
     """Append new users and items to the stored dictionaries, so that old numbers and matrices stay valid.
 
-    Missing dictionaries are first built from the clicks loaded more than ``days`` days ago.
+    Missing dictionaries are first built from the clicks loaded more than ``days`` days ago. An extension reads the
+    loads of the last ``days`` days, or since the last run if runs were missed. Older loads are read again only when
+    the catalog has stopped excluding an item.
     """
     settings = settings.pinned()
-    shop, folder = Shop(spark, source, settings), output_folder(spark, output_dir)
+    shop, folder, since = Shop(spark, source, settings), output_folder(spark, output_dir), settings.days_ago(days)
     loads, excluded = shop.own("search_clicks"), shop.excluded_ids
-    earlier = loads.where(F.col("loaded_at") < moment(settings.days_ago(days)))
+    is_recent = F.col("loaded_at") >= moment(since)
+    left_out = StoredTable(spark, folder / "unindexed_items", key=["item_id"])
+    unseen = _unindexed_clicks(loads, excluded, left_out, since) if left_out.exists() else loads
     sides = {
         "user": (clicks.clicking_users, matrices.USER_ORDER),
         "item": (clicks.clicked_items, matrices.ITEM_ORDER),
     }
 
     def extend(side: str) -> DataFrame:
-        entities, order = sides[side]
-        table = StoredTable(spark, folder / f"{side}_index")
-        _extend_index(table, entities(earlier, excluded), entities(loads, excluded), side, order, settings.now)
+        (entities, order), key, number = sides[side], f"{side}_id", f"{side}_idx"
+        table, arrivals = StoredTable(spark, folder / f"{side}_index"), unseen
+        if not table.exists():
+            first = number_rows(entities(loads.where(~is_recent), excluded), order, number).rows
+            table.overwrite(first.withColumn("added_at", F.expr(_NEVER)))
+            arrivals = loads.where(is_recent)
+        additions = matrices.index_additions(table.read(), entities(arrivals, excluded), key, number, order)
+        table.append(additions.withColumn("added_at", moment(settings.now)))
         is_new = F.col("added_at").eqNullSafe(moment(settings.now))
-        entries = table.read().select(F.lit(side), f"{side}_id", f"{side}_idx", is_new)
-        return entries.toDF("side", "entity_id", "idx", "is_new")
+        return table.read().select(F.lit(side), key, number, is_new).toDF("side", "entity_id", "idx", "is_new")
 
     users, items = side_by_side(spark, extend, sides)
+    _record_exclusions(left_out, excluded.select("item_id").dropna(), settings.now)
     return users.union(items)
 
 
-def _extend_index(
-    table: StoredTable, earlier: DataFrame, current: DataFrame, side: str, order: Sequence[str], now: datetime
-) -> None:
-    if not table.exists():
-        table.overwrite(number_rows(earlier, order, f"{side}_idx").rows.withColumn("added_at", F.expr(_NEVER)))
-    additions = matrices.index_additions(table.read(), current, f"{side}_id", f"{side}_idx", order)
-    table.append(additions.withColumn("added_at", moment(now)))
+def _unindexed_clicks(loads: DataFrame, excluded: DataFrame, left_out: StoredTable, since: datetime) -> DataFrame:
+    """The clicks that can hold a new id: recent loads, and older ones on items that are no longer excluded."""
+    is_recent = F.col("loaded_at") >= moment(min(since, _stored_as_of(left_out)))
+    readmitted = without_excluded(left_out.read(), excluded)
+    if readmitted.isEmpty():
+        return loads.where(is_recent)
+    older = loads.where(~is_recent).join(broadcast_if_small(readmitted), "item_id", "left_semi")
+    return loads.where(is_recent).unionByName(older)
+
+
+def _record_exclusions(left_out: StoredTable, excluded: DataFrame, now: datetime) -> None:
+    """Note up to when both dictionaries are complete, and without which items. A stop before this loses nothing."""
+    if left_out.exists():
+        before = left_out.read()
+        added = excluded.join(before, "item_id", "left_anti")
+        left_out.upsert(added, deleted=without_excluded(before, excluded), notes=_as_of(now))
+    else:
+        left_out.overwrite(excluded, _as_of(now))
 
 
 def roll_recent_orders(

@@ -76,6 +76,28 @@ def test_a_late_click_does_not_renumber_an_item(spark, tiny_dir, tmp_path):
     ]
 
 
+def test_an_extension_reads_only_the_loads_since_the_last_one(spark, tiny_dir, tmp_path, written_plans):
+    increments.extend_indexes(spark, tiny_dir, tmp_path / "out", TINY_SETTINGS, days=1)
+    missed = click("a", "0", january(1), loaded_at=datetime(2024, 2, 2))
+    source = write_tables(tmp_path / "all", {**TINY, "search_clicks": [*TINY["search_clicks"], missed]})
+    written_plans.clear()
+    extended = increments.extend_indexes(spark, source, tmp_path / "out", A_MONTH_LATER, days=1)
+    assert rows(extended.where("is_new")) == [("item", "0", 4, True), ("user", "a", 2, True)]
+    click_plans = [plan for plan in written_plans if "click_date" in plan]
+    assert click_plans and all(f">= {TINY_SETTINGS.now}" in plan for plan in click_plans)
+
+
+def test_an_item_that_is_no_longer_excluded_brings_in_its_old_clicks(spark, tmp_path):
+    bare, old = (1, "Z", *[None] * 13), click("z", "Z", january(1), loaded_at=datetime(2024, 1, 2))
+    tables = {**TINY, "search_clicks": [*TINY["search_clicks"], old]}
+    before = write_tables(tmp_path / "before", {**tables, "item_catalog": [*TINY["item_catalog"], bare]})
+    first = increments.extend_indexes(spark, before, tmp_path / "out", TINY_SETTINGS, days=1)
+    assert first.where("lower(entity_id) = 'z'").isEmpty()
+    after = write_tables(tmp_path / "after", tables)
+    extended = increments.extend_indexes(spark, after, tmp_path / "out", A_MONTH_LATER, days=1)
+    assert rows(extended.where("is_new")) == [("item", "Z", 4, True), ("user", "z", 2, True)]
+
+
 def test_rolling_over_several_days_ends_at_the_current_window(spark, messy_dir, tmp_path):
     for now in (datetime(2024, 10, 20), datetime(2024, 11, 1)):
         increments.roll_recent_orders(spark, messy_dir, tmp_path, Settings(now=now))
