@@ -8,4 +8,5 @@ def test_a_report_is_written_for_every_document(spark, sample_dir, tmp_path, mon
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["quality_sample", sample_dir, str(tmp_path / "report")])
     report = spark.read.parquet(str(tmp_path / "report"))
-    assert report.columns == ["doc_id", "log_weight", "score", "keep"] and report.count() == len(texts_in(sample_dir))
+    assert report.columns == ["doc_id", "log_weight", "score", "sampled", "toxicity", "toxic", "keep"]
+    assert report.count() == len(texts_in(sample_dir))
