@@ -1,5 +1,6 @@
 """Helpers for building small DataFrames and comparing results."""
 
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -98,6 +99,15 @@ def shuffled_rows(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def with_peak_bytes(function, *args) -> tuple:
+    """The result of a call, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*args), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def count_by(records, position: int = 0) -> Counter:
     return Counter(record[position] for record in records)
 
