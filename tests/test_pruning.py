@@ -22,3 +22,24 @@ def test_lists_are_identical_also_with_many_ties(monkeypatch, n_candidates, spre
     everything = scoring.best_candidates(queries, candidates, k)
     monkeypatch.setattr(scoring, "PAIRS_WORTH_PRUNING", 0)
     assert scoring.best_candidates(queries, candidates, k).to_pylist() == everything.to_pylist()
+
+
+@pytest.mark.parametrize("scale", [1.0, 2.0**70])
+def test_the_screen_keeps_every_pair_that_reaches_the_bar_and_hardly_any_other(scale):
+    random = np.random.default_rng(0)
+    tastes, vectors = random.normal(size=(3000, 22)) * scale, (random.normal(size=(50, 22)) + 1000) * scale
+    screen, everyone, best = scoring._Screen(tastes, vectors), np.arange(3000), (tastes @ vectors.T).max(axis=1)
+    screen.set_bars(everyone, best)
+    assert len(screen.passing(everyone, np.arange(50))) == 3000
+    screen.set_bars(everyone, best + 0.01 * scale**2)
+    assert len(screen.passing(everyone, np.arange(50))) == 0
+
+
+def test_lists_tell_apart_scores_that_are_equal_in_single_precision(monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.integers(-1, 2, (9000, 3)) + random.integers(-99, 100, (9000, 3)) * 2.0**-36
+    queries = pa.table({"query": np.arange(200), "vector": to_lists(random.integers(-3, 4, (200, 3)) / 1)})
+    candidates = pa.table({"candidate": np.arange(9000), "vector": to_lists(vectors)})
+    everything = scoring.best_candidates(queries, candidates, 5)
+    monkeypatch.setattr(scoring, "PAIRS_WORTH_PRUNING", 0)
+    assert scoring.best_candidates(queries, candidates, 5).to_pylist() == everything.to_pylist()
