@@ -4,15 +4,23 @@ Both tables have a ``vector`` column, and a score is the dot product of two vect
 candidates may have a column ``copies`` that says how many times each counts.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.kernels.cells import tight_cells
-from shelfrank.kernels.columns import flat_values, list_bounds, positions, sorted_distinct, split_into_lists, to_matrix
+from shelfrank.kernels.columns import (
+    flat_values,
+    list_bounds,
+    positions,
+    sorted_distinct,
+    split_into_lists,
+    spread_ranges,
+    to_matrix,
+)
 
 # Scores are compared at this resolution. Matrix routines may differ in the last bit between columns, and
 # items with equal vectors must still tie.
@@ -65,6 +73,38 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     return picks
 
 
+def _places(lists: pa.ChunkedArray, among: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For the values of the lists that occur in ``among``: the number of their list, and their place there."""
+    places = positions(pc.list_flatten(lists), among)
+    return np.repeat(np.arange(len(lists)), np.diff(list_bounds(lists)))[places >= 0], places[places >= 0]
+
+
+class _Bans:
+    """The bans of a tile, for queries and candidates in the given order. Only :meth:`strike` multiplies them out."""
+
+    def __init__(self, bans: pa.Table, query_ids: pa.Array, ids: pa.Array, order: np.ndarray) -> None:
+        numbers, rows = _places(bans["banned_for"], query_ids)
+        self._n_bans = np.bincount(rows, minlength=len(query_ids))
+        self._starts, self._numbers = np.cumsum(self._n_bans) - self._n_bans, numbers[np.argsort(rows)]
+        numbers, places = _places(bans["banned"], ids.take(order))
+        self._codes = np.sort(numbers << 32 | places)
+
+    def strike(self, scores: np.ndarray, rows: np.ndarray, first: int = 0) -> None:
+        """Set to minus infinity the banned ``scores`` of the queries ``rows`` for the candidates from ``first`` on."""
+        owners, links = spread_ranges(self._starts[rows], self._n_bans[rows])
+        lowest = self._numbers[links] << 32 | first
+        starts = self._codes.searchsorted(lowest)
+        sizes = self._codes.searchsorted(lowest + scores.shape[1]) - starts
+        cuts = np.cumsum(sizes).searchsorted(np.arange(_SCORES_PER_BATCH, sizes.sum(), _SCORES_PER_BATCH))
+        for some in np.split(np.arange(len(sizes)), cuts):
+            which, entries = spread_ranges(starts[some], sizes[some])
+            scores[owners[some][which], self._codes[entries] - lowest[some][which]] = -np.inf
+
+
+# Gives a tile's bans for an order of its candidates.
+_BansInOrder = Callable[[np.ndarray], _Bans]
+
+
 def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """``(query, best)``: each query's ``k`` best as ``(negated score, candidate)``, which ascend from the best.
 
@@ -76,7 +116,7 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
         return pa.table({})
     candidates = candidates.sort_by("candidate")
     ids = candidates["candidate"].combine_chunks()
-    banned = _banned_columns(bans, queries["query"].combine_chunks(), ids)
+    banned = partial(_Bans, bans, queries["query"].combine_chunks(), ids) if bans.num_rows else None
     columns, values = _best_columns(queries, candidates, k, banned)
     found = values > -np.inf
     entries = pa.StructArray.from_arrays([0 - values[found], ids.take(columns[found])], ["negated", "candidate"])
@@ -91,7 +131,7 @@ def best_on_arrival(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     best, found = np.full((queries.num_rows, k), -np.inf), []
     for day in sorted_distinct(candidates["day"]):
         arriving = candidates.filter(pc.equal(candidates["day"], day)).sort_by("candidate")
-        columns, values = _best_columns(queries, arriving, k, defaultdict(list))
+        columns, values = _best_columns(queries, arriving, k)
         best = np.sort(np.hstack([best, values]), axis=1)[:, -k:]
         rows, ranks = np.nonzero((values >= best[:, :1]) & (values > -np.inf))
         entered = arriving.select(["candidate", "day"]).take(columns[rows, ranks])
@@ -100,18 +140,18 @@ def best_on_arrival(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
 
 
 def _best_columns(
-    queries: pa.Table, candidates: pa.Table, k: int, banned: dict[int, list[tuple[int, np.ndarray]]]
+    queries: pa.Table, candidates: pa.Table, k: int, banned: _BansInOrder | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query the rows of its ``k`` best candidates and their scores, which are minus infinity if there are fewer.
 
     They lie in the ``k`` runs of consecutive candidates with the highest maxima, so only those runs are searched.
     """
-    if queries.num_rows * candidates.num_rows >= PAIRS_WORTH_PRUNING and not banned:
-        return _best_by_bounds(to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k)
-    columns, values = [], []
+    if queries.num_rows * candidates.num_rows >= PAIRS_WORTH_PRUNING:
+        return _best_by_bounds(to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k, banned)
+    columns, values, bans = [], [], banned and banned(np.arange(candidates.num_rows))
     for first, scores in _score_batches(queries, candidates):
-        for row, banned_columns in banned[first // _QUERIES_PER_BATCH]:
-            scores[row - first, banned_columns] = -np.inf
+        if bans:
+            bans.strike(scores, np.arange(first, first + len(scores)))
         rows = np.arange(len(scores))[:, None]
         runs = scores.reshape(len(scores), -1, _RUN)
         best_runs = np.sort(_highest(runs.max(axis=2), k), axis=1)
@@ -150,7 +190,9 @@ class _Screen:
         return rows[np.concatenate(maxima) >= self.bars.take(rows)]
 
 
-def _best_by_bounds(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_by_bounds(
+    left: np.ndarray, right: np.ndarray, k: int, banned: _BansInOrder | None
+) -> tuple[np.ndarray, np.ndarray]:
     """The same as scoring everything, but a query skips the cells whose upper bound is below its ``k``-th best so far.
 
     No candidate scores more than its cell's centre plus the cell's radius times the query's length. Each query starts
@@ -160,11 +202,14 @@ def _best_by_bounds(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.nda
     centres = np.array([screen.right[members].mean(axis=0) for members in cells])
     homes = np.concatenate([(batch @ centres.T).argmax(axis=1) for batch in _in_batches(screen.left)])
     columns, values = np.zeros((len(left), k), np.int64), np.full((len(left), k), -np.inf)
+    bans, firsts = banned and banned(np.concatenate(cells)), np.cumsum([0, *map(len, cells)])
 
     def visit(number: int, hopeful: np.ndarray) -> None:
         members = cells[number]
         for rows in _in_batches(hopeful) if len(hopeful) else ():
             scores = left[rows] @ right[members].T
+            if bans:
+                bans.strike(scores, rows, firsts[number])
             picks = _highest(scores, k)
             rivals = np.hstack([columns[rows], members[picks]])
             worth = np.hstack([values[rows], _snap(np.take_along_axis(scores, picks, 1))])
@@ -187,23 +232,6 @@ def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) // _QUERIES_PER_CELL_BATCH + 1)
 
 
-def _banned_columns(bans: pa.Table, query_ids: pa.Array, ids: pa.Array) -> dict[int, list[tuple[int, np.ndarray]]]:
-    """Per batch of queries: the rows that a ban holds for, each with that ban's columns."""
-    by_batch = defaultdict(list)
-    if bans.num_rows:
-        for rows, columns in zip(_places(bans["banned_for"], query_ids), _places(bans["banned"], ids)):
-            for row in rows.tolist():
-                by_batch[row // _QUERIES_PER_BATCH].append((row, columns))
-    return by_batch
-
-
-def _places(lists: pa.ChunkedArray, among: pa.Array) -> list[np.ndarray]:
-    """Per list, the places in ``among`` of those of its values that occur there."""
-    places = positions(pc.list_flatten(lists), among)
-    found = np.flatnonzero(places >= 0)
-    return np.split(places[found], found.searchsorted(list_bounds(lists)[1:-1]))
-
-
 def _copies(candidates: pa.Table) -> np.ndarray | None:
     return candidates["copies"].to_numpy() if "copies" in candidates.column_names else None
 

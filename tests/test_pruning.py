@@ -6,6 +6,8 @@ import pytest
 
 from shelfrank.kernels import scoring
 from shelfrank.kernels.columns import to_lists
+from tests.brute import Scores
+from tests.support import arrow_table, stop_at_call
 
 
 @pytest.mark.parametrize(
@@ -43,3 +45,22 @@ def test_lists_tell_apart_scores_that_are_equal_in_single_precision(monkeypatch)
     everything = scoring.best_candidates(queries, candidates, 5)
     monkeypatch.setattr(scoring, "PAIRS_WORTH_PRUNING", 0)
     assert scoring.best_candidates(queries, candidates, 5).to_pylist() == everything.to_pylist()
+
+
+@pytest.mark.parametrize("n_banned", [30, 1995, 2000])
+def test_tiles_with_bans_are_pruned_to_the_same_lists(monkeypatch, n_banned):
+    random = np.random.default_rng(0)
+    tastes, vectors = (dict(enumerate(random.integers(-4, 5, (n, 4)).tolist())) for n in (150, 2000))
+    scores = Scores.from_vectors(tastes, vectors)
+    own, shared = {query: scores.top(query, query % 9) for query in tastes}, scores.top(0, n_banned)
+    records = [(*query, None, None) for query in tastes.items()] + [(None, None, [q], own[q]) for q in tastes]
+    records.append((None, None, [-1, *range(100)], [-1, *shared]))
+    queries = arrow_table(records, "query bigint, vector array<double>, banned_for array<bigint>, banned array<bigint>")
+    candidates = arrow_table(vectors.items(), "candidate bigint, vector array<double>")
+    everything = scoring.best_candidates(queries, candidates, 10).to_pylist()
+    expected = [scores.top(query, 10, {*own[query], *(shared if query < 100 else ())}) for query in tastes]
+    assert [[entry["candidate"] for entry in row["best"]] for row in everything] == expected
+
+    monkeypatch.setattr(scoring, "PAIRS_WORTH_PRUNING", 0)
+    stop_at_call(monkeypatch, scoring, "_score_batches")
+    assert scoring.best_candidates(queries, candidates, 10).to_pylist() == everything
