@@ -32,6 +32,7 @@ GRAIN = 2.0**-20
 _PAIRS_PER_BATCH = 2048
 _MIN_BATCHES = 4
 _RIVALS_PER_BATCH = 191
+_ROWS_PER_SLICE = 4096
 
 # Below this many rows, one array operation per column or per link costs more than it saves.
 _FEW_ROWS = 48
@@ -297,11 +298,15 @@ def train_tile(packs: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
             _train_batch(weights, np.sort(batch), random.choice(offered.lone_items, _RIVALS_PER_BATCH), known, plan)
         penalties += weights.shrink(plan)
 
-    settled = penalties + _CURVATURE * plan.learning_rate * (np.sqrt(weights.squares) - np.sqrt(old_squares))
-    moves = (weights.values - old_values) * _per_value(1 + settled, old_values.shape[1])
-    changes = np.hstack([moves, settled.T, (weights.squares - old_squares).T])
-    touched = np.flatnonzero(changes.any(axis=1))
-    local = np.hstack([weights.values, weights.squares.T, penalties.T]) if plan.pauses else changes[:, :0]
-    reports = to_lists(np.rint(changes[touched] / GRAIN) * GRAIN)
-    columns = [pa.repeat(tile, len(touched)), keys.take(touched), reports, to_lists(local[touched])]
-    return pa.table(columns, ["tile", "key", "report", "paused"])
+    def report(part: slice) -> pa.Table:
+        values, squares, before = weights.values[part], weights.squares[:, part], old_squares[:, part]
+        settled = penalties[:, part] + _CURVATURE * plan.learning_rate * (np.sqrt(squares) - np.sqrt(before))
+        moves = (values - old_values[part]) * _per_value(1 + settled, values.shape[1])
+        changes = np.hstack([moves, settled.T, (squares - before).T])
+        touched = np.flatnonzero(changes.any(axis=1))
+        local = np.hstack([values, squares.T, penalties[:, part].T]) if plan.pauses else changes[:, :0]
+        reports = to_lists(np.rint(changes[touched] / GRAIN) * GRAIN)
+        columns = [pa.repeat(tile, len(touched)), keys[part].take(touched), reports, to_lists(local[touched])]
+        return pa.table(columns, ["tile", "key", "report", "paused"])
+
+    return pa.concat_tables(report(slice(at, at + _ROWS_PER_SLICE)) for at in range(0, len(keys), _ROWS_PER_SLICE))

@@ -32,3 +32,25 @@ def test_features_are_summed_in_order_without_a_row_per_link(width):
 def test_known_pairs_are_told_exactly():
     codes = np.random.default_rng(0).integers(2**50, size=(2000, 10))
     assert np.array_equal(warp._KnownPairs(codes[::3].ravel()).hold(codes), np.isin(codes, codes[::3]))
+
+
+def tile_of_ids(n_items: int) -> tuple[pa.Table, pa.Table]:
+    """The packs and weight rows of a tile whose 100 users met ten of very many items each."""
+    users, items = [f"u{number % 100}" for number in range(1000)], [f"i{number}" for number in range(n_items)]
+    packs = []
+    for own_users, own_items in ((users, items[:1000]), ([None] * n_items, items)):
+        names = sorted({*own_users, *own_items} - {None})
+        pairs = pa.table({"tile": [0] * len(own_items), "user": pa.array(own_users, pa.string()), "item": own_items})
+        packs.append(warp.pack(pairs, pa.table({"entity": names, "key": names, "weight": np.ones(len(names), "f4")})))
+    keys = users[:100] + items
+    values = to_lists(np.random.default_rng(0).normal(size=(len(keys), 101)).astype("f4") / 10)
+    squares = to_lists(np.ones((len(keys), 2)))
+    rows = pa.table({"kind": ["weight"] * len(keys), "key": keys, "values": values, "squares": squares})
+    return pa.concat_tables(packs).append_column("rivals", [[False, True]]), pa.Table.from_batches(rows.to_batches(999))
+
+
+def test_a_tile_holds_its_weight_rows_only_a_few_times_over():
+    packs, rows = tile_of_ids(60_000)
+    reports, peak = with_peak_bytes(warp.train_tile, packs, rows, warp.LocalPass(range(2), 0.05, 0.0, 0, 60_000))
+    assert {f"u{number}" for number in range(100)} < set(reports["key"].to_pylist())
+    assert peak < 3.5 * rows["values"].nbytes
