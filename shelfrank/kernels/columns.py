@@ -36,6 +36,13 @@ def as_one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return split_into_lists(values, [len(values)])
 
 
+def rows_where(table: pa.Table, wanted: pa.ChunkedArray) -> pa.Table:
+    """``table.filter(wanted)`` without copying the batches of which every row is wanted."""
+    batches = table.append_column("_wanted", wanted).to_batches()
+    kept = [batch if batch["_wanted"].true_count == len(batch) else batch.filter(batch["_wanted"]) for batch in batches]
+    return pa.Table.from_batches([batch.drop_columns("_wanted") for batch in kept], table.schema)
+
+
 def sorted_distinct(values: pa.ChunkedArray) -> pa.Array:
     """The distinct values in ascending order; for strings that is Spark's order too."""
     return pc.unique(values).sort()

@@ -14,6 +14,7 @@ from shelfrank.kernels.columns import (
     as_one_list,
     flat_values,
     positions,
+    rows_where,
     sorted_distinct,
     spread_ranges,
     to_lists,
@@ -129,7 +130,7 @@ class _Weights:
     """A tile's copy of its weight rows, and the links that sum them into users and items."""
 
     def __init__(self, own: _Unpacked, offered: _Unpacked, n_entities: int, rows: pa.Table) -> None:
-        self.values = to_matrix(rows["values"]).astype(np.float32)
+        self.values = np.concatenate([to_matrix(part) for part in rows["values"].chunks if len(part)], dtype="f4")
         self.squares = to_matrix(rows["squares"]).T.astype(np.float64, order="C")
         self.visits = np.zeros(len(self.values), np.int64)
         further = ~np.isin(offered.links >> 32, own.links >> 32)
@@ -213,7 +214,8 @@ class _Weights:
         Dividing instead of stepping against the penalty's gradient can't overshoot zero, however hot the row.
         """
         strength = plan.alpha * plan.learning_rate * self.visits / np.sqrt(self.squares)
-        self.values /= _per_value(1 + strength, self.values.shape[1])
+        self.values[:, :-1] /= 1 + strength[0, :, None]
+        self.values[:, -1] /= 1 + strength[1]
         self.visits[:] = 0
         return strength
 
@@ -258,6 +260,20 @@ def _train_batch(
         weights.descend(np.concatenate([items[active], rivals[rival]]), np.concatenate([-pull, pull]), plan)
 
 
+def _set_up(packs: pa.Table, rows: pa.Table, totals: pa.Table) -> tuple[_Weights, np.ndarray, np.ndarray, _KnownPairs]:
+    """A tile's weights, the codes of its pairs, its rivals, and the pairs that mustn't be drawn."""
+    entities, by_key = sorted_distinct(pc.list_flatten(packs["entities"])), pc.sort_indices(rows["key"])
+    keys = rows["key"].take(by_key).combine_chunks()
+    own, offered = (_Unpacked(packs.slice(row, 1), entities, keys) for row in (0, 1))
+    weights = _Weights(own, offered, len(entities), rows)
+    # The links are in the order of their keys, which fixes that of all sums. The rows stay where they arrived;
+    # of one that both packs asked for, only the first copy is used.
+    weights.slots = by_key.to_numpy().astype(np.int64).take(weights.slots)
+    if totals.num_rows:
+        weights.complete(positions(totals["key"], entities), to_matrix(totals["values"]))
+    return weights, own.pairs, offered.lone_items, _KnownPairs(np.r_[own.pairs, offered.pairs])
+
+
 def train_tile(packs: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
     """Train on a tile and return how far that moved each weight row that it touched.
 
@@ -276,32 +292,28 @@ def train_tile(packs: pa.Table, rows: pa.Table, plan: LocalPass) -> pa.Table:
     """
     if packs.num_rows < 2:
         return pa.table({})
-    rows, totals, paused = (rows.filter(pc.equal(rows["kind"], kind)) for kind in ("weight", "total", "paused"))
-    packs, tile = packs.sort_by("rivals"), packs["tile"][0]
-    entities, keys = sorted_distinct(pc.list_flatten(packs["entities"])), sorted_distinct(rows["key"])
-    own, offered = (_Unpacked(packs.slice(row, 1), entities, keys) for row in (0, 1))
-    weights = _Weights(own, offered, len(entities), rows.take(positions(keys, rows["key"].combine_chunks())))
-    if totals.num_rows:
-        weights.complete(positions(totals["key"], entities), to_matrix(totals["values"]))
-    old_values, old_squares = weights.values.copy(), weights.squares.copy()
+    rows, totals, paused = (rows_where(rows, pc.equal(rows["kind"], kind)) for kind in ("weight", "total", "paused"))
+    tile, keys = packs["tile"][0], rows["key"].combine_chunks()
+    weights, pairs, rivals, known = _set_up(packs.sort_by("rivals"), rows, totals)
+    pa.default_memory_pool().release_unused()
+    old_squares = weights.squares.copy()
     penalties = np.zeros_like(old_squares)
     if paused.num_rows:
         slots, local = positions(paused["key"], keys), to_matrix(paused["paused"])
         weights.values[slots] = local[:, :-4]
         weights.squares[:, slots], penalties[:, slots] = local[:, -4:-2].T, local[:, -2:].T
 
-    known = _KnownPairs(np.r_[own.pairs, offered.pairs])
-    n_batches = max(-(-len(own.pairs) // _PAIRS_PER_BATCH), _MIN_BATCHES)
+    n_batches = max(-(-len(pairs) // _PAIRS_PER_BATCH), _MIN_BATCHES)
     for epoch in plan.epochs:
         random = np.random.default_rng([plan.seed % 2**64, epoch, tile.as_py()])
-        for batch in np.array_split(random.permutation(own.pairs), n_batches):
-            _train_batch(weights, np.sort(batch), random.choice(offered.lone_items, _RIVALS_PER_BATCH), known, plan)
+        for batch in np.array_split(random.permutation(pairs), n_batches):
+            _train_batch(weights, np.sort(batch), random.choice(rivals, _RIVALS_PER_BATCH), known, plan)
         penalties += weights.shrink(plan)
 
     def report(part: slice) -> pa.Table:
         values, squares, before = weights.values[part], weights.squares[:, part], old_squares[:, part]
         settled = penalties[:, part] + _CURVATURE * plan.learning_rate * (np.sqrt(squares) - np.sqrt(before))
-        moves = (values - old_values[part]) * _per_value(1 + settled, values.shape[1])
+        moves = (values - to_matrix(rows["values"][part]).astype("f4")) * _per_value(1 + settled, values.shape[1])
         changes = np.hstack([moves, settled.T, (squares - before).T])
         touched = np.flatnonzero(changes.any(axis=1))
         local = np.hstack([values, squares.T, penalties[:, part].T]) if plan.pauses else changes[:, :0]

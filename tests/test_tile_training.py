@@ -54,3 +54,11 @@ def test_a_tile_holds_its_weight_rows_only_a_few_times_over():
     reports, peak = with_peak_bytes(warp.train_tile, packs, rows, warp.LocalPass(range(2), 0.05, 0.0, 0, 60_000))
     assert {f"u{number}" for number in range(100)} < set(reports["key"].to_pylist())
     assert peak < 3.5 * rows["values"].nbytes
+
+
+def test_a_tile_copies_its_weight_rows_once_however_they_are_ordered_or_repeated():
+    (packs, rows), plan = tile_of_ids(120_000), warp.LocalPass(range(2), 0.05, 0.0, 0, 120_000)
+    reports, peak = with_peak_bytes(warp.train_tile, packs, rows, plan)
+    assert peak < 2 * rows["values"].nbytes
+    shuffled = rows.take(np.random.default_rng(0).permutation(rows.num_rows + 2000) % rows.num_rows)
+    assert warp.train_tile(packs, shuffled, plan).sort_by("key").equals(reports.sort_by("key"))
