@@ -1,64 +1,145 @@
-"""Normal equations of implicit least squares. One is stored as its matrix's upper triangle and its right side."""
+"""Normal equations of implicit least squares, for one tile. One is stored as its matrix with its right side below.
+
+Every id has a home tile, whose *block* holds the factors of its ids in ascending order. The tiles of the other side
+know their partners by their place in what the blocks send them, so after the first deal no ids travel with factors.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shelfrank.kernels.columns import to_lists, to_matrix
+from shelfrank.kernels.columns import as_one_list, positions, sorted_distinct, to_lists, to_matrix
 
 # Factors are multiples of this. Their products then add up exactly, in whatever order Spark takes them.
 GRAIN = 2.0**-16
 
+_IDS_PER_BATCH = 1024
+_PAIRS_PER_BATCH = 16_384
 
-def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, the ``value`` of each ``cell`` of the sum of its ``factors``' outer products."""
-    for batch in batches:
-        factors = to_matrix(batch["factors"]).astype(np.float64)
-        yield pa.record_batch({"cell": np.arange(factors.shape[1] ** 2), "value": (factors.T @ factors).ravel()})
 
+def _squeeze(numbers: np.ndarray, dtype: str) -> bytes:
+    """The numbers without loss in few bytes. Bytes of equal significance are alike, so they are put together."""
+    planes = numbers.astype(dtype, order="C", copy=False).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
-def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, n_pairs, terms)`` for each run of rows of one ``id``, from their ``weight`` and partners' ``factors``."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["id"])
-        ends = runs.run_ends.to_numpy()
-        factors, weights = to_matrix(batch["factors"]).astype(np.float64), batch["weight"].to_numpy()
-        upper = np.triu_indices(factors.shape[1])
-        terms = [
-            np.concatenate([((own.T * weight) @ own)[upper], (1 + weight) @ own])
-            for own, weight in zip(np.split(factors, ends[:-1]), np.split(weights, ends[:-1]))
-        ]
-        n_pairs = np.diff(ends, prepend=0).astype(np.int64)
-        yield pa.record_batch({"id": runs.values, "n_pairs": n_pairs, "terms": to_lists(np.array(terms))})
-
-
-def solve(batches: Iterator[pa.RecordBatch], gram: np.ndarray, penalty: float) -> Iterator[pa.RecordBatch]:
-    """``(id, factors)`` from partial equations that are sorted by ``id``. A batch's last sum waits for the next."""
-    waiting = None
+
+def _unsqueeze(squeezed: pa.Scalar, dtype: str) -> np.ndarray:
+    data = squeezed.as_buffer()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes()), "zstd"), np.uint8)
+    return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
+
+
+def pack_pairs(pairs: pa.Table) -> pa.Table:
+    """One row for a tile's ``(tile, id, home, divided, partner, partner_home, weight)``, with the pairs in id order."""
+    ids, partners = sorted_distinct(pairs["id"]), sorted_distinct(pairs["partner"])
+    owners, places = positions(pairs["id"], ids), positions(pairs["partner"], partners)
+    senders = np.empty(len(partners), np.int32)
+    senders[places] = pairs["partner_home"].to_numpy()
+    arrival = np.argsort(np.argsort(senders, kind="stable")).astype(np.int32)
+    divided = pairs.select(["id", "home"]).filter(pairs["divided"]).group_by(["id", "home"]).aggregate([])
+    order = np.argsort(owners)
+    columns = {
+        "tile": pairs["tile"][:1],
+        "sizes": [_squeeze(np.bincount(owners), "<i4")],
+        "partners": [_squeeze(arrival[places[order]], "<i4")],
+        "weights": [_squeeze(pairs["weight"].to_numpy()[order], "<f8")],
+        "divided": as_one_list(positions(divided["id"], ids)),
+        "ids": as_one_list(divided["id"].combine_chunks()),
+        "homes": as_one_list(divided["home"].combine_chunks()),
+    }
+    return pa.table(columns)
+
+
+def pack_routes(needs: pa.Table) -> pa.Table:
+    """One row for a home's distinct ``(tile, id, divided, reader)``.
+
+    It holds the ``ids``, the places of the ``divided`` ones, and the ``routes`` of their factors to the reading tiles.
+    """
+    ids = sorted_distinct(needs["id"])
+    places = positions(needs["id"], ids)
+    codes = np.sort(needs["reader"].to_numpy().astype(np.int64) << 32 | places)
+    divided = as_one_list(np.unique(places[needs["divided"].to_numpy()]))
+    routes = [_squeeze(np.diff(codes, prepend=0), "<i8")]
+    return pa.table({"tile": needs["tile"][:1], "ids": as_one_list(ids), "divided": divided, "routes": routes})
+
+
+def _block(home: pa.Table, factors: np.ndarray) -> pa.Table:
+    batches = (batch.astype(np.float64) for batch in np.array_split(factors, len(factors) // _PAIRS_PER_BATCH + 1))
+    gram = as_one_list(sum(batch.T @ batch for batch in batches).ravel())
+    squeezed = [_squeeze(factors, "<f4")]
+    return pa.table({"tile": home["tile"], "routes": home["routes"], "factors": squeezed, "gram": gram})
+
+
+def to_block(home: pa.Table, rows: pa.Table) -> pa.Table:
+    """A home's ``(id, factors)`` as its block, with the sum of their outer products as ``gram``."""
+    return _block(home, to_matrix(rows.sort_by("id")["factors"]))
+
+
+def from_block(home: pa.Table, block: pa.Table) -> pa.Table:
+    """The ``(id, factors)`` in a home's block."""
+    ids = home["ids"][0].values
+    return pa.table({"id": ids, "factors": to_lists(_unsqueeze(block["factors"][0], "<f4").reshape(len(ids), -1))})
+
+
+def send(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``(tile, sender, factors)``: from each block to each tile the factors that it needs, each of them once."""
     for batch in batches:
-        sums = _sum_runs(batch if waiting is None else pa.concat_batches([waiting, batch]))
-        waiting = sums.slice(sums.num_rows - 1)
-        if sums.num_rows > 1:
-            yield _solutions(sums.slice(0, sums.num_rows - 1), gram, penalty)
-    if waiting is not None:
-        yield _solutions(waiting, gram, penalty)
-
-
-def _sum_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    runs = pc.run_end_encode(batch["id"])
-    starts = np.r_[0, runs.run_ends.to_numpy()[:-1]]
-    n_pairs = np.add.reduceat(batch["n_pairs"].to_numpy(), starts)
-    terms = np.add.reduceat(to_matrix(batch["terms"]), starts)
-    return pa.record_batch([runs.values, pa.array(n_pairs), to_lists(terms)], schema=batch.schema)
-
-
-def _solutions(sums: pa.RecordBatch, gram: np.ndarray, penalty: float) -> pa.RecordBatch:
-    terms, length = to_matrix(sums["terms"]), len(gram)
-    rows, columns = np.triu_indices(length)
-    matrices = np.empty((len(terms), length, length))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = terms[:, :-length]
-    matrices += gram + penalty * sums["n_pairs"].to_numpy()[:, None, None] * np.eye(length)
-    factors = np.linalg.solve(matrices, terms[:, -length:, None])[..., 0]
-    return pa.record_batch({"id": sums["id"], "factors": to_lists((np.rint(factors / GRAIN) * GRAIN).astype("f4"))})
+        for sender, routes, squeezed in zip(batch["tile"], batch["routes"], batch["factors"]):
+            codes, factors = np.cumsum(_unsqueeze(routes, "<i8")), _unsqueeze(squeezed, "<f4").reshape(-1, length)
+            starts = np.flatnonzero(np.diff(codes >> 32, prepend=-1))
+            parcels = [_squeeze(factors[places], "<f4") for places in np.split(codes & 0xFFFFFFFF, starts[1:])]
+            tiles = (codes[starts] >> 32).astype(np.int32)
+            yield pa.record_batch({"tile": tiles, "sender": pa.repeat(sender, len(tiles)), "factors": parcels})
+
+
+def _equations(packed: pa.Table, sizes: np.ndarray, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the places of ids that have equally many pairs in a tile, with the sums over these pairs."""
+    partners, weights = _unsqueeze(packed["partners"][0], "<i4"), _unsqueeze(packed["weights"][0], "<f8")
+    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes)
+    for alike in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        size = sizes[alike[0]]
+        step = min(_IDS_PER_BATCH, _PAIRS_PER_BATCH // size + 1)
+        for places in np.split(alike, range(step, len(alike), step)):
+            pairs = starts[places, None] + np.arange(size)
+            own, weight = fixed.take(partners[pairs], axis=0).astype(np.float64), weights[pairs][..., None]
+            yield places, np.concatenate([own * weight, 1 + weight], axis=2).transpose(0, 2, 1) @ own
+
+
+def _solutions(terms: np.ndarray, n_pairs: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
+    matrices = terms[:, :-1] + (gram + penalty * n_pairs[:, None, None] * np.eye(len(gram)))
+    return (np.rint(np.linalg.solve(matrices, terms[:, -1, :, None])[..., 0] / GRAIN) * GRAIN).astype("f4")
+
+
+def solve_tile(packed: pa.Table, parcels: pa.Table, gram: np.ndarray, penalty: float) -> pa.Table:
+    """One row ``(tile, factors)`` for the tile's whole ids, and ``(tile, id, n_pairs, terms)`` for each divided one.
+
+    ``tile`` is the ids' home.
+    """
+    in_order = (parcels["factors"][row] for row in np.argsort(parcels["sender"].to_numpy()))
+    fixed = np.concatenate([_unsqueeze(parcel, "<f4") for parcel in in_order]).reshape(-1, len(gram))
+    sizes, divided = _unsqueeze(packed["sizes"][0], "<i4"), packed["divided"][0].values.to_numpy()
+    numbers = np.full(len(sizes), -1)
+    numbers[divided] = np.arange(len(divided))
+    factors, parts = np.empty((len(sizes), len(gram)), "f4"), np.empty((len(divided), gram.size + len(gram)))
+    for places, terms in _equations(packed, sizes, fixed):
+        factors[places] = _solutions(terms, sizes[places], gram, penalty)
+        unfinished = numbers[places] >= 0
+        parts[numbers[places[unfinished]]] = terms.reshape(len(places), -1)[unfinished]
+    whole = pa.table({"tile": packed["tile"], "factors": [_squeeze(factors[numbers < 0], "<f4")]})
+    homes, ids = packed["homes"][0].values, packed["ids"][0].values
+    partial = pa.table({"tile": homes, "id": ids, "n_pairs": sizes[divided], "terms": to_lists(parts)})
+    return pa.concat_tables([whole, partial], promote_options="default")
+
+
+def finish_block(home: pa.Table, results: pa.Table, gram: np.ndarray, penalty: float) -> pa.Table:
+    """A home's block from what :func:`solve_tile` gave for its ids. The divided ones are added up and solved here."""
+    whole = [_unsqueeze(squeezed, "<f4") for squeezed in results["factors"].drop_null()]
+    factors = np.concatenate([np.empty(0, "f4"), *whole]).reshape(-1, len(gram))
+    parts = results.filter(results["factors"].is_null()).sort_by("id")
+    if parts.num_rows:
+        _, starts = np.unique(positions(parts["id"], sorted_distinct(parts["id"])), return_index=True)
+        terms = np.add.reduceat(to_matrix(parts["terms"]), starts).reshape(len(starts), -1, len(gram))
+        solved = _solutions(terms, np.add.reduceat(parts["n_pairs"].to_numpy(), starts), gram, penalty)
+        factors = np.insert(factors, home["divided"][0].values.to_numpy() - np.arange(len(solved)), solved, axis=0)
+    return _block(home, factors)

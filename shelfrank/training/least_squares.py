@@ -2,20 +2,31 @@
 
 The normal equations of a user or an item are a sum over its pairs. They are built in parts of bounded size and only
 then added up, so no task ever holds all pairs of a purchasing robot or a best seller.
+
+The pairs are dealt into tiles once per side. In each iteration a tile gets its partners' factors once, compressed and
+without ids, however many of its pairs need them.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import side_by_side
 from shelfrank.functions.sampling import bucket
-from shelfrank.kernels.equations import GRAIN, gram_parts, partial_equations, solve
+from shelfrank.kernels import equations
+from shelfrank.kernels.equations import GRAIN
 from shelfrank.operators.joins import skew_join
+from shelfrank.operators.tiles import MAX_TASKS, blocks_for, per_tile
 from shelfrank.sources.scratch import ScratchTable, materialize
 from shelfrank.training.model import FactorModel
 
+_SIDES = {"user": "item", "item": "user"}
+_BLOCK = "tile int, routes binary, factors binary, gram array<double>"
+_PAIRS_WORTH_A_TASK = 16_384
+
 
 def fit_least_squares(
     train: DataFrame,
@@ -24,52 +35,90 @@ def fit_least_squares(
     penalty: float = 0.05,
     seed: int = 0,
     pairs_per_part: int = 100_000,
+    pairs_per_tile: int = 3_000_000,
 ) -> FactorModel:
     """Fit preference 1 with confidence ``1 + weight`` for the train pairs, and 0 with confidence 1 elsewhere.
 
     Only users and items that have a train pair get a row, whose L2 penalty is ``penalty`` per pair. All biases are
-    zero. ``pairs_per_part`` bounds the pairs of one user or item that travel together, and doesn't change the model.
+    zero. ``pairs_per_part`` bounds the pairs of one user or item that travel together, and ``pairs_per_tile`` those
+    that a task holds on average. Neither changes the model.
     """
     if iterations < 1 or penalty <= 0:
         raise ValueError("iterations and penalty must be positive")
-    sides = {"user": "item", "item": "user"}
-    pairs = {side: materialize(_in_parts(train, side, other, pairs_per_part)) for side, other in sides.items()}
-    tables = {side: ScratchTable(train.sparkSession) for side in sides}
+    n_pairs, n_cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(blocks_for(n_pairs, pairs_per_tile), min(n_cores, blocks_for(n_pairs, _PAIRS_WORTH_A_TASK)))
+    dealt = _dealt(train, n_tiles, pairs_per_part)
+    users, items = side_by_side(train.sparkSession, lambda side: _Side(dealt, side, n_tiles, n_components), _SIDES)
 
     uniform = f"xxhash64({seed}L, id, j) / pow(2, 63) / sqrt({n_components})"
     start = f"transform(sequence(1, {n_components}), j -> float(rint({uniform} / {GRAIN!r}D) * {GRAIN!r}D))"
-    factors = {"item": materialize(pairs["item"].select("id").distinct().withColumn("factors", F.expr(start)))}
+    items.start_from(start)
     for _ in range(iterations):
-        for side, other in sides.items():
-            factors[side] = tables[side].replace(_best_response(pairs[side], factors[other], n_components, penalty))
+        users.respond_to(items, penalty)
+        items.respond_to(users, penalty)
 
-    columns = "string(id) AS feature", "factors", "0F AS bias"
-    users, items = (factors[side].selectExpr(f"'{side}' AS side", *columns) for side in sides)
     params = {"loss": "least_squares", "iterations": iterations, "penalty": penalty, "seed": seed}
-    return FactorModel(users.union(items), n_components, params=params)
-
-
-def _in_parts(train: DataFrame, side: str, other: str, pairs_per_part: int) -> DataFrame:
-    """``(id, part, partner, weight)``: the pairs as one side sees them."""
-    pairs = train.selectExpr(f"{side}_id AS id", f"{other}_id AS partner", "double(weight) AS weight")
-    large = pairs.groupBy("id").agg(F.ceil(F.count("*") / pairs_per_part).alias("n_parts")).where("n_parts > 1")
-    part = bucket(F.coalesce("n_parts", F.lit(1)), 0, "partner")
-    return skew_join(pairs, large, "id", "left").select("id", part.alias("part"), "partner", "weight")
-
-
-def _best_response(pairs: DataFrame, fixed: DataFrame, n_components: int, penalty: float) -> DataFrame:
-    """``(id, factors)`` of one side that fit best while the other side's stay as they are."""
-    gram = np.zeros((n_components, n_components))
-    for cell, value in fixed.mapInArrow(gram_parts, "cell bigint, value double").groupBy("cell").sum("value").collect():
-        gram.flat[cell] = value
-    equations = f"id {dict(pairs.dtypes)['id']}, n_pairs bigint, terms array<double>"
-    return (
-        skew_join(pairs, fixed.withColumnRenamed("id", "partner"), "partner")
-        .repartition("id", "part")
-        .sortWithinPartitions("id")
-        .select("id", "weight", "factors")
-        .mapInArrow(partial_equations, equations)
-        .repartition("id")
-        .sortWithinPartitions("id")
-        .mapInArrow(partial(solve, gram=gram, penalty=penalty), f"id {dict(pairs.dtypes)['id']}, factors array<float>")
-    )
+    return FactorModel(users.rows().union(items.rows()), n_components, params=params)
+
+
+def _dealt(train: DataFrame, n_tiles: int, pairs_per_part: int) -> DataFrame:
+    """The pairs with, per side, their id's ``home``, whether that id is ``divided`` into parts, and their ``tile``."""
+    pairs = train.selectExpr("user_id", "item_id", "double(weight) AS weight")
+    for side, other in _SIDES.items():
+        key = f"{side}_id"
+        large = train.groupBy(key).agg(F.ceil(F.count("*") / pairs_per_part).alias("n_parts")).where("n_parts > 1")
+        home, part = bucket(n_tiles, 0, key), bucket(F.coalesce("n_parts", F.lit(1)), 0, f"{other}_id")
+        places = {"home": home, "divided": F.col("n_parts").isNotNull(), "tile": (home + part) % n_tiles}
+        pairs = skew_join(pairs, materialize(large), key, "left")
+        pairs = pairs.withColumns({f"{side}_{name}": place for name, place in places.items()}).drop("n_parts")
+    return pairs
+
+
+class _Side:
+    """The users or the items: their pairs in tiles, and their current factors in ``blocks``."""
+
+    def __init__(self, dealt: DataFrame, side: str, n_tiles: int, length: int) -> None:
+        self._side, self._n_tiles, self._length = side, n_tiles, length
+        self._id_type, self._table = dict(dealt.dtypes)[f"{side}_id"], ScratchTable(dealt.sparkSession)
+        self.blocks: DataFrame | None = None
+        other, ids = _SIDES[side], f"ids array<{self._id_type}>"
+        own = [f"{side}_{name} AS {name}" for name in ("id", "divided", "home", "tile")]
+        self._pairs = self._packed(
+            dealt.selectExpr(*own, f"{other}_id AS partner", f"{other}_home AS partner_home", "weight"),
+            equations.pack_pairs,
+            f"tile int, sizes binary, partners binary, weights binary, divided array<int>, {ids}, homes array<int>",
+        )
+        self._homes = self._packed(
+            dealt.selectExpr(*own[:2], f"{side}_home AS tile", f"{other}_tile AS reader").distinct(),
+            equations.pack_routes,
+            f"tile int, {ids}, divided array<int>, routes binary",
+        )
+
+    def _packed(self, rows: DataFrame, pack: Callable, schema: str) -> DataFrame:
+        tiles = rows.repartitionById(min(self._n_tiles, MAX_TASKS), "tile").groupBy("tile")
+        return materialize(tiles.applyInArrow(pack, schema))
+
+    def start_from(self, factors: str) -> None:
+        """Give every ``id`` the factors that an SQL expression makes of it."""
+        rows = self._homes.selectExpr("tile", "explode(ids) AS id").withColumn("factors", F.expr(factors))
+        blocks = per_tile(self._homes.drop("ids"), rows, self._n_tiles, equations.to_block, _BLOCK)
+        self.blocks = self._table.replace(blocks)
+
+    def respond_to(self, fixed: "_Side", penalty: float) -> None:
+        """Take the factors that fit best while the other side's stay as they are."""
+        gram = np.zeros((self._length, self._length))
+        for cell, value in fixed.blocks.select(F.posexplode("gram")).groupBy("pos").sum("col").collect():
+            gram.flat[cell] = value
+        send = partial(equations.send, length=self._length)
+        solve = partial(equations.solve_tile, gram=gram, penalty=penalty)
+        finish = partial(equations.finish_block, gram=gram, penalty=penalty)
+        parcels = fixed.blocks.drop("gram").mapInArrow(send, "tile int, sender int, factors binary")
+        schema = f"tile int, factors binary, id {self._id_type}, n_pairs int, terms array<double>"
+        results = per_tile(self._pairs, parcels, self._n_tiles, solve, schema)
+        self.blocks = self._table.replace(per_tile(self._homes.drop("ids"), results, self._n_tiles, finish, _BLOCK))
+
+    def rows(self) -> DataFrame:
+        """The current factors as rows of a model."""
+        homes, blocks = self._homes.select("tile", "ids"), self.blocks.select("tile", "factors")
+        rows = per_tile(homes, blocks, self._n_tiles, equations.from_block, f"id {self._id_type}, factors array<float>")
+        return materialize(rows.selectExpr(f"'{self._side}' AS side", "string(id) AS feature", "factors", "0F AS bias"))

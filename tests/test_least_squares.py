@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
+from shelfrank.sources.scratch import ScratchTable
 from shelfrank.training.least_squares import fit_least_squares
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_rows
 
 
 def test_items_solve_the_dense_problem_whatever_the_parts_and_batches(spark, uncoalesced):
@@ -26,3 +27,25 @@ def test_items_solve_the_dense_problem_whatever_the_parts_and_batches(spark, unc
     for factors, column in zip(items, weights.T, strict=True):
         matrix = (users.T * (1 + column)) @ users + 0.05 * np.count_nonzero(column) * np.eye(3)
         assert np.allclose(factors, np.linalg.solve(matrix, users.T @ ((1 + column) * (column > 0))), atol=1e-4)
+
+
+def test_the_model_is_the_same_on_many_tiles_with_divided_and_whole_ids(spark):
+    pairs = [(f"ü{user}", str(item), 1 + user % 3) for user in range(1, 40) for item in range(0, 60, user)]
+    train = frame(spark, pairs, "user_id string, item_id string, weight bigint")
+    whole = rows(fit_least_squares(train, n_components=3, iterations=1).rows)
+    assert len(whole) == 39 + 60
+    assert rows(fit_least_squares(train, 3, iterations=1, pairs_per_part=5, pairs_per_tile=40).rows) == whole
+
+
+def test_an_iteration_shuffles_far_less_than_a_vector_per_pair(spark, monkeypatch):
+    train = spark.range(20_000).selectExpr("id % 200 AS user_id", "id div 200 AS item_id", "1 + id % 7 AS weight")
+    shuffled, replace = [], ScratchTable.replace
+
+    def measuring(table, step):
+        step.collect()
+        shuffled.append(shuffled_rows(step))
+        return replace(table, step)
+
+    monkeypatch.setattr(ScratchTable, "replace", measuring)
+    assert fit_least_squares(train, iterations=1).rows.count() == 300
+    assert 0 < max(shuffled) < 1000
