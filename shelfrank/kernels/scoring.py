@@ -232,31 +232,23 @@ def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) // _QUERIES_PER_CELL_BATCH + 1)
 
 
-def _copies(candidates: pa.Table) -> np.ndarray | None:
-    return candidates["copies"].to_numpy() if "copies" in candidates.column_names else None
-
-
-def _count(matches: np.ndarray, copies: np.ndarray | None) -> int:
-    """The true cells of an array whose last axis runs over the candidates."""
-    return np.count_nonzero(matches) if copies is None else np.einsum("...j,j", matches, copies).sum()
-
-
 def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) -> pa.Table:
     """Per query: its lowest, highest and total score, and how many are above ``threshold`` and at the top."""
-    copies, batches = _copies(candidates), []
-    for first, padded in _score_batches(queries, candidates):
-        scores = padded[:, : candidates.num_rows]
-        highest = scores.max(axis=1)
-        summary = {
-            "query": queries["query"].slice(first, len(scores)),
-            "lowest": _snap(scores.min(axis=1)),
-            "highest": _snap(highest),
-            "total": scores.sum(axis=1) if copies is None else scores @ copies,
-            "n_above": [_count(row > threshold, copies) for row in scores],
-            "n_at_highest": [_count(row >= top - _TIE, copies) for row, top in zip(scores, highest)],
-        }
-        batches.append(pa.table(summary))
-    return pa.concat_tables(batches)
+    left = to_matrix(queries["vector"])
+    lowest, highest = np.full(len(left), np.inf), np.full(len(left), -np.inf)
+    (n_above, n_at_highest), summed = np.zeros((2, len(left)), np.int64), np.zeros(left.shape[1])
+    for weight, block in _weighted_blocks(candidates):
+        summed += weight * block.sum(axis=1)
+        for rows, scores in _block_scores(left, block):
+            tops = scores.max(axis=1)
+            n_at_highest[rows] *= highest[rows] >= tops - _TIE
+            lowest[rows], highest[rows] = np.minimum(lowest[rows], scores.min(axis=1)), np.maximum(highest[rows], tops)
+            n_above[rows] += weight * _n_true(scores > threshold)
+            bars = highest[rows] - _TIE
+            for row in np.flatnonzero(tops >= bars):
+                n_at_highest[rows.start + row] += weight * np.count_nonzero(scores[row] >= bars[row])
+    columns = [queries["query"], _snap(lowest), _snap(highest), left @ summed, n_above, n_at_highest]
+    return pa.table(columns, ["query", "lowest", "highest", "total", "n_above", "n_at_highest"])
 
 
 def _weighted_blocks(candidates: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
@@ -264,8 +256,8 @@ def _weighted_blocks(candidates: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
     A number of copies that few vectors share is spelled in powers of two, so that there are few short blocks.
     """
-    vectors, copies = to_matrix(candidates["vector"]), _copies(candidates)
-    copies = np.ones(len(vectors), np.int64) if copies is None else copies
+    vectors = to_matrix(candidates["vector"])
+    copies = candidates["copies"].to_numpy() if "copies" in candidates.column_names else np.ones(len(vectors), np.int64)
     counts, sizes = np.unique(copies, return_counts=True)
     common = counts[sizes >= _CANDIDATES_PER_BLOCK // 4].tolist()
     rare = np.where(np.isin(copies, common), 0, copies)

@@ -40,3 +40,15 @@ def test_the_sets_of_one_user_share_their_scores(batch_sizes):
     found = scoring.contest_points(queries, pa.table({"vector": to_lists(np.arange(100.0)[:, None])}))
     assert found["points"].to_pylist() == [7, 5, 200]
     assert sum(batch_sizes) == 200
+
+
+def test_a_summary_is_exact_and_holds_few_scores_at_once(batch_sizes):
+    random = np.random.default_rng(0)
+    vectors, tastes = random.integers(-9, 10, (20_000, 4)) / 8, random.integers(-2, 3, (70, 4)) / 2
+    copies, scores = random.geometric(0.6, 20_000), tastes @ vectors.T
+    queries = pa.table({"query": np.arange(70), "vector": to_lists(tastes)})
+    found = scoring.score_summary(queries, pa.table({"vector": to_lists(vectors), "copies": copies}), 1.0)
+    tops = scores.max(axis=1)
+    expected = [scores.min(axis=1), tops, scores @ copies, (scores > 1) @ copies, (scores == tops[:, None]) @ copies]
+    assert [column.to_pylist() for column in found.columns[1:]] == [column.tolist() for column in expected]
+    assert max(batch_sizes) <= 1 << 17
