@@ -64,3 +64,23 @@ def test_tiles_with_bans_are_pruned_to_the_same_lists(monkeypatch, n_banned):
     monkeypatch.setattr(scoring, "PAIRS_WORTH_PRUNING", 0)
     stop_at_call(monkeypatch, scoring, "_score_batches")
     assert scoring.best_candidates(queries, candidates, 10).to_pylist() == everything
+
+
+def test_late_arrivals_are_ranked_only_for_the_queries_whose_lists_they_enter(monkeypatch):
+    random = np.random.default_rng(0)
+    tastes, vectors = random.integers(-9, 10, (400, 4)) / 1, random.integers(-9, 10, (3000, 4)) / 1
+    days, scores = np.maximum(random.integers(-500, 11, 3000), 0), tastes @ vectors.T
+    expected = set()
+    for day in np.unique(days):
+        bars, arriving = np.sort(scores[:, days <= day])[:, -5], np.flatnonzero(days == day)
+        for query, firsts in enumerate(arriving[np.argsort(-scores[:, arriving], kind="stable")[:, :5]]):
+            expected |= {(query, c, day, scores[query, c]) for c in firsts if scores[query, c] >= bars[query]}
+
+    ranked, rank = [], scoring._best_columns
+    monkeypatch.setattr(scoring, "_best_columns", lambda left, *rest: ranked.append(len(left)) or rank(left, *rest))
+    queries = pa.table({"query": np.arange(400), "vector": to_lists(tastes)})
+    candidates = pa.table({"candidate": np.arange(3000), "vector": to_lists(vectors), "day": days})
+    shuffled = pa.Table.from_batches(candidates.take(random.permutation(3000)).to_batches(700))
+    found = scoring.best_on_arrival(queries, shuffled, 5)
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(expected)
+    assert sum(ranked) < 2 * 400
