@@ -7,7 +7,7 @@ import pytest
 from shelfrank.kernels import scoring
 from shelfrank.kernels.columns import to_lists
 from tests.brute import Scores
-from tests.support import arrow_table, stop_at_call
+from tests.support import arrow_table, stop_at_call, with_peak_bytes
 
 
 @pytest.mark.parametrize(
@@ -84,3 +84,10 @@ def test_late_arrivals_are_ranked_only_for_the_queries_whose_lists_they_enter(mo
     found = scoring.best_on_arrival(queries, shuffled, 5)
     assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(expected)
     assert sum(ranked) < 2 * 400
+
+
+def test_dividing_candidates_into_cells_takes_little_memory():
+    random = np.random.default_rng(0)
+    tastes, vectors = random.normal(size=(20, 40)), random.normal(size=(30_000, 40))
+    (columns, _), peak = with_peak_bytes(scoring._best_by_bounds, tastes, vectors, 5, None)
+    assert np.array_equal(columns, np.argsort(-tastes @ vectors.T)[:, :5]) and peak < 1.6 * vectors.nbytes
