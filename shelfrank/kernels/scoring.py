@@ -112,16 +112,19 @@ def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     Rows of ``queries`` without a vector are bans: no query in ``banned_for`` may get a candidate in ``banned``.
     """
     has_vector = queries["vector"].is_valid()
-    queries, bans = queries.filter(has_vector), queries.filter(pc.invert(has_vector))
+    queries, bans = rows_where(queries, has_vector), rows_where(queries, pc.invert(has_vector))
     if not queries.num_rows:
         return pa.table({})
-    candidates = candidates.sort_by("candidate")
-    ids = candidates["candidate"].combine_chunks()
-    banned = partial(_Bans, bans, queries["query"].combine_chunks(), ids) if bans.num_rows else None
-    columns, values = _best_columns(to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k, banned)
-    found = values > -np.inf
-    entries = pa.StructArray.from_arrays([0 - values[found], ids.take(columns[found])], ["negated", "candidate"])
-    return pa.table({"query": queries["query"], "best": split_into_lists(entries, found.sum(axis=1))})
+    query_ids, (ids, right) = queries["query"].combine_chunks(), _in_id_order(candidates)
+    banned = partial(_Bans, bans, query_ids, ids) if bans.num_rows else None
+    columns, values = _best_columns(to_matrix(queries["vector"]), right, k, banned)
+    batches = []
+    for rows in _in_batches(np.arange(len(values))):
+        picks, scores = columns[rows], values[rows]
+        found = scores > -np.inf
+        entries = pa.StructArray.from_arrays([0 - scores[found], ids.take(picks[found])], ["negated", "candidate"])
+        batches.append(pa.table({"query": query_ids.take(rows), "best": split_into_lists(entries, found.sum(axis=1))}))
+    return pa.concat_tables(batches)
 
 
 def best_on_arrival(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -91,3 +91,10 @@ def test_dividing_candidates_into_cells_takes_little_memory():
     tastes, vectors = random.normal(size=(20, 40)), random.normal(size=(30_000, 40))
     (columns, _), peak = with_peak_bytes(scoring._best_by_bounds, tastes, vectors, 5, None)
     assert np.array_equal(columns, np.argsort(-tastes @ vectors.T)[:, :5]) and peak < 1.6 * vectors.nbytes
+
+
+def test_lists_leave_a_tile_in_small_batches():
+    queries = pa.table({"query": np.arange(5000), "vector": to_lists(np.arange(5000.0)[:, None] - 2500)})
+    found = scoring.best_candidates(queries, pa.table({"candidate": ["up", "down"], "vector": [[1.0], [-1.0]]}), 1)
+    assert [best[0]["candidate"] for best in found["best"].to_pylist()] == ["down"] * 2501 + ["up"] * 2499
+    assert found["query"].to_pylist() == list(range(5000)) and max(map(len, found.to_batches())) <= 1024
