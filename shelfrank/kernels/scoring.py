@@ -6,6 +6,7 @@ candidates may have a column ``copies`` that says how many times each counts.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,13 @@ _SCORES_PER_BATCH = 1 << 17
 # Up to this many positives, comparing each with all scores is faster than sorting these.
 _FEW_POSITIVES = 5
 
+# Queries with up to this many positives are screened in single precision, with one bit per comparison.
+_SCREENED_POSITIVES = 20
+_CANDIDATES_PER_SCREEN = 16_384
+_SCORES_PER_SCREEN = 1 << 20
+_BITS_PER_STEP = 1 << 18
+_WORD = 64
+
 # From this many queries times candidates on, dividing the candidates into cells saves more time than it takes.
 PAIRS_WORTH_PRUNING = 1 << 30
 _CELL_SIZE = 192
@@ -209,10 +217,14 @@ class _Screen:
         self._offsets, self._scales = left @ middle, lengths * reach
         self._margin = 4 * (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
+    def limits(self, rows: np.ndarray, scores: np.ndarray, side: int) -> np.ndarray:
+        """Beyond these limits, the queries' products are surely below (``side`` -1) or above (1) these scores."""
+        moved = (scores + side * _SLACK * (1 + np.abs(scores)) - self._offsets[rows]) / self._scales[rows]
+        return np.clip(moved + side * self._margin, -2, 2).astype(np.float32)
+
     def set_bars(self, rows: np.ndarray, scores: np.ndarray) -> None:
         """Let these queries pass from now on only where they may reach these scores."""
-        bars = (scores - _SLACK * (1 + np.abs(scores)) - self._offsets[rows]) / self._scales[rows]
-        self.bars[rows] = np.clip(bars - self._margin, -2, 2)
+        self.bars[rows] = self.limits(rows, scores, -1)
 
     def passing(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
         """Those of the queries whose bar one of the given candidates may reach."""
@@ -269,7 +281,7 @@ def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) ->
     left = to_matrix(queries["vector"])
     lowest, highest = np.full(len(left), np.inf), np.full(len(left), -np.inf)
     (n_above, n_at_highest), summed = np.zeros((2, len(left)), np.int64), np.zeros(left.shape[1])
-    for weight, block in _weighted_blocks(candidates):
+    for weight, block in _weighted_blocks(to_matrix(candidates["vector"]), _copies(candidates)):
         summed += weight * block.sum(axis=1)
         for rows, scores in _block_scores(left, block):
             tops = scores.max(axis=1)
@@ -283,19 +295,26 @@ def score_summary(queries: pa.Table, candidates: pa.Table, threshold: float) ->
     return pa.table(columns, ["query", "lowest", "highest", "total", "n_above", "n_at_highest"])
 
 
-def _weighted_blocks(candidates: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Blocks of vectors as columns, each with how many times all of them count.
+def _copies(candidates: pa.Table) -> np.ndarray:
+    return candidates["copies"].to_numpy() if "copies" in candidates.column_names else np.ones(len(candidates), "i8")
+
 
-    A number of copies that few vectors share is spelled in powers of two, so that there are few short blocks.
+def _weighted_groups(copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Groups of candidates, each with how many times all of them count.
+
+    A number of copies that few vectors share is spelled in powers of two, so that there are few small groups.
     """
-    vectors = to_matrix(candidates["vector"])
-    copies = candidates["copies"].to_numpy() if "copies" in candidates.column_names else np.ones(len(vectors), np.int64)
     counts, sizes = np.unique(copies, return_counts=True)
     common = counts[sizes >= _CANDIDATES_PER_BLOCK // 4].tolist()
     rare = np.where(np.isin(copies, common), 0, copies)
     powers = [1 << bit for bit in range(int(rare.max()).bit_length())]
     for weight in sorted({*common, *powers}):
-        members = np.flatnonzero((copies == weight) | ((rare & weight > 0) & (weight in powers)))
+        yield weight, np.flatnonzero((copies == weight) | ((rare & weight > 0) & (weight in powers)))
+
+
+def _weighted_blocks(vectors: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of vectors as columns, each with how many times all of them count."""
+    for weight, members in _weighted_groups(copies):
         for first in range(0, len(members), _CANDIDATES_PER_BLOCK):
             yield weight, np.ascontiguousarray(vectors[members[first : first + _CANDIDATES_PER_BLOCK]].T)
 
@@ -319,25 +338,114 @@ def contest_points(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     Queries with equal vectors are scored once. Returns the queries' other columns and their ``points``.
     """
     left, bounds = to_matrix(queries["vector"]), list_bounds(queries["positive_scores"])
-    _, firsts, twins = np.unique(left.view(f"V{left[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+    _, firsts, twins = np.unique(_as_bytes(left), return_index=True, return_inverse=True)
     owners = np.repeat(twins, np.diff(bounds))
     sizes = np.bincount(owners, minlength=len(firsts))
     # Queries with equally many positives share a batch.
     by_size = np.argsort(sizes, kind="stable")
     order = np.argsort(np.argsort(by_size)[owners], kind="stable")
-    left, starts = left[firsts[by_size]], np.r_[0, np.cumsum(sizes[by_size])]
-    positives = flat_values(queries["positive_scores"])[order]
-
-    points = np.zeros(len(positives), np.int64)
-    for weight, block in _weighted_blocks(candidates):
-        for rows, scores in _block_scores(left, block):
-            own = slice(starts[rows.start], starts[rows.stop])
-            points[own] += weight * _points(scores, positives[own], sizes[by_size[rows]])
+    left, sizes, positives = left[firsts[by_size]], sizes[by_size], flat_values(queries["positive_scores"])[order]
+    right, copies = to_matrix(candidates["vector"]), _copies(candidates)
+    if "copies" not in candidates.column_names:
+        _, distinct, copies = np.unique(_as_bytes(right), return_index=True, return_counts=True)
+        right = right[distinct]
+
+    points, left_open = _screened_points(left, sizes, positives, right, copies)
+    if left_open.any():
+        own = np.repeat(left_open, sizes)
+        points[own] = _precise_points(left[left_open], sizes[left_open], positives[own], right, copies)
     points[order] = points.copy()
     totals = np.diff(np.r_[0, np.cumsum(points)][bounds])
     return queries.drop_columns(["vector", "positive_scores"]).append_column("points", pa.array(totals))
 
 
+def _as_bytes(vectors: np.ndarray) -> np.ndarray:
+    return vectors.view(f"V{vectors[0].nbytes}").ravel()
+
+
+def _screened_points(
+    left: np.ndarray, sizes: np.ndarray, positives: np.ndarray, right: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The points of each positive, and which queries are left open. ``sizes``, their numbers of positives, ascend.
+
+    The :class:`_Screen` decides nearly all contests, and only the close ones are scored in full precision. Queries
+    with many positives or many close contests gain nothing from that, and are left open.
+    """
+    points, left_open = np.zeros(len(positives), np.int64), sizes > _SCREENED_POSITIVES
+    if left_open.all() or not all(np.isfinite(numbers).all() for numbers in (left, right, positives)):
+        return points, np.ones(len(left), bool)
+    screen, owners = _Screen(left, right), np.repeat(np.arange(len(left)), sizes)
+    limits = np.column_stack([screen.limits(owners, positives, side) for side in (-1, 1)])
+    for members, weights in _word_blocks(copies):
+        # Gaps are NaN, which is neither below a limit nor at it.
+        block = np.ascontiguousarray(np.where(members >= 0, screen.right[members].T, np.nan))
+        width = len(weights) * _WORD
+        buffer = np.full((min(_SCORES_PER_SCREEN // width, len(left)), width), np.nan, np.float32)
+        for rows, own in _equal_batches(sizes, len(buffer)):
+            if left_open[rows].all():
+                continue
+            scores = buffer[: rows.stop - rows.start]
+            np.matmul(screen.left[rows], block, out=scores[:, : len(members)])
+            below, close = _compare_as_bits(scores, limits[own])
+            points[own] += 2 * (np.bitwise_count(below) @ weights)
+            words = np.flatnonzero(close.ravel() != 0)
+            close = close.take(words)
+            if np.bitwise_count(close).sum() > _SCORES_PER_SCREEN // _WORD:
+                left_open[rows] = True
+                continue
+            bits = np.flatnonzero(np.unpackbits(close.view(np.uint8), bitorder="little").view(bool))
+            contests, columns = np.divmod(words[bits // _WORD] * _WORD + bits % _WORD, width)
+            contests += own.start
+            exact, worth = np.einsum("ij,ij->i", left[owners[contests]], right[members[columns]]), positives[contests]
+            earned = np.add(exact < worth - _TIE, exact <= worth + _TIE, dtype=np.int64)
+            np.add.at(points, contests, earned * weights[columns // _WORD])
+    return points, left_open
+
+
+def _word_blocks(copies: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of candidates, and how many times each word of them counts. Gaps of -1 let a group start a new word."""
+    members, weights = np.empty(0, np.int64), np.empty(0, np.int64)
+    for weight, group in _weighted_groups(copies):
+        members = np.r_[members, np.full(-len(members) % _WORD, -1), group]
+        weights = np.r_[weights, np.full(-(-len(group) // _WORD), weight)]
+    step = -(-len(weights) // -(-len(members) // _CANDIDATES_PER_SCREEN))
+    for first in range(0, len(weights), step):
+        yield members[first * _WORD : (first + step) * _WORD], weights[first : first + step]
+
+
+def _equal_batches(sizes: np.ndarray, most: int) -> Iterator[tuple[slice, slice]]:
+    """Batches of queries that have equally few positives, each with the span of these positives."""
+    starts = np.r_[0, np.cumsum(sizes)]
+    for begin, end in pairwise(sizes.searchsorted(np.arange(1, _SCREENED_POSITIVES + 2))):
+        for first in range(begin, end, most):
+            stop = min(first + most, end)
+            yield slice(first, stop), slice(starts[first], starts[stop])
+
+
+def _compare_as_bits(scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For equally many pairs of limits per row: the scores below the first and those between both, as words of bits."""
+    limits = limits.reshape(len(scores), -1, 1)
+    step = max(_BITS_PER_STEP // (limits.shape[1] * scores.shape[1]), 1)
+    packed = [
+        np.packbits(scores[at : at + step, None] < limits[at : at + step], bitorder="little")
+        for at in range(0, len(scores), step)
+    ]
+    words = np.concatenate(packed).view(np.uint64).reshape(-1, 2, scores.shape[1] // _WORD)
+    return words[:, 0], words[:, 0] ^ words[:, 1]
+
+
+def _precise_points(
+    left: np.ndarray, sizes: np.ndarray, positives: np.ndarray, right: np.ndarray, copies: np.ndarray
+) -> np.ndarray:
+    """The points of each positive, from all scores in full precision."""
+    points, starts = np.zeros(len(positives), np.int64), np.r_[0, np.cumsum(sizes)]
+    for weight, block in _weighted_blocks(right, copies):
+        for rows, scores in _block_scores(left, block):
+            own = slice(starts[rows.start], starts[rows.stop])
+            points[own] += weight * _points(scores, positives[own], sizes[rows])
+    return points
+
+
 def _points(scores: np.ndarray, positives: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The points of each positive against its row of scores. Row after row has ``sizes`` positives.
 

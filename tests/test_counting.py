@@ -6,6 +6,7 @@ import pytest
 
 from shelfrank.kernels import scoring
 from shelfrank.kernels.columns import to_lists
+from tests.support import stop_at_call
 
 
 @pytest.fixture
@@ -52,3 +53,29 @@ def test_a_summary_is_exact_and_holds_few_scores_at_once(batch_sizes):
     expected = [scores.min(axis=1), tops, scores @ copies, (scores > 1) @ copies, (scores == tops[:, None]) @ copies]
     assert [column.to_pylist() for column in found.columns[1:]] == [column.tolist() for column in expected]
     assert max(batch_sizes) <= 1 << 17
+
+
+def _contest(tastes: np.ndarray, vectors: np.ndarray, sizes: np.ndarray) -> tuple[list[int], list[int]]:
+    """The points of each query's first candidates, from the kernel and from the full matrix."""
+    scores = tastes @ vectors.T
+    positives = [row[:size] for row, size in zip(scores, sizes)]
+    queries = pa.table({"vector": to_lists(tastes), "positive_scores": positives})
+    found = scoring.contest_points(queries, pa.table({"vector": to_lists(vectors)}))["points"].to_pylist()
+    return found, [(row < own[:, None]).sum() + (row <= own[:, None]).sum() for own, row in zip(positives, scores)]
+
+
+def test_only_close_contests_are_scored_in_full_precision(monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.integers(-999, 1000, (30_000, 5)) / 256
+    vectors = np.vstack([vectors, vectors[:3000], vectors[:9] + 2.0**-30, np.repeat(vectors[:1], 777, axis=0)])
+    stop_at_call(monkeypatch, scoring, "_block_scores")
+    found, expected = _contest(random.integers(-99, 100, (300, 5)) / 64, vectors, random.integers(13, size=300))
+    assert found == expected
+
+
+@pytest.mark.parametrize("outlier", [2.0**40, np.nan])
+def test_points_are_exact_where_an_outlier_blunts_the_screen(outlier):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([random.integers(-99, 100, (9000, 3)), [outlier, 0, 0]])
+    found, expected = _contest(random.integers(-9, 10, (60, 3)) / 4, vectors, random.integers(30, size=60))
+    assert found == expected
