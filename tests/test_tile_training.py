@@ -8,7 +8,7 @@ import pytest
 
 from shelfrank.kernels import warp
 from shelfrank.kernels.columns import to_lists
-from tests.support import with_peak_bytes
+from tests.support import stop_at_call, with_peak_bytes
 
 
 @pytest.mark.parametrize("width", [20, 21])
@@ -62,3 +62,22 @@ def test_a_tile_copies_its_weight_rows_once_however_they_are_ordered_or_repeated
     assert peak < 2 * rows["values"].nbytes
     shuffled = rows.take(np.random.default_rng(0).permutation(rows.num_rows + 2000) % rows.num_rows)
     assert warp.train_tile(packs, shuffled, plan).sort_by("key").equals(reports.sort_by("key"))
+
+
+@pytest.mark.parametrize("largest_scale", [1, 4])
+def test_entities_with_few_features_are_summed_and_stepped_without_ranking_them(monkeypatch, largest_scale):
+    random = np.random.default_rng(0)
+    owners, slots = np.nonzero(random.random((500, 8)) < 0.3)
+    scales = random.integers(1, largest_scale + 1, len(slots)).astype("f4")
+    values, links = random.normal(size=(8, 5)).astype("f4"), SimpleNamespace(links=owners << 32 | slots, scales=scales)
+    rows = pa.table({"values": to_lists(values), "squares": to_lists(np.ones((8, 2)))})
+    weights, entities = warp._Weights(links, links, 501, rows), np.r_[500, random.integers(500, size=900)]
+    sums, design = np.zeros((501, 5), "f4"), np.zeros((501, 8))
+    np.add.at(sums, owners, values[slots] * scales[:, None])
+    design[owners, slots] = scales
+    steps = 0.1 * design[entities].sum(axis=0) / np.sqrt(1 + (design[entities] ** 2).sum(axis=0))
+
+    stop_at_call(monkeypatch, np, "unique")
+    assert np.array_equal(weights.vectors(entities), sums[entities])
+    weights.descend(entities, np.ones((len(entities), 5), "f4"), warp.LocalPass(range(1), 0.1, 0.0, 0, 500))
+    assert weights.values == pytest.approx(values - steps[:, None], abs=1e-4)
