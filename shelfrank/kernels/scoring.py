@@ -114,18 +114,38 @@ class _Bans:
 _BansInOrder = Callable[[np.ndarray], _Bans]
 
 
+class _Twins:
+    """The candidates behind each vector of a tile. They are numbered by their place in the ascending ``ids``."""
+
+    def __init__(self, lists: pa.ChunkedArray) -> None:
+        ids = pc.list_flatten(lists).combine_chunks()
+        order = pc.sort_indices(ids)
+        self.ids, self._numbers, self._bounds = ids.take(order), np.argsort(order), list_bounds(lists)
+
+    def behind(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending numbers of these vectors' candidates, and for each the place of its vector among them."""
+        places, entries = spread_ranges(self._bounds[vectors], self._bounds[vectors + 1] - self._bounds[vectors])
+        order = np.argsort(self._numbers[entries])
+        return self._numbers[entries[order]], places[order]
+
+
 def best_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """``(query, best)``: each query's ``k`` best as ``(negated score, candidate)``, which ascend from the best.
 
     Rows of ``queries`` without a vector are bans: no query in ``banned_for`` may get a candidate in ``banned``.
+    Instead of one ``candidate``, a row of ``candidates`` may list ``twins`` that share its vector.
     """
     has_vector = queries["vector"].is_valid()
     queries, bans = rows_where(queries, has_vector), rows_where(queries, pc.invert(has_vector))
     if not queries.num_rows:
         return pa.table({})
-    query_ids, (ids, right) = queries["query"].combine_chunks(), _in_id_order(candidates)
-    banned = partial(_Bans, bans, query_ids, ids) if bans.num_rows else None
-    columns, values = _best_columns(to_matrix(queries["vector"]), right, k, banned)
+    query_ids, left = queries["query"].combine_chunks(), to_matrix(queries["vector"])
+    if "twins" in candidates.column_names:
+        twins = _Twins(candidates["twins"])
+        ids, right, search = twins.ids, to_matrix(candidates["vector"]), partial(_best_by_bounds, twins=twins)
+    else:
+        (ids, right), search = _in_id_order(candidates), _best_columns
+    columns, values = search(left, right, k, partial(_Bans, bans, query_ids, ids) if bans.num_rows else None)
     batches = []
     for rows in _in_batches(np.arange(len(values))):
         picks, scores = columns[rows], values[rows]
@@ -234,24 +254,28 @@ class _Screen:
 
 
 def _best_by_bounds(
-    left: np.ndarray, right: np.ndarray, k: int, banned: _BansInOrder | None
+    left: np.ndarray, right: np.ndarray, k: int, banned: _BansInOrder | None, twins: _Twins | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same as scoring everything, but a query skips the cells whose upper bound is below its ``k``-th best so far.
 
     No candidate scores more than its cell's centre plus the cell's radius times the query's length. Each query starts
     with the cell whose centre scores highest. Only what passes the :class:`_Screen` is scored in full precision.
+    With ``twins``, a vector is scored once for all the candidates behind it.
     """
     screen = _Screen(left, right)
     cells = list(tight_cells(screen.right, _CELL_SIZE))
     centres = np.array([screen.right[members].mean(axis=0) for members in cells])
     homes = np.concatenate([(batch @ centres.T).argmax(axis=1) for batch in _in_batches(screen.left)])
     columns, values = np.zeros((len(left), k), np.int64), np.full((len(left), k), -np.inf)
-    bans, firsts = banned and banned(np.concatenate(cells)), np.cumsum([0, *map(len, cells)])
+    residents, places = zip(*(twins.behind(cell) if twins else (cell, None) for cell in cells))
+    bans, firsts = banned and banned(np.concatenate(residents)), np.cumsum([0, *map(len, residents)])
 
     def visit(number: int, hopeful: np.ndarray) -> None:
-        members = cells[number]
-        for rows in _in_batches(hopeful) if len(hopeful) else ():
-            scores = left[rows] @ right[members].T
+        members, step = residents[number], max(_SCORES_PER_BATCH // max(len(residents[number]), k), 1)
+        for rows in (hopeful[first : first + step] for first in range(0, len(hopeful), step)):
+            scores = left[rows] @ right[cells[number]].T
+            if twins:
+                scores = scores.take(places[number], axis=1)
             if bans:
                 bans.strike(scores, rows, firsts[number])
             picks = _highest(scores, k)

@@ -16,6 +16,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sampling import bucket
 from shelfrank.functions.vectors import dot
 from shelfrank.kernels import scoring as kernels
 from shelfrank.operators.joins import skew_join
@@ -25,6 +26,10 @@ from shelfrank.sources.scratch import materialize
 VECTORS_PER_BLOCK = 131_072
 _MIN_QUERIES_PER_TASK = 64
 
+# About how many twins share a row at most, and how many keys a block may hold for each vector that it has room for.
+_TWINS_PER_BUNDLE = 64
+_KEYS_PER_VECTOR = 4
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -63,6 +68,17 @@ class Vectors:
         kept = self.frame.withColumn("_twin", twin_number).where(F.col("_twin") <= k).drop("_twin")
         return replace(self, frame=materialize(kept))
 
+    def bundles(self) -> DataFrame:
+        """``(bundle, vector, twins)``: equal vectors once, with all their keys. Very many make several bundles."""
+        hashed = self.frame.select(self.key, "vector", F.xxhash64("vector").alias("_hash"))
+        crowded = hashed.groupBy("_hash").count().where(F.col("count") > _TWINS_PER_BUNDLE)
+        part = bucket(F.ceil(F.coalesce("count", F.lit(1)) / _TWINS_PER_BUNDLE), 0, self.key)
+        return materialize(
+            skew_join(hashed, crowded, "_hash", "left")
+            .groupBy(F.xxhash64("_hash", part).alias("bundle"), "vector")
+            .agg(F.collect_list(F.struct(self.key))[self.key].alias("twins"))
+        )
+
     @cached_property
     def for_counting(self) -> Vectors:
         """For work that needs no keys: beyond one block, each distinct vector once with its number of ``copies``."""
@@ -110,12 +126,18 @@ class Ban:
     members: DataFrame | None = None
     group: str | None = None
 
-    def per_tile(self, grid: Grid, queries: Vectors, candidates: Vectors) -> DataFrame:
-        """``(tile, banned_for, banned)``: two lists, each within one block, that only the tile multiplies out."""
+    def per_tile(self, grid: Grid, queries: Vectors, candidates: Vectors, bundles: DataFrame | None) -> DataFrame:
+        """``(tile, banned_for, banned)``: two lists, each within one block, that only the tile multiplies out.
+
+        Where the candidates travel in ``bundles``, their bans follow them.
+        """
         owner = queries.typed_key("query") if self.group is None else F.col(self.group)
+        pairs, column = self.pairs.select(owner, candidates.typed_key("candidate")), grid.column_of("candidate")
+        if bundles is not None:
+            homes = bundles.selectExpr("explode(twins) AS candidate", "bundle AS _bundle")
+            pairs, column = skew_join(pairs, homes, "candidate"), grid.column_of("_bundle")
         banned = (
-            self.pairs.select(owner, candidates.typed_key("candidate"))
-            .groupBy(self.group or "query", grid.column_of("candidate").alias("column"))
+            pairs.groupBy(self.group or "query", column.alias("column"))
             .agg(F.collect_list("candidate").alias("banned"))
         )
         if self.group is None:
@@ -139,11 +161,17 @@ def top_candidates(queries: Vectors, candidates: Vectors, k: int, bans: Sequence
         raise ValueError("k must be at least 1")
     if candidates.size > VECTORS_PER_BLOCK and not bans:
         candidates = candidates.first_twins(k)
-    grid = scoring_grid(queries.frame.sparkSession, queries.size, candidates.size)
+    # Bans may let any twin move up, so all are kept, but they are still scored only once.
+    bundles = candidates.bundles() if candidates.size > VECTORS_PER_BLOCK and bans else None
+    load = candidates.size if bundles is None else max(bundles.count(), candidates.size // _KEYS_PER_VECTOR)
+    grid = scoring_grid(queries.frame.sparkSession, queries.size, load)
     left = grid.along_row(queries.named("query"), "query")
     for ban in bans:
-        left = left.unionByName(ban.per_tile(grid, queries, candidates), allowMissingColumns=True)
-    right = grid.along_column(candidates.named("candidate"), "candidate")
+        left = left.unionByName(ban.per_tile(grid, queries, candidates, bundles), allowMissingColumns=True)
+    if bundles is None:
+        right = grid.along_column(candidates.named("candidate"), "candidate")
+    else:
+        right = grid.along_column(bundles, "bundle").drop("bundle")
     kernel = partial(kernels.best_candidates, k=k)
     shortlists = per_tile(left, right, grid.n_tiles, kernel, shortlist_schema(queries, candidates))
     return as_ranks(shortlists if grid.columns == 1 else merge_shortlists(shortlists, k))

@@ -74,6 +74,24 @@ def test_a_groups_ban_holds_for_all_its_members_beside_their_own(spark, scorer,
     assert_same_rows(scorer.top_items(7, bans), Scores.from_vectors(*vectors).ranked_rows(7, items_by_user(banned)))
 
 
+def test_twins_travel_once_and_still_stand_in_for_banned_ones(spark, monkeypatch):
+    users = {"u0": [1.0, 0.0, 0.0], "u1": [1.0, 1.0, 0.0], "u2": [0.0, 0.0, 0.0]}
+    items = {str(number): [float(number % 3 == axis) for axis in range(3)] for number in range(900)}
+    scores = Scores.from_vectors(users, items)
+    blocked = [(user, item) for user, n in zip(users, (297, 4, 895)) for item in scores.top(user, n)]
+    sent = []
+
+    def counting(left, right, *rest):
+        sent.append(right.count())
+        return tiles.per_tile(left, right, *rest)
+
+    monkeypatch.setattr(scoring, "VECTORS_PER_BLOCK", 50)
+    monkeypatch.setattr(scoring, "per_tile", counting)
+    found = scorer_of(spark, users, items).top_items(7, [Ban(frame(spark, blocked, PAIRS))])
+    assert_same_rows(found, scores.ranked_rows(7, items_by_user(blocked)))
+    assert sent == [15]
+
+
 def test_profile(scorer, vectors):
     expected = [
         (user, len(s), float(s.min()), float(s.max()), float(s.mean()), (s > 1).sum(), (s == s.max()).sum())
