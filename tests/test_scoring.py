@@ -170,3 +170,19 @@ def test_personalization_equals_its_pairwise_definition(spark, lists):
     by_overlap = float(1 - np.mean(overlap)) if couples else None
     assert_same_rows(metrics.personalization_index_cosine(top, index), [(len(lists), by_cosine)])
     assert_same_rows(metrics.personalization_overlap(top), [(len(lists), len({r[2] for r in ranked}), by_overlap)])
+
+
+def test_a_comparison_of_models_scores_only_the_users_whom_both_know(spark, monkeypatch):
+    items = {"low": [1.0], "middle": [2.0], "high": [3.0]}
+    incumbent = scorer_of(spark, {"both": [-1.0], "gone": [1.0]}, items, width=1)
+    challenger = scorer_of(spark, {"both": [1.0], "new": [-1.0], "newer": [1.0]}, items, width=1)
+    test = frame(spark, [(user, "high") for user in ("both", "gone", "new", "newer")], PAIRS)
+    n_scored = []
+
+    def counting(session, n_queries, n_candidates):
+        n_scored.append(n_queries)
+        return scoring.scoring_grid(session, n_queries, n_candidates)
+
+    monkeypatch.setattr(auc, "scoring_grid", counting)
+    assert tuple(metrics.head_to_head(incumbent, challenger, test).first()) == (1, 0.0, 1.0, 1.0, None)
+    assert n_scored == [1, 1]
