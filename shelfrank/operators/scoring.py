@@ -89,11 +89,12 @@ class Vectors:
 
 
 def scoring_grid(spark: SparkSession, n_queries: int, n_candidates: int) -> Grid:
-    """The fewest tiles that keep blocks within their size and still give every core work."""
-    columns = blocks_for(n_candidates, VECTORS_PER_BLOCK)
-    to_fill_cores = blocks_for(spark.sparkContext.defaultParallelism, columns)
-    worthwhile = min(to_fill_cores, blocks_for(n_queries, _MIN_QUERIES_PER_TASK))
-    return Grid(max(blocks_for(n_queries, VECTORS_PER_BLOCK), worthwhile), columns)
+    """Tiles that keep blocks within their size, in the fewest waves of tasks, with work for every core in each."""
+    rows, columns = blocks_for(n_queries, VECTORS_PER_BLOCK), blocks_for(n_candidates, VECTORS_PER_BLOCK)
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_waves = blocks_for(rows * columns, cores) * cores // columns
+    worthwhile = min(to_fill_waves, blocks_for(n_queries, _MIN_QUERIES_PER_TASK))
+    return Grid(max(rows, worthwhile), columns)
 
 
 def shortlist_schema(queries: Vectors, candidates: Vectors) -> str:
