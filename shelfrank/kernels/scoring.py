@@ -50,6 +50,9 @@ _CELL_SIZE = 192
 _QUERIES_PER_CELL_BATCH = 1024
 _CELLS_PER_BATCH = 16
 
+# Where a cell is divided into shells, as shares of its candidates from the outermost inwards.
+_SHELLS = (1 / 8, 1 / 2)
+
 # Bounds are compared with this much room, far more than rounding can take.
 _SLACK = 1e-9
 
@@ -252,14 +255,28 @@ class _Screen:
         maxima = [(vectors @ self.left.take(batch, axis=0).T).max(axis=0) for batch in _in_batches(rows)]
         return rows[np.concatenate(maxima) >= self.bars.take(rows)]
 
+    def passing_in_cell(self, gaps: np.ndarray, members: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        """:meth:`passing` for all queries, given the ``gaps`` by which the cell's centre misses their bars.
+
+        Only candidates at least that far from the centre can close a gap, so most queries meet just the outer shells.
+        """
+        distances = np.linalg.norm(self.right[members] - centre, axis=1)
+        inwards = np.argsort(-distances)
+        rows, passed = np.flatnonzero(gaps <= distances.max()), []
+        for depth in sorted({int(share * len(members)) for share in _SHELLS} - {0}):
+            deeper = gaps.take(rows) <= distances[inwards[depth]]
+            passed.append(self.passing(rows.compress(~deeper), members[inwards[:depth]]))
+            rows = rows.compress(deeper)
+        return np.concatenate([*passed, self.passing(rows, members)])
+
 
 def _best_by_bounds(
     left: np.ndarray, right: np.ndarray, k: int, banned: _BansInOrder | None, twins: _Twins | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The same as scoring everything, but a query skips the cells whose upper bound is below its ``k``-th best so far.
+    """The same as scoring everything, but a query skips candidates whose bound is below its ``k``-th best so far.
 
-    No candidate scores more than its cell's centre plus the cell's radius times the query's length. Each query starts
-    with the cell whose centre scores highest. Only what passes the :class:`_Screen` is scored in full precision.
+    No candidate scores more than its cell's centre plus its distance from there times the query's length. Each query
+    starts with the cell whose centre scores highest. Only what passes the :class:`_Screen` is scored in full precision.
     With ``twins``, a vector is scored once for all the candidates behind it.
     """
     screen = _Screen(left, right)
@@ -290,9 +307,9 @@ def _best_by_bounds(
     by_demand = np.argsort(-np.bincount(homes, minlength=len(cells)))
     for numbers in np.array_split(by_demand, len(cells) // _CELLS_PER_BATCH + 1):
         for number, at_centre in zip(numbers, centres[numbers] @ screen.left.T):
-            radius = np.linalg.norm(screen.right[cells[number]] - centres[number], axis=1).max()
-            hopeful = np.flatnonzero((at_centre + radius >= screen.bars) & (homes != number))
-            visit(number, screen.passing(hopeful, cells[number]))
+            gaps = screen.bars - at_centre
+            gaps[homes == number] = np.inf
+            visit(number, screen.passing_in_cell(gaps, cells[number], centres[number]))
     return columns, values
 
 

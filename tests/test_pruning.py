@@ -98,3 +98,19 @@ def test_lists_leave_a_tile_in_small_batches():
     found = scoring.best_candidates(queries, pa.table({"candidate": ["up", "down"], "vector": [[1.0], [-1.0]]}), 1)
     assert [best[0]["candidate"] for best in found["best"].to_pylist()] == ["down"] * 2501 + ["up"] * 2499
     assert found["query"].to_pylist() == list(range(5000)) and max(map(len, found.to_batches())) <= 1024
+
+
+def test_a_few_outliers_do_not_make_queries_screen_whole_cells(monkeypatch):
+    random = np.random.default_rng(0)
+    tastes, vectors = random.normal(size=(500, 20)), random.normal(size=(20_000, 20))
+    vectors[::20] *= 4
+    screened, passing = [], scoring._Screen.passing
+
+    def counting(screen, rows, members):
+        screened.append(len(rows) * len(members))
+        return passing(screen, rows, members)
+
+    monkeypatch.setattr(scoring._Screen, "passing", counting)
+    columns, _ = scoring._best_by_bounds(tastes, vectors, 10, None)
+    assert np.array_equal(columns, np.argsort(-tastes @ vectors.T)[:, :10])
+    assert sum(screened) < len(tastes) * len(vectors) / 3
