@@ -81,3 +81,21 @@ def test_entities_with_few_features_are_summed_and_stepped_without_ranking_them(
     assert np.array_equal(weights.vectors(entities), sums[entities])
     weights.descend(entities, np.ones((len(entities), 5), "f4"), warp.LocalPass(range(1), 0.1, 0.0, 0, 500))
     assert weights.values == pytest.approx(values - steps[:, None], abs=1e-4)
+
+
+@pytest.mark.parametrize("width, moves_bias", [(100, True), (101, True), (101, False)])
+def test_features_are_stepped_in_order_without_a_row_per_link(width, moves_bias):
+    random = np.random.default_rng(0)
+    owners, slots = np.nonzero(random.random((900, 300)) < 0.1)
+    scales, values = random.integers(1, 5, len(slots)).astype("f4"), random.normal(size=(300, width)).astype("f4")
+    links = SimpleNamespace(links=owners << 32 | slots, scales=scales)
+    rows = pa.table({"values": to_lists(values), "squares": to_lists(np.ones((300, 2)))})
+    weights, gradients = warp._Weights(links, links, 900, rows), random.choice([-3, 3], (900, width)).astype("f4")
+    gradients[:, -1] *= moves_bias
+
+    rates = (-0.1 / np.sqrt(1 + np.bincount(slots, 9 * scales**2))).astype("f4")
+    steps, expected = gradients[owners] * scales[:, None] * rates[slots, None], values.copy()
+    np.add.at(expected, slots, steps)
+    _, peak = with_peak_bytes(weights.descend, np.arange(900), gradients, warp.LocalPass(range(1), 0.1, 0.0, 0, 900))
+    assert np.array_equal(weights.values, expected)
+    assert peak < steps.nbytes / 2
