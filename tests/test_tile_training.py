@@ -1,5 +1,6 @@
 """One tile of training: its sums are those of the plain formula, and it needs little memory beside its rows."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -99,3 +100,46 @@ def test_features_are_stepped_in_order_without_a_row_per_link(width, moves_bias)
     _, peak = with_peak_bytes(weights.descend, np.arange(900), gradients, warp.LocalPass(range(1), 0.1, 0.0, 0, 900))
     assert np.array_equal(weights.values, expected)
     assert peak < steps.nbytes / 2
+
+
+@pytest.fixture
+def rows_read(monkeypatch) -> Counter:
+    """How many weight rows the test reads ``plain``, and how many it multiplies, as ``scaled``."""
+    counts, terms = Counter(), warp._Weights._terms
+
+    def counting(weights, slots, scales):
+        counts["plain" if scales is None else "scaled"] += slots.size
+        return terms(weights, slots, scales)
+
+    monkeypatch.setattr(warp._Weights, "_terms", counting)
+    return counts
+
+
+def _check_sums_around_a_step(design: np.ndarray) -> None:
+    """Sum the entities, which have a row of feature weights each, before and after their rows have moved."""
+    random, (owners, slots), everyone = np.random.default_rng(0), design.nonzero(), np.arange(len(design))
+    links = SimpleNamespace(links=owners << 32 | slots, scales=design[owners, slots].astype("f4"))
+    values = random.normal(size=(design.shape[1], 5)).astype("f4")
+    rows = pa.table({"values": to_lists(values), "squares": to_lists(np.ones((len(values), 2)))})
+    weights, plan = warp._Weights(links, links, len(design), rows), warp.LocalPass(range(1), 0.1, 0.0, 0, 500)
+    for _ in range(2):
+        expected = np.zeros((len(design), 5), "f4")
+        np.add.at(expected, owners, weights.values[slots] * links.scales[:, None])
+        assert np.array_equal(weights.vectors(everyone), expected)
+        weights.descend(everyone, random.normal(size=expected.shape).astype("f4"), plan)
+
+
+def test_a_feature_is_multiplied_once_for_all_who_weigh_it_equally(rows_read):
+    _check_sums_around_a_step(np.random.default_rng(0).choice([0, 1, 2, -0.3], (1000, 40)))
+    assert rows_read["scaled"] == 2 * 2 * 40
+
+
+def test_sums_hold_where_no_two_weights_are_equal():
+    _check_sums_around_a_step(np.random.default_rng(0).normal(size=(1000, 40)).clip(0))
+
+
+def test_one_entity_with_more_features_costs_the_others_nothing(rows_read):
+    design = np.zeros((1000, 8))
+    design[:, :2] = design[500] = 1
+    _check_sums_around_a_step(design)
+    assert rows_read == {"plain": 2 * np.count_nonzero(design)}
