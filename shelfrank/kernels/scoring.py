@@ -43,6 +43,10 @@ _CANDIDATES_PER_SCREEN = 16_384
 _SCORES_PER_SCREEN = 1 << 20
 _BITS_PER_STEP = 1 << 18
 _WORD = 64
+_CACHE_LINE = 64
+
+# Matrix routines do this many multiplications with the factors where they lie; for more they first copy them.
+_SMALL_PRODUCT = 1_000_000
 
 # From this many queries times candidates on, dividing the candidates into cells saves more time than it takes.
 PAIRS_WORTH_PRUNING = 1 << 30
@@ -418,19 +422,15 @@ def _screened_points(
     screen, owners = _Screen(left, right), np.repeat(np.arange(len(left)), sizes)
     limits = np.column_stack([screen.limits(owners, positives, side) for side in (-1, 1)])
     for members, weights in _word_blocks(copies):
-        # Gaps are NaN, which is neither below a limit nor at it.
-        block = np.ascontiguousarray(np.where(members >= 0, screen.right[members].T, np.nan))
-        width = len(weights) * _WORD
-        buffer = np.full((min(_SCORES_PER_SCREEN // width, len(left)), width), np.nan, np.float32)
-        for rows, own in _equal_batches(sizes, len(buffer)):
+        block, width = _Panels(screen.right, members, len(left)), len(weights) * _WORD
+        for rows, own in _equal_batches(sizes, block.max_queries):
             if left_open[rows].all():
                 continue
-            scores = buffer[: rows.stop - rows.start]
-            np.matmul(screen.left[rows], block, out=scores[:, : len(members)])
-            below, close = _compare_as_bits(scores, limits[own])
+            below, reached = _compare_as_bits(block.scores(screen.left[rows]), limits[own])
             points[own] += 2 * (np.bitwise_count(below) @ weights)
-            words = np.flatnonzero(close.ravel() != 0)
-            close = close.take(words)
+            words = np.flatnonzero(below != reached)
+            places = np.divmod(words, len(weights))
+            close = below[places] ^ reached[places]
             if np.bitwise_count(close).sum() > _SCORES_PER_SCREEN // _WORD:
                 left_open[rows] = True
                 continue
@@ -443,6 +443,36 @@ def _screened_points(
     return points, left_open
 
 
+class _Panels:
+    """A block of candidates, laid out once in the narrow panels that a matrix routine would make for every batch."""
+
+    def __init__(self, vectors: np.ndarray, members: np.ndarray, n_queries: int) -> None:
+        width = len(members) + -len(members) % _WORD
+        self.max_queries = min(_SCORES_PER_SCREEN // width, n_queries)
+        # Gaps are NaN, which is neither below a limit nor at it.
+        self._scores, self._panels = _aligned(self.max_queries, width), []
+        self._scores[:] = np.nan
+        step = max(_SMALL_PRODUCT // (self.max_queries * vectors.shape[1] * _WORD), 1) * _WORD
+        for first in range(0, len(members), step):
+            some = members[first : first + step]
+            panel = _aligned(vectors.shape[1], len(some))
+            panel[:] = np.where(some >= 0, vectors[some].T, np.nan)
+            self._panels.append((panel, self._scores[:, first : first + len(some)]))
+
+    def scores(self, left: np.ndarray) -> np.ndarray:
+        """The scores of up to ``max_queries`` queries, in whole words. The next call overwrites them."""
+        for panel, out in self._panels:
+            np.matmul(left, panel, out=out[: len(left)])
+        return self._scores[: len(left)]
+
+
+def _aligned(n_rows: int, width: int) -> np.ndarray:
+    """An empty matrix in single precision. It starts with a cache line, so that vector reads needn't span two."""
+    size = n_rows * width * np.dtype(np.float32).itemsize
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(n_rows, width)
+
+
 def _word_blocks(copies: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of candidates, and how many times each word of them counts. Gaps of -1 let a group start a new word."""
     members, weights = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -464,7 +494,7 @@ def _equal_batches(sizes: np.ndarray, most: int) -> Iterator[tuple[slice, slice]
 
 
 def _compare_as_bits(scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For equally many pairs of limits per row: the scores below the first and those between both, as words of bits."""
+    """For equally many pairs of limits per row: the scores below the first and below the second, as words of bits."""
     limits = limits.reshape(len(scores), -1, 1)
     step = max(_BITS_PER_STEP // (limits.shape[1] * scores.shape[1]), 1)
     packed = [
@@ -472,7 +502,7 @@ def _compare_as_bits(scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray
         for at in range(0, len(scores), step)
     ]
     words = np.concatenate(packed).view(np.uint64).reshape(-1, 2, scores.shape[1] // _WORD)
-    return words[:, 0], words[:, 0] ^ words[:, 1]
+    return words[:, 0], words[:, 1]
 
 
 def _precise_points(

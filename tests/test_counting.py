@@ -79,3 +79,12 @@ def test_points_are_exact_where_an_outlier_blunts_the_screen(outlier):
     vectors = np.vstack([random.integers(-99, 100, (9000, 3)), [outlier, 0, 0]])
     found, expected = _contest(random.integers(-9, 10, (60, 3)) / 4, vectors, random.integers(30, size=60))
     assert found == expected
+
+
+@pytest.mark.parametrize("length", [22, 101])
+def test_contests_are_scored_in_products_too_small_to_need_copying(batch_sizes, length):
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.integers(-999, 1000, (20_001, length)) / 256, random.geometric(0.7, 20_001), axis=0)
+    found, expected = _contest(random.integers(-99, 100, (300, length)) / 64, vectors, random.integers(3, size=300))
+    assert found == expected
+    assert max(batch_sizes) * length <= 1_000_000
